@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsieve.functions.numbers import is_finite
 from cardsieve.functions.sql_text import double_literal, quoted, text_literal
 from cardsieve.operators.columns import numeric_columns
-from cardsieve.operators.moments import exact_deviation, exact_mean
-from cardsieve.operators.sketches import finite_doubles, per_column
+from cardsieve.operators.moments import column_moments
 from cardsieve.sources.files import FileSystem
 
 
@@ -22,18 +21,6 @@ def z_name(feature: str) -> str:
     return f"z_{feature}"
 
 
-def feature_moments(rows: DataFrame, features: Sequence[str], group: Sequence[str] = ()) -> DataFrame:
-    """The count, mean and population deviation of each feature, one row per ``column_name``."""
-    return per_column(
-        finite_doubles(rows, features, group),
-        features,
-        group,
-        n="count({0})",
-        mean=exact_mean("{0}"),
-        std=exact_deviation("{0}", "stddev_pop"),
-    )
-
-
 @dataclass(frozen=True)
 class ModelInput:
     feature: str
@@ -61,10 +48,11 @@ class Scaler:
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> "Scaler":
         """Fit in one pass. MLlib's scaler would use the sample deviation, not the population's."""
+        moments = column_moments(rows, features, deviation="stddev_pop")
         return cls(
             tuple(
                 ModelInput(name, rows.schema[name].dataType.typeName(), mean or 0.0, std or 0.0)
-                for name, _, mean, std in feature_moments(rows, features).collect()
+                for name, mean, std in moments.select("column_name", "mean", "std").collect()
             )
         )
 

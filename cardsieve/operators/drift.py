@@ -1,8 +1,4 @@
-"""Two-sample tests of whether current data still resembles a baseline.
-
-Each side is first reduced to counts per column and value, so a value that fills a third of a
-column crosses the network as one row per task. Every test is computed from those counts.
-"""
+"""Two-sample tests of whether current data still resembles a baseline."""
 
 from collections.abc import Sequence
 
@@ -12,12 +8,11 @@ from pyspark.sql import functions as F
 from cardsieve.functions.p_values import p_value
 from cardsieve.functions.sql_text import named, quoted, text_array
 from cardsieve.operators.class_balance import class_sizes
-from cardsieve.operators.columns import labelled
-from cardsieve.operators.moments import counted_moments
-from cardsieve.operators.ordering import running_totals
+from cardsieve.operators.columns import finite_values, labelled, text_values
+from cardsieve.operators.distributions import SLICE_ROWS, slice_comparisons
 from cardsieve.schema import LABEL
 from cardsieve.session import side_by_side
-from cardsieve.sources.scratch import materialize, materialize_summary
+from cardsieve.sources.scratch import materialize_summary
 
 THRESHOLD = 0.1
 # When a test's score means drift: the comparison, and the test's customary threshold.
@@ -53,6 +48,11 @@ def has_drifted(test: str, score: str, threshold: float | None = THRESHOLD) -> s
     return f"{score} {comparison} {float(customary if threshold is None else threshold)!r}D"
 
 
+def distance_verdict(test: str, threshold: float | None = THRESHOLD) -> list[str]:
+    """The projections ``drift_score`` and ``drifted`` for a distance held in the test's column."""
+    return [f"{test} AS drift_score", f"{has_drifted(test, test, threshold)} AS drifted"]
+
+
 def most_drifted(drifted: str, tested: str) -> str:
     """A data set has drifted when at least half of its tested columns have."""
     return f"({tested} > 0 AND 2 * {drifted} >= {tested})"
@@ -64,125 +64,107 @@ def _pooled_z(baseline_hits: str, current_hits: str) -> str:
     return f"coalesce(try_divide({current_hits} / n_current - try_divide({baseline_hits}, n_baseline), {spread}), 0D)"
 
 
-def value_counts(values: DataFrame) -> DataFrame:
-    """Count the equal rows of an unpivoted table in ``n``."""
+def _share_statistics() -> dict[str, str]:
+    """Aggregates over one row per value, with its counts ``in_baseline`` and ``in_current``."""
+    p, q = "(in_baseline / n_baseline)", "(in_current / n_current)"
+    divergence = " + ".join(f"if({share} > 0, {share} * ln(2 * {share} / ({p} + {q})), 0)" for share in (p, q))
+    expected = "(double(in_baseline) * n_current / n_baseline)"
+    misfit = f"sum(try_divide(pow(in_current - {expected}, 2), {expected}))"
+    return {
+        "jensen_shannon": f"sqrt(greatest(sum({divergence}) / 2, 0))",
+        "chi_square": f"CASE WHEN min(in_baseline) > 0 THEN {misfit} END",
+    }
+
+
+def _value_counts(values: DataFrame) -> DataFrame:
     return values.groupBy(*values.columns).agg(*named(n="count(*)"))
 
 
-def _stack(baseline: DataFrame, current: DataFrame, keys: Sequence[str]) -> DataFrame:
-    kept = [*map(quoted, keys), "value"]
-    return baseline.selectExpr(*kept, "n AS in_baseline", "0L AS in_current").unionByName(
-        current.selectExpr(*kept, "0L AS in_baseline", "n AS in_current")
-    )
+def _align(baseline: DataFrame, current: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The value counts of both sides in one row, for each of some groups and columns."""
+    kept = [*map(quoted, pairs.columns), "value"]
+    old = baseline.join(pairs, "column_name").selectExpr(*kept, "n AS old", "0L AS new")
+    stacked = old.unionByName(current.selectExpr(*kept, "0L AS old", "n AS new"))
+    return stacked.groupBy(*pairs.columns, "value").agg(*named(in_baseline="sum(old)", in_current="sum(new)"))
 
 
-def align_counts(baseline: DataFrame, current: DataFrame, groups: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """For each of ``groups``, every value of either side with its count on both."""
-    wanted = groups.selectExpr("*", f"explode({text_array(columns)}) AS column_name")
-    stacked = _stack(baseline.join(materialize_summary(wanted), "column_name"), current, wanted.columns)
-    return stacked.groupBy(*wanted.columns, "value").agg(
-        *named(n_baseline="sum(in_baseline)", n_current="sum(in_current)")
+def aligned_counts(baseline: DataFrame, current: DataFrame, columns: Sequence[str], group: str) -> DataFrame:
+    """For each group and numeric column, every finite value of either side and its two counts."""
+    pairs = current.select(group).distinct().selectExpr("*", f"explode({text_array(columns)}) AS column_name")
+    aligned = _align(
+        _value_counts(finite_values(baseline, columns)),
+        finite_values(current, columns, [group]).selectExpr("*", "1L AS n"),
+        materialize_summary(pairs),
     )
+    return aligned.withColumnsRenamed({"in_baseline": "n_baseline", "in_current": "n_current"})
 
 
-class Comparison:
-    """Stored :func:`value_counts` of a baseline and of current data, paired up for testing.
+def compare_categories(baseline: DataFrame, current: DataFrame, columns: Sequence[str], group: str) -> DataFrame:
+    """The ``jensen_shannon`` and ``chi_square`` statistics of each group's non-null values.
 
-    A further column on both sides, such as a region, keeps its values apart. One on the current
-    side only, such as a file or a day, forms groups that each meet the whole baseline. Neither
-    may be null. Results have a row per ``keys`` that has values on both sides.
+    ``chi_square`` is null if the group has ``new_values`` that the baseline lacks.
     """
+    keys = [group, "column_name"]
+    sides = text_values(baseline, columns), text_values(current, columns, [group])
+    old, new = side_by_side(current.sparkSession, lambda side: materialize_summary(_value_counts(side)), sides)
+    sizes = new.groupBy(*keys).agg(*named(n_current="sum(n)")).join(
+        old.groupBy("column_name").agg(*named(n_baseline="sum(n)")), "column_name"
+    )
+    aligned = _align(old, new, sizes.select(*keys)).join(sizes, keys)
+    return aligned.groupBy(*keys, *_SIZES).agg(
+        *named(n_values="count(*)", new_values="count_if(in_baseline = 0)", **_share_statistics())
+    )
 
-    def __init__(self, baseline: DataFrame, current: DataFrame) -> None:
-        self.baseline, self.current = baseline, current
-        self._shared, self.keys = (side.drop("value", "n").columns for side in (baseline, current))
-        baseline_sizes = baseline.groupBy(*self._shared).agg(*named(n_baseline="sum(n)", baseline_values="count(*)"))
-        current_sizes = current.groupBy(*self.keys).agg(*named(n_current="sum(n)", current_values="count(*)"))
-        pairs = current_sizes.join(baseline_sizes, self._shared)
-        self._pairs = materialize_summary(pairs.selectExpr("*", "monotonically_increasing_id() AS pair"))
-
-    @classmethod
-    def of_values(cls, baseline: DataFrame, current: DataFrame) -> "Comparison":
-        """Compare two unpivoted tables, each of which is read once."""
-        sides = side_by_side(current.sparkSession, lambda side: materialize(value_counts(side)), [baseline, current])
-        return cls(*sides)
-
-    def distances(self) -> DataFrame:
-        """The exact gaps between the cumulative distributions of numeric values.
-
-        ``ks_statistic`` is the greatest gap and ``distance`` the area between the two curves.
-        ``wasserstein`` is that area in population deviations of the baseline.
-        """
-        (step_count,) = self._pairs.selectExpr("coalesce(sum(baseline_values + current_values), 0)").first()
-        walked = running_totals(
-            self._steps(self._pairs), ["pair"], ["value"], ["in_baseline", "in_current"], ["value"], step_count
-        )
-        # A value on both sides has two steps, and the curves are compared after the second.
-        settled = walked.where("NOT value_next <=> value").join(self._pairs, "pair")
-        gap = "abs(in_baseline_upto / n_baseline - in_current_upto / n_current)"
-        measured = settled.groupBy(*self.keys, *_SIZES).agg(
-            *named(
-                n_values="count(*)",
-                ks_statistic=f"max({gap})",
-                distance=f"coalesce(sum({gap} * (value_next - value)), 0D)",
-            )
-        )
-        scales = counted_moments(self.baseline, self._shared).select(*self._shared, "population_std")
-        return measured.join(scales, self._shared, "left").selectExpr(
-            *map(quoted, measured.columns), f"distance / greatest(population_std, {SMALLEST_SCALE}D) AS wasserstein"
-        )
 
-    def share_statistics(self, most_values: int | None = None) -> DataFrame:
-        """The statistics that compare the share of each value, whatever the values' type.
-
-        ``chi_square`` is null if the current side has ``new_values``. ``z`` compares the shares
-        of the greatest value. Pairs with more than ``most_values`` on a side are left out.
-        """
-        pairs = self._pairs
-        if most_values is not None:
-            pairs = pairs.where(f"greatest(baseline_values, current_values) <= {most_values}")
-        counts = named(in_baseline="sum(in_baseline)", in_current="sum(in_current)")
-        aligned = self._steps(pairs).groupBy("pair", "value").agg(*counts).join(pairs, "pair")
-        shares = aligned.selectExpr(
-            "*",
-            "in_baseline / n_baseline AS p",
-            "in_current / n_current AS q",
-            "double(in_baseline) * n_current / n_baseline AS expected",
-        )
-        divergence = " + ".join(f"if({share} > 0, {share} * ln(2 * {share} / (p + q)), 0)" for share in "pq")
-        misfit = "sum(try_divide(pow(in_current - expected, 2), expected))"
-        return shares.groupBy(*self.keys, *_SIZES).agg(
-            *named(
-                n_values="count(*)",
-                new_values="count_if(in_baseline = 0)",
-                jensen_shannon=f"sqrt(greatest(sum({divergence}) / 2, 0))",
-                chi_square=f"CASE WHEN min(in_baseline) > 0 THEN {misfit} END",
-                z=_pooled_z("max_by(in_baseline, value)", "max_by(in_current, value)"),
-            )
+def compare_numbers(
+    baseline: DataFrame,
+    current: DataFrame,
+    columns: Sequence[str],
+    groups: Sequence[str] = (),
+    strata: Sequence[str] = (),
+    weight: str | None = None,
+    slice_rows: int = SLICE_ROWS,
+) -> DataFrame:
+    """The exact statistic of every test, for each numeric column with finite values on both sides.
+
+    Each of the current side's ``groups``, such as a file or a day, meets the whole baseline.
+    ``strata``, such as a region, divide both sides. A ``weight`` column says how often a row occurs.
+
+    ``ks`` is the greatest gap between the cumulative distributions, ``distance`` the area between
+    them, and ``wasserstein`` that area in population deviations of the baseline. For columns with
+    few values there are also ``jensen_shannon``, ``chi_square`` and ``z``, which compares the
+    shares of the greatest value.
+    """
+    slices = slice_comparisons(baseline, current, columns, groups, strata, FEW_VALUES, weight, slice_rows)
+    categorical = _share_statistics() | {"z": _pooled_z("max_by(in_baseline, value)", "max_by(in_current, value)")}
+    return slices.groupBy(*strata, *groups, "column_name", *_SIZES).agg(
+        *named(
+            n_values="sum(slice_values)",
+            ks="max(gap)",
+            distance="sum(area)",
+            wasserstein=f"sum(area) / greatest(sqrt(sum(squares) / n_baseline), {SMALLEST_SCALE}D)",
+            **{test: f"CASE WHEN sum(slice_values) <= {FEW_VALUES} THEN {sql} END" for test, sql in categorical.items()},
         )
+    )
 
-    def report(self, threshold: float | None = THRESHOLD) -> DataFrame:
-        """Choose the fitting test for each pair of numeric columns, run it and flag drift."""
-        categorical = self.share_statistics(FEW_VALUES).select(*self.keys, "jensen_shannon", "chi_square", "z")
-        test_name = f"""CASE
-            WHEN n_baseline > {LARGE_BASELINE} THEN if(n_values > {FEW_VALUES}, 'wasserstein', 'jensen_shannon')
-            WHEN n_values > {FEW_VALUES} THEN 'ks'
-            ELSE if(n_values > 2, 'chi_square', 'z')
-        END"""
-        statistics = " ".join(f"WHEN '{test}' THEN {test}" for test in DRIFT_RULES)
-        verdicts = " ".join(f"WHEN '{test}' THEN {has_drifted(test, 'drift_score', threshold)}" for test in DRIFT_RULES)
-        return (
-            self.distances()
-            .join(categorical, self.keys, "left")
-            .selectExpr("*", "ks_statistic AS ks", f"{test_name} AS test_name")
-            .selectExpr("*", f"CASE test_name {statistics} END AS statistic")
-            .withColumn("drift_score", F.coalesce(p_value("test_name", "statistic"), "statistic"))
-            .selectExpr("*", f"CASE test_name {verdicts} END AS drifted")
-            .select(*dict.fromkeys([*self.keys, *REPORT_TYPES]))
-        )
 
-    def _steps(self, pairs: DataFrame) -> DataFrame:
-        return _stack(self.baseline.join(pairs, self._shared), self.current.join(pairs, self.keys), ["pair"])
+def drift_report(measured: DataFrame, threshold: float | None = THRESHOLD) -> DataFrame:
+    """Choose the fitting test for each row of :func:`compare_numbers`, finish it and flag drift."""
+    keys = measured.columns[: measured.columns.index("column_name")]
+    test_name = f"""CASE
+        WHEN n_baseline > {LARGE_BASELINE} THEN if(n_values > {FEW_VALUES}, 'wasserstein', 'jensen_shannon')
+        WHEN n_values > {FEW_VALUES} THEN 'ks'
+        ELSE if(n_values > 2, 'chi_square', 'z')
+    END"""
+    statistics = " ".join(f"WHEN '{test}' THEN {test}" for test in DRIFT_RULES)
+    verdicts = " ".join(f"WHEN '{test}' THEN {has_drifted(test, 'drift_score', threshold)}" for test in DRIFT_RULES)
+    return (
+        measured.selectExpr("*", f"{test_name} AS test_name")
+        .selectExpr("*", f"CASE test_name {statistics} END AS statistic")
+        .withColumn("drift_score", F.coalesce(p_value("test_name", "statistic"), "statistic"))
+        .selectExpr("*", f"CASE test_name {verdicts} END AS drifted")
+        .select(*keys, *REPORT_TYPES)
+    )
 
 
 def tally_columns(report: DataFrame, subjects: DataFrame, key: str) -> DataFrame:

@@ -14,12 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.functions.sql_text import named
+from cardsieve.functions.sql_text import named, quoted
 from cardsieve.operators.binning import quantile_edges, with_bin
 from cardsieve.operators.columns import finite_values
-from cardsieve.operators.drift import SMALLEST_SCALE, Comparison
-from cardsieve.operators.moments import exact_deviation, exact_mean
-from cardsieve.operators.sketches import finite_doubles, per_column
+from cardsieve.operators.drift import SMALLEST_SCALE, compare_numbers
+from cardsieve.operators.moments import exact_deviation, exact_mean, finite_doubles, per_column
 from cardsieve.sources.scratch import materialize
 from cardsieve.sources.tables import write_table
 
@@ -34,7 +33,7 @@ def _condense(values: DataFrame, grid: DataFrame) -> DataFrame:
     z = "((value - mean) / scale)"
     cells = binned.selectExpr(*keys, "value", "bin", f"floor(sign({z}) * asinh(abs({z})) / {_GRID_STEP}D) AS step")
     means = cells.groupBy(*keys, "bin", "step").agg(*named(centre=exact_mean("value"), n="count(*)"))
-    return means.selectExpr(*keys, "centre AS value", "n")
+    return means.selectExpr(*keys, "centre AS value", "n").withColumnRenamed("column_name", "source")
 
 
 class BaselineSummary:
@@ -59,6 +58,11 @@ class BaselineSummary:
     def read(cls, spark: SparkSession, folder: str) -> "BaselineSummary":
         return cls(spark.read.parquet(f"{folder}/grid"), spark.read.parquet(f"{folder}/cells"))
 
-    def compare(self, values: DataFrame) -> Comparison:
-        """Condense unpivoted current values in one pass, and pair them with the baseline."""
-        return Comparison(self._cells, materialize(_condense(values, self._grid)))
+    def compare(self, current: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+        """Estimates of ``ks`` and ``wasserstein`` per group and column, from one pass over the rows."""
+        columns = [name for (name,) in self._grid.select("column_name").collect()]
+        cells = materialize(_condense(finite_values(current, columns, groups), self._grid))
+        measured = compare_numbers(self._cells, cells, ["value"], groups, ["source"], weight="n")
+        return measured.selectExpr(
+            *map(quoted, groups), "source AS column_name", "n_baseline", "n_current", "ks", "wasserstein"
+        )

@@ -6,54 +6,49 @@ from cardsieve.functions.numbers import is_finite
 from cardsieve.functions.sql_text import named
 from cardsieve.functions.times import epoch_seconds, week_start
 from cardsieve.operators.columns import finite_values
-from cardsieve.operators.drift import THRESHOLD, Comparison, has_drifted
-from cardsieve.operators.moments import counted_moments
+from cardsieve.operators.drift import THRESHOLD, compare_numbers, distance_verdict
+from cardsieve.operators.joins import broadcast_if_small
+from cardsieve.operators.moments import column_moments
 from cardsieve.operators.profiling import describe
 from cardsieve.schema import FEATURES
-from cardsieve.sources.scratch import materialize_summary
+from cardsieve.sources.scratch import materialize, materialize_summary
 
 _LATENCY_PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
-def _distance_verdict(threshold: float) -> list[str]:
-    return ["wasserstein AS drift_score", f"{has_drifted('wasserstein', 'wasserstein', threshold)} AS drifted"]
-
-
 def score_drift_by_week(predictions: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """How far each week's stored scores lie from those of the first week."""
     scored = predictions.where(is_finite("score")).selectExpr("*", f"{week_start('stored_at')} AS week_start")
     measures = named(n="count(*)", mean_score="avg(score)", flagged_share="count_if(prediction = 1) / count(*)")
     weeks = materialize_summary(scored.groupBy("week_start").agg(*measures))
     (first_week,) = weeks.selectExpr("min(week_start)").first()
-    values = finite_values(scored, ["score"], ["week_start"])
-    baseline = values.where(values.week_start == first_week).drop("week_start")
-    distances = Comparison.of_values(baseline, values).distances()
-    return weeks.join(distances, "week_start").selectExpr(*weeks.columns, *_distance_verdict(threshold))
+    baseline = scored.where(scored.week_start == first_week)
+    distances = compare_numbers(baseline, scored, ["score"], ["week_start"])
+    return weeks.join(distances, "week_start").selectExpr(*weeks.columns, *distance_verdict("wasserstein", threshold))
 
 
 def input_drift(baseline: DataFrame, inputs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Per feature, how the values sent for scoring differ from the baseline and leave its range."""
-    comparison = Comparison.of_values(finite_values(baseline, FEATURES), finite_values(inputs, FEATURES))
-    known = materialize_summary(counted_moments(comparison.baseline, ["column_name"]).drop("n"))
-    levels = comparison.current.join(known, "column_name").groupBy("column_name").agg(
-        *named(
-            baseline_mean="max(mean)",
-            current_mean="sum(n * value) / sum(n)",
-            out_of_range="sum(if(value BETWEEN min_value AND max_value, 0, n))",
-        )
-    )
-    return comparison.distances().join(levels, "column_name").selectExpr(
-        "column_name AS feature", "n_baseline", "n_current", *levels.columns[1:], *_distance_verdict(threshold)
+    sent = materialize(inputs.select(*FEATURES))
+    known = broadcast_if_small(column_moments(baseline, FEATURES), len(FEATURES))
+    measures = {
+        "baseline_mean": "max(mean)",
+        "current_mean": "avg(value)",
+        "out_of_range": "count_if(value NOT BETWEEN min_value AND max_value)",
+    }
+    levels = finite_values(sent, FEATURES).join(known, "column_name").groupBy("column_name").agg(*named(**measures))
+    return compare_numbers(baseline, sent, FEATURES).join(levels, "column_name").selectExpr(
+        "column_name AS feature", "n_baseline", "n_current", *measures, *distance_verdict("wasserstein", threshold)
     )
 
 
 def daily_latency(predictions: DataFrame) -> DataFrame:
     """The seconds from payment to stored prediction per day of storing, with exact percentiles."""
     delays = predictions.where("unix_time IS NOT NULL").selectExpr(
-        "date(stored_at) AS stored_date", f"double({epoch_seconds('stored_at')} - unix_time) AS value"
+        "date(stored_at) AS stored_date", f"double({epoch_seconds('stored_at')} - unix_time) AS delay"
     )
-    tails = delays.groupBy("stored_date").agg(*named(n_negative="count_if(value < 0)", n_over_minute="count_if(value > 60)"))
-    described = describe(delays, ["stored_date"], _LATENCY_PERCENTILES, predictions.count())
-    return described.join(tails, "stored_date").selectExpr(
-        "stored_date", "n", "n_negative", "n_over_minute", "mean AS mean_seconds", *_LATENCY_PERCENTILES, "max_value AS max_seconds"
+    tails = {"n_negative": "count_if(delay < 0)", "n_over_minute": "count_if(delay > 60)"}
+    described = describe(delays, ["delay"], ["stored_date"], _LATENCY_PERCENTILES)
+    return described.join(delays.groupBy("stored_date").agg(*named(**tails)), "stored_date").selectExpr(
+        "stored_date", "n", *tails, "mean AS mean_seconds", *_LATENCY_PERCENTILES, "max_value AS max_seconds"
     )

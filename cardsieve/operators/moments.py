@@ -1,10 +1,11 @@
-"""Means and deviations that stay accurate at the size of card numbers and exact for constants."""
+"""Aggregates of many columns in one pass, with means and deviations that are exact for constants."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
-from cardsieve.functions.sql_text import listed, named
+from cardsieve.functions.numbers import finite_or_null
+from cardsieve.functions.sql_text import named, quoted, text_literal
 
 
 def exact_mean(value: str) -> str:
@@ -13,41 +14,46 @@ def exact_mean(value: str) -> str:
 
 
 def exact_deviation(value: str, function: str = "stddev_samp") -> str:
-    """Aggregate: a measure of spread that is exactly 0 for equal values, where it is defined."""
+    """Aggregate: a deviation that is exactly 0 for equal values, where it is defined."""
     return f"{function}({value}) * int(min({value}) < max({value}))"
 
 
-def partial_moments(weight: str = "1L") -> list[Column]:
-    """Aggregates of ``value`` over a part of a group, all of whose rows have the same weight."""
-    return named(
-        part_rows=f"sum({weight})",
-        centre=exact_mean("value"),
-        variance=exact_deviation("value", "var_pop"),
-        low="min(value)",
-        high="max(value)",
-    )
-
-
-def pooled_moments(parts: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Combine a group's few :func:`partial_moments` into count, mean, deviations and extremes."""
-    whole = f"OVER (PARTITION BY {listed(group)})"
-    centred = parts.selectExpr("*", f"sum(part_rows * centre) {whole} / sum(part_rows) {whole} AS overall")
-    squares = "sum(part_rows * (variance + pow(centre - overall, 2))) * int(min(low) < max(high))"
-    return centred.groupBy(*group).agg(
-        *named(
-            n="sum(part_rows)",
-            mean="if(min(low) = max(high), min(low), max(overall))",
-            std=f"sqrt(try_divide({squares}, sum(part_rows) - 1))",
-            population_std=f"sqrt({squares} / sum(part_rows))",
-            min_value="min(low)",
-            max_value="max(high)",
-        )
-    )
+def finite_doubles(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The columns as doubles, with null in place of NaN and infinities."""
+    doubles = [f"double({finite_or_null(quoted(name))}) AS {quoted(name)}" for name in columns]
+    return rows.selectExpr(*map(quoted, keep), *doubles)
 
 
-def counted_moments(counts: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The :func:`pooled_moments` of values that each occur ``n`` times.
+def per_column(
+    rows: DataFrame, columns: Sequence[str], group: Sequence[str] = (), **aggregates: str
+) -> DataFrame:
+    """Apply the same aggregates to several columns, giving a row per group and ``column_name``.
 
-    Values with equal counts form a part; N rows allow fewer than sqrt(2N) different counts.
+    In the aggregates, ``{0}`` stands for the column.
     """
-    return pooled_moments(counts.groupBy(*group, "n").agg(*partial_moments("n")).drop("n"), group)
+
+    def summary(name: str) -> str:
+        fields = (f"{sql.format(quoted(name))} AS {alias}" for alias, sql in aggregates.items())
+        return f"struct({text_literal(name)} AS column_name, {', '.join(fields)})"
+
+    summaries = named(summaries=f"array({', '.join(map(summary, columns))})")
+    return rows.groupBy(*group).agg(*summaries).selectExpr(*group, "inline(summaries)")
+
+
+def column_moments(
+    rows: DataFrame,
+    columns: Sequence[str],
+    group: Sequence[str] = (),
+    deviation: str = "stddev_samp",
+) -> DataFrame:
+    """Count, mean, deviation and extremes of the finite values, per group and ``column_name``."""
+    return per_column(
+        finite_doubles(rows, columns, group),
+        columns,
+        group,
+        n="count({0})",
+        mean=exact_mean("{0}"),
+        std=exact_deviation("{0}", deviation),
+        min_value="min({0})",
+        max_value="max({0})",
+    )

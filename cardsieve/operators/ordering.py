@@ -16,12 +16,13 @@ from cardsieve.functions.sql_text import listed, named, quoted
 from cardsieve.operators.binning import with_search
 from cardsieve.operators.joins import join_groups
 from cardsieve.session import core_count
+from cardsieve.sources.scratch import materialize_summary
 
 SLICE = "_slice"
 MAX_SLICES = 2**15
 _SMALLEST_SLICE_ROWS = 10_000
 _LARGEST_SLICE_ROWS = 1_000_000
-_SAMPLED_KEYS_PER_SLICE = 32
+SAMPLED_KEYS_PER_SLICE = 32
 
 
 def slice_bits(rows: DataFrame, row_count: int) -> int:
@@ -39,8 +40,8 @@ def with_slice(rows: DataFrame, keys: Sequence[str], row_count: int | None = Non
     """
     row_count = rows.count() if row_count is None else row_count
     slices = 2 ** slice_bits(rows, row_count)
-    key = f"struct({listed(keys)})"
-    share = min(1.0, slices * _SAMPLED_KEYS_PER_SLICE / max(row_count, 1))
+    key = f"struct({listed(keys)})" if len(keys) > 1 else listed(keys)
+    share = min(1.0, slices * SAMPLED_KEYS_PER_SLICE / max(row_count, 1))
     sample = rows.sample(fraction=share, seed=0).selectExpr(f"{key} AS _key")
     evenly_spaced = f"cut -> get(seen, int(bigint(cut) * size(seen) div {slices}))"
     (cuts,) = (
@@ -117,30 +118,32 @@ def with_position(
     return counted.selectExpr(*map(quoted, rows.columns), f"_row_upto + {start - 1} AS {quoted(name)}")
 
 
-def order_statistics(
-    sliced: DataFrame, sizes: DataFrame, group: Sequence[str], positions: Mapping[str, str]
-) -> DataFrame:
-    """Each group's ``value`` at some sorted positions, and its size ``n``.
+def slices_holding(sizes: DataFrame, group: Sequence[str], positions: Mapping[str, str]) -> DataFrame:
+    """The slices in which some sorted positions lie, with the rows ``_before`` them.
 
-    ``positions`` maps result names to expressions of ``n`` that count from 0; a position outside
-    the group gives null. ``sizes`` holds the ``slice_rows`` of each group and slice, and tells
-    which slices contain a wanted position. Only those are shuffled, as counts per value.
+    ``sizes`` holds the ``slice_rows`` of each group and slice. ``positions`` maps names to
+    expressions of the group's size ``n`` that count from 0.
     """
-    part = [*group, SLICE]
     placed = sizes.selectExpr(
-        *map(quoted, part),
+        *map(quoted, [*group, SLICE]),
         "slice_rows",
         f"{_sum_so_far('slice_rows', group, [SLICE])} - slice_rows AS _before",
         f"sum(slice_rows) {_over(group)} AS n",
     )
-    wanted = placed.where(
-        " OR ".join(f"({at}) - _before BETWEEN 0 AND slice_rows - 1" for at in positions.values())
+    inside = " OR ".join(f"({at}) - _before BETWEEN 0 AND slice_rows - 1" for at in positions.values())
+    return placed.where(inside).drop("slice_rows")
+
+
+def order_statistics(sliced: DataFrame, group: Sequence[str], positions: Mapping[str, str]) -> DataFrame:
+    """Each group's ``value`` at the positions of :func:`slices_holding`; null outside the group.
+
+    Only the slices that hold a position are shuffled.
+    """
+    part = [*group, SLICE]
+    sizes = sliced.groupBy(*part).agg(*named(slice_rows="count(*)"))
+    wanted = materialize_summary(slices_holding(sizes, group, positions))
+    ranked = join_groups(sliced.select(*part, "value"), wanted, part).selectExpr(
+        "*", f"_before + row_number() {_over(part, ['value'])} - 1 AS _position"
     )
-    candidates = join_groups(sliced.select(*part, "value"), wanted, part)
-    counts = candidates.groupBy(*part, "_before", "n", "value").count()
-    ranked = counts.selectExpr("*", f"_before + {_sum_so_far('count', part, ['value'])} AS _end")
-    picks = {
-        name: f"max(CASE WHEN _end - ({at}) BETWEEN 1 AND count THEN value END)"
-        for name, at in positions.items()
-    }
-    return ranked.groupBy(*group, "n").agg(*named(**picks))
+    picks = {name: f"max(CASE WHEN _position = ({at}) THEN value END)" for name, at in positions.items()}
+    return ranked.groupBy(*group).agg(*named(**picks))

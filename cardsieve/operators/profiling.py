@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from cardsieve.functions.sql_text import named, quoted, text_array, text_literal
 from cardsieve.operators.columns import (
     feature_columns,
-    finite_values,
     labelled,
     numeric_columns,
     text_values,
     union_all,
 )
+from cardsieve.operators.distributions import exact_quantiles
 from cardsieve.operators.joins import broadcast_if_small, join_groups
-from cardsieve.operators.moments import partial_moments, pooled_moments
-from cardsieve.operators.ordering import SLICE, order_statistics, with_position, with_slice
+from cardsieve.operators.moments import column_moments
+from cardsieve.operators.ordering import with_position
 from cardsieve.schema import LABEL
-from cardsieve.sources.scratch import materialize, materialize_summary
+from cardsieve.sources.scratch import materialize
 from cardsieve.sources.tables import small_table
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -39,28 +39,16 @@ PROFILE_TYPES = {
 
 
 def describe(
-    values: DataFrame,
-    group: Sequence[str],
+    rows: DataFrame,
+    columns: Sequence[str],
+    group: Sequence[str] = (),
     quantiles: Mapping[str, float] = QUARTILES,
-    row_count: int | None = None,
 ) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quantiles of each group's finite ``value``.
-
-    Quantiles are interpolated linearly. Spark's own ``percentile`` would hold all of a group's
-    distinct values in one task; here only the slices that contain a quantile are sorted.
-    """
-    sliced = with_slice(values, [*group, "value"], row_count)
-    slices = materialize_summary(sliced.groupBy(*group, SLICE).agg(*partial_moments()))
-    moments = pooled_moments(slices, group).drop("n")
-    sizes = slices.withColumnRenamed("part_rows", "slice_rows")
-    spots = {name: f"{share!r}D * (n - 1)" for name, share in quantiles.items()}
-    ends = {f"{name}_{end}": f"{end}({at})" for name, at in spots.items() for end in ("floor", "ceil")}
-    interpolated = [
-        f"{name}_floor + ({name}_ceil - {name}_floor) * ({at} - floor({at})) AS {name}"
-        for name, at in spots.items()
-    ]
-    return join_groups(order_statistics(sliced, sizes, group, ends), moments, group).selectExpr(
-        *map(quoted, group), "n", "mean", "std", "min_value", *interpolated, "max_value"
+    """Count, mean, sample deviation, extremes and exact quantiles of each column's finite values."""
+    keys = [*group, "column_name"]
+    found = exact_quantiles(rows, columns, quantiles, group)
+    return join_groups(column_moments(rows, columns, group), found, keys, "left").select(
+        *keys, "n", "mean", "std", "min_value", *quantiles, "max_value"
     )
 
 
@@ -99,8 +87,7 @@ def profile(rows: DataFrame) -> DataFrame:
     layout = {"column_name": "string", "n": "bigint", **_STATISTIC_TYPES}
     parts = [small_table(rows.sparkSession, [], layout)]
     if numbers:
-        cells = rows.count() * len(numbers)
-        parts.append(describe(finite_values(rows, numbers), ["column_name"], row_count=cells))
+        parts.append(describe(rows, numbers))
     if texts:
         parts.append(_describe_text(rows, texts))
     described = missing_shares(rows).join(union_all(parts), "column_name", "left")
@@ -118,15 +105,8 @@ def table_shape(rows: DataFrame) -> DataFrame:
 
 def describe_by_class(rows: DataFrame) -> DataFrame:
     """Each feature's statistics among the fraudulent and among the sound payments."""
-    features = feature_columns(rows)
-    group = [LABEL, "column_name"]
-    values = finite_values(labelled(rows), features, [LABEL])
-    described = describe(values, group, row_count=rows.count() * len(features))
-    classes = labelled(rows).select(LABEL).distinct()
-    expected = classes.selectExpr(LABEL, f"explode({text_array(features)}) AS column_name")
-    return expected.join(described, group, "left").selectExpr(
-        LABEL, "column_name AS feature", "coalesce(n, 0) AS n", *NUMBER_STATISTICS
-    )
+    described = describe(labelled(rows), feature_columns(rows), [LABEL])
+    return described.withColumnRenamed("column_name", "feature")
 
 
 def frequency_tables(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -12,7 +12,6 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from cardsieve.functions.sql_text import named
 from cardsieve.operators.class_balance import class_sizes
 from cardsieve.operators.joins import join_groups
 from cardsieve.operators.ordering import SLICE, order_statistics, slice_bits
@@ -38,8 +37,7 @@ def _draws_at(rows: DataFrame, row_count: int, seed: int, positions: Mapping[str
     """Per label, the draws at sorted positions. Draws are uniform, so their top bits slice them."""
     shift = 64 - slice_bits(rows, row_count)
     sliced = rows.selectExpr(LABEL, f"{_draw(seed)} AS value", f"shiftright({_draw(seed)}, {shift}) AS {SLICE}")
-    sizes = materialize_summary(sliced.groupBy(LABEL, SLICE).agg(*named(slice_rows="count(*)")))
-    return order_statistics(sliced, sizes, [LABEL], positions)
+    return order_statistics(sliced, [LABEL], positions)
 
 
 def class_quotas(sizes: Mapping[int, int], share: Fraction) -> dict[int, int]:
@@ -101,7 +99,7 @@ def cross_validation_splits(rows: DataFrame, folds: int, seed: int = SPLIT_SEED)
 def stratified_sample(rows: DataFrame, share: Fraction, seed: int = SPLIT_SEED) -> DataFrame:
     """Exactly ``share`` of the rows of every label, null included, rounded up."""
     last = f"(n * {share.numerator} - 1) div {share.denominator}"
-    cuts = materialize_summary(_draws_at(rows, rows.count(), seed, {"_cut": last}).drop("n"))
+    cuts = materialize_summary(_draws_at(rows, rows.count(), seed, {"_cut": last}))
     compared = join_groups(rows, cuts, [LABEL])
     return compared.where(f"{_draw(seed)} <= _cut").drop("_cut")
 

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from cardsieve.functions.numbers import finite_or_null
-from cardsieve.functions.sql_text import named, quoted, text_literal
+from cardsieve.functions.sql_text import named
 from cardsieve.functions.times import utc_month
+from cardsieve.operators.moments import finite_doubles, per_column
 from cardsieve.operators.profiling import QUARTILES
 from cardsieve.session import few_partitions
 
@@ -15,33 +15,11 @@ from cardsieve.session import few_partitions
 _DISTINCT_SKETCH_BITS = 14
 
 
-def per_column(
-    rows: DataFrame, columns: Sequence[str], group: Sequence[str] = (), **aggregates: str
-) -> DataFrame:
-    """Apply the same aggregates to several columns in one pass, giving a row per ``column_name``.
-
-    In the aggregates, ``{0}`` stands for the column.
-    """
-
-    def summary(name: str) -> str:
-        fields = ", ".join(f"{sql.format(quoted(name))} AS {alias}" for alias, sql in aggregates.items())
-        return f"struct({text_literal(name)} AS column_name, {fields})"
-
-    summaries = named(summaries=f"array({', '.join(map(summary, columns))})")
-    return few_partitions(rows).groupBy(*group).agg(*summaries).selectExpr(*group, "inline(summaries)")
-
-
-def finite_doubles(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The columns as doubles, with null in place of NaN and infinities."""
-    doubles = [f"double({finite_or_null(quoted(name))}) AS {quoted(name)}" for name in columns]
-    return rows.selectExpr(*map(quoted, keep), *doubles)
-
-
 def quartile_estimates(rows: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
     """Exact counts and extremes, and quartiles whose rank is off by at most ``rank_error``."""
     shares = ", ".join(f"{share}D" for share in QUARTILES.values())
     summaries = per_column(
-        finite_doubles(rows, columns),
+        finite_doubles(few_partitions(rows), columns),
         columns,
         n="count({0})",
         min_value="min({0})",
@@ -57,7 +35,7 @@ def monthly_distinct_sketches(rows: DataFrame, columns: Sequence[str]) -> DataFr
     # Values are hashed first because the sketch would skip an empty string.
     hashed = "CASE WHEN {0} IS NOT NULL THEN xxhash64({0}) END"
     sketches = per_column(
-        rows.selectExpr("*", f"{utc_month('unix_time')} AS month"),
+        few_partitions(rows).selectExpr("*", f"{utc_month('unix_time')} AS month"),
         columns,
         ["month"],
         n="count({0})",
@@ -82,7 +60,9 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
     """
     candidates = math.ceil(2 / share)
     sketch = f"approx_top_k(string({{0}}), {candidates}, {10 * candidates})"
-    summaries = per_column(rows, columns, n="count({0})", top=sketch + " FILTER (WHERE {0} IS NOT NULL)")
+    summaries = per_column(
+        few_partitions(rows), columns, n="count({0})", top=sketch + " FILTER (WHERE {0} IS NOT NULL)"
+    )
     return (
         summaries.selectExpr("column_name", "n", "inline(top)")
         .where(f"count > {0.75 * share!r}D * n")

@@ -5,12 +5,13 @@ and no Python, and works on tables and streams alike.
 """
 
 import json
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 
 from cardsieve.functions.json_text import is_json, may_be_other_than_text, strict_json, text_or_number
 from cardsieve.functions.numbers import finite_or_null, floor_div, parsed
-from cardsieve.functions.sql_text import named, quoted, text_array, text_literal
+from cardsieve.functions.sql_text import listed, named, quoted, text_array, text_literal
 from cardsieve.functions.times import utc_text
 from cardsieve.operators.columns import with_computed_once
 from cardsieve.operators.ordering import with_position
@@ -134,15 +135,21 @@ def decode_payments(messages: DataFrame) -> DataFrame:
     return accepted_payments(unpack_messages(messages)).selectExpr(*map(quoted, DECODED_TYPES))
 
 
+def _cells_as_json() -> str:
+    """A payment as a JSON list. Spark's arrays have one type, so the list is joined from pieces."""
+    pieces = []
+    for kind, names in groupby(FEED_TYPES, FEED_TYPES.get):
+        if kind == "string":
+            pieces.append(f"btrim(to_json(array({listed(names)})), '[]')")
+        else:
+            pieces += [f"coalesce(string({finite_or_null(quoted(name))}), 'null')" for name in names]
+    return f"concat('[', concat_ws(',', {', '.join(pieces)}), ']')"
+
+
 def encode_batches(payments: DataFrame, batch_size: int) -> DataFrame:
     """Cut payments, in ``row_id`` order, into messages of ``batch_size`` rows numbered from 0."""
-    cells = {
-        name: finite_or_null(quoted(name)) if kind == "double" else quoted(name)
-        for name, kind in FEED_TYPES.items()
-    }
-    cells[FEED_CLOCK] = "CAST(unix_time AS decimal(19, 0)) * 1000"
-    as_list = f"to_json(array({', '.join(f'CAST({cell} AS variant)' for cell in cells.values())}))"
-    numbered = with_position(payments.selectExpr(ROW_ID, f"{as_list} AS cells"), "position", [ROW_ID])
+    clocked = payments.selectExpr("*", f"CAST(unix_time AS decimal(19, 0)) * 1000 AS {quoted(FEED_CLOCK)}")
+    numbered = with_position(clocked.selectExpr(ROW_ID, f"{_cells_as_json()} AS cells"), "position", [ROW_ID])
     batches = numbered.groupBy(*named(batch_no=f"position div {batch_size}")).agg(
         *named(members=f"sort_array(collect_list(struct({ROW_ID}, cells)))")
     )

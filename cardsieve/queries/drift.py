@@ -5,8 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsieve.functions.p_values import p_value
 from cardsieve.functions.sql_text import named
 from cardsieve.operators import drift, drift_charts, model_watch
-from cardsieve.operators.columns import finite_values, text_values
-from cardsieve.operators.drift import Comparison, has_drifted
 from cardsieve.operators.drift_summary import BaselineSummary
 from cardsieve.operators.score_requests import check_requests, request_rows
 from cardsieve.plans.drift_checks import ExportInspector, write_drift_report
@@ -25,60 +23,46 @@ def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "drift_baseline"), read_table(spark, data_dir, "drift_rows")
 
 
-def _numbers_by_file(baseline: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return finite_values(baseline, NUMERIC_COLUMNS), finite_values(files, NUMERIC_COLUMNS, ["file_id"])
-
-
 def _distances_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Comparison.of_values(*_numbers_by_file(*_sides(spark, data_dir))).distances()
+    return drift.compare_numbers(*_sides(spark, data_dir), NUMERIC_COLUMNS, ["file_id"])
 
 
 def _shares_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    baseline, files = _sides(spark, data_dir)
-    return Comparison.of_values(
-        text_values(baseline, CATEGORICAL_COLUMNS),
-        text_values(files, CATEGORICAL_COLUMNS, ["file_id"]),
-    ).share_statistics()
+    return drift.compare_categories(*_sides(spark, data_dir), CATEGORICAL_COLUMNS, "file_id")
 
 
-def _scored_by(test: str) -> tuple[str, str]:
-    return f"{test} AS drift_score", f"{has_drifted(test, test)} AS drifted"
-
-
-def _significance(measured: DataFrame, test: str, statistic: str, *details: str) -> DataFrame:
-    tested = measured.withColumn("p_value", p_value(f"'{test}'", statistic))
-    verdict = f"{has_drifted(test, 'p_value')} AS drifted"
-    return tested.selectExpr(*_PAIR, *details, f"{statistic} AS statistic", "p_value", verdict)
+def _significance(measured: DataFrame, test: str, *details: str) -> DataFrame:
+    tested = measured.withColumn("p_value", p_value(f"'{test}'", test))
+    verdict = f"{drift.has_drifted(test, 'p_value')} AS drifted"
+    return tested.selectExpr(*_PAIR, *details, f"{test} AS statistic", "p_value", verdict)
 
 
 def drift_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file aligned with the baseline by column and value: what every test is computed from."""
-    baseline, files = _sides(spark, data_dir)
-    counts = map(drift.value_counts, _numbers_by_file(baseline, files))
-    return drift.align_counts(*counts, files.select("file_id").distinct(), NUMERIC_COLUMNS)
+    return drift.aligned_counts(*_sides(spark, data_dir), NUMERIC_COLUMNS, "file_id")
 
 
 def drift_ks_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two-sample Kolmogorov-Smirnov test of every numeric column of every file."""
-    return _significance(_distances_by_file(spark, data_dir), "ks", "ks_statistic")
+    return _significance(_distances_by_file(spark, data_dir), "ks")
 
 
 def drift_wasserstein(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact Wasserstein distance of every numeric column of every file, plain and normed."""
     distances = _distances_by_file(spark, data_dir)
-    return distances.selectExpr(*_PAIR, "distance", *_scored_by("wasserstein"))
+    return distances.selectExpr(*_PAIR, "distance", *drift.distance_verdict("wasserstein"))
 
 
 def drift_jensen_shannon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Jensen-Shannon distance of each file's label, gender and category shares."""
     shares = _shares_by_file(spark, data_dir)
-    return shares.selectExpr(*_PAIR, "n_values", *_scored_by("jensen_shannon"))
+    return shares.selectExpr(*_PAIR, "n_values", *drift.distance_verdict("jensen_shannon"))
 
 
 def drift_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chi-square goodness of fit of each file's label, gender and category counts."""
     shares = _shares_by_file(spark, data_dir)
-    return _significance(shares, "chi_square", "chi_square", "n_values", "new_values")
+    return _significance(shares, "chi_square", "n_values", "new_values")
 
 
 def drift_z_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,13 +78,13 @@ def drift_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where drift happens: all files pooled, and each state tested against its own baseline rows."""
     sides = [rows.where("state IS NOT NULL") for rows in _sides(spark, data_dir)]
-    values = [finite_values(rows, STATIONARY_COLUMNS, ["state"]) for rows in sides]
+    measured = drift.compare_numbers(*sides, STATIONARY_COLUMNS, strata=["state"])
     baseline_sizes, current_sizes = (
         rows.groupBy("state").agg(*named(**{name: "count(*)"}))
         for rows, name in zip(sides, ["baseline_rows", "current_rows"])
     )
     states = baseline_sizes.join(current_sizes, "state")
-    tallies = drift.tally_columns(Comparison.of_values(*values).report(), states, "state")
+    tallies = drift.tally_columns(drift.drift_report(measured), states, "state")
     verdict = drift.most_drifted("drifted_columns", "tested_columns")
     return tallies.selectExpr("*", f"{verdict} AS dataset_drift")
 
@@ -109,8 +93,8 @@ def approx_drift_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a compact summary of the baseline, and estimate each file's distances from it."""
     baseline, files = _sides(spark, data_dir)
     summary = BaselineSummary.write(baseline, NUMERIC_COLUMNS, new_folder(spark, "summary"))
-    distances = summary.compare(finite_values(files, NUMERIC_COLUMNS, ["file_id"])).distances()
-    return distances.selectExpr(*_PAIR, "ks_statistic", *_scored_by("wasserstein"))
+    distances = summary.compare(files, ["file_id"])
+    return distances.selectExpr(*_PAIR, "ks AS ks_statistic", *drift.distance_verdict("wasserstein"))
 
 
 def drift_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,11 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.functions.sql_text import named
-from cardsieve.models.scaler import Scaler, feature_moments, z_name
+from cardsieve.models.scaler import Scaler, z_name
 from cardsieve.operators.balancing import minority_rows, synthetic_rows, with_class_weights
 from cardsieve.operators.class_balance import class_sizes
 from cardsieve.operators.columns import union_all, usable
+from cardsieve.operators.moments import column_moments
 from cardsieve.operators.neighbours import QUICK_SEARCH, nearest_neighbours
 from cardsieve.operators.sampling import by_class, split_train_test
 from cardsieve.plans.drift_checks import draw_baseline
@@ -93,7 +94,7 @@ def prepare_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
     ).withColumnsRenamed(dict(zip(_Z_COLUMNS, FEATURES)))
     frauds = rows.groupBy("subset").agg(*named(n_frauds=f"count_if({LABEL} = 1)"))
-    described = feature_moments(rows, FEATURES, ["subset"]).join(frauds, "subset")
+    described = column_moments(rows, FEATURES, ["subset"], "stddev_pop").join(frauds, "subset")
     return described.selectExpr(
         "subset",
         "column_name AS feature",
