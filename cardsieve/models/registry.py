@@ -90,6 +90,10 @@ class ModelRegistry:
         last = self._serving.last()
         return last["version"] if last else None
 
+    def serving_model(self) -> FraudModel:
+        """The version that was last chosen to serve, or the greatest if none ever was."""
+        return self.load(self.serving_version())
+
     def fallback_version(self) -> int:
         """The version to go back to: the last lower one that served, else the next lower one.
 

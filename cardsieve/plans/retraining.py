@@ -85,7 +85,7 @@ def retrain(trainer: Trainer, training: DataFrame, predictions: DataFrame, verif
     It serves only if its ROC area on the held-out rows is at least that of the serving version.
     """
     registry, run = trainer.registry, Run()
-    current = registry.load(registry.serving_version())
+    current = registry.serving_model()
     if registry.serving_version() is None:
         registry.serve(current.version, "greatest version before retraining")
     with scratch_scope(registry.spark):

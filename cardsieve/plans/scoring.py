@@ -70,5 +70,4 @@ class ServedScores(KeyedTable):
         self.write(self._scored(payments).join(stored, "log_id").selectExpr("*", f"{replaced} AS withdrawn_prediction"))
 
     def _scored(self, payments: DataFrame) -> DataFrame:
-        model = self._registry.load(self._registry.serving_version())
-        return model.score(payments).select("log_id", "trans_num", *SCORE_TYPES)
+        return self._registry.serving_model().score(payments).select("log_id", "trans_num", *SCORE_TYPES)

@@ -27,14 +27,14 @@ class FeedToStore:
         self.publisher = FeedPublisher(responses, transactions, f"{folder}/publisher")
         self.scorer = TransactionScorer(transactions.stream(), model, f"{folder}/scorer", predictions, tables=[])
         self.archiver = PredictionArchiver(predictions.stream(), f"{folder}/archiver")
-        self._stages = (self.publisher, self.scorer, self.archiver)
+        self.stages = (self.publisher, self.scorer, self.archiver)
 
     def start(self, every: str) -> list[StreamingQuery]:
         """Keep all three stages running."""
-        return [stage.start(every) for stage in self._stages]
+        return [stage.start(every) for stage in self.stages]
 
     def run(self) -> "FeedToStore":
         """Carry what has arrived through to the table, then stop."""
-        for stage in self._stages:
+        for stage in self.stages:
             stage.run()
         return self

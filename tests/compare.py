@@ -1,7 +1,9 @@
 """Reading test tables without Spark, and comparing results regardless of row order."""
 
+import io
 import math
 from collections.abc import Mapping, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -25,6 +27,12 @@ def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def _same(left: object, right: object, tolerance: float) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         close = math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance / 100)
