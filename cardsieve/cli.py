@@ -35,7 +35,8 @@ from cardsieve.streaming.application import FeedToStore
 from cardsieve.streaming.ingest import ExportLoader, FeedPublisher
 from cardsieve.streaming.job import StreamJob
 from cardsieve.streaming.monitoring import DailyDrift, DropFolderMonitor, HourlyMetrics, RunningProfile
-from cardsieve.streaming.scoring import RequestResponder, TransactionScorer
+from cardsieve.streaming.retraining_loop import RetrainingLoop
+from cardsieve.streaming.scoring import ModelInForce, RequestResponder, TransactionScorer
 from cardsieve.streaming.storing import PredictionMerger, VerificationMerger
 
 
@@ -54,10 +55,14 @@ def _keep_running(spark: SparkSession, every: str | None, *jobs: StreamJob) -> N
         spark.streams.awaitAnyTermination()
 
 
+def _baseline(spark: SparkSession, path: str) -> DataFrame:
+    """The numeric columns of a CSV baseline, parsed once."""
+    return materialize(read_payments(spark, path, "csv").select(*NUMERIC_COLUMNS))
+
+
 def _inspector(spark: SparkSession, baseline: str, folder: str, threshold: float, exclude: str) -> ExportInspector:
     columns = [name for name in NUMERIC_COLUMNS if name not in exclude.split(",")]
-    parsed_once = materialize(read_payments(spark, baseline, "csv").select(*columns))
-    return ExportInspector(parsed_once, folder, threshold, columns)
+    return ExportInspector(_baseline(spark, baseline), folder, threshold, columns)
 
 
 def ingest(spark: SparkSession, exports: str, folder: str, every: str | None = None) -> None:
@@ -159,6 +164,33 @@ def consume(
     _keep_running(spark, every, scorer)
 
 
+def follow(spark: SparkSession, topic: str, models: str, folder: str, every: str | None = None) -> None:
+    """Score the transaction topic, switching to each model version as soon as it is registered."""
+    in_force = ModelInForce(ModelRegistry(spark, models))
+    _keep_running(spark, every, TransactionScorer(open_topic(spark, topic).stream(), in_force, folder))
+
+
+def self_train(
+    spark: SparkSession,
+    topic: str,
+    models: str,
+    payments: str,
+    log: str,
+    verifications: str,
+    baseline: str,
+    folder: str,
+) -> DataFrame:
+    """Score what is new on the topic, then retrain, promote or roll back the model as needed."""
+    loop = RetrainingLoop(
+        open_topic(spark, topic).stream(),
+        Trainer(ModelRegistry(spark, models), models),
+        folder,
+        *[spark.read.parquet(path) for path in (payments, log, verifications)],
+        _baseline(spark, baseline),
+    )
+    return loop.run().cycles.read().orderBy("cycle", ascending=False)
+
+
 def store(spark: SparkSession, topic: str, folder: str, log: str | None = None, every: str | None = None) -> None:
     """Merge the prediction topic into FOLDER/predictions, which may start from an existing log."""
     merger = PredictionMerger(open_topic(spark, topic).stream(), folder)
@@ -193,7 +225,7 @@ def watch_topic(
         EpisodeTracker(messages.stream(), model, f"{folder}/alerting"),
         HourlyMetrics(messages.stream(), model, f"{folder}/hourly_metrics"),
         RunningProfile(messages.stream(), f"{folder}/profile"),
-        DailyDrift(messages.stream(), materialize(read_payments(spark, baseline, "csv")), f"{folder}/drift"),
+        DailyDrift(messages.stream(), _baseline(spark, baseline), f"{folder}/drift"),
     )
 
 
@@ -243,6 +275,8 @@ COMMANDS: tuple[Callable, ...] = (
     answer,
     publish,
     consume,
+    follow,
+    self_train,
     store,
     run_all,
     verify,

@@ -1,12 +1,12 @@
 """A random forest as a table of nodes, the form in which forests are registered and applied."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -65,7 +65,12 @@ class Forest:
 
     def with_score(self, rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
         """Add ``score``. Only the inputs cross into Python, in Arrow batches."""
-        blocks, tree_count = self._blocks, self.tree_count
+        return rows.withColumn("score", self._fraud_share(*map(F.expr, inputs)))
+
+    @cached_property
+    def _fraud_share(self) -> Callable[..., Column]:
+        """Made once, so that a stream sends the forest to its executors once."""
+        blocks, tree_count = self._blocks(), self.tree_count
 
         @F.arrow_udf(DoubleType())
         def fraud_share(*columns: pa.Array) -> pa.Array:
@@ -74,7 +79,7 @@ class Forest:
             return pa.array(total / tree_count, mask=np.isnan(values).any(axis=0))
 
         # Marked so that Spark does not score twice by pushing a later filter below this step.
-        return rows.withColumn("score", fraud_share.asNondeterministic()(*map(F.expr, inputs)))
+        return fraud_share.asNondeterministic()
 
     def _levels(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each depth, its rows of the node table and the corners of their boxes."""
@@ -102,7 +107,6 @@ class Forest:
             high = np.vstack([np.where(on_axis, np.minimum(high, cut), high), high])
             rows = np.concatenate([left[rows], right[rows]])
 
-    @cached_property
     def _blocks(self) -> list[LeafBlock]:
         rows, low, high = (np.concatenate(parts) for parts in zip(*self._levels()))
         leaves = np.flatnonzero(self.nodes.feature.isna().to_numpy()[rows])

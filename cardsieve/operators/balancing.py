@@ -66,9 +66,9 @@ def synthetic_rows(
     minority = materialize(minority_rows(rows, sizes).selectExpr(ROW_ID, *map(quoted, columns)))
     points = minority.selectExpr(ROW_ID, f"array({listed(columns)}) AS start")
     parents = with_position(points, "parent_no", [ROW_ID], row_count=sizes[label])
-    pairs = materialize(nearest_neighbours(minority, columns, k))
+    pairs = nearest_neighbours(minority, columns, k)
     # The first few of many identical rows are the neighbours of all the others.
-    ended = lookup_join(pairs, points.toDF("neighbour_id", "finish"), "neighbour_id", ROW_ID, "inner")
+    ended = lookup_join(pairs, points.toDF("neighbour_id", "finish"), "neighbour_id", ROW_ID, sizes[label])
     lines = ended.join(parents, ROW_ID).selectExpr("*", f"parent_no * {k} + neighbour_rank - 1 AS line")
 
     tasks = max(core_count(spark), needed // _DRAWS_PER_TASK)

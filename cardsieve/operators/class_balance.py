@@ -28,15 +28,19 @@ def fraud_share(rows: DataFrame) -> DataFrame:
     return counts.selectExpr("*", f"{percentage} AS fraud_pct")
 
 
-def named_classes(rows: DataFrame, unique_index: bool = False) -> DataFrame:
-    """The classes by name, with their number of distinct row ids, share and rank.
+def class_members(rows: DataFrame, unique_index: bool = False) -> DataFrame:
+    """The distinct row ids of both classes, each with its ``class_name``.
 
     Say ``unique_index`` if no row id can occur twice; that saves a shuffle.
     """
-    members = labelled(rows).select(LABEL, ROW_ID)
-    counts = (members if unique_index else members.distinct()).groupBy(LABEL).count()
     names = " ".join(f"WHEN {label} THEN '{name}'" for label, name in CLASS_NAMES.items())
-    two_rows = counts.selectExpr(f"CASE {LABEL} {names} END AS class_name", "count AS n")
+    members = labelled(rows).selectExpr(ROW_ID, f"CASE {LABEL} {names} END AS class_name")
+    return members if unique_index else members.distinct()
+
+
+def class_shares(members: DataFrame) -> DataFrame:
+    """The size, share and rank of each class of :func:`class_members`."""
+    two_rows = members.groupBy("class_name").agg(*named(n="count(*)"))
     return two_rows.selectExpr(
         "*",
         f"{rounded_ratio('100 * n', 'sum(n) OVER ()', places=1)} AS share_pct",

@@ -10,6 +10,7 @@ from cardsieve.functions.sql_text import named, quoted, text_array
 from cardsieve.operators.class_balance import class_sizes
 from cardsieve.operators.columns import finite_values, labelled, text_values
 from cardsieve.operators.distributions import SLICE_ROWS, slice_comparisons
+from cardsieve.operators.joins import broadcast_summary
 from cardsieve.schema import LABEL
 from cardsieve.session import side_by_side
 from cardsieve.sources.scratch import materialize_summary
@@ -94,7 +95,7 @@ def aligned_counts(baseline: DataFrame, current: DataFrame, columns: Sequence[st
     aligned = _align(
         _value_counts(finite_values(baseline, columns)),
         finite_values(current, columns, [group]).selectExpr("*", "1L AS n"),
-        materialize_summary(pairs),
+        broadcast_summary(materialize_summary(pairs)),
     )
     return aligned.withColumnsRenamed({"in_baseline": "n_baseline", "in_current": "n_current"})
 

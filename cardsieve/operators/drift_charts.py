@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from cardsieve.functions.sql_text import named, quoted, text_array
 from cardsieve.functions.times import hour_start
 from cardsieve.operators.columns import finite_values
-from cardsieve.operators.joins import broadcast_if_small
-from cardsieve.operators.moments import exact_deviation, exact_mean
-from cardsieve.operators.sketches import finite_doubles
+from cardsieve.operators.joins import broadcast_if_small, broadcast_summary
+from cardsieve.operators.moments import exact_deviation, exact_mean, finite_doubles
 from cardsieve.sources.scratch import materialize_summary
 
 BASELINE_SIDE = "baseline"
@@ -29,7 +28,7 @@ def histograms(sides: DataFrame, columns: Sequence[str], bins: int = 10) -> Data
     values = finite_values(sides, columns, ["side"])
     ranges = materialize_summary(values.groupBy(*keys).agg(*named(low="min(value)", high="max(value)", total="count(*)")))
     placed = f"int(least(floor(coalesce(try_divide({bins} * (value - low), high - low), 0D)), {bins - 1}))"
-    counts = values.join(ranges, keys).groupBy(*keys, *named(bin=placed)).count()
+    counts = values.join(broadcast_summary(ranges), keys).groupBy(*keys, *named(bin=placed)).count()
     all_bins = ranges.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin")
     return all_bins.join(counts, [*keys, "bin"], "left").selectExpr(
         *keys,
@@ -54,7 +53,7 @@ def correlations(sides: DataFrame, columns: Sequence[str]) -> DataFrame:
     shifted = ", ".join(f"{quoted(name)} - origin_{at}" for at, name in enumerate(columns))
     couples = ", ".join(f"struct({a} AS a, {b} AS b)" for a, b in combinations(range(len(columns)), 2))
     points = (
-        doubles.join(origins, "side")
+        doubles.join(broadcast_summary(origins), "side")
         .selectExpr("side_no", f"array({shifted}) AS cells")
         .selectExpr("*", f"inline(array({couples}))")
         .selectExpr("side_no", "a", "b", "nvl2(cells[b], cells[a], NULL) AS x", "nvl2(cells[a], cells[b], NULL) AS y")

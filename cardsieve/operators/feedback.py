@@ -34,7 +34,7 @@ def latest_verdicts(verifications: DataFrame, group: Sequence[str] = ()) -> Data
 
 def with_true_values(predictions: DataFrame, verifications: DataFrame) -> DataFrame:
     """Add the latest verdict's ``true_value``, ``confirmed_at`` and id to every stored row."""
-    joined = lookup_join(predictions, latest_verdicts(verifications), "trans_num", "log_id")
+    joined = lookup_join(predictions, latest_verdicts(verifications), "trans_num", "log_id", verifications.count(), "left")
     return joined.selectExpr(*map(quoted, predictions.columns), "true_value", "confirmed_at", "verification_id")
 
 

@@ -9,9 +9,9 @@ from cardsieve.functions.sql_text import quoted
 from cardsieve.session import core_count, few_partitions
 
 # The most rows of a narrow table that are sent to every executor.
-BROADCAST_ROWS = 500_000
+BROADCAST_ROWS = 200_000
 # A key is hot when it has this many rows, and this share of all rows.
-HOT_KEY_ROWS = 20_000
+_HOT_KEY_ROWS = 20_000
 _HOT_KEY_SHARE = 0.002
 
 
@@ -20,6 +20,11 @@ def broadcast_if_small(side: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(side) if row_count <= BROADCAST_ROWS else side
 
 
+def broadcast_summary(summary: DataFrame) -> DataFrame:
+    """Mark a result of ``materialize_summary`` for broadcast, if it turned out to be small."""
+    return F.broadcast(summary) if summary.isLocal() else summary
+
+
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left equi-join in which null is a key like any other, as it is in ``groupBy``."""
     twins = {key: f"_right_{key}" for key in keys}
@@ -27,27 +32,25 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(twins), F.expr(same), how).drop(*twins.values())
 
 
-def _hot_key_hashes(rows: DataFrame, key: str, hot_rows: int) -> list[int]:
+def _hot_key_hashes(rows: DataFrame, key: str) -> list[int]:
     most = round(1 / _HOT_KEY_SHARE)
     hashes = few_partitions(rows.selectExpr(f"xxhash64({quoted(key)}) AS hash"))
     total, frequent = hashes.selectExpr("count(*)", f"approx_top_k(hash, {most}, {8 * most})").first()
-    return [item for item, count in frequent if count >= max(hot_rows, _HOT_KEY_SHARE * total)]
+    return [item for item, count in frequent if count >= max(_HOT_KEY_ROWS, _HOT_KEY_SHARE * total)]
 
 
 def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    row_key: str,
-    how: str = "left",
-    hot_rows: int = HOT_KEY_ROWS,
+    rows: DataFrame, lookup: DataFrame, key: str, row_key: str, lookup_rows: int, how: str = "inner"
 ) -> DataFrame:
-    """Join each row to the one ``lookup`` row with its key, spreading hot keys over many tasks.
+    """Join each row to the one ``lookup`` row with its key, however many rows share a key.
 
-    A sketch of the key column finds the hot keys, null among them. Their rows are salted by the
+    The narrow lookup has at most ``lookup_rows`` rows, and is broadcast if that is few. Otherwise
+    a sketch of the key column finds the hot keys, null among them. Their rows are salted by the
     column ``row_key``, and only their lookup rows are repeated once per salt.
     """
-    hot = _hot_key_hashes(rows, key, hot_rows)
+    if lookup_rows <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), key, how)
+    hot = _hot_key_hashes(rows, key)
     if not hot:
         return rows.join(lookup, key, how)
     salts = 4 * core_count(rows.sparkSession)
@@ -55,3 +58,12 @@ def lookup_join(
     salted = rows.selectExpr("*", f"int(pmod(xxhash64({quoted(row_key)}), {width})) AS _salt")
     repeated = lookup.selectExpr("*", f"explode(sequence(0, {width} - 1)) AS _salt")
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
+def not_yet_in(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows of a stored batch whose key a large table lacks.
+
+    The table is first narrowed to the batch's keys, so for a small batch it is not shuffled.
+    """
+    present = table.select(key).distinct().join(batch.select(key), key, "left_semi")
+    return batch.join(present, key, "left_anti")

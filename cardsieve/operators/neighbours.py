@@ -90,11 +90,11 @@ def _candidates(visits: DataFrame, cells: Cells, k: int, visits_per_task: int) -
     return members.cogroup(visitors).applyInArrow(search, f"{ROW_ID} bigint, neighbour_id bigint, distance double")
 
 
-def _later_copies(points: DataFrame, last_kept: DataFrame, neighbours: DataFrame) -> DataFrame:
+def _later_copies(points: DataFrame, last_kept: DataFrame, runs: int, neighbours: DataFrame) -> DataFrame:
     """Copies beyond the first k + 1 have the neighbours of the last copy that was kept."""
     shared = last_kept.join(neighbours, ROW_ID).groupBy("point", F.col(ROW_ID).alias("kept_id"))
     lists = shared.agg(*named(found="collect_list(struct(neighbour_rank, neighbour_id, distance))"))
-    copies = lookup_join(points, lists, "point", ROW_ID, "inner").where(f"{ROW_ID} > kept_id")
+    copies = lookup_join(points, lists, "point", ROW_ID, runs).where(f"{ROW_ID} > kept_id")
     return copies.selectExpr(ROW_ID, "inline(found)")
 
 
@@ -114,7 +114,7 @@ def nearest_neighbours(
     The result is exact at a ``thoroughness`` of 1. Below that a point visits only the cells
     within this fraction of its reach; it still gets ``k`` neighbours with their true distances.
     """
-    points = materialize(rows.selectExpr(ROW_ID, f"array({listed(columns)}) AS point"))
+    points = rows.selectExpr(ROW_ID, f"array({listed(columns)}) AS point")
     numbered = points.selectExpr("*", f"row_number() OVER (PARTITION BY point ORDER BY {ROW_ID}) AS copy")
     # Spark applies this limit before the shuffle too, so no task receives a whole run of copies.
     kept = materialize(numbered.where(f"copy <= {k + 1}"))
@@ -129,8 +129,7 @@ def nearest_neighbours(
         "neighbour_id",
         "distance",
     )
-    neighbours = ranked.where(f"neighbour_rank <= {k}")
+    neighbours = materialize(ranked.where(f"neighbour_rank <= {k}"))
     if not long_runs:
         return neighbours
-    neighbours = materialize(neighbours)
-    return neighbours.unionByName(_later_copies(points, kept.where(f"copy = {k + 1}"), neighbours))
+    return neighbours.unionByName(_later_copies(points, kept.where(f"copy = {k + 1}"), long_runs, neighbours))

@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType
 
 from cardsieve.functions.sql_text import listed, named, quoted
 from cardsieve.operators.binning import with_search
-from cardsieve.operators.joins import join_groups
+from cardsieve.operators.joins import broadcast_summary, join_groups
 from cardsieve.session import core_count
 from cardsieve.sources.scratch import materialize_summary
 
@@ -142,7 +142,7 @@ def order_statistics(sliced: DataFrame, group: Sequence[str], positions: Mapping
     part = [*group, SLICE]
     sizes = sliced.groupBy(*part).agg(*named(slice_rows="count(*)"))
     wanted = materialize_summary(slices_holding(sizes, group, positions))
-    ranked = join_groups(sliced.select(*part, "value"), wanted, part).selectExpr(
+    ranked = join_groups(sliced.select(*part, "value"), broadcast_summary(wanted), part).selectExpr(
         "*", f"_before + row_number() {_over(part, ['value'])} - 1 AS _position"
     )
     picks = {name: f"max(CASE WHEN _position = ({at}) THEN value END)" for name, at in positions.items()}

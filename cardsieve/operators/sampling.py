@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 
 from cardsieve.operators.class_balance import class_sizes
-from cardsieve.operators.joins import join_groups
+from cardsieve.operators.joins import broadcast_summary, join_groups
 from cardsieve.operators.ordering import SLICE, order_statistics, slice_bits
 from cardsieve.schema import LABEL, ROW_ID
 from cardsieve.sources.scratch import materialize, materialize_summary
@@ -100,7 +100,7 @@ def stratified_sample(rows: DataFrame, share: Fraction, seed: int = SPLIT_SEED)
     """Exactly ``share`` of the rows of every label, null included, rounded up."""
     last = f"(n * {share.numerator} - 1) div {share.denominator}"
     cuts = materialize_summary(_draws_at(rows, rows.count(), seed, {"_cut": last}))
-    compared = join_groups(rows, cuts, [LABEL])
+    compared = join_groups(rows, broadcast_summary(cuts), [LABEL])
     return compared.where(f"{_draw(seed)} <= _cut").drop("_cut")
 
 

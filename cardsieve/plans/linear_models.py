@@ -15,7 +15,7 @@ from cardsieve.operators.balancing import with_class_weights
 from cardsieve.operators.class_balance import class_sizes
 from cardsieve.operators.columns import feature_columns, usable
 from cardsieve.operators.feedback import with_true_values
-from cardsieve.schema import LABEL
+from cardsieve.schema import LABEL, ROW_ID
 from cardsieve.sources.files import FileSystem
 from cardsieve.sources.scratch import materialize
 from cardsieve.sources.tables import small_table
@@ -84,7 +84,8 @@ def calibrate(predictions: DataFrame, verifications: DataFrame, path: str) -> Da
     row_count, both_classes = counts.selectExpr("count(*)", f"min({LABEL}) < max({LABEL})").first()
     if not both_classes:
         return small_table(spark, [], _RELIABILITY_TYPES)
-    fitted = fit_logistic(counts, ["score"], row_count, CALIBRATION_PENALTY)
+    indexed = counts.selectExpr("*", f"xxhash64(score, {LABEL}) AS {ROW_ID}")
+    fitted = fit_logistic(indexed, ["score"], row_count, CALIBRATION_PENALTY)
     curve = Calibration(fitted.intercept, float(fitted.coefficients[0]))
     curve.save(spark, path)
     averaged = {"mean_score": "score", "fraud_share": LABEL, "mean_calibrated": curve.probability()}

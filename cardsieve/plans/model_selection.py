@@ -102,7 +102,7 @@ def compare_families(payments: DataFrame, settings: TrainingSettings = COMPARISO
         "never_fraud": lambda: FraudModel(scaler, Forest.constant(scaler.features, 0.0)),
         "logistic": lambda: fit_weighted_logistic(scaler, split.train, sizes),
         "boosted_trees": lambda: FraudModel(scaler, fit_boosted_trees(weighted, scaler.z_columns, row_count)),
-        "forest_plain": lambda: FraudModel(scaler, fit_forest(unweighted, scaler.features, row_count, settings.forest)),
+        "forest_plain": lambda: FraudModel(scaler, fit_forest(unweighted, scaler.features, sizes, settings.forest)),
         "forest_weighted": lambda: fit_weighted_forest(scaler, scaled, sizes, settings.forest),
         "forest_oversampled": lambda: fit_model(split, settings),
     }

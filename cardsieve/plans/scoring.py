@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.models.model import FraudModel
 from cardsieve.models.registry import ModelRegistry
+from cardsieve.operators.joins import not_yet_in
 from cardsieve.operators.score_requests import (
     INVALID_REQUEST_TYPES,
     RESPONSE_TYPES,
@@ -36,12 +37,10 @@ class RequestDesk:
         """Deal with each request once, also if it was part of an earlier call."""
         with scratch_scope(requests.sparkSession):
             checked = materialize(check_requests(requests))
-
-            def missing_from(table: AppendTable) -> DataFrame:
-                return checked.join(table.read().select("request_id"), "request_id", "left_anti")
-
-            self.quarantine.write(invalid_requests(missing_from(self.quarantine)), label)
-            self.responses.write(responses(self._model.score(request_rows(missing_from(self.responses)))), label)
+            invalid = not_yet_in(invalid_requests(checked), self.quarantine.read(), "request_id")
+            self.quarantine.write(invalid, label)
+            unanswered = not_yet_in(checked, self.responses.read(), "request_id")
+            self.responses.write(responses(self._model.score(request_rows(unanswered))), label)
 
 
 class ServedScores(KeyedTable):

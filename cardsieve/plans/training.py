@@ -69,7 +69,7 @@ class BalancedSet:
     def of(cls, train: DataFrame, sizes: Mapping[int, int], seed: int = OVERSAMPLING_SEED) -> "BalancedSet":
         scaler = Scaler.fit(train, feature_columns(train))
         real = scaler.transform(train)
-        made = synthetic_rows(real, scaler.z_columns, sizes, seed).select(LABEL, *scaler.z_columns)
+        made = synthetic_rows(real, scaler.z_columns, sizes, seed).select("synthetic_no", LABEL, *scaler.z_columns)
         rows = union_all([real.selectExpr("*", "false AS synthetic"), made.selectExpr("*", "true AS synthetic")])
         minority = minority_label(sizes)
         return cls(scaler, rows, {**sizes, minority: sizes[minority] + shortfall(sizes)})
@@ -83,7 +83,7 @@ def fit_weighted_forest(
 ) -> FraudModel:
     """A forest in which both classes weigh the same."""
     weighted = with_class_weights(standardized, sizes)
-    return FraudModel(scaler, fit_forest(weighted, scaler.features, sum(sizes.values()), settings))
+    return FraudModel(scaler, fit_forest(weighted, scaler.features, sizes, settings))
 
 
 def fit_model(split: Split, settings: TrainingSettings = TrainingSettings()) -> FraudModel:

@@ -75,6 +75,14 @@ def drift_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_drift_report(*_sides(spark, data_dir), "file_id", new_folder(spark, "drift-report"))
 
 
+def dataset_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One verdict per file with the names of its drifted columns, straight from the table of rows."""
+    baseline, files = _sides(spark, data_dir)
+    report = drift.drift_report(drift.compare_numbers(baseline, files, NUMERIC_COLUMNS, ["file_id"]))
+    tallies = drift.tally_columns(report, files.select("file_id").distinct(), "file_id")
+    return drift.with_verdict(tallies, len(NUMERIC_COLUMNS))
+
+
 def drift_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where drift happens: all files pooled, and each state tested against its own baseline rows."""
     sides = [rows.where("state IS NOT NULL") for rows in _sides(spark, data_dir)]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.models.model import FraudModel
 from cardsieve.models.registry import ModelRegistry, ModelTable
-from cardsieve.schema import FEED_RESPONSE_TYPES, MESSAGE_TYPES
+from cardsieve.schema import FEED_RESPONSE_TYPES, MESSAGE_TYPES, REQUEST_TYPES
 from cardsieve.sources.scratch import new_folder
 from cardsieve.sources.tables import read_table, stream_parquet, table_path
 
@@ -21,6 +21,10 @@ def prediction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, "prediction_messages"), MESSAGE_TYPES)
 
 
+def request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_parquet(spark, table_path(data_dir, "score_requests"), REQUEST_TYPES)
+
+
 def published_models(spark: SparkSession, data_dir: str) -> ModelTable:
     return ModelTable(read_table(spark, data_dir, "model_versions"))
 

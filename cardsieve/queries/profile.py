@@ -26,10 +26,15 @@ def fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return class_balance.fraud_share(read_table(spark, data_dir, "card_transactions"))
 
 
+def distinct_ids_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id of every labelled payment, with the name of its class."""
+    payments = read_table(spark, data_dir, "card_transactions")
+    return class_balance.class_members(payments, unique_index=True)
+
+
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two classes by name, with their size, share and rank."""
-    payments = read_table(spark, data_dir, "card_transactions")
-    return class_balance.named_classes(payments, unique_index=True)
+    return class_balance.class_shares(distinct_ids_by_class(spark, data_dir))
 
 
 def first_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:

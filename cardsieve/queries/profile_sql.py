@@ -33,10 +33,13 @@ SELECT count(*) FILTER (is_fraud = 1) AS n_fraud, count(*) FILTER (is_fraud = 0)
 FROM card_transactions
 """
 
+DISTINCT_IDS_BY_CLASS = """
+SELECT DISTINCT row_id, if(is_fraud = 1, 'Fraud', 'Not Fraud') AS class_name
+FROM card_transactions WHERE is_fraud IN (0, 1)
+"""
+
 CLASS_DISTRIBUTION = f"""
-WITH classes AS (
-    SELECT if(is_fraud = 1, 'Fraud', 'Not Fraud') AS class_name, count(DISTINCT row_id) AS n
-    FROM card_transactions WHERE is_fraud IN (0, 1) GROUP BY ALL)
+WITH classes AS (SELECT class_name, count(*) AS n FROM ({DISTINCT_IDS_BY_CLASS}) GROUP BY ALL)
 SELECT *, {half_even("100 * n", "(SELECT sum(n) FROM classes)", 1)} AS share_pct,
     (row_number() OVER (ORDER BY n DESC, class_name))::INT AS class_rank
 FROM classes

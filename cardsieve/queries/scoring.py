@@ -15,6 +15,7 @@ from cardsieve.queries.inputs import (
     feed_stream,
     published_models,
     published_registry,
+    request_stream,
     transaction_stream,
 )
 from cardsieve.sources.replay import Instalments
@@ -24,7 +25,7 @@ from cardsieve.sources.topics import FolderTopic
 from cardsieve.streaming.alerting import AlertFeed, EpisodeTracker
 from cardsieve.streaming.application import FeedToStore
 from cardsieve.streaming.monitoring import HourlyMetrics
-from cardsieve.streaming.scoring import ModelInForce, TransactionScorer
+from cardsieve.streaming.scoring import ModelInForce, RequestResponder, TransactionScorer
 
 SCORABLE_TABLES = ("card_transactions", "prediction_log", "drift_rows")
 _DRILL_BATCHES = 3
@@ -65,6 +66,13 @@ def answer_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return desk.responses.read()
 
 
+def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the scoring requests as a stream, and read the responses back."""
+    requests, model = request_stream(spark, data_dir), current_model(spark, data_dir)
+    responder = RequestResponder(requests, model, new_folder(spark, "requests"))
+    return responder.run().desk.responses.read()
+
+
 def reject_bad_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring requests that cannot be bound to the features, and why."""
     return invalid_requests(check_requests(read_table(spark, data_dir, "score_requests")))

@@ -70,6 +70,8 @@ SELECT request_id, row_pos, prediction, '{{"is_a_fraud":"' || prediction || '"}}
 FROM {scored(REQUEST_ROWS)}
 """
 
+STREAM_SCORE_REQUESTS = ANSWER_SCORE_REQUESTS
+
 REJECT_BAD_REQUESTS = f"""
 SELECT request_id, received_at, reason, coalesce(bad_width, bad_value)::INT AS first_bad_row
 FROM {CHECKED_REQUESTS} WHERE reason IS NOT NULL

@@ -1,13 +1,14 @@
 """Listings and small files on any file system that Spark can reach."""
 
 import json
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-_GLOB_ESCAPES = str.maketrans({char: "\\" + char for char in "\\*?[]{}"})
+_GLOB_ESCAPES = str.maketrans({char: "\\" + char for char in "\\*?[]{},"})
 
 
 def literal_path(path: str) -> str:
@@ -57,12 +58,14 @@ class FileSystem:
         )
 
     def create(self, path: str, text: str) -> None:
-        """Write a new file; an existing one is an error."""
-        stream = self._hadoop.create(self._path(path), False)
+        """Write a new file; an existing one is an error. It appears only when complete."""
+        draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+        stream = self._hadoop.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        self.move(draft, path)
 
     def create_json(self, path: str, content: Any) -> None:
         self.create(path, json.dumps(content))

@@ -18,7 +18,6 @@ from cardsieve.schema import ddl
 from cardsieve.sources.files import FileSystem, literal_path
 
 _SNAPSHOT = "snapshot"
-_COMMITS_PER_SNAPSHOT = 64
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -30,9 +29,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, divided_by: Sequence[str] = ()) -> DataFrame:
     """Write a new table, which must not exist yet, and return it as read back."""
-    rows.write.parquet(path)
+    rows.write.partitionBy(*divided_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
@@ -96,10 +95,6 @@ class AppendTable:
         """The rows of one write."""
         return self._scan([folder for folder in self.commits() if folder.endswith(f"-{label}")]).drop("commit")
 
-    def compact(self) -> None:
-        """Write the whole content as one commit, from which later reads start."""
-        self.write(self.read(), f"{uuid.uuid4().hex}.{_SNAPSHOT}")
-
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         types = {**self.types, "commit": "string"}
         if not folders:
@@ -114,6 +109,8 @@ class KeyedTable(AppendTable):
     A write costs as much as the rows that changed. It must not hold a key twice.
     """
 
+    commits_per_snapshot = 64
+
     def __init__(
         self, spark: SparkSession, path: str, types: Mapping[str, str], key: Sequence[str]
     ) -> None:
@@ -121,9 +118,14 @@ class KeyedTable(AppendTable):
         self.key = list(key)
 
     def write(self, rows: DataFrame, label: str | None = None) -> None:
-        super().write(rows, label)
-        if len(self.commits()) > _COMMITS_PER_SNAPSHOT:
+        replayed = label and self.holds(label)
+        if not replayed and len(self.commits()) >= self.commits_per_snapshot:
             self.compact()
+        super().write(rows, label)
+
+    def compact(self) -> None:
+        """Write the whole content as one commit. Earlier commits are then no longer read."""
+        super().write(self.read(), f"{uuid.uuid4().hex}.{_SNAPSHOT}")
 
     def history(self) -> DataFrame:
         """Every version of every row. Narrow it to some keys, then call :meth:`newest`."""

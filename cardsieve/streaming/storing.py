@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from cardsieve.operators.feedback import latest_verdicts
-from cardsieve.operators.joins import lookup_join
+from cardsieve.operators.joins import lookup_join, not_yet_in
 from cardsieve.operators.prediction_messages import prediction_records, unpack_predictions
 from cardsieve.operators.prediction_table import first_per_key
 from cardsieve.operators.transaction_messages import REJECTED_TYPES, rejected_messages
@@ -51,7 +51,7 @@ class PredictionMerger(PredictionArchiver):
         row_number = "try_cast(row_key AS decimal(38, 0))"
         order = ["msg_offset", f"{row_number} IS NULL", row_number, "row_key"]
         firsts = first_per_key(prediction_records(unpacked), ["trans_num"], order)
-        return firsts.join(self.predictions.read().select("trans_num").distinct(), "trans_num", "left_anti")
+        return not_yet_in(materialize(firsts), self.predictions.read(), "trans_num")
 
 
 class VerificationMerger(StreamJob):
@@ -67,7 +67,7 @@ class VerificationMerger(StreamJob):
 
     def process(self, batch: DataFrame, label: str) -> None:
         verdicts = latest_verdicts(batch).selectExpr("trans_num", f"struct({', '.join(_VERDICT_COLUMNS)}) AS verdict")
-        touched = lookup_join(self.predictions.history(), materialize(verdicts), "trans_num", "log_id", "inner")
+        touched = lookup_join(self.predictions.history(), verdicts, "trans_num", "log_id", batch.count())
         is_news = "true_value IS NULL OR (verdict.confirmed_at, verdict.verification_id) > (confirmed_at, verification_id)"
         updated = self.predictions.newest(touched).where(is_news).drop(*_VERDICT_COLUMNS)
         self.predictions.write(updated.select("*", "verdict.*"), label)

@@ -133,6 +133,14 @@ def test_the_report_of_all_files(spark, request, tables):
     assert_same(queries.drift_by_column(spark, data_dir), expected)
 
 
+def test_one_verdict_per_file(spark, data):
+    baseline, files = sides(data)
+    reports = {file_id: brute_force.drift_report(baseline, rows, NUMERIC_COLUMNS) for file_id, rows in files.items()}
+    found = dict(queries.dataset_drift(spark, data).select("file_id", "verdict").collect())
+    assert found == {file_id: verdict_of(report) for file_id, report in reports.items()}
+    assert set(found.values()) == {drift.DRIFT, drift.NO_DRIFT, drift.FAILED}
+
+
 def test_ks_tests_of_the_files(spark, tiny_data):
     expected = []
     for key, old, new in column_pairs(tiny_data, NUMERIC_COLUMNS):

@@ -67,7 +67,7 @@ def test_quantiles_are_exact_however_the_range_is_sliced(spark, slice_rows):
 
 def test_lookup_join_spreads_hot_and_null_keys(spark, skewed):
     lookup = columns(spark, g=["hot", 'g"é1', "absent"], found=[1, 2, 3]).hint("merge")
-    joined = lookup_join(skewed, lookup, "g", "id")
+    joined = lookup_join(skewed, lookup, "g", "id", lookup_rows=10**9, how="left")
     assert "_salt" in physical_plan(joined)
     expected = pd.merge(skewed.toArrow().to_pandas(), lookup.toArrow().to_pandas(), "left", "g")
     assert Counter(joined.fillna(0).toArrow()["found"].to_pylist()) == Counter(expected.found.fillna(0))

@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 import numpy as np
 import pytest
 
-from cardsieve.operators.class_balance import fraud_share, named_classes
+from cardsieve.operators.class_balance import class_members, class_shares, fraud_share
 from cardsieve.operators.columns import feature_columns, first_rows
 from cardsieve.operators.profiling import profile
 from cardsieve.operators.sketches import frequent_values
@@ -44,7 +44,7 @@ def test_an_empty_table_still_has_a_profile(spark):
 
 def test_classes_count_distinct_ids_and_fraud_wins_a_tie(spark):
     rows = columns(spark, row_id=[1, 1, 2, 3], is_fraud=[0, 0, 1, 2])
-    assert sorted(named_classes(rows).collect()) == [("Fraud", 1, 50.0, 1), ("Not Fraud", 1, 50.0, 2)]
+    assert sorted(class_shares(class_members(rows)).collect()) == [("Fraud", 1, 50.0, 1), ("Not Fraud", 1, 50.0, 2)]
 
 
 def test_first_rows_drop_the_index_and_features_leave_out_the_label(spark):

@@ -19,7 +19,7 @@ def content(table):
 
 
 def test_a_label_is_written_once(spark, folder):
-    table = AppendTable(spark, f"{folder}/odd [name]", TYPES)
+    table = AppendTable(spark, f"{folder}/odd, [name]", TYPES)
     assert content(table) == []
     for label, value in [("x.1", "first"), ("x.1", "replayed"), ("x.11", "next")]:
         table.write(columns(spark, k=[1], v=[value]), label)
@@ -38,9 +38,9 @@ def test_an_unfinished_write_is_invisible_and_is_made_again(spark, tmp_path):
 
 def test_keyed_rows_are_replaced_before_and_after_compaction(spark, folder):
     table = KeyedTable(spark, folder, TYPES, ["k"])
+    table.commits_per_snapshot = 2
     table.write(columns(spark, k=[1, 2, None], v=["a", "b", "c"]), "first")
     table.write(columns(spark, k=[2, None], v=[None, "d"]))
-    table.compact()
     table.write(columns(spark, k=[1], v=["e"]))
     table.write(columns(spark, k=[1], v=["replayed"]), "first")
     assert content(table) == [(1, "e"), (2, None), (None, "d")]

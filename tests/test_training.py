@@ -9,7 +9,7 @@ from cardsieve.models.fitting import ForestSettings
 from cardsieve.models.registry import ModelRegistry
 from cardsieve.plans.linear_models import Calibration, calibrate, register_logistic_baseline
 from cardsieve.plans.model_selection import backtest_by_month
-from cardsieve.plans.training import Trainer, TrainingSettings
+from cardsieve.plans.training import Trainer, TrainingSettings, fit_model
 from cardsieve.queries import feedback_sql, preparation_sql, scoring_sql, training
 from cardsieve.schema import FEATURES, VERIFICATION_TYPES
 from cardsieve.sources.tables import small_table
@@ -60,6 +60,18 @@ def test_runs_on_six_balanced_rows_leave_versions_records_and_charts(spark, fold
     assert spark.read.parquet(f"{trainer.artifacts(first.model.run_id)}/roc_curve").count() >= 2
 
 
+def test_a_large_set_divides_the_trees_among_shards(spark):
+    forest = ForestSettings(trees=7, max_depth=3, shard_class_rows=100)
+    assert [forest.shard_count({0: 10**6, 1: rarer}) for rarer in (0, 199, 350, 10**5)] == [1, 1, 3, 7]
+    rows = spark.range(900).selectExpr("id AS row_id", "id % 2 AS is_fraud", "sin(id) + 3 * (id % 2) AS x")
+    split = QUICK.split(rows)
+    model = fit_model(split, TrainingSettings(forest))
+    assert sorted(set(model.classifier.nodes.tree)) == list(range(7))
+    assert roc_area(records(model.score(split.test))) > 0.99
+    relaid = fit_model(QUICK.split(rows.repartition(3)), TrainingSettings(forest))
+    assert_same(relaid.score(split.test), records(model.score(split.test)))
+
+
 def test_training_on_one_class_has_no_roc_area(spark, folder):
     result = Trainer(ModelRegistry(spark, folder), folder, QUICK).train(payments(spark, [{}] * 10)).summary.first()
     assert (result.tn, result.f1, result.roc_auc) == (2, 0, None)
