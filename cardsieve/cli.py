@@ -22,7 +22,13 @@ from cardsieve.plans.profiling import write_profile
 from cardsieve.plans.scoring import write_scores
 from cardsieve.plans.training import Trainer, TrainingSettings
 from cardsieve.queries.catalogue import all_queries
-from cardsieve.schema import FEED_RESPONSE_TYPES, NUMERIC_COLUMNS, REQUEST_TYPES, ROW_ID, VERIFICATION_TYPES
+from cardsieve.schema import (
+    FEED_RESPONSE_TYPES,
+    NUMERIC_COLUMNS,
+    REQUEST_TYPES,
+    ROW_ID,
+    VERIFICATION_TYPES,
+)
 from cardsieve.session import start_session
 from cardsieve.sources.csv_exports import read_payments
 from cardsieve.sources.database import DatabaseTable
@@ -34,7 +40,12 @@ from cardsieve.streaming.alerting import EpisodeTracker
 from cardsieve.streaming.application import FeedToStore
 from cardsieve.streaming.ingest import ExportLoader, FeedPublisher
 from cardsieve.streaming.job import StreamJob
-from cardsieve.streaming.monitoring import DailyDrift, DropFolderMonitor, HourlyMetrics, RunningProfile
+from cardsieve.streaming.monitoring import (
+    DailyDrift,
+    DropFolderMonitor,
+    HourlyMetrics,
+    RunningProfile,
+)
 from cardsieve.streaming.retraining_loop import RetrainingLoop
 from cardsieve.streaming.scoring import ModelInForce, RequestResponder, TransactionScorer
 from cardsieve.streaming.storing import PredictionMerger, VerificationMerger
@@ -60,7 +71,9 @@ def _baseline(spark: SparkSession, path: str) -> DataFrame:
     return materialize(read_payments(spark, path, "csv").select(*NUMERIC_COLUMNS))
 
 
-def _inspector(spark: SparkSession, baseline: str, folder: str, threshold: float, exclude: str) -> ExportInspector:
+def _inspector(
+    spark: SparkSession, baseline: str, folder: str, threshold: float, exclude: str
+) -> ExportInspector:
     columns = [name for name in NUMERIC_COLUMNS if name not in exclude.split(",")]
     return ExportInspector(_baseline(spark, baseline), folder, threshold, columns)
 
@@ -70,7 +83,9 @@ def ingest(spark: SparkSession, exports: str, folder: str, every: str | None = N
     _keep_running(spark, every, ExportLoader(DropFolder(spark, exports), folder))
 
 
-def profile(spark: SparkSession, payments: str, folder: str, file_format: str = "parquet") -> DataFrame:
+def profile(
+    spark: SparkSession, payments: str, folder: str, file_format: str = "parquet"
+) -> DataFrame:
     """Write the profile, shape and class balance of a payment table."""
     return write_profile(read_payments(spark, payments, file_format), folder)["profile"]
 
@@ -98,7 +113,9 @@ def train(
         oversampling_seed=oversampling_seed,
         author=author,
     )
-    return Trainer(ModelRegistry(spark, models), models, settings).train(with_unique_index(rows)).summary
+    return Trainer(ModelRegistry(spark, models), models, settings).train(
+        with_unique_index(rows)
+    ).summary
 
 
 def retrain(spark: SparkSession, payments: str, log: str, verifications: str, models: str) -> None:
@@ -126,18 +143,27 @@ def score(
     version: int | None = None,
 ) -> None:
     """Score a whole table of payments."""
-    write_scores(read_payments(spark, payments, file_format), _model(spark, models, version), output)
+    write_scores(
+        read_payments(spark, payments, file_format), _model(spark, models, version), output
+    )
 
 
 def answer(
-    spark: SparkSession, requests: str, models: str, folder: str, version: int | None = None, every: str | None = None
+    spark: SparkSession,
+    requests: str,
+    models: str,
+    folder: str,
+    version: int | None = None,
+    every: str | None = None,
 ) -> None:
     """Answer logged scoring requests into FOLDER/responses."""
     stream = stream_parquet(spark, requests, REQUEST_TYPES)
     _keep_running(spark, every, RequestResponder(stream, _model(spark, models, version), folder))
 
 
-def publish(spark: SparkSession, responses: str, topic: str, folder: str, every: str | None = None) -> None:
+def publish(
+    spark: SparkSession, responses: str, topic: str, folder: str, every: str | None = None
+) -> None:
     """Publish landed feed responses to the transaction topic."""
     stream = stream_parquet(spark, responses, FEED_RESPONSE_TYPES)
     _keep_running(spark, every, FeedPublisher(stream, open_topic(spark, topic), folder))
@@ -164,10 +190,14 @@ def consume(
     _keep_running(spark, every, scorer)
 
 
-def follow(spark: SparkSession, topic: str, models: str, folder: str, every: str | None = None) -> None:
+def follow(
+    spark: SparkSession, topic: str, models: str, folder: str, every: str | None = None
+) -> None:
     """Score the transaction topic, switching to each model version as soon as it is registered."""
     in_force = ModelInForce(ModelRegistry(spark, models))
-    _keep_running(spark, every, TransactionScorer(open_topic(spark, topic).stream(), in_force, folder))
+    _keep_running(
+        spark, every, TransactionScorer(open_topic(spark, topic).stream(), in_force, folder)
+    )
 
 
 def self_train(
@@ -191,7 +221,9 @@ def self_train(
     return loop.run().cycles.read().orderBy("cycle", ascending=False)
 
 
-def store(spark: SparkSession, topic: str, folder: str, log: str | None = None, every: str | None = None) -> None:
+def store(
+    spark: SparkSession, topic: str, folder: str, log: str | None = None, every: str | None = None
+) -> None:
     """Merge the prediction topic into FOLDER/predictions, which may start from an existing log."""
     merger = PredictionMerger(open_topic(spark, topic).stream(), folder)
     if log:
@@ -200,14 +232,21 @@ def store(spark: SparkSession, topic: str, folder: str, log: str | None = None,
 
 
 def run_all(
-    spark: SparkSession, responses: str, models: str, folder: str, version: int | None = None, every: str | None = None
+    spark: SparkSession,
+    responses: str,
+    models: str,
+    folder: str,
+    version: int | None = None,
+    every: str | None = None,
 ) -> None:
     """Run publisher, scorer and archiver together, over two topics inside FOLDER."""
     stream = stream_parquet(spark, responses, FEED_RESPONSE_TYPES)
     _keep_running(spark, every, *FeedToStore(stream, _model(spark, models, version), folder).stages)
 
 
-def verify(spark: SparkSession, verifications: str, log: str, folder: str, every: str | None = None) -> None:
+def verify(
+    spark: SparkSession, verifications: str, log: str, folder: str, every: str | None = None
+) -> None:
     """Upsert verifications into a copy of the prediction log in FOLDER/predictions."""
     merger = VerificationMerger(stream_parquet(spark, verifications, VERIFICATION_TYPES), folder)
     merger.start_from(spark.read.parquet(log))
@@ -215,9 +254,14 @@ def verify(spark: SparkSession, verifications: str, log: str, folder: str, every
 
 
 def watch_topic(
-    spark: SparkSession, topic: str, models: str, baseline: str, folder: str, every: str | None = None
+    spark: SparkSession,
+    topic: str,
+    models: str,
+    baseline: str,
+    folder: str,
+    every: str | None = None,
 ) -> None:
-    """Keep alerts, alert episodes, hourly metrics, a profile and daily drift reports of the topic."""
+    """Keep the topic's alerts, episodes, hourly metrics, profile and daily drift reports."""
     messages, model = open_topic(spark, topic), _model(spark, models, None)
     _keep_running(
         spark,
@@ -229,16 +273,25 @@ def watch_topic(
     )
 
 
-def sample_baseline(spark: SparkSession, payments: str, output: str, file_format: str = "parquet") -> None:
+def sample_baseline(
+    spark: SparkSession, payments: str, output: str, file_format: str = "parquet"
+) -> None:
     """Write a stratified tenth of a payment table as the CSV baseline for drift checks."""
     draw_baseline(with_unique_index(read_payments(spark, payments, file_format)), output)
 
 
 def check_drift(
-    spark: SparkSession, exports: str, baseline: str, folder: str, threshold: float = THRESHOLD, exclude: str = ""
+    spark: SparkSession,
+    exports: str,
+    baseline: str,
+    folder: str,
+    threshold: float = THRESHOLD,
+    exclude: str = "",
 ) -> DataFrame:
-    """Test the newest unchecked export against the CSV baseline, except for the excluded columns."""
-    return _inspector(spark, baseline, folder, threshold, exclude).inspect_newest(DropFolder(spark, exports))
+    """Test the newest unchecked export against the CSV baseline, leaving out some columns."""
+    return _inspector(spark, baseline, folder, threshold, exclude).inspect_newest(
+        DropFolder(spark, exports)
+    )
 
 
 def watch_drift(
@@ -250,12 +303,14 @@ def watch_drift(
     exclude: str = "",
     every: str | None = None,
 ) -> None:
-    """Test every new export against the CSV baseline, except for the excluded columns."""
+    """Test every new export against the CSV baseline, leaving out some columns."""
     inspector = _inspector(spark, baseline, folder, threshold, exclude)
     _keep_running(spark, every, DropFolderMonitor(DropFolder(spark, exports), inspector))
 
 
-def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame | None:
+def query(
+    spark: SparkSession, name: str, data_dir: str, output: str | None = None
+) -> DataFrame | None:
     """Run a ready-made query over a data folder, and show or store its result."""
     queries = all_queries()
     if name not in queries:
@@ -293,14 +348,18 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for function in COMMANDS:
         about = function.__doc__
-        command = commands.add_parser(function.__name__.replace("_", "-"), help=about, description=about)
+        command = commands.add_parser(
+            function.__name__.replace("_", "-"), help=about, description=about
+        )
         command.set_defaults(function=function)
         for name, parameter in list(inspect.signature(function).parameters.items())[1:]:
             kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
             if parameter.default is parameter.empty:
                 command.add_argument(name, type=kind)
             else:
-                command.add_argument(f"--{name.replace('_', '-')}", type=kind, default=parameter.default)
+                command.add_argument(
+                    f"--{name.replace('_', '-')}", type=kind, default=parameter.default
+                )
     return parser
 
 

@@ -33,7 +33,7 @@ class _Node:
 
 
 def _best_cut(points: np.ndarray, smallest: int) -> tuple[int, float] | None:
-    """The axis and value that remove the most variance, leaving ``smallest`` points on each side."""
+    """The axis and value that remove most variance and leave ``smallest`` points on each side."""
     count = len(points)
     ordered = np.sort(points, axis=0)
     below = np.arange(1, count)[:, None]
@@ -53,7 +53,9 @@ class Cells:
     With ``tight``, a cell reaches only as far as those points; otherwise the cells fill all space.
     """
 
-    def __init__(self, points: np.ndarray, smallest: int, largest: int, tight: bool = False) -> None:
+    def __init__(
+        self, points: np.ndarray, smallest: int, largest: int, tight: bool = False
+    ) -> None:
         everywhere = np.full(points.shape[1], np.inf)
         self._nodes = [_Node(-everywhere, everywhere)]
         pending = [(self._nodes[0], points)]
@@ -111,7 +113,7 @@ class Members:
         self._leaf_of = self._leaves.locate(points)
 
     def own_reach(self) -> np.ndarray:
-        """Each member's distance to its k-th nearest other member; infinite if there are too few."""
+        """Each member's distance to its k-th nearest other one; infinite if there are too few."""
         if len(self._ids) <= self._k:
             return np.full(len(self._ids), np.inf)
         in_leaf = np.empty(len(self._ids))
@@ -122,7 +124,9 @@ class Members:
         _, _, distance = self.nearest(self._ids, self._points, in_leaf)
         return distance.reshape(-1, self._k).max(axis=1)
 
-    def nearest(self, ids: np.ndarray, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, ...]:
+    def nearest(self, ids: np.ndarray, points: np.ndarray, reach: np.ndarray) -> tuple[
+        np.ndarray, ...
+    ]:
         """For each point, up to k other members within its reach: ids, member ids and distances."""
         pairs = [np.empty((2, 0), int)]
         for leaf, asking in self._leaves.within(points, reach):
@@ -139,7 +143,9 @@ class Members:
         best = order[np.arange(len(order)) - np.searchsorted(asker[order], asker[order]) < self._k]
         return ids[asker[best]], self._ids[member[best]], distance[best]
 
-    def _squared_distances(self, points: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _squared_distances(self, points: np.ndarray, rows: np.ndarray) -> tuple[
+        np.ndarray, np.ndarray
+    ]:
         """Squared distances by a matrix product, and for each point a bound on their error."""
         origin = self._points[rows[0]]
         left, right = points - origin, self._points[rows] - origin

@@ -29,7 +29,9 @@ class LeafBlock:
     values: np.ndarray
 
     @classmethod
-    def build(cls, slots: np.ndarray, low: np.ndarray, high: np.ndarray, values: np.ndarray) -> "LeafBlock":
+    def build(
+        cls, slots: np.ndarray, low: np.ndarray, high: np.ndarray, values: np.ndarray
+    ) -> "LeafBlock":
         words = slots.max() // _WORD_BITS + 1
         word, place = np.divmod(slots, _WORD_BITS)
         bit = np.uint64(1) << place.astype(np.uint64)
@@ -51,7 +53,9 @@ class LeafBlock:
 
     def totals(self, columns: np.ndarray) -> np.ndarray:
         """For each row, the sum of the values of this block's leaves that it reaches."""
-        stretches = [np.searchsorted(cuts, column) for cuts, column in zip(self.thresholds, columns)]
+        stretches = [
+            np.searchsorted(cuts, column) for cuts, column in zip(self.thresholds, columns)
+        ]
         word_starts = np.arange(0, self.values.size, _WORD_BITS + 1)
         totals = np.empty(columns.shape[1])
         for start in range(0, len(totals), _ROWS_PER_STEP):
@@ -64,9 +68,13 @@ class LeafBlock:
         return totals
 
 
-def leaf_blocks(trees: np.ndarray, low: np.ndarray, high: np.ndarray, values: np.ndarray) -> list[LeafBlock]:
+def leaf_blocks(
+    trees: np.ndarray, low: np.ndarray, high: np.ndarray, values: np.ndarray
+) -> list[LeafBlock]:
     """Pack leaves, sorted by tree, into blocks. A leaf admits values with ``low < x <= high``."""
-    _, first_leaf, tree, sizes = np.unique(trees, return_index=True, return_inverse=True, return_counts=True)
+    _, first_leaf, tree, sizes = np.unique(
+        trees, return_index=True, return_inverse=True, return_counts=True
+    )
     words = -(-sizes // _WORD_BITS)
     slots = (np.cumsum(words) - words)[tree] * _WORD_BITS + np.arange(len(trees)) - first_leaf[tree]
     block, slots = np.divmod(slots, _WORDS_PER_BLOCK * _WORD_BITS)

@@ -28,7 +28,9 @@ def rounded_ratio(numerator: str, denominator: str, places: int) -> str:
 
     Decimal division recognises an exact half, which a double could miss.
     """
-    exact = f"try_divide(CAST({numerator} AS decimal(19, 0)), CAST({denominator} AS decimal(19, 0)))"
+    exact = (
+        f"try_divide(CAST({numerator} AS decimal(19, 0)), CAST({denominator} AS decimal(19, 0)))"
+    )
     return f"double(bround({exact}, {places}))"
 
 

@@ -3,6 +3,7 @@
 from cardsieve.functions.numbers import floor_div
 
 HOUR_SECONDS = 3600
+UTC_NOW = "convert_timezone('UTC', localtimestamp())"
 _DAY_SECONDS = 24 * HOUR_SECONDS
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 # Epoch seconds of the years 1 to 9999; other clock values have no calendar date.
@@ -27,6 +28,11 @@ def utc_text(seconds: str) -> str:
     return f"CASE WHEN {seconds} {_ON_CALENDAR} THEN string({moment}) END"
 
 
+def utc_moment(timestamp: str) -> str:
+    """A timestamp with a zone as a zoneless UTC one."""
+    return f"{_EPOCH} + unix_micros({timestamp}) * INTERVAL '0.000001' SECOND"
+
+
 def hour_start(seconds: str) -> str:
     """The epoch time at which an epoch time's hour began."""
     return f"try_subtract({seconds}, pmod({seconds}, {HOUR_SECONDS}))"
@@ -44,4 +50,6 @@ def epoch_seconds(timestamp: str) -> str:
 
 def date_of_time_text(text: str) -> str:
     """The date of a real time written exactly as ``yyyy-MM-dd HH:mm:ss``, else null."""
-    return f"CASE WHEN {text} RLIKE r'{_TIME_TEXT}' THEN date(try_cast({text} AS timestamp_ntz)) END"
+    return (
+        f"CASE WHEN {text} RLIKE r'{_TIME_TEXT}' THEN date(try_cast({text} AS timestamp_ntz)) END"
+    )

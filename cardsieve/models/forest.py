@@ -30,7 +30,9 @@ class Forest:
 
     def __init__(self, features: Sequence[str], nodes: pd.DataFrame) -> None:
         if len(nodes) > MAX_NODES:
-            raise ValueError(f"a forest of {len(nodes)} nodes is too large to send to every executor")
+            raise ValueError(
+                f"a forest of {len(nodes)} nodes is too large to send to every executor"
+            )
         self.features = list(features)
         self.nodes = nodes[list(NODE_COLUMNS)].sort_values(["tree", "node"], ignore_index=True)
         if unknown := set(self.nodes.feature.dropna()) - set(features):
@@ -61,7 +63,9 @@ class Forest:
         for level, (rows, _, _) in enumerate(self._levels()):
             depth[rows] = level
         cut = self.nodes.assign(feature=self.nodes.feature.where(depth < max_depth, None))
-        return Forest(self.features, cut[(depth <= max_depth) & (cut.tree.rank(method="dense") <= trees)])
+        return Forest(
+            self.features, cut[(depth <= max_depth) & (cut.tree.rank(method="dense") <= trees)]
+        )
 
     def with_score(self, rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
         """Add ``score``. Only the inputs cross into Python, in Arrow batches."""
@@ -86,7 +90,9 @@ class Forest:
         nodes = self.nodes
         ids = pd.MultiIndex.from_arrays([nodes.tree, nodes.node])
         left, right = (
-            ids.get_indexer(pd.MultiIndex.from_arrays([nodes.tree, child.astype(float).fillna(-1).astype(int)]))
+            ids.get_indexer(
+                pd.MultiIndex.from_arrays([nodes.tree, child.astype(float).fillna(-1).astype(int)])
+            )
             for child in (nodes.left_node, nodes.right_node)
         )
         axis = pd.Index(self.features).get_indexer(nodes.feature)
@@ -112,4 +118,6 @@ class Forest:
         leaves = np.flatnonzero(self.nodes.feature.isna().to_numpy()[rows])
         leaves = leaves[np.argsort(rows[leaves])]
         found = self.nodes.iloc[rows[leaves]]
-        return leaf_blocks(found.tree.to_numpy(), low[leaves], high[leaves], found.fraud_share.to_numpy(float))
+        return leaf_blocks(
+            found.tree.to_numpy(), low[leaves], high[leaves], found.fraud_share.to_numpy(float)
+        )

@@ -70,7 +70,9 @@ class FraudModel:
             f"CASE WHEN {is_finite(quoted(one.feature))} THEN {one.standardized} END"
             for one in self.scaler.inputs
         ]
-        scored = self.classifier.with_score(payments.drop("model_version", "score", "prediction"), inputs)
+        scored = self.classifier.with_score(
+            payments.drop("model_version", "score", "prediction"), inputs
+        )
         return scored.selectExpr(
             "* EXCEPT (score)",
             f"bigint({'NULL' if self.version is None else self.version}) AS model_version",
@@ -82,5 +84,7 @@ class FraudModel:
 def version_in_force(created: Mapping[int, datetime], moment: str) -> str:
     """The version registered last at or before a timestamp column; the greater one in a tie."""
     newest_first = sorted(((at, version) for version, at in created.items()), reverse=True)
-    cases = [f"WHEN {moment} >= TIMESTAMP_NTZ '{at}' THEN {version}L" for at, version in newest_first]
+    cases = [
+        f"WHEN {moment} >= TIMESTAMP_NTZ '{at}' THEN {version}L" for at, version in newest_first
+    ]
     return f"CASE {' '.join(cases)} END" if cases else "bigint(NULL)"

@@ -34,7 +34,11 @@ class ModelTable:
         return dict(sorted(self._versions.select("model_version", "created_at").collect()))
 
     def load(self, version: int | None = None) -> FraudModel:
-        wanted = self._versions if version is None else self._versions.where(f"model_version = {version:d}")
+        wanted = (
+            self._versions
+            if version is None
+            else self._versions.where(f"model_version = {version:d}")
+        )
         found = wanted.orderBy("model_version", ascending=False).limit(1).toArrow()
         if not found.num_rows:
             raise LookupError(f"no such model version: {version}")
@@ -66,14 +70,20 @@ class ModelRegistry:
     def load(self, version: int | None = None) -> FraudModel:
         version = self._existing(version)
         saved = self._description(version)
-        classifier = _CLASSIFIERS[saved["kind"]].load(self.spark, f"{self._path(version)}/classifier")
+        classifier = _CLASSIFIERS[saved["kind"]].load(
+            self.spark, f"{self._path(version)}/classifier"
+        )
         created_at = datetime.fromisoformat(saved["created_at"])
-        return FraudModel(Scaler.from_records(saved["inputs"]), classifier, saved["run_id"], version, created_at)
+        return FraudModel(
+            Scaler.from_records(saved["inputs"]), classifier, saved["run_id"], version, created_at
+        )
 
     def register(self, model: FraudModel) -> FraudModel:
         """Save a model as the next version. It serves only after :meth:`serve`."""
         now = datetime.now(UTC).replace(tzinfo=None)
-        return self._save(replace(model, version=max(self._numbers(""), default=0) + 1, created_at=now))
+        return self._save(
+            replace(model, version=max(self._numbers(""), default=0) + 1, created_at=now)
+        )
 
     def adopt(self, source: ModelSource) -> "ModelRegistry":
         """Copy the versions this registry lacks. If none serves yet, the greatest will."""

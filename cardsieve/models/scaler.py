@@ -91,10 +91,12 @@ class Scaler:
             raise SignatureError(f"the model needs these numeric columns: {', '.join(absent)}")
 
     def signature_report(self, rows: DataFrame) -> DataFrame:
-        """For each input: whether the table has it in the stated type, and how many rows lack it."""
+        """Per input, whether the table has it in the stated type and how many rows lack it."""
         types = {field.name: field.dataType.typeName() for field in rows.schema}
         filled = {
-            feature: is_finite(f"try_cast({quoted(feature)} AS double)") if feature in types else "false"
+            feature: is_finite(f"try_cast({quoted(feature)} AS double)")
+            if feature in types
+            else "false"
             for feature in self.features
         }
         per_input = ", ".join(

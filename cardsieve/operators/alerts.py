@@ -48,11 +48,23 @@ def card_episodes(alerts: DataFrame, gap_seconds: int = HOUR_SECONDS) -> DataFra
     The window then sees at most one row per interval, however busy the card is.
     """
     spans = alerts.groupBy("cc_num", *named(span=floor_div("unix_time", gap_seconds))).agg(
-        *named(first_time="min(unix_time)", last_time="max(unix_time)", alerts="count(*)", total_amt="sum(amt)")
+        *named(
+            first_time="min(unix_time)",
+            last_time="max(unix_time)",
+            alerts="count(*)",
+            total_amt="sum(amt)",
+        )
     )
     in_time = "OVER (PARTITION BY cc_num ORDER BY span)"
-    marked = spans.selectExpr("*", f"first_time - lag(last_time) {in_time} > {gap_seconds} AS after_pause")
+    marked = spans.selectExpr(
+        "*", f"first_time - lag(last_time) {in_time} > {gap_seconds} AS after_pause"
+    )
     numbered = marked.selectExpr("*", f"count_if(after_pause) {in_time} AS episode")
     return numbered.groupBy("cc_num", "episode").agg(
-        *named(first_time="min(first_time)", last_time="max(last_time)", alerts="sum(alerts)", total_amt="sum(total_amt)")
+        *named(
+            first_time="min(first_time)",
+            last_time="max(last_time)",
+            alerts="sum(alerts)",
+            total_amt="sum(total_amt)",
+        )
     ).drop("episode")

@@ -1,4 +1,4 @@
-"""Two ways to make a rare class count: weights, and synthetic rows (Chawla et al., "SMOTE", 2002)."""
+"""Making a rare class count, by weights or by synthetic rows (Chawla et al., "SMOTE", 2002)."""
 
 from collections.abc import Mapping, Sequence
 
@@ -29,7 +29,9 @@ def with_class_weights(rows: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
     """Add ``class_rows``, and the ``weight`` that gives every class present the same total."""
     present = sum(size > 0 for size in sizes.values())
     sized = rows.selectExpr("*", f"{by_class(sizes)} AS class_rows")
-    return sized.selectExpr("*", f"try_divide({sum(sizes.values())}L, {present} * class_rows) AS weight")
+    return sized.selectExpr(
+        "*", f"try_divide({sum(sizes.values())}L, {present} * class_rows) AS weight"
+    )
 
 
 def minority_label(sizes: Mapping[int, int]) -> int:
@@ -68,8 +70,12 @@ def synthetic_rows(
     parents = with_position(points, "parent_no", [ROW_ID], row_count=sizes[label])
     pairs = nearest_neighbours(minority, columns, k)
     # The first few of many identical rows are the neighbours of all the others.
-    ended = lookup_join(pairs, points.toDF("neighbour_id", "finish"), "neighbour_id", ROW_ID, sizes[label])
-    lines = ended.join(parents, ROW_ID).selectExpr("*", f"parent_no * {k} + neighbour_rank - 1 AS line")
+    ended = lookup_join(
+        pairs, points.toDF("neighbour_id", "finish"), "neighbour_id", ROW_ID, sizes[label]
+    )
+    lines = ended.join(parents, ROW_ID).selectExpr(
+        "*", f"parent_no * {k} + neighbour_rank - 1 AS line"
+    )
 
     tasks = max(core_count(spark), needed // _DRAWS_PER_TASK)
     draws = spark.range(needed, numPartitions=tasks).selectExpr(
@@ -83,5 +89,8 @@ def synthetic_rows(
         f"{ROW_ID} AS parent_id",
         "neighbour_id",
         "gap",
-        *[f"start[{at}] + gap * (finish[{at}] - start[{at}]) AS {quoted(name)}" for at, name in enumerate(columns)],
+        *[
+            f"start[{at}] + gap * (finish[{at}] - start[{at}]) AS {quoted(name)}"
+            for at, name in enumerate(columns)
+        ],
     )

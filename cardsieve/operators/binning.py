@@ -29,6 +29,7 @@ def with_bin(rows: DataFrame, value: str, edges: Column, most_edges: int) -> Dat
 
 
 def quantile_edges(value: str, count: int) -> str:
-    """Aggregate: up to ``count`` rising edges with at most ``1.25 / count`` of the rows between two."""
+    """Aggregate: up to ``count`` rising edges, at most ``1.25 / count`` of the rows apart."""
     shares = json.dumps([edge / (count + 1) for edge in range(1, count + 1)])
-    return f"array_distinct(percentile_approx({value}, from_json('{shares}', 'array<double>'), {8 * count}))"
+    quantiles = f"percentile_approx({value}, from_json('{shares}', 'array<double>'), {8 * count})"
+    return f"array_distinct({quantiles})"

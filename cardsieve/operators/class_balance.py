@@ -14,7 +14,9 @@ _FRAUD_PCT = "100 * frauds / payments AS fraud_pct"
 
 def class_sizes(rows: DataFrame) -> dict[int, int]:
     """The number of sound (0) and fraudulent (1) rows."""
-    return dict(enumerate(rows.selectExpr(f"count_if({LABEL} = 0)", f"count_if({LABEL} = 1)").first()))
+    return dict(
+        enumerate(rows.selectExpr(f"count_if({LABEL} = 0)", f"count_if({LABEL} = 1)").first())
+    )
 
 
 def fraud_share(rows: DataFrame) -> DataFrame:
@@ -54,7 +56,9 @@ def fraud_by_segment(rows: DataFrame, segments: Sequence[str]) -> DataFrame:
     ``rolled_up`` has one bit per column that is not grouped on, the last column being the lowest.
     The subtotals are made from the finest groups, so payments are not copied once per subset.
     """
-    measures = named(payments="count(*)", frauds=f"sum({LABEL})", amount=finite_sum("amt", f"{LABEL} = 1"))
+    measures = named(
+        payments="count(*)", frauds=f"sum({LABEL})", amount=finite_sum("amt", f"{LABEL} = 1")
+    )
     finest = labelled(rows).groupBy(*segments).agg(*measures)
     subtotals = finest.cube(*segments).agg(
         *named(
@@ -71,12 +75,16 @@ def fraud_by_segment(rows: DataFrame, segments: Sequence[str]) -> DataFrame:
 
 def fraud_by_place(rows: DataFrame) -> DataFrame:
     """Payments, frauds and defrauded cards on a one-degree grid of the places of payment."""
-    on_earth = labelled(rows).where("merch_lat BETWEEN -90 AND 90 AND merch_long BETWEEN -180 AND 180")
+    on_earth = labelled(rows).where(
+        "merch_lat BETWEEN -90 AND 90 AND merch_long BETWEEN -180 AND 180"
+    )
     placed = on_earth.selectExpr(
         "int(floor(merch_lat)) AS cell_lat",
         "int(floor(merch_long)) AS cell_long",
         f"CASE WHEN {LABEL} = 1 THEN cc_num END AS fraud_card",
         LABEL,
     )
-    measures = named(payments="count(*)", frauds=f"sum({LABEL})", fraud_cards="count(DISTINCT fraud_card)")
+    measures = named(
+        payments="count(*)", frauds=f"sum({LABEL})", fraud_cards="count(DISTINCT fraud_card)"
+    )
     return placed.groupBy("cell_lat", "cell_long").agg(*measures).selectExpr("*", _FRAUD_PCT)

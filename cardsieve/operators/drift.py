@@ -62,13 +62,16 @@ def most_drifted(drifted: str, tested: str) -> str:
 def _pooled_z(baseline_hits: str, current_hits: str) -> str:
     pooled = f"(({baseline_hits} + {current_hits}) / (n_baseline + n_current))"
     spread = f"sqrt({pooled} * (1 - {pooled}) * (try_divide(1, n_baseline) + 1 / n_current))"
-    return f"coalesce(try_divide({current_hits} / n_current - try_divide({baseline_hits}, n_baseline), {spread}), 0D)"
+    change = f"{current_hits} / n_current - try_divide({baseline_hits}, n_baseline)"
+    return f"coalesce(try_divide({change}, {spread}), 0D)"
 
 
 def _share_statistics() -> dict[str, str]:
     """Aggregates over one row per value, with its counts ``in_baseline`` and ``in_current``."""
     p, q = "(in_baseline / n_baseline)", "(in_current / n_current)"
-    divergence = " + ".join(f"if({share} > 0, {share} * ln(2 * {share} / ({p} + {q})), 0)" for share in (p, q))
+    divergence = " + ".join(
+        f"if({share} > 0, {share} * ln(2 * {share} / ({p} + {q})), 0)" for share in (p, q)
+    )
     expected = "(double(in_baseline) * n_current / n_baseline)"
     misfit = f"sum(try_divide(pow(in_current - {expected}, 2), {expected}))"
     return {
@@ -86,12 +89,20 @@ def _align(baseline: DataFrame, current: DataFrame, pairs: DataFrame) -> DataFra
     kept = [*map(quoted, pairs.columns), "value"]
     old = baseline.join(pairs, "column_name").selectExpr(*kept, "n AS old", "0L AS new")
     stacked = old.unionByName(current.selectExpr(*kept, "0L AS old", "n AS new"))
-    return stacked.groupBy(*pairs.columns, "value").agg(*named(in_baseline="sum(old)", in_current="sum(new)"))
+    return stacked.groupBy(*pairs.columns, "value").agg(
+        *named(in_baseline="sum(old)", in_current="sum(new)")
+    )
 
 
-def aligned_counts(baseline: DataFrame, current: DataFrame, columns: Sequence[str], group: str) -> DataFrame:
+def aligned_counts(
+    baseline: DataFrame, current: DataFrame, columns: Sequence[str], group: str
+) -> DataFrame:
     """For each group and numeric column, every finite value of either side and its two counts."""
-    pairs = current.select(group).distinct().selectExpr("*", f"explode({text_array(columns)}) AS column_name")
+    pairs = (
+        current.select(group)
+        .distinct()
+        .selectExpr("*", f"explode({text_array(columns)}) AS column_name")
+    )
     aligned = _align(
         _value_counts(finite_values(baseline, columns)),
         finite_values(current, columns, [group]).selectExpr("*", "1L AS n"),
@@ -100,14 +111,18 @@ def aligned_counts(baseline: DataFrame, current: DataFrame, columns: Sequence[st
     return aligned.withColumnsRenamed({"in_baseline": "n_baseline", "in_current": "n_current"})
 
 
-def compare_categories(baseline: DataFrame, current: DataFrame, columns: Sequence[str], group: str) -> DataFrame:
+def compare_categories(
+    baseline: DataFrame, current: DataFrame, columns: Sequence[str], group: str
+) -> DataFrame:
     """The ``jensen_shannon`` and ``chi_square`` statistics of each group's non-null values.
 
     ``chi_square`` is null if the group has ``new_values`` that the baseline lacks.
     """
     keys = [group, "column_name"]
     sides = text_values(baseline, columns), text_values(current, columns, [group])
-    old, new = side_by_side(current.sparkSession, lambda side: materialize_summary(_value_counts(side)), sides)
+    old, new = side_by_side(
+        current.sparkSession, lambda side: materialize_summary(_value_counts(side)), sides
+    )
     sizes = new.groupBy(*keys).agg(*named(n_current="sum(n)")).join(
         old.groupBy("column_name").agg(*named(n_baseline="sum(n)")), "column_name"
     )
@@ -129,22 +144,29 @@ def compare_numbers(
     """The exact statistic of every test, for each numeric column with finite values on both sides.
 
     Each of the current side's ``groups``, such as a file or a day, meets the whole baseline.
-    ``strata``, such as a region, divide both sides. A ``weight`` column says how often a row occurs.
+    ``strata``, such as a region, divide both sides. A ``weight`` column holds a row's count.
 
     ``ks`` is the greatest gap between the cumulative distributions, ``distance`` the area between
     them, and ``wasserstein`` that area in population deviations of the baseline. For columns with
     few values there are also ``jensen_shannon``, ``chi_square`` and ``z``, which compares the
     shares of the greatest value.
     """
-    slices = slice_comparisons(baseline, current, columns, groups, strata, FEW_VALUES, weight, slice_rows)
-    categorical = _share_statistics() | {"z": _pooled_z("max_by(in_baseline, value)", "max_by(in_current, value)")}
+    slices = slice_comparisons(
+        baseline, current, columns, groups, strata, FEW_VALUES, weight, slice_rows
+    )
+    categorical = _share_statistics() | {
+        "z": _pooled_z("max_by(in_baseline, value)", "max_by(in_current, value)")
+    }
     return slices.groupBy(*strata, *groups, "column_name", *_SIZES).agg(
         *named(
             n_values="sum(slice_values)",
             ks="max(gap)",
             distance="sum(area)",
             wasserstein=f"sum(area) / greatest(sqrt(sum(squares) / n_baseline), {SMALLEST_SCALE}D)",
-            **{test: f"CASE WHEN sum(slice_values) <= {FEW_VALUES} THEN {sql} END" for test, sql in categorical.items()},
+            **{
+                test: f"CASE WHEN sum(slice_values) <= {FEW_VALUES} THEN {sql} END"
+                for test, sql in categorical.items()
+            },
         )
     )
 
@@ -153,12 +175,15 @@ def drift_report(measured: DataFrame, threshold: float | None = THRESHOLD) -> Da
     """Choose the fitting test for each row of :func:`compare_numbers`, finish it and flag drift."""
     keys = measured.columns[: measured.columns.index("column_name")]
     test_name = f"""CASE
-        WHEN n_baseline > {LARGE_BASELINE} THEN if(n_values > {FEW_VALUES}, 'wasserstein', 'jensen_shannon')
+        WHEN n_baseline > {LARGE_BASELINE}
+            THEN if(n_values > {FEW_VALUES}, 'wasserstein', 'jensen_shannon')
         WHEN n_values > {FEW_VALUES} THEN 'ks'
         ELSE if(n_values > 2, 'chi_square', 'z')
     END"""
     statistics = " ".join(f"WHEN '{test}' THEN {test}" for test in DRIFT_RULES)
-    verdicts = " ".join(f"WHEN '{test}' THEN {has_drifted(test, 'drift_score', threshold)}" for test in DRIFT_RULES)
+    verdicts = " ".join(
+        f"WHEN '{test}' THEN {has_drifted(test, 'drift_score', threshold)}" for test in DRIFT_RULES
+    )
     return (
         measured.selectExpr("*", f"{test_name} AS test_name")
         .selectExpr("*", f"CASE test_name {statistics} END AS statistic")
@@ -169,33 +194,44 @@ def drift_report(measured: DataFrame, threshold: float | None = THRESHOLD) -> Da
 
 
 def tally_columns(report: DataFrame, subjects: DataFrame, key: str) -> DataFrame:
-    """Add to each subject, such as a file, how many of its columns were tested and which drifted."""
+    """Add to each subject, such as a file, how many columns were tested and which drifted."""
+    names = "sort_array(collect_list(if(drifted, column_name, NULL)))"
     tallies = report.groupBy(key).agg(
         *named(
             tested_columns="int(count(*))",
             drifted_columns="int(count_if(drifted))",
-            drifted_names="array_join(sort_array(collect_list(if(drifted, column_name, NULL))), ',')",
+            drifted_names=f"array_join({names}, ',')",
         )
     )
-    return subjects.join(tallies, key, "left").fillna({"tested_columns": 0, "drifted_columns": 0, "drifted_names": ""})
+    return subjects.join(tallies, key, "left").fillna(
+        {"tested_columns": 0, "drifted_columns": 0, "drifted_names": ""}
+    )
 
 
 def with_verdict(tallies: DataFrame, column_count: int) -> DataFrame:
-    """Add ``drift_share`` and the ``verdict``, which is a failure unless all columns were tested."""
-    drifted = most_drifted("drifted_columns", "tested_columns")
+    """Add ``drift_share`` and the ``verdict``, a failure unless all columns were tested."""
+    finding = f"if({most_drifted('drifted_columns', 'tested_columns')}, '{DRIFT}', '{NO_DRIFT}')"
     return tallies.selectExpr(
         "*",
         "try_divide(drifted_columns, tested_columns) AS drift_share",
-        f"if(tested_columns < {column_count}, '{FAILED}', if({drifted}, '{DRIFT}', '{NO_DRIFT}')) AS verdict",
+        f"if(tested_columns < {column_count}, '{FAILED}', {finding}) AS verdict",
     )
 
 
-def fraud_share_test(baseline: DataFrame, current: DataFrame, group: str, threshold: float = THRESHOLD) -> DataFrame:
+def fraud_share_test(
+    baseline: DataFrame, current: DataFrame, group: str, threshold: float = THRESHOLD
+) -> DataFrame:
     """A pooled two-proportion z test of each group's fraud share against the baseline's."""
     sizes = class_sizes(baseline)
-    counts = labelled(current).groupBy(group).agg(*named(n_current="count(*)", frauds=f"sum({LABEL})"))
-    both = counts.selectExpr("*", f"{sum(sizes.values())}L AS n_baseline", "2L AS n_values").where("n_baseline > 0")
-    tested = both.selectExpr("*", f"{_pooled_z(f'{sizes[1]}L', 'frauds')} AS z").withColumn("p_value", p_value("'z'", "z"))
+    tested = (
+        labelled(current)
+        .groupBy(group)
+        .agg(*named(n_current="count(*)", frauds=f"sum({LABEL})"))
+        .selectExpr("*", f"{sum(sizes.values())}L AS n_baseline", "2L AS n_values")
+        .where("n_baseline > 0")
+        .selectExpr("*", f"{_pooled_z(f'{sizes[1]}L', 'frauds')} AS z")
+        .withColumn("p_value", p_value("'z'", "z"))
+    )
     return tested.selectExpr(
         quoted(group),
         *_SIZES,

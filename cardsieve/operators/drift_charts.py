@@ -5,6 +5,7 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame
 
+from cardsieve.functions.numbers import ratio_or_zero
 from cardsieve.functions.sql_text import named, quoted, text_array
 from cardsieve.functions.times import hour_start
 from cardsieve.operators.columns import finite_values
@@ -15,7 +16,9 @@ from cardsieve.sources.scratch import materialize_summary
 BASELINE_SIDE = "baseline"
 
 
-def as_sides(baseline: DataFrame, current: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
+def as_sides(
+    baseline: DataFrame, current: DataFrame, group: str, columns: Sequence[str]
+) -> DataFrame:
     """Both inputs in one table whose ``side`` is "baseline", or a current group as text."""
     return baseline.selectExpr(f"'{BASELINE_SIDE}' AS side", *map(quoted, columns)).unionByName(
         current.selectExpr(f"string({quoted(group)}) AS side", *map(quoted, columns))
@@ -23,11 +26,14 @@ def as_sides(baseline: DataFrame, current: DataFrame, group: str, columns: Seque
 
 
 def histograms(sides: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
-    """Equal-width bins over each side's own range. Empty bins appear; the maximum is in the last."""
+    """Equal-width bins over each side's own range, empty ones too; the maximum is in the last."""
     keys = ["side", "column_name"]
     values = finite_values(sides, columns, ["side"])
-    ranges = materialize_summary(values.groupBy(*keys).agg(*named(low="min(value)", high="max(value)", total="count(*)")))
-    placed = f"int(least(floor(coalesce(try_divide({bins} * (value - low), high - low), 0D)), {bins - 1}))"
+    ranges = materialize_summary(
+        values.groupBy(*keys).agg(*named(low="min(value)", high="max(value)", total="count(*)"))
+    )
+    widths_from_low = ratio_or_zero(f"{bins} * (value - low)", "high - low")
+    placed = f"int(least(floor({widths_from_low}), {bins - 1}))"
     counts = values.join(broadcast_summary(ranges), keys).groupBy(*keys, *named(bin=placed)).count()
     all_bins = ranges.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin")
     return all_bins.join(counts, [*keys, "bin"], "left").selectExpr(
@@ -47,20 +53,37 @@ def correlations(sides: DataFrame, columns: Sequence[str]) -> DataFrame:
     value nearest to zero, so a small spread around a huge value keeps its digits.
     """
     doubles = finite_doubles(sides, columns, ["side"])
-    nearest_zero = {f"origin_{at}": f"min_by({quoted(c)}, abs({quoted(c)}))" for at, c in enumerate(columns)}
+    nearest_zero = {
+        f"origin_{at}": f"min_by({quoted(c)}, abs({quoted(c)}))" for at, c in enumerate(columns)
+    }
     per_side = doubles.groupBy("side").agg(*named(**nearest_zero))
-    origins = materialize_summary(per_side.selectExpr("*", "monotonically_increasing_id() AS side_no"))
+    origins = materialize_summary(
+        per_side.selectExpr("*", "monotonically_increasing_id() AS side_no")
+    )
     shifted = ", ".join(f"{quoted(name)} - origin_{at}" for at, name in enumerate(columns))
-    couples = ", ".join(f"struct({a} AS a, {b} AS b)" for a, b in combinations(range(len(columns)), 2))
+    couples = ", ".join(
+        f"struct({a} AS a, {b} AS b)" for a, b in combinations(range(len(columns)), 2)
+    )
     points = (
         doubles.join(broadcast_summary(origins), "side")
         .selectExpr("side_no", f"array({shifted}) AS cells")
         .selectExpr("*", f"inline(array({couples}))")
-        .selectExpr("side_no", "a", "b", "nvl2(cells[b], cells[a], NULL) AS x", "nvl2(cells[a], cells[b], NULL) AS y")
+        .selectExpr(
+            "side_no",
+            "a",
+            "b",
+            "nvl2(cells[b], cells[a], NULL) AS x",
+            "nvl2(cells[a], cells[b], NULL) AS y",
+        )
+    )
+    coefficient = (
+        "greatest(-1D, least(1D, try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))))"
     )
-    coefficient = "greatest(-1D, least(1D, try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))))"
     measured = points.groupBy("side_no", "a", "b").agg(
-        *named(n="count(x)", correlation=f"CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN {coefficient} END")
+        *named(
+            n="count(x)",
+            correlation=f"CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN {coefficient} END",
+        )
     )
     of_baseline = f"max(if(side = '{BASELINE_SIDE}', correlation, NULL)) OVER (PARTITION BY a, b)"
     return measured.join(origins, "side_no").selectExpr(
@@ -73,13 +96,26 @@ def correlations(sides: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def hourly_trend(baseline: DataFrame, current: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
-    """Each column's mean and deviation per group and hour, and whether it left the baseline's band."""
+def hourly_trend(
+    baseline: DataFrame, current: DataFrame, group: str, columns: Sequence[str]
+) -> DataFrame:
+    """Each column's mean and deviation per group and hour, against the baseline's band."""
     mean, std = exact_mean("value"), exact_deviation("value")
-    timed = current.where("unix_time IS NOT NULL").selectExpr("*", f"{hour_start('unix_time')} AS hour_start")
-    hours = finite_values(timed, columns, [group, "hour_start"]).groupBy(group, "column_name", "hour_start")
+    timed = current.where("unix_time IS NOT NULL").selectExpr(
+        "*", f"{hour_start('unix_time')} AS hour_start"
+    )
+    hours = finite_values(timed, columns, [group, "hour_start"]).groupBy(
+        group, "column_name", "hour_start"
+    )
     trend = hours.agg(*named(n="count(*)", mean=mean, std=std))
-    band = finite_values(baseline, columns).groupBy("column_name").agg(*named(baseline_mean=mean, baseline_std=std))
+    band = (
+        finite_values(baseline, columns)
+        .groupBy("column_name")
+        .agg(*named(baseline_mean=mean, baseline_std=std))
+    )
     return trend.join(broadcast_if_small(band, len(columns)), "column_name", "left").selectExpr(
-        *map(quoted, trend.columns), "baseline_mean", "baseline_std", "abs(mean - baseline_mean) > baseline_std AS outside"
+        *map(quoted, trend.columns),
+        "baseline_mean",
+        "baseline_std",
+        "abs(mean - baseline_mean) > baseline_std AS outside",
     )

@@ -29,11 +29,19 @@ _GRID_STEP = 0.01
 def _condense(values: DataFrame, grid: DataFrame) -> DataFrame:
     keys = values.drop("value").columns
     # The grid has one row per column.
-    binned = with_bin(values.join(F.broadcast(grid), "column_name"), "value", F.col("edges"), _QUANTILE_EDGES)
+    binned = with_bin(
+        values.join(F.broadcast(grid), "column_name"), "value", F.col("edges"), _QUANTILE_EDGES
+    )
     z = "((value - mean) / scale)"
-    cells = binned.selectExpr(*keys, "value", "bin", f"floor(sign({z}) * asinh(abs({z})) / {_GRID_STEP}D) AS step")
-    means = cells.groupBy(*keys, "bin", "step").agg(*named(centre=exact_mean("value"), n="count(*)"))
-    return means.selectExpr(*keys, "centre AS value", "n").withColumnRenamed("column_name", "source")
+    cells = binned.selectExpr(
+        *keys, "value", "bin", f"floor(sign({z}) * asinh(abs({z})) / {_GRID_STEP}D) AS step"
+    )
+    means = cells.groupBy(*keys, "bin", "step").agg(
+        *named(centre=exact_mean("value"), n="count(*)")
+    )
+    return means.selectExpr(*keys, "centre AS value", "n").withColumnRenamed(
+        "column_name", "source"
+    )
 
 
 class BaselineSummary:
@@ -52,17 +60,24 @@ class BaselineSummary:
             edges=quantile_edges("{0}", _QUANTILE_EDGES),
         )
         grid = write_table(cuts, f"{folder}/grid")
-        return cls(grid, write_table(_condense(finite_values(baseline, columns), grid), f"{folder}/cells"))
+        return cls(
+            grid, write_table(_condense(finite_values(baseline, columns), grid), f"{folder}/cells")
+        )
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "BaselineSummary":
         return cls(spark.read.parquet(f"{folder}/grid"), spark.read.parquet(f"{folder}/cells"))
 
     def compare(self, current: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-        """Estimates of ``ks`` and ``wasserstein`` per group and column, from one pass over the rows."""
+        """Estimates of ``ks`` and ``wasserstein`` per group and column, in one pass."""
         columns = [name for (name,) in self._grid.select("column_name").collect()]
         cells = materialize(_condense(finite_values(current, columns, groups), self._grid))
         measured = compare_numbers(self._cells, cells, ["value"], groups, ["source"], weight="n")
         return measured.selectExpr(
-            *map(quoted, groups), "source AS column_name", "n_baseline", "n_current", "ks", "wasserstein"
+            *map(quoted, groups),
+            "source AS column_name",
+            "n_baseline",
+            "n_current",
+            "ks",
+            "wasserstein",
         )

@@ -46,14 +46,18 @@ def metrics(*names: str) -> list[str]:
 
 def confusion_cells(counts: DataFrame) -> DataFrame:
     """Outcome counts as the four rows of a confusion matrix, empty cells included."""
-    cells = ", ".join(f"{true}L, {predicted}L, {name}" for name, (true, predicted) in OUTCOMES.items())
+    cells = ", ".join(
+        f"{true}L, {predicted}L, {name}" for name, (true, predicted) in OUTCOMES.items()
+    )
     return counts.selectExpr(f"stack({len(OUTCOMES)}, {cells}) AS (true_class, predicted_class, n)")
 
 
 def metric_rows(counts: DataFrame) -> DataFrame:
     """Outcome counts as one row per metric, exact and to the two places that are logged."""
     parts = ", ".join(f"'{name}', {top}, {bottom}" for name, (top, bottom) in METRICS.items())
-    fractions = counts.selectExpr(f"stack({len(METRICS)}, {parts}) AS (metric, numerator, denominator)")
+    fractions = counts.selectExpr(
+        f"stack({len(METRICS)}, {parts}) AS (metric, numerator, denominator)"
+    )
     return fractions.selectExpr(
         "*",
         f"{ratio_or_zero('numerator', 'denominator')} AS value",
@@ -86,7 +90,11 @@ def evaluate(counts: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     won = "sum(positives * (negatives_upto - negatives / 2))"
     totals = {name: f"coalesce(sum({name}), 0)" for name in (*_CLASS_COUNTS, *OUTCOMES)}
     area = f"try_divide({won}, double(sum(positives)) * sum(negatives))"
-    return ranked.groupBy(*group).agg(*named(**totals, roc_auc=area)).selectExpr("*", *metrics(*METRICS))
+    return (
+        ranked.groupBy(*group)
+        .agg(*named(**totals, roc_auc=area))
+        .selectExpr("*", *metrics(*METRICS))
+    )
 
 
 def evaluate_segments(predictions: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -134,7 +142,9 @@ def roc_estimate(predictions: DataFrame) -> DataFrame:
     scored = _scored(predictions).select(LABEL, "score")
     sound = few_partitions(scored.where(f"{LABEL} = 0"))
     (edges,) = sound.selectExpr(f"to_json({quantile_edges('score', _ROC_EDGES)})").first()
-    binned = with_bin(scored, "score", F.from_json(F.lit(edges or "[]"), "array<double>"), _ROC_EDGES)
+    binned = with_bin(
+        scored, "score", F.from_json(F.lit(edges or "[]"), "array<double>"), _ROC_EDGES
+    )
     bins = binned.groupBy("bin").agg(*named(**_CLASS_COUNTS))
     # The windows see at most two bins per quantile.
     segments = bins.selectExpr(
@@ -159,12 +169,16 @@ def roc_estimate(predictions: DataFrame) -> DataFrame:
 
 
 def sweep_thresholds(predictions: DataFrame) -> DataFrame:
-    """Outcomes and metrics if scores above each whole percent were flagged; the best F1 is marked."""
+    """Outcomes and metrics if scores above each whole percent were flagged, and the best F1."""
     nearest = "int(floor(least(greatest(score, 0D), 1D) * 100 + 0.5D))"
-    placed = _scored(predictions).selectExpr(LABEL, f"{nearest} + int(score > {nearest} / 100) AS passed")
+    placed = _scored(predictions).selectExpr(
+        LABEL, f"{nearest} + int(score > {nearest} / 100) AS passed"
+    )
     bins = placed.groupBy("passed").agg(*named(**_CLASS_COUNTS))
     # An empty bin keeps all thresholds in the report when there is nothing to evaluate.
-    empty = small_table(predictions.sparkSession, [dict.fromkeys(bins.columns, 0)], dict(bins.dtypes))
+    empty = small_table(
+        predictions.sparkSession, [dict.fromkeys(bins.columns, 0)], dict(bins.dtypes)
+    )
     tried = bins.unionByName(empty).selectExpr("*", "explode(sequence(0, 100)) AS threshold_pct")
     counts = tried.groupBy("threshold_pct").agg(
         *named(

@@ -34,11 +34,22 @@ def latest_verdicts(verifications: DataFrame, group: Sequence[str] = ()) -> Data
 
 def with_true_values(predictions: DataFrame, verifications: DataFrame) -> DataFrame:
     """Add the latest verdict's ``true_value``, ``confirmed_at`` and id to every stored row."""
-    joined = lookup_join(predictions, latest_verdicts(verifications), "trans_num", "log_id", verifications.count(), "left")
-    return joined.selectExpr(*map(quoted, predictions.columns), "true_value", "confirmed_at", "verification_id")
+    joined = lookup_join(
+        predictions,
+        latest_verdicts(verifications),
+        "trans_num",
+        "log_id",
+        verifications.count(),
+        "left",
+    )
+    return joined.selectExpr(
+        *map(quoted, predictions.columns), "true_value", "confirmed_at", "verification_id"
+    )
 
 
-def weekly_accuracy(predictions: DataFrame, verifications: DataFrame, floor: float = ACCURACY_FLOOR) -> DataFrame:
+def weekly_accuracy(
+    predictions: DataFrame, verifications: DataFrame, floor: float = ACCURACY_FLOOR
+) -> DataFrame:
     """The quality of each week's stored predictions, as far as they have been verified since."""
     verified = with_true_values(predictions, verifications)
     counts = verified.groupBy(*named(week_start=week_start("stored_at"))).agg(
@@ -71,13 +82,19 @@ def weekly_triggers(
 
     Only each payment's first verdict counts, so a week's row rests on what was known by then.
     """
-    first_logged = predictions.groupBy("trans_num").agg(*named(prediction="min_by(prediction, log_id)"))
+    first_logged = predictions.groupBy("trans_num").agg(
+        *named(prediction="min_by(prediction, log_id)")
+    )
     known = _known_payments(training).selectExpr("trans_num", "true AS known")
-    pairs = _verdicts(verifications, "min").join(first_logged, "trans_num").join(known, "trans_num", "left")
+    pairs = (
+        _verdicts(verifications, "min")
+        .join(first_logged, "trans_num")
+        .join(known, "trans_num", "left")
+    )
     weeks = pairs.groupBy(*named(week_start=week_start("confirmed_at"))).agg(
         *named(
             confirmed="count(*)",
-            accuracy="try_divide(count_if(prediction = true_value), count_if(prediction IN (0, 1)))",
+            accuracy="avg(int(prediction = true_value)) FILTER (WHERE prediction IN (0, 1))",
             new_rows="count_if(known IS NULL)",
         )
     )
@@ -86,7 +103,9 @@ def weekly_triggers(
     def steps_in(rows: str) -> str:
         return f"({rows}) * {step.denominator} div {step.numerator}"
 
-    return weeks.selectExpr("*", "sum(new_rows) OVER (ORDER BY week_start) AS new_rows_total").selectExpr(
+    return weeks.selectExpr(
+        "*", "sum(new_rows) OVER (ORDER BY week_start) AS new_rows_total"
+    ).selectExpr(
         "*",
         f"coalesce(accuracy < {floor!r}D, false) AS on_accuracy",
         f"{steps_in('new_rows_total')} > {steps_in('new_rows_total - new_rows')} AS on_new_data",
@@ -107,7 +126,11 @@ def confirmed_additions(
     (next_id,) = training.selectExpr(f"coalesce(max({ROW_ID}) + 1, 0)").first()
     chosen = materialize(fresh.selectExpr(*group, "log_id", f"true_value AS {LABEL}"))
     numbered = with_position(chosen, ROW_ID, ["log_id"], group, start=next_id)
-    return predictions.drop(LABEL, ROW_ID).join(numbered, "log_id").selectExpr(*group, *map(quoted, EXPORT_COLUMNS))
+    return (
+        predictions.drop(LABEL, ROW_ID)
+        .join(numbered, "log_id")
+        .selectExpr(*group, *map(quoted, EXPORT_COLUMNS))
+    )
 
 
 def with_additions(training: DataFrame, additions: DataFrame) -> DataFrame:
@@ -132,7 +155,10 @@ def awaiting_review(predictions: DataFrame, verifications: DataFrame) -> DataFra
         "log_id", "stored_at", "cc_num", "1L AS payments", "bigint(true_value <=> 1) AS frauds"
     )
     timeline = running_totals(
-        union_all([markers, history]), ["cc_num"], ["stored_at", "payments", "log_id"], ["payments", "frauds"]
+        union_all([markers, history]),
+        ["cc_num"],
+        ["stored_at", "payments", "log_id"],
+        ["payments", "frauds"],
     )
     waiting = timeline.where("payments = 0").selectExpr(
         "log_id",

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.sql_text import quoted
+from cardsieve.functions.sql_text import named, quoted
 from cardsieve.session import core_count, few_partitions
 
 # The most rows of a narrow table that are sent to every executor.
@@ -25,7 +25,9 @@ def broadcast_summary(summary: DataFrame) -> DataFrame:
     return F.broadcast(summary) if summary.isLocal() else summary
 
 
-def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_groups(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An inner or left equi-join in which null is a key like any other, as it is in ``groupBy``."""
     twins = {key: f"_right_{key}" for key in keys}
     same = " AND ".join(f"{quoted(key)} <=> {quoted(twin)}" for key, twin in twins.items())
@@ -35,7 +37,9 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 def _hot_key_hashes(rows: DataFrame, key: str) -> list[int]:
     most = round(1 / _HOT_KEY_SHARE)
     hashes = few_partitions(rows.selectExpr(f"xxhash64({quoted(key)}) AS hash"))
-    total, frequent = hashes.selectExpr("count(*)", f"approx_top_k(hash, {most}, {8 * most})").first()
+    total, frequent = hashes.selectExpr(
+        "count(*)", f"approx_top_k(hash, {most}, {8 * most})"
+    ).first()
     return [item for item, count in frequent if count >= max(_HOT_KEY_ROWS, _HOT_KEY_SHARE * total)]
 
 
@@ -60,10 +64,12 @@ def lookup_join(
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
-def not_yet_in(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """The rows of a stored batch whose key a large table lacks.
+def not_yet_in(batch: DataFrame, table: DataFrame, key: str, position: str = "0") -> DataFrame:
+    """The rows of a stored batch whose key a large table lacks, or has only at a later position.
 
     The table is first narrowed to the batch's keys, so for a small batch it is not shuffled.
     """
-    present = table.select(key).distinct().join(batch.select(key), key, "left_semi")
-    return batch.join(present, key, "left_anti")
+    earliest = table.groupBy(key).agg(*named(_position=f"min({position})"))
+    present = earliest.join(batch.select(key), key, "left_semi").withColumnRenamed(key, "_key")
+    covered = F.expr(f"_key = {quoted(key)} AND _position <= {position}")
+    return batch.join(present, covered, "left_anti")

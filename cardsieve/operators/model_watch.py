@@ -18,13 +18,19 @@ _LATENCY_PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 def score_drift_by_week(predictions: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """How far each week's stored scores lie from those of the first week."""
-    scored = predictions.where(is_finite("score")).selectExpr("*", f"{week_start('stored_at')} AS week_start")
-    measures = named(n="count(*)", mean_score="avg(score)", flagged_share="count_if(prediction = 1) / count(*)")
+    scored = predictions.where(is_finite("score")).selectExpr(
+        "*", f"{week_start('stored_at')} AS week_start"
+    )
+    measures = named(
+        n="count(*)", mean_score="avg(score)", flagged_share="count_if(prediction = 1) / count(*)"
+    )
     weeks = materialize_summary(scored.groupBy("week_start").agg(*measures))
     (first_week,) = weeks.selectExpr("min(week_start)").first()
     baseline = scored.where(scored.week_start == first_week)
     distances = compare_numbers(baseline, scored, ["score"], ["week_start"])
-    return weeks.join(distances, "week_start").selectExpr(*weeks.columns, *distance_verdict("wasserstein", threshold))
+    return weeks.join(distances, "week_start").selectExpr(
+        *weeks.columns, *distance_verdict("wasserstein", threshold)
+    )
 
 
 def input_drift(baseline: DataFrame, inputs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -36,19 +42,36 @@ def input_drift(baseline: DataFrame, inputs: DataFrame, threshold: float = THRES
         "current_mean": "avg(value)",
         "out_of_range": "count_if(value NOT BETWEEN min_value AND max_value)",
     }
-    levels = finite_values(sent, FEATURES).join(known, "column_name").groupBy("column_name").agg(*named(**measures))
+    levels = (
+        finite_values(sent, FEATURES)
+        .join(known, "column_name")
+        .groupBy("column_name")
+        .agg(*named(**measures))
+    )
     return compare_numbers(baseline, sent, FEATURES).join(levels, "column_name").selectExpr(
-        "column_name AS feature", "n_baseline", "n_current", *measures, *distance_verdict("wasserstein", threshold)
+        "column_name AS feature",
+        "n_baseline",
+        "n_current",
+        *measures,
+        *distance_verdict("wasserstein", threshold),
     )
 
 
 def daily_latency(predictions: DataFrame) -> DataFrame:
     """The seconds from payment to stored prediction per day of storing, with exact percentiles."""
     delays = predictions.where("unix_time IS NOT NULL").selectExpr(
-        "date(stored_at) AS stored_date", f"double({epoch_seconds('stored_at')} - unix_time) AS delay"
+        "date(stored_at) AS stored_date",
+        f"double({epoch_seconds('stored_at')} - unix_time) AS delay",
     )
     tails = {"n_negative": "count_if(delay < 0)", "n_over_minute": "count_if(delay > 60)"}
     described = describe(delays, ["delay"], ["stored_date"], _LATENCY_PERCENTILES)
-    return described.join(delays.groupBy("stored_date").agg(*named(**tails)), "stored_date").selectExpr(
-        "stored_date", "n", *tails, "mean AS mean_seconds", *_LATENCY_PERCENTILES, "max_value AS max_seconds"
+    return described.join(
+        delays.groupBy("stored_date").agg(*named(**tails)), "stored_date"
+    ).selectExpr(
+        "stored_date",
+        "n",
+        *tails,
+        "mean AS mean_seconds",
+        *_LATENCY_PERCENTILES,
+        "max_value AS max_seconds",
     )

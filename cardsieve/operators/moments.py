@@ -1,4 +1,4 @@
-"""Aggregates of many columns in one pass, with means and deviations that are exact for constants."""
+"""Aggregates of many columns in one pass, and moments that are exact for constants."""
 
 from collections.abc import Sequence
 

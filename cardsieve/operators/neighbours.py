@@ -32,14 +32,18 @@ _SAMPLED_POINTS_PER_CELL = 32
 _VISITS_PER_TASK = 200_000
 
 
-def _divide_space(points: DataFrame, count: int, dimensions: int, k: int, cell_points: int | None) -> Cells:
+def _divide_space(
+    points: DataFrame, count: int, dimensions: int, k: int, cell_points: int | None
+) -> Cells:
     if cell_points is None:
         to_fill_cluster = count / (2 * core_count(points.sparkSession))
         cell_points = min(max(to_fill_cluster, _SMALLEST_CELL_POINTS), _LARGEST_CELL_POINTS)
     per_cell = max(_SAMPLED_POINTS_PER_CELL, 4 * k)
     share = min(1.0, per_cell / max(cell_points, count / _MAX_CELLS))
     sample = points.sample(fraction=share, seed=0).select("point").toArrow()["point"]
-    return Cells(sample.combine_chunks().flatten().to_numpy().reshape(-1, dimensions), k + 1, per_cell)
+    return Cells(
+        sample.combine_chunks().flatten().to_numpy().reshape(-1, dimensions), k + 1, per_cell
+    )
 
 
 def _plan_visits(points: DataFrame, cells: Cells, k: int, thoroughness: float) -> DataFrame:
@@ -82,15 +86,23 @@ def _candidates(visits: DataFrame, cells: Cells, k: int, visits_per_task: int) -
     members = loaded.where("cell = home").selectExpr(
         "cell", "explode(sequence(0, shards - 1)) AS shard", ROW_ID, "point"
     )
-    visitors = loaded.selectExpr("cell", f"pmod(hash({ROW_ID}), shards) AS shard", ROW_ID, "point", "reach")
+    visitors = loaded.selectExpr(
+        "cell", f"pmod(hash({ROW_ID}), shards) AS shard", ROW_ID, "point", "reach"
+    )
     members, visitors = (
-        side.toDF(*side.columns).repartition(_tasks(visits, cells), "cell", "shard").groupBy("cell", "shard")
+        side.toDF(*side.columns)
+        .repartition(_tasks(visits, cells), "cell", "shard")
+        .groupBy("cell", "shard")
         for side in (members, visitors)
     )
-    return members.cogroup(visitors).applyInArrow(search, f"{ROW_ID} bigint, neighbour_id bigint, distance double")
+    return members.cogroup(visitors).applyInArrow(
+        search, f"{ROW_ID} bigint, neighbour_id bigint, distance double"
+    )
 
 
-def _later_copies(points: DataFrame, last_kept: DataFrame, runs: int, neighbours: DataFrame) -> DataFrame:
+def _later_copies(
+    points: DataFrame, last_kept: DataFrame, runs: int, neighbours: DataFrame
+) -> DataFrame:
     """Copies beyond the first k + 1 have the neighbours of the last copy that was kept."""
     shared = last_kept.join(neighbours, ROW_ID).groupBy("point", F.col(ROW_ID).alias("kept_id"))
     lists = shared.agg(*named(found="collect_list(struct(neighbour_rank, neighbour_id, distance))"))
@@ -115,7 +127,9 @@ def nearest_neighbours(
     within this fraction of its reach; it still gets ``k`` neighbours with their true distances.
     """
     points = rows.selectExpr(ROW_ID, f"array({listed(columns)}) AS point")
-    numbered = points.selectExpr("*", f"row_number() OVER (PARTITION BY point ORDER BY {ROW_ID}) AS copy")
+    numbered = points.selectExpr(
+        "*", f"row_number() OVER (PARTITION BY point ORDER BY {ROW_ID}) AS copy"
+    )
     # Spark applies this limit before the shuffle too, so no task receives a whole run of copies.
     kept = materialize(numbered.where(f"copy <= {k + 1}"))
     count, long_runs = kept.selectExpr("count(*)", f"count_if(copy = {k + 1})").first()
@@ -132,4 +146,6 @@ def nearest_neighbours(
     neighbours = materialize(ranked.where(f"neighbour_rank <= {k}"))
     if not long_runs:
         return neighbours
-    return neighbours.unionByName(_later_copies(points, kept.where(f"copy = {k + 1}"), long_runs, neighbours))
+    return neighbours.unionByName(
+        _later_copies(points, kept.where(f"copy = {k + 1}"), long_runs, neighbours)
+    )

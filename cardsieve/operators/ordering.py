@@ -115,10 +115,14 @@ def with_position(
     """Number each group's rows from ``start`` without gaps. The order must have no ties."""
     ones = rows.selectExpr("*", "1L AS _row")
     counted = running_totals(ones, group, order, ["_row"], row_count=row_count)
-    return counted.selectExpr(*map(quoted, rows.columns), f"_row_upto + {start - 1} AS {quoted(name)}")
+    return counted.selectExpr(
+        *map(quoted, rows.columns), f"_row_upto + {start - 1} AS {quoted(name)}"
+    )
 
 
-def slices_holding(sizes: DataFrame, group: Sequence[str], positions: Mapping[str, str]) -> DataFrame:
+def slices_holding(
+    sizes: DataFrame, group: Sequence[str], positions: Mapping[str, str]
+) -> DataFrame:
     """The slices in which some sorted positions lie, with the rows ``_before`` them.
 
     ``sizes`` holds the ``slice_rows`` of each group and slice. ``positions`` maps names to
@@ -130,11 +134,15 @@ def slices_holding(sizes: DataFrame, group: Sequence[str], positions: Mapping[st
         f"{_sum_so_far('slice_rows', group, [SLICE])} - slice_rows AS _before",
         f"sum(slice_rows) {_over(group)} AS n",
     )
-    inside = " OR ".join(f"({at}) - _before BETWEEN 0 AND slice_rows - 1" for at in positions.values())
+    inside = " OR ".join(
+        f"({at}) - _before BETWEEN 0 AND slice_rows - 1" for at in positions.values()
+    )
     return placed.where(inside).drop("slice_rows")
 
 
-def order_statistics(sliced: DataFrame, group: Sequence[str], positions: Mapping[str, str]) -> DataFrame:
+def order_statistics(
+    sliced: DataFrame, group: Sequence[str], positions: Mapping[str, str]
+) -> DataFrame:
     """Each group's ``value`` at the positions of :func:`slices_holding`; null outside the group.
 
     Only the slices that hold a position are shuffled.
@@ -145,5 +153,7 @@ def order_statistics(sliced: DataFrame, group: Sequence[str], positions: Mapping
     ranked = join_groups(sliced.select(*part, "value"), broadcast_summary(wanted), part).selectExpr(
         "*", f"_before + row_number() {_over(part, ['value'])} - 1 AS _position"
     )
-    picks = {name: f"max(CASE WHEN _position = ({at}) THEN value END)" for name, at in positions.items()}
+    picks = {
+        name: f"max(CASE WHEN _position = ({at}) THEN value END)" for name, at in positions.items()
+    }
     return ranked.groupBy(*group).agg(*named(**picks))

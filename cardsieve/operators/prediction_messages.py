@@ -28,9 +28,12 @@ def encode_predictions(scored: DataFrame) -> DataFrame:
         *named(members="sort_array(collect_list(member))")
     )
     by_column = ", ".join(
-        f"map_from_arrays(row_keys, members.{quoted(name)}) AS {quoted(name)}" for name in PREDICTION_TYPES
+        f"map_from_arrays(row_keys, members.{quoted(name)}) AS {quoted(name)}"
+        for name in PREDICTION_TYPES
     )
-    return gathered.selectExpr("*", "CAST(members.row_pos AS array<string>) AS row_keys").selectExpr(
+    return gathered.selectExpr(
+        "*", "CAST(members.row_pos AS array<string>) AS row_keys"
+    ).selectExpr(
         "msg_offset",
         f"'{PREDICTION_KEY}' AS msg_key",
         f"to_json(struct({by_column})) AS msg_value",
@@ -50,11 +53,12 @@ def unpack_predictions(messages: DataFrame) -> DataFrame:
         return strict_json("msg_value", f"map<string, map<string, {cell_type}>>")
 
     sound = "members IS NOT NULL AND forall(map_values(members), member -> member IS NOT NULL)"
+    plain_cell = text_or_number("members[name][key]", "values[key]")
     # Looking up a key scans the map, so a column with the usual row keys is taken as it stands.
     aligned = f"""transform({text_array(PREDICTION_TYPES)}, name -> CASE
         WHEN exists(map_values(members[name]), cell -> {may_be_other_than_text("cell")})
             THEN transform(array({by_column("variant")}[name]), values ->
-                transform(row_keys, key -> {text_or_number("members[name][key]", "values[key]")}))[0]
+                transform(row_keys, key -> {plain_cell}))[0]
         WHEN map_keys(members[name]) = row_keys THEN map_values(members[name])
         ELSE transform(row_keys, key -> members[name][key])
     END)"""
@@ -68,7 +72,9 @@ def unpack_predictions(messages: DataFrame) -> DataFrame:
     ]
     return (
         messages.selectExpr("*", f"{by_column('string')} AS members")
-        .selectExpr("*", f"{sound} AS sound", "array_distinct(map_keys(members['trans_num'])) AS row_keys")
+        .selectExpr(
+            "*", f"{sound} AS sound", "array_distinct(map_keys(members['trans_num'])) AS row_keys"
+        )
         .selectExpr("*", f"explode(array({aligned})) AS aligned")
         .selectExpr(
             "msg_offset",

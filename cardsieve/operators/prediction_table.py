@@ -33,8 +33,12 @@ def one_row_per_payment(predictions: DataFrame, columns: Sequence[str] | None =
     Name ``columns`` to shuffle only those.
     """
     if columns is not None:
-        predictions = predictions.select(*dict.fromkeys(["log_id", "trans_num", "stored_at", *columns]))
-    return first_per_key(predictions, ["trans_num", "if(trans_num IS NULL, log_id, 0)"], ["stored_at", "log_id"])
+        predictions = predictions.select(
+            *dict.fromkeys(["log_id", "trans_num", "stored_at", *columns])
+        )
+    return first_per_key(
+        predictions, ["trans_num", "if(trans_num IS NULL, log_id, 0)"], ["stored_at", "log_id"]
+    )
 
 
 def reconcile(topic_records: DataFrame, table: DataFrame) -> DataFrame:
@@ -64,14 +68,23 @@ def daily_totals(predictions: DataFrame) -> DataFrame:
     payments = one_row_per_payment(dated, ["pay_date", "category", "cc_num", "amt", "prediction"])
     totals = named(**FLAG_TOTALS, cards="count(DISTINCT cc_num)", total_amt=finite_sum("amt"))
     return payments.groupBy("pay_date", "category").agg(*totals).select(
-        "pay_date", "category", "payments", "cards", "flagged", "unscored", "total_amt", "flagged_amt"
+        "pay_date",
+        "category",
+        "payments",
+        "cards",
+        "flagged",
+        "unscored",
+        "total_amt",
+        "flagged_amt",
     )
 
 
 def category_totals(predictions: DataFrame) -> DataFrame:
     """Stored rows, distinct payments, flags and caught frauds per category."""
     totals = named(
-        **FLAG_TOTALS, distinct_payments="count(DISTINCT trans_num)", caught=f"count_if(prediction = 1 AND {LABEL} = 1)"
+        **FLAG_TOTALS,
+        distinct_payments="count(DISTINCT trans_num)",
+        caught=f"count_if(prediction = 1 AND {LABEL} = 1)",
     )
     return predictions.groupBy("category").agg(*totals).select(
         "category", "payments", "distinct_payments", "unscored", "flagged", "flagged_amt", "caught"
@@ -80,7 +93,9 @@ def category_totals(predictions: DataFrame) -> DataFrame:
 
 def most_flagged_merchants(predictions: DataFrame, top: int = 10) -> DataFrame:
     """Each week's merchants with the most flagged payments; ties go to the smaller business."""
-    payments = one_row_per_payment(predictions, ["merchant", "cc_num", "prediction"]).where("merchant IS NOT NULL")
+    payments = one_row_per_payment(predictions, ["merchant", "cc_num", "prediction"]).where(
+        "merchant IS NOT NULL"
+    )
     weekly = payments.groupBy(*named(week_start=week_start("stored_at")), "merchant").agg(
         *named(
             payments="count(*)",
@@ -90,6 +105,9 @@ def most_flagged_merchants(predictions: DataFrame, top: int = 10) -> DataFrame:
     )
     rank = "row_number() OVER (PARTITION BY week_start ORDER BY flagged DESC, payments, merchant)"
     ranked = weekly.where("flagged > 0").selectExpr(
-        "week_start", f"{rank} AS merchant_rank", *weekly.columns[1:], "flagged / payments AS flagged_share"
+        "week_start",
+        f"{rank} AS merchant_rank",
+        *weekly.columns[1:],
+        "flagged / payments AS flagged_share",
     )
     return ranked.where(f"merchant_rank <= {top}")

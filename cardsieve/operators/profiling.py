@@ -44,7 +44,7 @@ def describe(
     group: Sequence[str] = (),
     quantiles: Mapping[str, float] = QUARTILES,
 ) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quantiles of each column's finite values."""
+    """Count, mean, sample deviation, extremes and exact quantiles of the finite values."""
     keys = [*group, "column_name"]
     found = exact_quantiles(rows, columns, quantiles, group)
     return join_groups(column_moments(rows, columns, group), found, keys, "left").select(

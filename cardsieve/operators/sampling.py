@@ -33,10 +33,14 @@ def by_class(values: Mapping[int, int | None]) -> str:
     return f"bigint(if({LABEL} = 1, {fraud}, {sound}))"
 
 
-def _draws_at(rows: DataFrame, row_count: int, seed: int, positions: Mapping[str, str]) -> DataFrame:
+def _draws_at(
+    rows: DataFrame, row_count: int, seed: int, positions: Mapping[str, str]
+) -> DataFrame:
     """Per label, the draws at sorted positions. Draws are uniform, so their top bits slice them."""
     shift = 64 - slice_bits(rows, row_count)
-    sliced = rows.selectExpr(LABEL, f"{_draw(seed)} AS value", f"shiftright({_draw(seed)}, {shift}) AS {SLICE}")
+    sliced = rows.selectExpr(
+        LABEL, f"{_draw(seed)} AS value", f"shiftright({_draw(seed)}, {shift}) AS {SLICE}"
+    )
     return order_statistics(sliced, [LABEL], positions)
 
 
@@ -60,6 +64,16 @@ class Split:
     train_sizes: dict[int, int]
     test_sizes: dict[int, int]
 
+    @property
+    def counts(self) -> dict[str, int]:
+        """The rows and the frauds on each side."""
+        return {
+            "train_rows": sum(self.train_sizes.values()),
+            "train_frauds": self.train_sizes[1],
+            "test_rows": sum(self.test_sizes.values()),
+            "test_frauds": self.test_sizes[1],
+        }
+
     @property
     def train(self) -> DataFrame:
         return self.rows.where("subset = 'train'").drop("subset")
@@ -69,23 +83,30 @@ class Split:
         return self.rows.where("subset = 'test'").drop("subset")
 
 
-def split_train_test(rows: DataFrame, test_share: Fraction = TEST_SHARE, seed: int = SPLIT_SEED) -> Split:
+def split_train_test(
+    rows: DataFrame, test_share: Fraction = TEST_SHARE, seed: int = SPLIT_SEED
+) -> Split:
     """Hold out exactly ``test_share`` of the labelled rows, in the proportion of the classes."""
     sizes = class_sizes(rows)
     quotas = class_quotas(sizes, test_share)
     found = _draws_at(rows, sum(sizes.values()), seed, {"cut": f"{by_class(quotas)} - 1"})
     cuts = {row[LABEL]: row.cut for row in found.collect()}
-    marked = rows.selectExpr("*", f"if({_draw(seed)} <= {by_class(cuts)}, 'test', 'train') AS subset")
+    marked = rows.selectExpr(
+        "*", f"if({_draw(seed)} <= {by_class(cuts)}, 'test', 'train') AS subset"
+    )
     return Split(marked, {label: size - quotas[label] for label, size in sizes.items()}, quotas)
 
 
 def cross_validation_splits(rows: DataFrame, folds: int, seed: int = SPLIT_SEED) -> list[Split]:
     """Deal each class into even folds, lower folds taking the extra rows; one split per fold."""
     sizes = class_sizes(rows)
-    starts = {f"fold_{k}": f"{k} * (n div {folds}) + least({k}, n % {folds})" for k in range(1, folds)}
+    starts = {
+        f"fold_{k}": f"{k} * (n div {folds}) + least({k}, n % {folds})" for k in range(1, folds)
+    }
     found = _draws_at(rows, sum(sizes.values()), seed, starts).collect()
     fold = " + ".join(
-        f"if({_draw(seed)} >= {by_class({row[LABEL]: row[start] for row in found})}, 1, 0)" for start in starts
+        f"if({_draw(seed)} >= {by_class({row[LABEL]: row[start] for row in found})}, 1, 0)"
+        for start in starts
     )
 
     def holding_out(k: int) -> Split:
@@ -111,4 +132,6 @@ def with_unique_index(rows: DataFrame) -> DataFrame:
     """
     if rows.selectExpr(f"count(*) = count(DISTINCT {ROW_ID})").first()[0]:
         return rows
-    return materialize(rows.selectExpr(f"monotonically_increasing_id() AS {ROW_ID}", f"* EXCEPT ({ROW_ID})"))
+    return materialize(
+        rows.selectExpr(f"monotonically_increasing_id() AS {ROW_ID}", f"* EXCEPT ({ROW_ID})")
+    )

@@ -13,7 +13,12 @@ INVALID_REQUEST_TYPES = {
     "reason": "string",
     "first_bad_row": "int",
 }
-RESPONSE_TYPES = {"request_id": "bigint", "row_pos": "int", "prediction": "bigint", "response": "string"}
+RESPONSE_TYPES = {
+    "request_id": "bigint",
+    "row_pos": "int",
+    "prediction": "bigint",
+    "response": "string",
+}
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
@@ -62,7 +67,9 @@ def request_rows(checked: DataFrame) -> DataFrame:
         "request_id", "posexplode_outer(numbers) AS (row_pos, cells)"
     )
     return rows.selectExpr(
-        "request_id", "row_pos", *[f"cells[{at}] AS {quoted(name)}" for at, name in enumerate(FEATURES)]
+        "request_id",
+        "row_pos",
+        *[f"cells[{at}] AS {quoted(name)}" for at, name in enumerate(FEATURES)],
     )
 
 

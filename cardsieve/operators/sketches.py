@@ -15,7 +15,9 @@ from cardsieve.session import few_partitions
 _DISTINCT_SKETCH_BITS = 14
 
 
-def quartile_estimates(rows: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
+def quartile_estimates(
+    rows: DataFrame, columns: Sequence[str], rank_error: float = 0.001
+) -> DataFrame:
     """Exact counts and extremes, and quartiles whose rank is off by at most ``rank_error``."""
     shares = ", ".join(f"{share}D" for share in QUARTILES.values())
     summaries = per_column(
@@ -48,7 +50,9 @@ def monthly_distinct_sketches(rows: DataFrame, columns: Sequence[str]) -> DataFr
 
 def distinct_estimates(sketches: DataFrame) -> DataFrame:
     """Combine stored sketches into distinct counts for each period and for the period ``all``."""
-    both = sketches.selectExpr("explode(array(period, 'all')) AS period", "column_name", "n", "sketch")
+    both = sketches.selectExpr(
+        "explode(array(period, 'all')) AS period", "column_name", "n", "sketch"
+    )
     estimate = "least(sum(n), hll_sketch_estimate(hll_union_agg(sketch)))"
     return both.groupBy("period", "column_name").agg(*named(n="sum(n)", n_unique=estimate))
 
@@ -61,7 +65,10 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
     candidates = math.ceil(2 / share)
     sketch = f"approx_top_k(string({{0}}), {candidates}, {10 * candidates})"
     summaries = per_column(
-        few_partitions(rows), columns, n="count({0})", top=sketch + " FILTER (WHERE {0} IS NOT NULL)"
+        few_partitions(rows),
+        columns,
+        n="count({0})",
+        top=sketch + " FILTER (WHERE {0} IS NOT NULL)",
     )
     return (
         summaries.selectExpr("column_name", "n", "inline(top)")

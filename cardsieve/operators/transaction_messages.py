@@ -1,4 +1,4 @@
-"""The transaction topic's format: ``{"data": {"columns": [...], "index": [...], "data": [[...]]}}``.
+"""The transaction topic's messages: ``{"data": {"columns": [], "index": [], "data": [[]]}}``.
 
 The inner object is a frame, a small table that names its own columns. Decoding needs no shuffle
 and no Python, and works on tables and streams alike.
@@ -9,10 +9,15 @@ from itertools import groupby
 
 from pyspark.sql import DataFrame
 
-from cardsieve.functions.json_text import is_json, may_be_other_than_text, strict_json, text_or_number
+from cardsieve.functions.json_text import (
+    is_json,
+    may_be_other_than_text,
+    strict_json,
+    text_or_number,
+)
 from cardsieve.functions.numbers import finite_or_null, floor_div, parsed
 from cardsieve.functions.sql_text import listed, named, quoted, text_array, text_literal
-from cardsieve.functions.times import utc_text
+from cardsieve.functions.times import UTC_NOW, utc_text
 from cardsieve.operators.columns import with_computed_once
 from cardsieve.operators.ordering import with_position
 from cardsieve.schema import EXPORT_TYPES, FEED_CLOCK, FEED_TYPES, PAYMENT_COLUMNS, ROW_ID
@@ -37,7 +42,9 @@ def wrap_responses(responses: DataFrame) -> DataFrame:
     payload = f"""if(body RLIKE r'^\\s*"', {strict_json("body", "string")}, body)"""
     unwrapped = with_computed_once(responses, "payload", payload)
     counted = with_computed_once(
-        unwrapped, "n_rows", f"array_size({strict_json('payload', 'struct<data: array<string>>')}.data)"
+        unwrapped,
+        "n_rows",
+        f"array_size({strict_json('payload', 'struct<data: array<string>>')}.data)",
     )
     checked = with_computed_once(counted, "sound", f"n_rows IS NOT NULL OR {is_json('payload')}")
     return checked.selectExpr(
@@ -57,47 +64,53 @@ def _frame(row_type: str) -> str:
 
 def _first_fault(frame: str, misshapen: str) -> str:
     names = f"{frame}.columns"
+    doubled = f"size(array_distinct({names})) < size({names})"
+    missing = f"size(array_except({_FEED_NAMES}, {names})) > 0"
     return f"""CASE
         WHEN {names} IS NULL OR {frame}.index IS NULL OR {frame}.data IS NULL THEN 'malformed'
-        WHEN {names} != {_FEED_NAMES} AND (
-            size(array_distinct({names})) < size({names}) OR size(array_except({_FEED_NAMES}, {names})) > 0
-        ) THEN 'columns'
+        WHEN {names} != {_FEED_NAMES} AND ({doubled} OR {missing}) THEN 'columns'
         WHEN {misshapen} THEN 'shape'
     END"""
 
 
 def _checked_frames(messages: DataFrame) -> DataFrame:
     """Add the parsed ``frame`` and the ``reason`` to reject it, if there is one."""
-    framed = messages.selectExpr("*", f"{_frame('array<string>')} AS frame")
-    # A row that is no list fails the parse above; the outline tells that from broken JSON.
-    outlined = framed.selectExpr("*", f"CASE WHEN frame IS NULL THEN {_frame('string')} END AS outline")
     ragged = """size(frame.index) != size(frame.data)
         OR exists(frame.data, cells -> cells IS NULL OR size(cells) != size(frame.columns))"""
-    reason = f"if(frame IS NULL, {_first_fault('outline', 'true')}, {_first_fault('frame', ragged)})"
-    return outlined.selectExpr("*", f"{reason} AS reason")
+    # A row that is no list fails the first parse; the outline tells that from broken JSON.
+    faults = _first_fault("outline", "true"), _first_fault("frame", ragged)
+    return (
+        messages.selectExpr("*", f"{_frame('array<string>')} AS frame")
+        .selectExpr("*", f"CASE WHEN frame IS NULL THEN {_frame('string')} END AS outline")
+        .selectExpr("*", f"if(frame IS NULL, {', '.join(faults)}) AS reason")
+    )
 
 
 def _rows_of_cells(frames: DataFrame) -> DataFrame:
-    """One row per payment with its cells in feed order, or one row with a message's ``reason``."""
+    """One row per payment with its cells in feed order, or one row with a message's ``reason``.
+
+    Both kinds come out of one generator, so a filter on either cannot repeat the parse.
+    """
+    doubtful = f"exists(flatten(frame.data), cell -> {may_be_other_than_text('cell')})"
     plain_rows = f"""CASE
         WHEN reason IS NOT NULL THEN NULL
-        WHEN NOT exists(frame.data, cells -> exists(cells, cell -> {may_be_other_than_text("cell")}))
-            IS TRUE THEN frame.data
-        ELSE zip_with(frame.data, {_frame("array<variant>")}.data, (cells, values) ->
-            zip_with(cells, values, (cell, value) -> {text_or_number("cell", "value")}))
+        WHEN {doubtful} THEN zip_with(frame.data, {_frame("array<variant>")}.data, (cells, values)
+            -> zip_with(cells, values, (cell, value) -> {text_or_number("cell", "value")}))
+        ELSE frame.data
     END"""
     in_feed_order = f"""if(frame.columns = {_FEED_NAMES}, cells,
         transform({_FEED_NAMES}, name -> cells[int(array_position(frame.columns, name)) - 1]))"""
     unpacked = f"""if(reason IS NULL,
-        transform(plain_rows, (cells, at) -> named_struct(
+        transform({plain_rows}, (cells, at) -> named_struct(
             'row_pos', at, 'index', frame.index[at], 'cells', {in_feed_order}, 'reason', reason)),
         array(named_struct('row_pos', NULL, 'index', NULL, 'cells', NULL, 'reason', reason)))"""
-    return frames.selectExpr("*", f"{plain_rows} AS plain_rows").selectExpr(
+    packed = frames.selectExpr(
         "msg_offset",
         "appended_at",
         "CASE WHEN reason IS NOT NULL THEN msg_value END AS msg_value",
         f"{unpacked} AS unpacked",
-    ).selectExpr("* EXCEPT (unpacked)", "inline_outer(unpacked)")
+    )
+    return packed.selectExpr("* EXCEPT (unpacked)", "inline_outer(unpacked)")
 
 
 def unpack_messages(messages: DataFrame) -> DataFrame:
@@ -107,7 +120,9 @@ def unpack_messages(messages: DataFrame) -> DataFrame:
     doubled or missing, and for its ``shape`` if rows or index have the wrong length. Cells bind
     by name, and one that does not fit its type is null. Each row's own clock gives its times.
     """
-    cells = {name: parsed(f"cells[{at}]", kind) for at, (name, kind) in enumerate(FEED_TYPES.items())}
+    cells = {
+        name: parsed(f"cells[{at}]", kind) for at, (name, kind) in enumerate(FEED_TYPES.items())
+    }
     cells |= {"unix_time": "seconds", "trans_date_trans_time": utc_text("seconds")}
     return (
         _rows_of_cells(_checked_frames(messages))
@@ -142,24 +157,28 @@ def _cells_as_json() -> str:
         if kind == "string":
             pieces.append(f"btrim(to_json(array({listed(names)})), '[]')")
         else:
-            pieces += [f"coalesce(string({finite_or_null(quoted(name))}), 'null')" for name in names]
+            pieces += [
+                f"coalesce(string({finite_or_null(quoted(name))}), 'null')" for name in names
+            ]
     return f"concat('[', concat_ws(',', {', '.join(pieces)}), ']')"
 
 
 def encode_batches(payments: DataFrame, batch_size: int) -> DataFrame:
     """Cut payments, in ``row_id`` order, into messages of ``batch_size`` rows numbered from 0."""
-    clocked = payments.selectExpr("*", f"CAST(unix_time AS decimal(19, 0)) * 1000 AS {quoted(FEED_CLOCK)}")
-    numbered = with_position(clocked.selectExpr(ROW_ID, f"{_cells_as_json()} AS cells"), "position", [ROW_ID])
+    clock = f"CAST(unix_time AS decimal(19, 0)) * 1000 AS {quoted(FEED_CLOCK)}"
+    rows = payments.selectExpr("*", clock).selectExpr(ROW_ID, f"{_cells_as_json()} AS cells")
+    numbered = with_position(rows, "position", [ROW_ID])
     batches = numbered.groupBy(*named(batch_no=f"position div {batch_size}")).agg(
         *named(members=f"sort_array(collect_list(struct({ROW_ID}, cells)))")
     )
     opening = text_literal(f'{{"data":{{"columns":{json.dumps(list(FEED_TYPES))},"index":')
-    value = f"""concat({opening}, to_json(members.{ROW_ID}), ',"data":[', array_join(members.cells, ','), ']}}}}')"""
+    value = f"""concat({opening}, to_json(members.{ROW_ID}),
+        ',"data":[', array_join(members.cells, ','), ']}}}}')"""
     return batches.selectExpr(
         "batch_no AS msg_offset",
         f"'{TRANSACTION_KEY}' AS msg_key",
         f"{value} AS msg_value",
-        "convert_timezone('UTC', localtimestamp()) AS appended_at",
+        f"{UTC_NOW} AS appended_at",
         f"""map('n_rows', size(members), 'first_row_id', members[0].{ROW_ID},
             'last_row_id', element_at(members, -1).{ROW_ID}) AS headers""",
     )

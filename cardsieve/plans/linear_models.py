@@ -45,11 +45,17 @@ def register_logistic_baseline(payments: DataFrame, registry: ModelRegistry) ->
     rows = usable(payments)
     sizes, terms = class_sizes(rows), {}
     if all(sizes.values()):
-        model = registry.register(fit_weighted_logistic(Scaler.fit(rows, feature_columns(rows)), rows, sizes))
+        model = registry.register(
+            fit_weighted_logistic(Scaler.fit(rows, feature_columns(rows)), rows, sizes)
+        )
         fitted = model.classifier.stage
-        terms = {"intercept": fitted.intercept, **dict(zip(model.scaler.features, fitted.coefficients))}
+        terms = {
+            "intercept": fitted.intercept,
+            **dict(zip(model.scaler.features, fitted.coefficients)),
+        }
     odds = [
-        {"term": term, "odds_ratio": math.exp(value), "n_rows": sum(sizes.values())} for term, value in terms.items()
+        {"term": term, "odds_ratio": math.exp(value), "n_rows": sum(sizes.values())}
+        for term, value in terms.items()
     ]
     return small_table(payments.sparkSession, odds, _ODDS_TYPES)
 
@@ -69,7 +75,8 @@ class Calibration:
         FileSystem(spark, path).create_json(path, asdict(self))
 
     def probability(self, score: str = "score") -> str:
-        return f"1 / (1 + exp(-({double_literal(self.intercept)} + {double_literal(self.slope)} * {score})))"
+        log_odds = f"{double_literal(self.intercept)} + {double_literal(self.slope)} * {score}"
+        return f"1 / (1 + exp(-({log_odds})))"
 
 
 def calibrate(predictions: DataFrame, verifications: DataFrame, path: str) -> DataFrame:
@@ -79,7 +86,9 @@ def calibrate(predictions: DataFrame, verifications: DataFrame, path: str) -> Da
     """
     spark = predictions.sparkSession
     verified = with_true_values(predictions.where("score BETWEEN 0 AND 1"), verifications)
-    outcomes = verified.where("true_value IS NOT NULL").selectExpr("score", f"true_value AS {LABEL}")
+    outcomes = verified.where("true_value IS NOT NULL").selectExpr(
+        "score", f"true_value AS {LABEL}"
+    )
     counts = materialize(outcomes.groupBy("score", LABEL).agg(*named(weight="count(*)")))
     row_count, both_classes = counts.selectExpr("count(*)", f"min({LABEL}) < max({LABEL})").first()
     if not both_classes:
@@ -90,4 +99,6 @@ def calibrate(predictions: DataFrame, verifications: DataFrame, path: str) -> Da
     curve.save(spark, path)
     averaged = {"mean_score": "score", "fraud_share": LABEL, "mean_calibrated": curve.probability()}
     means = {name: f"sum(weight * ({value})) / sum(weight)" for name, value in averaged.items()}
-    return counts.groupBy(*named(score_bin="int(least(floor(10 * score), 9))")).agg(*named(n="sum(weight)", **means))
+    return counts.groupBy(*named(score_bin="int(least(floor(10 * score), 9))")).agg(
+        *named(n="sum(weight)", **means)
+    )

@@ -1,12 +1,14 @@
 """Choosing among models: by cross-validation, on a held-out set, over time, and among versions."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
+from datetime import date
 from itertools import product
+from operator import call
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from cardsieve.functions.sql_text import named, quoted
+from cardsieve.functions.sql_text import named
 from cardsieve.functions.times import utc_month
 from cardsieve.models.fitting import ForestSettings, fit_boosted_trees, fit_forest
 from cardsieve.models.forest import Forest
@@ -28,30 +30,39 @@ from cardsieve.sources.tables import small_table
 # Sums of leaf values that differ only by rounding must tie in the ROC area.
 _SCORE_PLACES = 12
 _SCORED_TYPES = {"trial": "int", LABEL: "bigint", "score": "double", "prediction": "bigint"}
+_TEST_SIZES = {"test_rows": "bigint", "test_frauds": "bigint"}
 COMPARISON_SETTINGS = TrainingSettings(ForestSettings(trees=50, max_depth=10))
 
 
-def run_trials(facts: DataFrame, trials: Mapping[int, tuple[FraudModel, DataFrame]]) -> DataFrame:
-    """Score each trial's rows with its model, and evaluate all trials in one pass.
+@dataclass(frozen=True)
+class Trial:
+    """A model to be tested on some labelled rows, and the facts to report beside its results."""
 
-    The results are joined to ``facts`` on ``trial``. A trial without rows has null results.
-    """
+    facts: Mapping[str, object]
+    model: FraudModel | None
+    rows: DataFrame
+
+
+def run_trials(spark: SparkSession, trials: Sequence[Trial], **fact_types: str) -> DataFrame:
+    """Evaluate all trials in one pass. A trial without a model or rows has null results."""
+    facts = [{"trial": number, **trial.facts} for number, trial in enumerate(trials)]
     rounded = f"rint(score * 1e{_SCORE_PLACES}) / 1e{_SCORE_PLACES} AS score"
     scored = [
-        model.score(rows).selectExpr(f"{trial} AS trial", LABEL, rounded, "prediction")
-        for trial, (model, rows) in trials.items()
+        trial.model.score(trial.rows).selectExpr(f"{number} AS trial", LABEL, rounded, "prediction")
+        for number, trial in enumerate(trials)
+        if trial.model
     ]
-    together = union_all([small_table(facts.sparkSession, [], _SCORED_TYPES), *scored])
-    return facts.join(evaluate(score_counts(together, ["trial"]), ["trial"]), "trial", "left")
-
-
-def _trial_facts(rows: DataFrame, records: Sequence[Sequence], types: Mapping[str, str]) -> DataFrame:
-    """A table with one numbered ``trial`` per record."""
-    numbered = [{"trial": trial, **dict(zip(types, record))} for trial, record in enumerate(records)]
-    return small_table(rows.sparkSession, numbered, {"trial": "int", **types})
+    together = union_all([small_table(spark, [], _SCORED_TYPES), *scored])
+    results = evaluate(score_counts(together, ["trial"]), ["trial"])
+    report = small_table(spark, facts, {"trial": "int", **fact_types}).join(
+        results, "trial", "left"
+    )
+    return report.select(*fact_types, *OUTCOMES, "f1", "roc_auc")
 
 
-def _weighted_forest(rows: DataFrame, sizes: Mapping[int, int], settings: ForestSettings) -> FraudModel:
+def _weighted_forest(
+    rows: DataFrame, sizes: Mapping[int, int], settings: ForestSettings
+) -> FraudModel:
     scaler = Scaler.fit(rows, feature_columns(rows))
     return fit_weighted_forest(scaler, scaler.transform(rows), sizes, settings)
 
@@ -71,18 +82,22 @@ def cross_validate_forest(
     spark, rows = payments.sparkSession, usable(payments)
     splits = cross_validation_splits(rows, folds)
     largest = ForestSettings(max(tree_counts), max(depths))
-    grown = side_by_side(spark, lambda split: _weighted_forest(split.train, split.train_sizes, largest), splits)
+    grown = side_by_side(
+        spark, lambda split: _weighted_forest(split.train, split.train_sizes, largest), splits
+    )
 
-    grid = list(product(tree_counts, depths, range(folds)))
-    trials = [
-        (replace(grown[fold], classifier=grown[fold].classifier.pruned(trees, depth)), splits[fold].test)
-        for trees, depth, fold in grid
-    ]
-    held_out = [(sum(split.test_sizes.values()), split.test_sizes[1]) for split in splits]
-    types = {"n_trees": "int", "max_depth": "int", "fold": "int", "fold_rows": "bigint", "fold_frauds": "bigint"}
-    facts = _trial_facts(rows, [(*point, *held_out[point[-1]]) for point in grid], types)
-    results = run_trials(facts, dict(enumerate(trials))).selectExpr(
-        *types, "roc_auc", "avg(roc_auc) OVER (PARTITION BY n_trees, max_depth) AS mean_auc"
+    trials = []
+    for trees, depth, fold in product(tree_counts, depths, range(folds)):
+        candidate = replace(grown[fold], classifier=grown[fold].classifier.pruned(trees, depth))
+        facts = {"n_trees": trees, "max_depth": depth, "fold": fold, **splits[fold].counts}
+        trials.append(Trial(facts, candidate, splits[fold].test))
+    grid = dict.fromkeys(["n_trees", "max_depth", "fold"], "int")
+    results = run_trials(spark, trials, **grid, **_TEST_SIZES).selectExpr(
+        *grid,
+        "test_rows AS fold_rows",
+        "test_frauds AS fold_frauds",
+        "roc_auc",
+        "avg(roc_auc) OVER (PARTITION BY n_trees, max_depth) AS mean_auc",
     )
     report = materialize_summary(mark_best(results, "chosen", "mean_auc DESC, n_trees, max_depth"))
 
@@ -91,65 +106,80 @@ def cross_validate_forest(
     return report
 
 
-def compare_families(payments: DataFrame, settings: TrainingSettings = COMPARISON_SETTINGS) -> DataFrame:
+def compare_families(
+    payments: DataFrame, settings: TrainingSettings = COMPARISON_SETTINGS
+) -> DataFrame:
     """Model families and ways of balancing on one test set, beside a model that never flags."""
-    split = settings.split(payments)
-    sizes, row_count = split.train_sizes, sum(split.train_sizes.values())
-    scaler = Scaler.fit(split.train, feature_columns(split.train))
+    spark, split = payments.sparkSession, settings.split(payments)
+    sizes, scaler = split.train_sizes, Scaler.fit(split.train, feature_columns(split.train))
     scaled = scaler.transform(split.train)
-    weighted, unweighted = with_class_weights(scaled, sizes), scaled.selectExpr("*", "1D AS weight")
+
+    def boosted_trees() -> FraudModel:
+        rows = with_class_weights(scaled, sizes)
+        return FraudModel(scaler, fit_boosted_trees(rows, scaler.z_columns, sum(sizes.values())))
+
+    def plain_forest() -> FraudModel:
+        rows = scaled.selectExpr("*", "1D AS weight")
+        return FraudModel(scaler, fit_forest(rows, scaler.features, sizes, settings.forest))
+
     candidates = {
         "never_fraud": lambda: FraudModel(scaler, Forest.constant(scaler.features, 0.0)),
         "logistic": lambda: fit_weighted_logistic(scaler, split.train, sizes),
-        "boosted_trees": lambda: FraudModel(scaler, fit_boosted_trees(weighted, scaler.z_columns, row_count)),
-        "forest_plain": lambda: FraudModel(scaler, fit_forest(unweighted, scaler.features, sizes, settings.forest)),
+        "boosted_trees": boosted_trees,
+        "forest_plain": plain_forest,
         "forest_weighted": lambda: fit_weighted_forest(scaler, scaled, sizes, settings.forest),
         "forest_oversampled": lambda: fit_model(split, settings),
     }
-    models = side_by_side(payments.sparkSession, lambda fit: fit(), candidates.values())
+    trials = [
+        Trial({"candidate": name, **split.counts}, model, split.test)
+        for name, model in zip(candidates, side_by_side(spark, call, candidates.values()))
+    ]
+    return run_trials(spark, trials, candidate="string", **_TEST_SIZES)
+
 
-    types = {"candidate": "string", "test_rows": "bigint", "test_frauds": "bigint"}
-    held_out = sum(split.test_sizes.values()), split.test_sizes[1]
-    facts = _trial_facts(payments, [(name, *held_out) for name in candidates], types)
-    results = run_trials(facts, {trial: (model, split.test) for trial, model in enumerate(models)})
-    return results.select(*types, *OUTCOMES, "f1", "roc_auc")
+def _monthly_splits(rows: DataFrame) -> dict[date, Split]:
+    """For each month but the first, all earlier rows to train on and its own to test on."""
+    dated = rows.selectExpr("*", f"{utc_month('unix_time')} AS month").where("month IS NOT NULL")
+    classes = named(sound=f"count_if({LABEL} = 0)", fraud=f"count_if({LABEL} = 1)")
+    splits, past = {}, {0: 0, 1: 0}
+    for month, sound, fraud in sorted(dated.groupBy("month").agg(*classes).collect()):
+        if any(past.values()):
+            subset = f"if(month < DATE '{month}', 'train', 'test') AS subset"
+            marked = dated.where(f"month <= DATE '{month}'").selectExpr("* EXCEPT (month)", subset)
+            splits[month] = Split(marked, past, {0: sound, 1: fraud})
+        past = {0: past[0] + sound, 1: past[1] + fraud}
+    return splits
 
 
-def backtest_by_month(payments: DataFrame, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
+def backtest_by_month(
+    payments: DataFrame, settings: TrainingSettings = TrainingSettings()
+) -> DataFrame:
     """For each month but the first, fit on all earlier months and test on that one.
 
     The results are null for a month in which, or before which, a class is missing.
     """
-    dated = usable(payments).selectExpr("*", f"{utc_month('unix_time')} AS month").where("month IS NOT NULL")
-    monthly = dated.groupBy("month").agg(*named(sound=f"count_if({LABEL} = 0)", fraud=f"count_if({LABEL} = 1)"))
-    splits, records, past = [], [], {0: 0, 1: 0}
-    for month, sound, fraud in sorted(monthly.collect()):
-        if any(past.values()):
-            known = dated.where(f"month <= DATE '{month}'")
-            marked = known.selectExpr("* EXCEPT (month)", f"if(month < DATE '{month}', 'train', 'test') AS subset")
-            splits.append(Split(marked, past, {0: sound, 1: fraud}))
-            records.append((month, sum(past.values()), past[1], sound + fraud, fraud))
-        past = {0: past[0] + sound, 1: past[1] + fraud}
+    spark, splits = payments.sparkSession, _monthly_splits(usable(payments))
 
-    testable = {
-        trial: split
-        for trial, split in enumerate(splits)
-        if all([*split.train_sizes.values(), *split.test_sizes.values()])
-    }
-    fitted = side_by_side(
-        payments.sparkSession, lambda split: (fit_model(split, settings), split.test), testable.values(), at_once=2
-    )
-    types = {"test_month": "date", **dict.fromkeys(["train_rows", "train_frauds", "test_rows", "test_frauds"], "bigint")}
-    results = run_trials(_trial_facts(payments, records, types), dict(zip(testable, fitted)))
-    return results.select(*types, "tp", "fp", "roc_auc")
+    def trial(month: date) -> Trial:
+        split = splits[month]
+        has_both_classes = all([*split.train_sizes.values(), *split.test_sizes.values()])
+        model = fit_model(split, settings) if has_both_classes else None
+        return Trial({"test_month": month, **split.counts}, model, split.test)
+
+    trials = side_by_side(spark, trial, splits, at_once=3)
+    types = {"test_month": "date", "train_rows": "bigint", "train_frauds": "bigint", **_TEST_SIZES}
+    return run_trials(spark, trials, **types).select(*types, "tp", "fp", "roc_auc")
 
 
 def compare_versions(payments: DataFrame, source: ModelSource) -> DataFrame:
     """Validate every registered version on the same labelled payments, and mark the best F1."""
-    rows = usable(payments)
-    models = side_by_side(payments.sparkSession, source.load, source.created())
-    types = {"model_version": "bigint", "n_trees": "int"}
-    records = [(model.version, getattr(model.classifier, "tree_count", None)) for model in models]
-    results = run_trials(_trial_facts(rows, records, types), {at: (model, rows) for at, model in enumerate(models)})
-    report = results.fillna(0, [*OUTCOMES, "f1"]).selectExpr(*map(quoted, [*types, *OUTCOMES, "f1", "roc_auc"]))
-    return mark_best(report, "best", "f1 DESC, model_version DESC")
+    spark, rows = payments.sparkSession, usable(payments)
+
+    def trial(version: int) -> Trial:
+        model = source.load(version)
+        trees = model.classifier.tree_count if isinstance(model.classifier, Forest) else None
+        return Trial({"model_version": version, "n_trees": trees}, model, rows)
+
+    trials = side_by_side(spark, trial, source.created())
+    report = run_trials(spark, trials, model_version="bigint", n_trees="int")
+    return mark_best(report.fillna(0, [*OUTCOMES, "f1"]), "best", "f1 DESC, model_version DESC")

@@ -1,4 +1,4 @@
-"""Acting on verified outcomes: alerts, retraining requests, and retraining with a promotion test."""
+"""Acting on verified outcomes: alerts, requests, and retraining with a promotion test."""
 
 from dataclasses import asdict, dataclass
 
@@ -14,10 +14,10 @@ from cardsieve.operators.feedback import (
     weekly_triggers,
     with_additions,
 )
-from cardsieve.plans.model_selection import run_trials
+from cardsieve.plans.model_selection import Trial, run_trials
 from cardsieve.plans.training import Trainer
 from cardsieve.sources.scratch import materialize_summary, scratch_scope
-from cardsieve.sources.tables import AppendTable, small_table, write_table
+from cardsieve.sources.tables import AppendTable, write_table
 
 
 def _append_new_weeks(notices: DataFrame, path: str) -> None:
@@ -26,11 +26,14 @@ def _append_new_weeks(notices: DataFrame, path: str) -> None:
 
 
 def watch_accuracy(
-    predictions: DataFrame, verifications: DataFrame, alerts_path: str, floor: float = ACCURACY_FLOOR
+    predictions: DataFrame,
+    verifications: DataFrame,
+    alerts_path: str,
+    floor: float = ACCURACY_FLOOR,
 ) -> DataFrame:
-    """Report weekly accuracy, and raise one alert for each week below the floor, however often run."""
+    """Report weekly accuracy. Each week below the floor gets one alert, however often this runs."""
     weeks = materialize_summary(weekly_accuracy(predictions, verifications, floor))
-    body = f"concat('Accuracy in the week of ', week_start, ' is ', round(accuracy, 3), ', below {floor}.')"
+    body = "concat('Accuracy in the week of ', week_start, ' is ', round(accuracy, 3), '.')"
     alerts = weeks.where("below_floor").selectExpr(
         "week_start", "accuracy", "'Model accuracy has fallen' AS subject", f"{body} AS body"
     )
@@ -43,16 +46,21 @@ def request_retraining(
 ) -> DataFrame:
     """Report the weekly triggers, and file one request with its reasons for each triggered week."""
     weeks = materialize_summary(weekly_triggers(predictions, verifications, training))
-    reasons = "array_compact(array(if(on_accuracy, 'accuracy', NULL), if(on_new_data, 'new_data', NULL)))"
-    _append_new_weeks(weeks.where("on_accuracy OR on_new_data").selectExpr("week_start", f"{reasons} AS reasons"), requests_path)
+    reasons = (
+        "array_compact(array(if(on_accuracy, 'accuracy', NULL), if(on_new_data, 'new_data', NULL)))"
+    )
+    _append_new_weeks(
+        weeks.where("on_accuracy OR on_new_data").selectExpr("week_start", f"{reasons} AS reasons"),
+        requests_path,
+    )
     return weeks
 
 
 def roc_areas(rows: DataFrame, *models: FraudModel) -> list[float | None]:
     """Each model's ROC area on the same labelled rows."""
-    facts = small_table(rows.sparkSession, [{"trial": at} for at in range(len(models))], {"trial": "int"})
-    results = run_trials(facts, {at: (model, rows) for at, model in enumerate(models)})
-    return [area for _, area in sorted(results.select("trial", "roc_auc").collect())]
+    trials = [Trial({"place": place}, model, rows) for place, model in enumerate(models)]
+    results = run_trials(rows.sparkSession, trials, place="int")
+    return [area for _, area in sorted(results.select("place", "roc_auc").collect())]
 
 
 @dataclass(frozen=True)
@@ -71,7 +79,9 @@ class Promotion:
 
 
 PROMOTION_TYPES = {
-    **dict.fromkeys(["original_rows", "verified_rows", "test_rows", "test_frauds", "current_version"], "bigint"),
+    **dict.fromkeys(
+        ["original_rows", "verified_rows", "test_rows", "test_frauds", "current_version"], "bigint"
+    ),
     "new_auc": "double",
     "current_auc": "double",
     "promoted": "boolean",
@@ -79,7 +89,9 @@ PROMOTION_TYPES = {
 }
 
 
-def retrain(trainer: Trainer, training: DataFrame, predictions: DataFrame, verifications: DataFrame) -> Promotion:
+def retrain(
+    trainer: Trainer, training: DataFrame, predictions: DataFrame, verifications: DataFrame
+) -> Promotion:
     """Train the next version on the training set and the payments confirmed since.
 
     It serves only if its ROC area on the held-out rows is at least that of the serving version.
@@ -90,27 +102,31 @@ def retrain(trainer: Trainer, training: DataFrame, predictions: DataFrame, verif
         registry.serve(current.version, "greatest version before retraining")
     with scratch_scope(registry.spark):
         additions = confirmed_additions(training, predictions, verifications)
-        extended = write_table(with_additions(training, additions), f"{trainer.artifacts(run.run_id)}/training_set")
+        extended = write_table(
+            with_additions(training, additions), f"{trainer.artifacts(run.run_id)}/training_set"
+        )
         result = trainer.train(extended, run)
         new_auc, current_auc = roc_areas(result.split.test, result.model, current)
 
     promoted = None not in (new_auc, current_auc) and new_auc >= current_auc
     if promoted:
         registry.serve(result.model.version, f"promoted by run {run.run_id}")
-    test_rows = sum(result.split.test_sizes.values())
+    sizes = result.split.counts
     verified_rows = usable(extended.where("origin = 'verified'")).count()
     outcome = Promotion(
-        original_rows=sum(result.split.train_sizes.values()) + test_rows - verified_rows,
+        original_rows=sizes["train_rows"] + sizes["test_rows"] - verified_rows,
         verified_rows=verified_rows,
-        test_rows=test_rows,
-        test_frauds=result.split.test_sizes[1],
+        test_rows=sizes["test_rows"],
+        test_frauds=sizes["test_frauds"],
         current_version=current.version,
         new_auc=new_auc,
         current_auc=current_auc,
         promoted=promoted,
         serving_version=registry.serving_version(),
     )
-    counts = {name: value for name, value in asdict(outcome).items() if PROMOTION_TYPES[name] == "bigint"}
+    counts = {
+        name: value for name, value in asdict(outcome).items() if PROMOTION_TYPES[name] == "bigint"
+    }
     areas = {"new_auc": new_auc, "current_auc": current_auc}
     trainer.runs.record(Run(run.run_id, counts, areas, {"promoted": str(promoted).lower()}))
     return outcome

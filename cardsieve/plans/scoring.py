@@ -47,7 +47,12 @@ class ServedScores(KeyedTable):
     """The serving model's result for each stored payment, kept right across a rollback."""
 
     def __init__(self, registry: ModelRegistry, path: str) -> None:
-        types = {"log_id": "bigint", "trans_num": "string", **SCORE_TYPES, "withdrawn_prediction": "bigint"}
+        types = {
+            "log_id": "bigint",
+            "trans_num": "string",
+            **SCORE_TYPES,
+            "withdrawn_prediction": "bigint",
+        }
         super().__init__(registry.spark, path, types, ["log_id"])
         self._registry = registry
 
@@ -56,17 +61,29 @@ class ServedScores(KeyedTable):
         self.write(self._scored(payments).selectExpr("*", "NULL AS withdrawn_prediction"))
 
     def roll_back(self, payments: DataFrame) -> None:
-        """Withdraw the serving version, which stays in the registry, and correct the stored rows."""
+        """Withdraw the serving version, which stays registered, and correct the stored rows."""
         withdrawn = self._registry.serving_version()
-        self._registry.serve(self._registry.fallback_version(), f"rollback from version {withdrawn}")
+        self._registry.serve(
+            self._registry.fallback_version(), f"rollback from version {withdrawn}"
+        )
         self.correct(payments)
 
     def correct(self, payments: DataFrame) -> None:
         """Update stored rows with the serving model's results. Adds none, and can be repeated."""
-        stored = self.read().selectExpr("log_id", "struct(model_version, prediction, withdrawn_prediction) AS old")
+        stored = self.read().selectExpr(
+            "log_id", "struct(model_version, prediction, withdrawn_prediction) AS old"
+        )
         replaced = """if(old.model_version = model_version,
             coalesce(old.withdrawn_prediction, old.prediction), old.prediction)"""
-        self.write(self._scored(payments).join(stored, "log_id").selectExpr("*", f"{replaced} AS withdrawn_prediction"))
+        self.write(
+            self._scored(payments)
+            .join(stored, "log_id")
+            .selectExpr("*", f"{replaced} AS withdrawn_prediction")
+        )
 
     def _scored(self, payments: DataFrame) -> DataFrame:
-        return self._registry.serving_model().score(payments).select("log_id", "trans_num", *SCORE_TYPES)
+        return (
+            self._registry.serving_model()
+            .score(payments)
+            .select("log_id", "trans_num", *SCORE_TYPES)
+        )

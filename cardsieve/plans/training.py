@@ -7,6 +7,7 @@ import sys
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from fractions import Fraction
+from operator import call
 
 from pyspark.sql import DataFrame, Row
 
@@ -23,7 +24,14 @@ from cardsieve.operators.balancing import (
     with_class_weights,
 )
 from cardsieve.operators.columns import feature_columns, union_all, usable
-from cardsieve.operators.evaluation import METRICS, OUTCOMES, confusion_cells, evaluate, roc_points, score_counts
+from cardsieve.operators.evaluation import (
+    METRICS,
+    OUTCOMES,
+    confusion_cells,
+    evaluate,
+    roc_points,
+    score_counts,
+)
 from cardsieve.operators.sampling import SPLIT_SEED, TEST_SHARE, Split, split_train_test
 from cardsieve.schema import LABEL
 from cardsieve.session import side_by_side
@@ -39,7 +47,9 @@ LOGGED_METRICS = {
     "ROC AUC Score": "roc_auc",
 }
 SUMMARY_TYPES = {
-    **dict.fromkeys(["train_rows", "synthetic_rows", "test_rows", "test_frauds", *OUTCOMES], "bigint"),
+    **dict.fromkeys(
+        ["train_rows", "synthetic_rows", "test_rows", "test_frauds", *OUTCOMES], "bigint"
+    ),
     **dict.fromkeys([*METRICS, "roc_auc"], "double"),
 }
 
@@ -66,11 +76,17 @@ class BalancedSet:
     sizes: Mapping[int, int]
 
     @classmethod
-    def of(cls, train: DataFrame, sizes: Mapping[int, int], seed: int = OVERSAMPLING_SEED) -> "BalancedSet":
+    def of(
+        cls, train: DataFrame, sizes: Mapping[int, int], seed: int = OVERSAMPLING_SEED
+    ) -> "BalancedSet":
         scaler = Scaler.fit(train, feature_columns(train))
         real = scaler.transform(train)
-        made = synthetic_rows(real, scaler.z_columns, sizes, seed).select("synthetic_no", LABEL, *scaler.z_columns)
-        rows = union_all([real.selectExpr("*", "false AS synthetic"), made.selectExpr("*", "true AS synthetic")])
+        made = synthetic_rows(real, scaler.z_columns, sizes, seed).select(
+            "synthetic_no", LABEL, *scaler.z_columns
+        )
+        rows = union_all(
+            [real.selectExpr("*", "false AS synthetic"), made.selectExpr("*", "true AS synthetic")]
+        )
         minority = minority_label(sizes)
         return cls(scaler, rows, {**sizes, minority: sizes[minority] + shortfall(sizes)})
 
@@ -89,13 +105,15 @@ def fit_weighted_forest(
 def fit_model(split: Split, settings: TrainingSettings = TrainingSettings()) -> FraudModel:
     """Scale, balance and fit the training side of a split."""
     with scratch_scope(split.rows.sparkSession):
-        return BalancedSet.of(split.train, split.train_sizes, settings.oversampling_seed).fit(settings.forest)
+        return BalancedSet.of(split.train, split.train_sizes, settings.oversampling_seed).fit(
+            settings.forest
+        )
 
 
 def write_training_set(
     payments: DataFrame, folder: str, settings: TrainingSettings = TrainingSettings()
 ) -> tuple[DataFrame, DataFrame]:
-    """Store the balanced ``train`` table, the ``test`` table and their scaler; return the tables."""
+    """Store and return the balanced ``train`` table and the ``test`` table; save their scaler."""
     spark = payments.sparkSession
     with scratch_scope(spark):
         split = settings.split(payments)
@@ -113,9 +131,11 @@ class TrainingResult:
 
 
 class Trainer:
-    """Trains models into a registry, and keeps the run table and each run's charts in ``folder``."""
+    """Trains models into a registry, keeping the run table and each run's charts in ``folder``."""
 
-    def __init__(self, registry: ModelRegistry, folder: str, settings: TrainingSettings = TrainingSettings()) -> None:
+    def __init__(
+        self, registry: ModelRegistry, folder: str, settings: TrainingSettings = TrainingSettings()
+    ) -> None:
         self.registry, self.settings = registry, settings
         self.runs = RunTable(registry.spark, f"{folder}/runs")
         self._folder = folder
@@ -130,7 +150,9 @@ class Trainer:
         with run.timed("total_run_time"), scratch_scope(spark):
             with run.timed("preprocess_data_time"):
                 split = self.settings.split(payments)
-                balanced = BalancedSet.of(split.train, split.train_sizes, self.settings.oversampling_seed)
+                balanced = BalancedSet.of(
+                    split.train, split.train_sizes, self.settings.oversampling_seed
+                )
             with run.timed("train_model_time"):
                 model = balanced.fit(self.settings.forest)
             with run.timed("evaluate_model_time"):
@@ -138,12 +160,7 @@ class Trainer:
             with run.timed("log_model_time"):
                 model = self.registry.register(replace(model, run_id=run.run_id))
 
-        sizes = {
-            "train_rows": sum(split.train_sizes.values()),
-            "synthetic_rows": shortfall(split.train_sizes),
-            "test_rows": sum(split.test_sizes.values()),
-            "test_frauds": split.test_sizes[1],
-        }
+        sizes = {**split.counts, "synthetic_rows": shortfall(split.train_sizes)}
         run.params["Train set size"] = sum(balanced.sizes.values())
         run.params["Test set size"] = sizes["test_rows"]
         run.params["N Estimators"] = self.settings.forest.trees
@@ -151,7 +168,9 @@ class Trainer:
             run.metrics[name] = None if quality[metric] is None else round(quality[metric], 2)
         run.tags.update({"Author": self.settings.author, "OS": sys.platform})
         self.runs.record(run)
-        return TrainingResult(model, split, small_table(spark, [sizes | quality.asDict()], SUMMARY_TYPES))
+        return TrainingResult(
+            model, split, small_table(spark, [sizes | quality.asDict()], SUMMARY_TYPES)
+        )
 
     @staticmethod
     def _evaluate(model: FraudModel, test: DataFrame, folder: str) -> Row:
@@ -167,4 +186,4 @@ class Trainer:
         def draw() -> None:
             write_table(roc_points(counts), f"{folder}/roc_curve")
 
-        return side_by_side(test.sparkSession, lambda step: step(), [measure, draw])[0]
+        return side_by_side(test.sparkSession, call, [measure, draw])[0]

@@ -22,13 +22,18 @@ class TrainingSetVersions:
         self._spark = spark
         self._original = AppendTable(spark, f"{folder}/original", EXPORT_TYPES)
         addition_types = {**EXPORT_TYPES, "data_version": "int"}
-        self._additions = PartitionedTable(spark, f"{folder}/additions", addition_types, "data_version")
+        self._additions = PartitionedTable(
+            spark, f"{folder}/additions", addition_types, "data_version"
+        )
         self._catalogue = Journal(spark, f"{folder}/versions")
         self._current = Journal(spark, f"{folder}/current")
 
     def cutoffs(self) -> list[date | None]:
         """The cutoff of each stored version, by version number."""
-        return [record["cutoff"] and date.fromisoformat(record["cutoff"]) for record in self._catalogue.records()]
+        return [
+            record["cutoff"] and date.fromisoformat(record["cutoff"])
+            for record in self._catalogue.records()
+        ]
 
     def update(self, training: DataFrame, predictions: DataFrame, verifications: DataFrame) -> None:
         """Add a version for each later month with verifications, and make the last one current."""
@@ -36,17 +41,25 @@ class TrainingSetVersions:
             self._original.write(training, "original")
             self._add(None)
         stored = self.cutoffs()
-        month_ends = verifications.selectExpr("add_months(trunc(date(confirmed_at), 'month'), 1)").distinct()
-        cutoffs = sorted(cutoff for (cutoff,) in month_ends.collect() if cutoff > (stored[-1] or date.min))
+        month_ends = verifications.selectExpr(
+            "add_months(trunc(date(confirmed_at), 'month'), 1)"
+        ).distinct()
+        cutoffs = sorted(
+            cutoff for (cutoff,) in month_ends.collect() if cutoff > (stored[-1] or date.min)
+        )
         if not cutoffs:
             return
         versions = ", ".join(
             f"struct({version} AS data_version, DATE '{cutoff}' AS cutoff)"
             for version, cutoff in enumerate(cutoffs, len(stored))
         )
-        known = verifications.selectExpr("*", f"inline(array({versions}))").where("date(confirmed_at) < cutoff")
+        known = verifications.selectExpr("*", f"inline(array({versions}))").where(
+            "date(confirmed_at) < cutoff"
+        )
         with scratch_scope(self._spark):
-            self._additions.write(confirmed_additions(self._original.read(), predictions, known, ["data_version"]))
+            self._additions.write(
+                confirmed_additions(self._original.read(), predictions, known, ["data_version"])
+            )
         for cutoff in cutoffs:
             self._add(cutoff)
 
@@ -60,13 +73,19 @@ class TrainingSetVersions:
     def read(self, version: int | None = None) -> DataFrame:
         """A version by its number, or the current one."""
         version = self._existing(self.current() if version is None else version)
-        return with_additions(self._original.read(), self._additions.read().where(f"data_version = {version}"))
+        return with_additions(
+            self._original.read(), self._additions.read().where(f"data_version = {version}")
+        )
 
     def changes(self) -> DataFrame:
-        """Each version's size, and the payments it adds or relabels compared with the one before."""
-        original_rows, original_frauds = self._original.read().selectExpr("count(*)", f"count_if({LABEL} = 1)").first()
+        """Each version's size, and the payments it adds to or relabels in the one before."""
+        original_rows, original_frauds = (
+            self._original.read().selectExpr("count(*)", f"count_if({LABEL} = 1)").first()
+        )
         earlier_label = f"lag({LABEL}) OVER (PARTITION BY trans_num ORDER BY data_version)"
-        compared = self._additions.read().selectExpr("data_version", LABEL, f"{earlier_label} AS earlier")
+        compared = self._additions.read().selectExpr(
+            "data_version", LABEL, f"{earlier_label} AS earlier"
+        )
         counts = compared.groupBy("data_version").agg(
             *named(
                 extra_rows="count(*)",
@@ -75,7 +94,10 @@ class TrainingSetVersions:
                 relabelled=f"count_if(earlier != {LABEL})",
             )
         )
-        records = [{"data_version": version, "cutoff": cutoff} for version, cutoff in enumerate(self.cutoffs())]
+        records = [
+            {"data_version": version, "cutoff": cutoff}
+            for version, cutoff in enumerate(self.cutoffs())
+        ]
         versions = small_table(self._spark, records, {"data_version": "int", "cutoff": "date"})
         return versions.join(counts, "data_version", "left").fillna(0).selectExpr(
             *versions.columns,

@@ -5,14 +5,32 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsieve.queries import drift, evaluation, feedback, preparation, profile, scoring, training, transport
+from cardsieve.queries import (
+    drift,
+    evaluation,
+    feedback,
+    preparation,
+    profile,
+    scoring,
+    training,
+    transport,
+)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of the query modules."""
     return {
         name: function
-        for module in (transport, profile, preparation, training, scoring, evaluation, drift, feedback)
+        for module in (
+            transport,
+            profile,
+            preparation,
+            training,
+            scoring,
+            evaluation,
+            drift,
+            feedback,
+        )
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -72,19 +72,23 @@ def drift_z_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the drift report of all files, with the fitting test for each numeric column."""
-    return write_drift_report(*_sides(spark, data_dir), "file_id", new_folder(spark, "drift-report"))
+    return write_drift_report(
+        *_sides(spark, data_dir), "file_id", new_folder(spark, "drift-report")
+    )
 
 
 def dataset_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One verdict per file with the names of its drifted columns, straight from the table of rows."""
+    """One verdict per file, with the names of its drifted columns, without a drop folder."""
     baseline, files = _sides(spark, data_dir)
-    report = drift.drift_report(drift.compare_numbers(baseline, files, NUMERIC_COLUMNS, ["file_id"]))
+    report = drift.drift_report(
+        drift.compare_numbers(baseline, files, NUMERIC_COLUMNS, ["file_id"])
+    )
     tallies = drift.tally_columns(report, files.select("file_id").distinct(), "file_id")
     return drift.with_verdict(tallies, len(NUMERIC_COLUMNS))
 
 
 def drift_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where drift happens: all files pooled, and each state tested against its own baseline rows."""
+    """Where drift happens: each state's rows of all files against its own baseline rows."""
     sides = [rows.where("state IS NOT NULL") for rows in _sides(spark, data_dir)]
     measured = drift.compare_numbers(*sides, STATIONARY_COLUMNS, strata=["state"])
     baseline_sizes, current_sizes = (
@@ -102,7 +106,9 @@ def approx_drift_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     baseline, files = _sides(spark, data_dir)
     summary = BaselineSummary.write(baseline, NUMERIC_COLUMNS, new_folder(spark, "summary"))
     distances = summary.compare(files, ["file_id"])
-    return distances.selectExpr(*_PAIR, "ks AS ks_statistic", *drift.distance_verdict("wasserstein"))
+    return distances.selectExpr(
+        *_PAIR, "ks AS ks_statistic", *drift.distance_verdict("wasserstein")
+    )
 
 
 def drift_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +162,9 @@ def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the live topic day by day, and read the stored reports back."""
     baseline = read_table(spark, data_dir, "drift_baseline")
-    job = DailyDrift(transaction_stream(spark, data_dir), baseline, new_folder(spark, "daily-drift"))
+    job = DailyDrift(
+        transaction_stream(spark, data_dir), baseline, new_folder(spark, "daily-drift")
+    )
     return job.run().reports.read().drop("n_baseline", "n_values")
 
 

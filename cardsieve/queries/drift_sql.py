@@ -14,19 +14,22 @@ _SIDES = """(SELECT 'baseline' AS side, * FROM drift_baseline
 def _aligned(baseline: str, current: str, keys: str) -> str:
     return f"""(
     SELECT {keys}, value, count(*) FILTER (old) AS b, count(*) FILTER (NOT old) AS c
-    FROM (SELECT *, true AS old FROM {baseline} UNION ALL BY NAME SELECT *, false AS old FROM {current})
+    FROM (SELECT *, true AS old FROM {baseline} UNION ALL BY NAME SELECT *, false AS old
+        FROM {current})
     WHERE value IS NOT NULL GROUP BY ALL)"""
 
 
 def _wasserstein(baseline: str, current: str, keys: str) -> str:
     return f"""(
-    SELECT * EXCLUDE (scale), distance / greatest(scale, 0.001) AS drift_score, drift_score >= 0.1 AS drifted
+    SELECT * EXCLUDE (scale), distance / greatest(scale, 0.001) AS drift_score,
+        drift_score >= 0.1 AS drifted
     FROM (
         SELECT {keys}, sum(b)::BIGINT AS n_baseline, sum(c)::BIGINT AS n_current,
             coalesce(sum(gap * width), 0) AS distance
         FROM (
             SELECT *, lead(value) OVER rising - value AS width,
-                abs(sum(b) OVER rising / sum(b) OVER whole - sum(c) OVER rising / sum(c) OVER whole) AS gap
+                abs(sum(b) OVER rising / sum(b) OVER whole - sum(c) OVER rising / sum(c) OVER whole)
+                    AS gap
             FROM {_aligned(baseline, current, keys)}
             WINDOW whole AS (PARTITION BY {keys}), rising AS (PARTITION BY {keys} ORDER BY value))
         GROUP BY ALL HAVING n_baseline > 0 AND n_current > 0)
@@ -34,16 +37,24 @@ def _wasserstein(baseline: str, current: str, keys: str) -> str:
 
 
 _PAIR = "file_id, column_name"
-_NUMBERS = [finite_cells(rows, NUMERIC_COLUMNS, "file_id") for rows in (_BASELINE_PER_FILE, "drift_rows")]
-_TEXTS = [cells(rows, CATEGORICAL_COLUMNS, "VARCHAR", "file_id") for rows in (_BASELINE_PER_FILE, "drift_rows")]
-
-DRIFT_VALUE_COUNTS = f"SELECT {_PAIR}, value, b AS n_baseline, c AS n_current FROM {_aligned(*_NUMBERS, _PAIR)}"
+_NUMBERS = [
+    finite_cells(rows, NUMERIC_COLUMNS, "file_id") for rows in (_BASELINE_PER_FILE, "drift_rows")
+]
+_TEXTS = [
+    cells(rows, CATEGORICAL_COLUMNS, "VARCHAR", "file_id")
+    for rows in (_BASELINE_PER_FILE, "drift_rows")
+]
+
+DRIFT_VALUE_COUNTS = (
+    f"SELECT {_PAIR}, value, b AS n_baseline, c AS n_current FROM {_aligned(*_NUMBERS, _PAIR)}"
+)
 
 DRIFT_WASSERSTEIN = f"SELECT * FROM {_wasserstein(*_NUMBERS, _PAIR)}"
 
 DRIFT_JENSEN_SHANNON = f"""
 SELECT {_PAIR}, sum(b)::BIGINT AS n_baseline, sum(c)::BIGINT AS n_current, count(*) AS n_values,
-    sqrt(greatest(sum(if(b > 0, p * ln(p / h), 0) + if(c > 0, q * ln(q / h), 0)) / 2, 0)) AS drift_score,
+    sqrt(greatest(sum(if(b > 0, p * ln(p / h), 0) + if(c > 0, q * ln(q / h), 0)) / 2, 0))
+        AS drift_score,
     drift_score >= 0.1 AS drifted
 FROM (
     SELECT *, b / sum(b) OVER whole AS p, c / sum(c) OVER whole AS q, (p + q) / 2 AS h
@@ -55,7 +66,8 @@ DRIFT_HISTOGRAMS = f"""
 WITH placed AS (
     SELECT *, min(value) OVER whole AS lo, max(value) OVER whole AS hi,
         if(hi = lo, 0, least(floor(10 * (value - lo) / (hi - lo)), 9)) AS own_bin
-    FROM {finite_cells(_SIDES, NUMERIC_COLUMNS, "side")} WINDOW whole AS (PARTITION BY side, column_name))
+    FROM {finite_cells(_SIDES, NUMERIC_COLUMNS, "side")}
+        WINDOW whole AS (PARTITION BY side, column_name))
 SELECT side, column_name, bin::INT AS bin, lo AS min_value, (hi - lo) / 10 AS bin_width,
     count(*) FILTER (own_bin = bin) AS n, n / count(*) AS share
 FROM placed, range(10) AS bins (bin) GROUP BY side, column_name, bin, lo, hi
@@ -109,10 +121,12 @@ REQUEST_FEATURE_DRIFT = f"""
 WITH requested AS MATERIALIZED {REQUEST_ROWS},
 sent AS {finite_cells("requested", FEATURES)},
 known AS {finite_cells("drift_baseline", FEATURES)},
-ranges AS (SELECT column_name, avg(value) AS baseline_mean, min(value) AS lo, max(value) AS hi FROM known GROUP BY ALL)
+ranges AS (SELECT column_name, avg(value) AS baseline_mean, min(value) AS lo, max(value) AS hi
+    FROM known GROUP BY ALL)
 SELECT column_name AS feature, n_baseline, n_current, baseline_mean, avg(value) AS current_mean,
     count(*) FILTER (value < lo OR value > hi) AS out_of_range, drift_score, drifted
-FROM sent JOIN ranges USING (column_name) JOIN {_wasserstein("known", "sent", "column_name")} USING (column_name)
+FROM sent JOIN ranges USING (column_name)
+    JOIN {_wasserstein("known", "sent", "column_name")} USING (column_name)
 GROUP BY ALL
 """
 

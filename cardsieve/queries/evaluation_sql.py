@@ -15,7 +15,8 @@ from cardsieve.queries.shared_sql import (
 _SCORED = "(FROM prediction_log WHERE is_fraud IN (0, 1) AND isfinite(score))"
 
 CONFUSION_MATRIX = """
-SELECT true_class::BIGINT AS true_class, predicted_class::BIGINT AS predicted_class, count(log_id) AS n
+SELECT true_class::BIGINT AS true_class, predicted_class::BIGINT AS predicted_class,
+    count(log_id) AS n
 FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) AS cell (true_class, predicted_class)
 LEFT JOIN prediction_log ON is_fraud = true_class AND prediction = predicted_class
 GROUP BY ALL
@@ -39,7 +40,8 @@ WITH steps AS (
 points AS (
     SELECT score AS threshold, sum(up) OVER falling AS tp, sum(across) OVER falling AS fp FROM steps
     WINDOW falling AS (ORDER BY score DESC)
-    QUALIFY row_number() OVER falling = 1 OR [up, across] IS DISTINCT FROM lead([up, across]) OVER falling
+    QUALIFY row_number() OVER falling = 1
+        OR [up, across] IS DISTINCT FROM lead([up, across]) OVER falling
     UNION ALL SELECT NULL, 0, 0)
 SELECT row_number() OVER (ORDER BY tp + fp) - 1 AS point_no, threshold, tp::BIGINT AS tp,
     fp::BIGINT AS fp, tp / nullif(max(tp) OVER (), 0) AS tpr, fp / nullif(max(fp) OVER (), 0) AS fpr

@@ -14,7 +14,9 @@ _VERIFICATION_BATCHES = 3
 
 
 def _log_and_verifications(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "prediction_log"), read_table(spark, data_dir, "verifications")
+    return read_table(spark, data_dir, "prediction_log"), read_table(
+        spark, data_dir, "verifications"
+    )
 
 
 def attach_true_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +81,9 @@ def scoring_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the totals of stored and flagged payments per category, divided by day."""
     totals = prediction_table.daily_totals(read_table(spark, data_dir, "prediction_log"))
-    report = PartitionedTable(spark, new_folder(spark, "daily-report"), dict(totals.dtypes), "pay_date")
+    report = PartitionedTable(
+        spark, new_folder(spark, "daily-report"), dict(totals.dtypes), "pay_date"
+    )
     report.write(totals)
     return report.read()
 

@@ -14,10 +14,13 @@ from cardsieve.schema import PAYMENT_COLUMNS
 _VERIFIED_LOG = f"(FROM prediction_log LEFT JOIN {LATEST_VERDICTS} USING (trans_num))"
 _FIRST_LOGGED = "(FROM prediction_log QUALIFY log_id = min(log_id) OVER (PARTITION BY trans_num))"
 
-ATTACH_TRUE_VALUES = f"SELECT log_id, trans_num, prediction, true_value, confirmed_at FROM {_VERIFIED_LOG}"
+ATTACH_TRUE_VALUES = (
+    f"SELECT log_id, trans_num, prediction, true_value, confirmed_at FROM {_VERIFIED_LOG}"
+)
 
 MERGE_VERIFICATION_STREAM = f"""
-SELECT log_id, trans_num, verification_id, true_value, confirmed_at, prediction = true_value AS correct
+SELECT log_id, trans_num, verification_id, true_value, confirmed_at,
+    prediction = true_value AS correct
 FROM {_VERIFIED_LOG} WHERE true_value IS NOT NULL
 """
 
@@ -48,9 +51,11 @@ FROM weeks, (SELECT count(*) AS size FROM card_transactions)
 EXTEND_TRAINING_SET = f"""
 SELECT *, 'original' AS origin FROM card_transactions
 UNION ALL
-SELECT (SELECT coalesce(max(row_id), -1) FROM card_transactions) + row_number() OVER (ORDER BY log_id),
+SELECT (SELECT coalesce(max(row_id), -1)
+    FROM card_transactions) + row_number() OVER (ORDER BY log_id),
     {names(PAYMENT_COLUMNS[:-1])}, true_value, 'verified'
-FROM {_FIRST_LOGGED} JOIN {LATEST_VERDICTS} USING (trans_num) ANTI JOIN card_transactions USING (trans_num)
+FROM {_FIRST_LOGGED} JOIN {LATEST_VERDICTS} USING (trans_num)
+    ANTI JOIN card_transactions USING (trans_num)
 """
 
 VERSION_TRAINING_SET = f"""
@@ -64,40 +69,50 @@ additions AS (
     GROUP BY ALL)
 SELECT versions.data_version, cutoff,
     (SELECT count(*) FROM card_transactions) + count(now.label) AS n_rows,
-    (SELECT count(*) FROM card_transactions WHERE is_fraud = 1) + count(*) FILTER (now.label = 1) AS n_frauds,
-    count(now.label) - count(before.label) AS added, count(*) FILTER (now.label != before.label) AS relabelled
+    (SELECT count(*) FROM card_transactions WHERE is_fraud = 1) + count(*) FILTER (now.label = 1)
+        AS n_frauds,
+    count(now.label) - count(before.label) AS added,
+    count(*) FILTER (now.label != before.label) AS relabelled
 FROM versions LEFT JOIN additions AS now USING (data_version)
-LEFT JOIN additions AS before ON before.trans_num = now.trans_num AND before.data_version = now.data_version - 1
+LEFT JOIN additions AS before ON before.trans_num = now.trans_num
+    AND before.data_version = now.data_version - 1
 GROUP BY versions.data_version, cutoff
 """
 
 REVIEW_QUEUE = f"""
 WITH payments AS MATERIALIZED (FROM {COMPACTED} LEFT JOIN {LATEST_VERDICTS} USING (trans_num)),
 queue AS (
-    SELECT *, row_number() OVER (ORDER BY if(isfinite(score), score, NULL) DESC NULLS LAST, log_id) AS queue_rank
+    SELECT *, row_number() OVER (ORDER BY if(isfinite(score), score, NULL) DESC NULLS LAST, log_id)
+        AS queue_rank
     FROM payments WHERE prediction = 1 AND true_value IS NULL)
 SELECT queue.log_id, queue_rank, queue.trans_num, queue.cc_num, queue.amt, queue.score,
-    count(earlier.log_id) AS earlier_payments, count(*) FILTER (earlier.true_value = 1) AS earlier_frauds
-FROM queue LEFT JOIN payments AS earlier ON earlier.cc_num = queue.cc_num AND earlier.stored_at < queue.stored_at
+    count(earlier.log_id) AS earlier_payments,
+    count(*) FILTER (earlier.true_value = 1) AS earlier_frauds
+FROM queue LEFT JOIN payments AS earlier ON earlier.cc_num = queue.cc_num
+    AND earlier.stored_at < queue.stored_at
 GROUP BY ALL
 """
 
 SCORING_LATENCY = """
 SELECT stored_at::DATE AS stored_date, count(*) AS n, count(*) FILTER (delay < 0) AS n_negative,
     count(*) FILTER (delay > 60) AS n_over_minute, avg(delay) AS mean_seconds,
-    quantile_cont(delay, 0.5) AS p50, quantile_cont(delay, 0.95) AS p95, quantile_cont(delay, 0.99) AS p99,
+    quantile_cont(delay, 0.5) AS p50, quantile_cont(delay, 0.95) AS p95,
+    quantile_cont(delay, 0.99) AS p99,
     max(delay) AS max_seconds
-FROM (SELECT *, (epoch_us(stored_at) - unix_time::HUGEINT * 1000000) / 1000000 AS delay FROM prediction_log)
+FROM (SELECT *, (epoch_us(stored_at) - unix_time::HUGEINT * 1000000) / 1000000 AS delay
+    FROM prediction_log)
 WHERE unix_time IS NOT NULL GROUP BY ALL
 """
 
 DAILY_FRAUD_REPORT = f"""
-SELECT if(strftime(paid_at, '%Y-%m-%d %H:%M:%S') = trans_date_trans_time, paid_at::DATE, NULL) AS pay_date,
+SELECT if(strftime(paid_at, '%Y-%m-%d %H:%M:%S') = trans_date_trans_time, paid_at::DATE, NULL)
+    AS pay_date,
     category, count(*) AS payments, count(DISTINCT cc_num) AS cards,
     count(*) FILTER (prediction = 1) AS flagged, count(*) - count(prediction) AS unscored,
     coalesce(sum(amt) FILTER (isfinite(amt)), 0) AS total_amt,
     coalesce(sum(amt) FILTER (isfinite(amt) AND prediction = 1), 0) AS flagged_amt
-FROM (SELECT *, try_strptime(trans_date_trans_time, '%Y-%m-%d %H:%M:%S') AS paid_at FROM {COMPACTED})
+FROM (SELECT *, try_strptime(trans_date_trans_time, '%Y-%m-%d %H:%M:%S') AS paid_at
+    FROM {COMPACTED})
 GROUP BY ALL
 """
 

@@ -20,7 +20,8 @@ STANDARDIZE_FEATURES = f"SELECT row_id, is_fraud, {_Z_COLUMNS} FROM {USABLE}"
 _SQUARED_DISTANCE = " + ".join(f"pow(a.z_{name} - b.z_{name}, 2)" for name in FEATURES)
 MINORITY_NEIGHBOURS = f"""
 WITH standardized AS MATERIALIZED ({STANDARDIZE_FEATURES}),
-minority AS (FROM standardized WHERE is_fraud = (SELECT (avg(is_fraud) <= 0.5)::INT FROM standardized)),
+minority AS (FROM standardized
+    WHERE is_fraud = (SELECT (avg(is_fraud) <= 0.5)::INT FROM standardized)),
 pairs AS (
     SELECT a.row_id, b.row_id AS neighbour_id, sqrt({_SQUARED_DISTANCE}) AS distance
     FROM minority a JOIN minority b ON a.row_id != b.row_id)

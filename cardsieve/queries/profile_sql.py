@@ -75,9 +75,11 @@ GROUP BY CUBE (category, state, gender) HAVING payments > 0
 """
 
 FRAUD_MAP_CELLS = """
-SELECT try_cast(floor(merch_lat) AS INT) AS cell_lat, try_cast(floor(merch_long) AS INT) AS cell_long,
+SELECT try_cast(floor(merch_lat) AS INT) AS cell_lat,
+    try_cast(floor(merch_long) AS INT) AS cell_long,
     count(*) AS payments, count(*) FILTER (is_fraud = 1) AS frauds,
-    count(DISTINCT cc_num) FILTER (is_fraud = 1) AS fraud_cards, 100 * frauds / payments AS fraud_pct
+    count(DISTINCT cc_num) FILTER (is_fraud = 1) AS fraud_cards,
+    100 * frauds / payments AS fraud_pct
 FROM card_transactions
 WHERE is_fraud IN (0, 1) AND isfinite(merch_lat) AND isfinite(merch_long)
     AND abs(merch_lat) <= 90 AND abs(merch_long) <= 180

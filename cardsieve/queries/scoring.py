@@ -34,8 +34,12 @@ _DRILL_BATCHES = 3
 def check_model_signature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the payment tables have every input of the current model, typed and filled."""
     scaler = current_model(spark, data_dir).scaler
-    reports = {name: scaler.signature_report(read_table(spark, data_dir, name)) for name in SCORABLE_TABLES}
-    return union_all(report.selectExpr(f"'{name}' AS table_name", "*") for name, report in reports.items())
+    reports = {
+        name: scaler.signature_report(read_table(spark, data_dir, name)) for name in SCORABLE_TABLES
+    }
+    return union_all(
+        report.selectExpr(f"'{name}' AS table_name", "*") for name, report in reports.items()
+    )
 
 
 def score_transaction_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,9 +137,13 @@ def resume_scoring_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
         "rejected_rows": scorer.quarantine.read(),
     }
     traces = {**sinks, "published": topic.read(), "received": messages}
-    seen = union_all(rows.selectExpr("msg_offset", f"'{place}' AS place") for place, rows in traces.items())
+    seen = union_all(
+        rows.selectExpr("msg_offset", f"'{place}' AS place") for place, rows in traces.items()
+    )
     counts = {place: f"count_if(place = '{place}')" for place in sinks}
-    return seen.groupBy("msg_offset").agg(*named(**counts, published="bool_or(place = 'published')"))
+    return seen.groupBy("msg_offset").agg(
+        *named(**counts, published="bool_or(place = 'published')")
+    )
 
 
 def run_feed_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,8 +156,12 @@ def run_feed_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the topic, switching to each model at the moment it was registered."""
     models = ModelInForce(published_models(spark, data_dir))
-    scorer = TransactionScorer(transaction_stream(spark, data_dir), models, new_folder(spark, "scorer"))
-    return scorer.run().predictions.read().select("msg_offset", "row_pos", "trans_num", *SCORE_TYPES)
+    scorer = TransactionScorer(
+        transaction_stream(spark, data_dir), models, new_folder(spark, "scorer")
+    )
+    return scorer.run().predictions.read().select(
+        "msg_offset", "row_pos", "trans_num", *SCORE_TYPES
+    )
 
 
 def stream_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

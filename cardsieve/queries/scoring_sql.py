@@ -19,7 +19,8 @@ from cardsieve.queries.shared_sql import (
 from cardsieve.schema import FEATURES
 
 _SCORED_TOPIC = scored(decoded())
-_FLAG_TOTALS = """count(*) - count(prediction) AS unscored, count(*) FILTER (prediction = 1) AS flagged,
+_FLAG_TOTALS = """count(*) - count(prediction) AS unscored,
+    count(*) FILTER (prediction = 1) AS flagged,
     coalesce(sum(amt) FILTER (prediction = 1), 0) AS flagged_amt"""
 
 _COLUMN_CHECKS = " UNION ALL ".join(
@@ -48,10 +49,12 @@ _EVERY_VERSION = f"(FROM {USABLE}, (SELECT model_version AS tried FROM model_ver
 COMPARE_MODEL_VERSIONS = f"""
 WITH results AS (
     SELECT model_version, {outcomes()}, {F1}, {RANK_AREA}
-    FROM (SELECT *, {mid_rank("round(score, 12)", "model_version")} FROM {scored(_EVERY_VERSION, "tried")})
+    FROM (SELECT *, {mid_rank("round(score, 12)", "model_version")}
+        FROM {scored(_EVERY_VERSION, "tried")})
     GROUP BY model_version)
 SELECT model_version, list_unique([node.tree FOR node IN nodes])::INT AS n_trees,
-    results.* EXCLUDE (model_version), row_number() OVER (ORDER BY f1 DESC, model_version DESC) = 1 AS best
+    results.* EXCLUDE (model_version),
+    row_number() OVER (ORDER BY f1 DESC, model_version DESC) = 1 AS best
 FROM results JOIN model_versions USING (model_version)
 """
 
@@ -77,7 +80,9 @@ SELECT request_id, received_at, reason, coalesce(bad_width, bad_value)::INT AS f
 FROM {CHECKED_REQUESTS} WHERE reason IS NOT NULL
 """
 
-SCORE_TRANSACTION_STREAM = f"SELECT * EXCLUDE (appended_at, model_version, score) FROM {_SCORED_TOPIC}"
+SCORE_TRANSACTION_STREAM = (
+    f"SELECT * EXCLUDE (appended_at, model_version, score) FROM {_SCORED_TOPIC}"
+)
 
 RESUME_SCORING_AFTER_STOP = f"""
 SELECT msg_offset, count(row_pos) AS stored_rows, count(*) FILTER (prediction = 1) AS alert_rows,
@@ -88,10 +93,12 @@ GROUP BY msg_offset
 
 _PUBLISHED_FEED = f"""(
     SELECT response_id AS msg_offset, fetched_at AS appended_at,
-        '{{"data":' || if(json_type(answer) = 'VARCHAR', answer ->> '$', answer::VARCHAR) || '}}' AS msg_value
+        '{{"data":' || if(json_type(answer) = 'VARCHAR', answer ->> '$', answer::VARCHAR) || '}}'
+            AS msg_value
     FROM (SELECT *, {document("body")} AS answer FROM feed_responses))"""
 RUN_FEED_TO_STORE = f"""
-SELECT category, count(*) AS payments, count(DISTINCT trans_num) AS distinct_payments, {_FLAG_TOTALS},
+SELECT category, count(*) AS payments, count(DISTINCT trans_num) AS distinct_payments,
+    {_FLAG_TOTALS},
     count(*) FILTER (prediction = 1 AND is_fraud = 1) AS caught
 FROM {scored(decoded(_PUBLISHED_FEED))} GROUP BY category
 """
@@ -99,7 +106,8 @@ FROM {scored(decoded(_PUBLISHED_FEED))} GROUP BY category
 _IN_FORCE = """(SELECT arg_max(model_version, (created_at, model_version)) FROM model_versions
     WHERE created_at <= payment.appended_at)"""
 STREAM_MODEL_SWAP = f"""
-SELECT msg_offset, row_pos, trans_num, model_version, score, prediction FROM {scored(decoded(), _IN_FORCE)}
+SELECT msg_offset, row_pos, trans_num, model_version, score, prediction
+    FROM {scored(decoded(), _IN_FORCE)}
 """
 
 _ALERTS = f"""(FROM {_SCORED_TOPIC} WHERE prediction = 1 QUALIFY trans_num IS NULL
@@ -113,7 +121,8 @@ WITH pauses AS (
     SELECT *, unix_time - lag(unix_time) OVER (PARTITION BY cc_num ORDER BY unix_time) AS pause
     FROM {_ALERTS}),
 numbered_alerts AS (
-    SELECT *, count(*) FILTER (pause > 3600) OVER (PARTITION BY cc_num ORDER BY unix_time) AS episode
+    SELECT *, count(*) FILTER (pause > 3600) OVER (PARTITION BY cc_num ORDER BY unix_time)
+        AS episode
     FROM pauses)
 SELECT cc_num, min(unix_time) AS first_time, max(unix_time) AS last_time, count(*) AS alerts,
     sum(amt) AS total_amt

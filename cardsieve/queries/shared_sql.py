@@ -118,7 +118,8 @@ def checked_messages(messages: str) -> str:
             WHEN list_unique(names) < list_count(names)
                 OR NOT list_has_all(names, {list(FEED_TYPES)}) THEN 'columns'
             WHEN json_array_length(doc, '$.data.index') != len(frame_rows)
-                OR len([r FOR r IN frame_rows IF json_array_length(r) IS DISTINCT FROM len(names)]) > 0
+                OR len([r FOR r IN frame_rows
+                    IF json_array_length(r) IS DISTINCT FROM len(names)]) > 0
                 THEN 'shape'
         END AS reason
     FROM {messages})"""
@@ -127,22 +128,27 @@ def checked_messages(messages: str) -> str:
 def decoded(messages: str = "transaction_messages") -> str:
     """The payments of the accepted messages, with ``appended_at``."""
     bound = {
-        name: typed(f"cells[list_position(names, '{name}')]", kind) for name, kind in FEED_TYPES.items()
+        name: typed(f"cells[list_position(names, '{name}')]", kind)
+        for name, kind in FEED_TYPES.items()
     }
     seconds = f"floor({bound['current_time']} / 1000)::BIGINT"
     bound["unix_time"] = seconds
-    bound["trans_date_trans_time"] = f"strftime(make_timestamp({seconds} * 1000000), '%Y-%m-%d %H:%M:%S')"
+    bound[
+        "trans_date_trans_time"
+    ] = f"strftime(make_timestamp({seconds} * 1000000), '%Y-%m-%d %H:%M:%S')"
     columns = ", ".join(f'{bound[name]} AS "{name}"' for name in PAYMENT_TYPES)
     return f"""(
     SELECT msg_offset, row_pos, {typed("index_cell", "bigint")} AS row_id, {columns}, appended_at
     FROM (
-        SELECT msg_offset, appended_at, names, (generate_subscripts(frame_rows, 1) - 1)::INT AS row_pos,
+        SELECT msg_offset, appended_at, names,
+            (generate_subscripts(frame_rows, 1) - 1)::INT AS row_pos,
             unnest(doc -> '$.data.index[*]') AS index_cell, (unnest(frame_rows) -> '$[*]') AS cells
         FROM {checked_messages(messages)} WHERE reason IS NULL))"""
 
 
 _RECORD_CELLS = ", ".join(
-    f"""{typed(f"doc -> '{name}' -> row_key", kind)} AS "{name}" """ for name, kind in PREDICTION_TYPES.items()
+    f"""{typed(f"doc -> '{name}' -> row_key", kind)} AS "{name}" """
+    for name, kind in PREDICTION_TYPES.items()
 )
 PREDICTION_RECORDS = f"""(
     FROM (
@@ -171,5 +177,6 @@ _BY_POSITION = ", ".join(f'cells[{at}] AS "{name}"' for at, name in enumerate(FE
 REQUEST_ROWS = f"""(
     SELECT request_id, row_pos, {_BY_POSITION}
     FROM (
-        SELECT request_id, (generate_subscripts(numbers, 1) - 1)::INT AS row_pos, unnest(numbers) AS cells
+        SELECT request_id, (generate_subscripts(numbers, 1) - 1)::INT AS row_pos,
+            unnest(numbers) AS cells
         FROM {CHECKED_REQUESTS} WHERE reason IS NULL))"""

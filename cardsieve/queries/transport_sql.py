@@ -12,7 +12,8 @@ FROM {checked_messages("transaction_messages")} WHERE reason IS NOT NULL
 
 STORE_PREDICTION_TOPIC = f"""
 SELECT * EXCLUDE (row_key) FROM {PREDICTION_RECORDS} ANTI JOIN prediction_log USING (trans_num)
-QUALIFY 1 = row_number() OVER (PARTITION BY trans_num ORDER BY msg_offset, try_cast(row_key AS HUGEINT))
+QUALIFY 1 = row_number() OVER (PARTITION BY trans_num ORDER BY msg_offset,
+    try_cast(row_key AS HUGEINT))
 """
 
 RECONCILE_TOPIC_AND_TABLE = f"""
@@ -24,9 +25,11 @@ SELECT trans_num, coalesce(topic.n, 0) AS topic_rows, coalesce(stored.n, 0) AS t
         WHEN topic.highest IS DISTINCT FROM stored.highest THEN 'different'
         ELSE 'same'
     END AS status
-FROM (SELECT trans_num, count(*) AS n, max(prediction) AS highest FROM {PREDICTION_RECORDS} GROUP BY ALL)
+FROM (SELECT trans_num, count(*) AS n, max(prediction) AS highest FROM {PREDICTION_RECORDS}
+    GROUP BY ALL)
     AS topic
-FULL JOIN (SELECT trans_num, count(*) AS n, max(prediction) AS highest FROM prediction_log GROUP BY ALL)
+FULL JOIN (SELECT trans_num, count(*) AS n, max(prediction) AS highest FROM prediction_log
+    GROUP BY ALL)
     AS stored USING (trans_num)
 WHERE trans_num IS NOT NULL
 """

@@ -39,6 +39,14 @@ EXPORT_COLUMNS = tuple(EXPORT_TYPES)
 # A published prediction is the payment followed by its predicted class.
 PREDICTION_TYPES = {**PAYMENT_TYPES, "prediction": "bigint"}
 
+# A row of the prediction table also has an id, the model's score and the time it was stored.
+LOG_TYPES = {
+    "log_id": "bigint",
+    **PREDICTION_TYPES,
+    "score": "double",
+    "stored_at": "timestamp_ntz",
+}
+
 # The live feed sends one clock, in epoch milliseconds, in place of the two time columns.
 FEED_CLOCK = "current_time"
 TIME_COLUMNS = ("trans_date_trans_time", "unix_time")

@@ -8,7 +8,11 @@ from cardsieve.operators.columns import lowercase_columns, with_computed_once
 from cardsieve.schema import EXPORT_COLUMNS, EXPORT_TYPES, ROW_ID, ddl
 
 # A quote inside a field is doubled, and a backslash is an ordinary character.
-CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_DIALECT = {
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 LOADED_LINE_TYPES = {"file_name": "string", **EXPORT_TYPES}
 REJECTED_LINE_TYPES = {"file_name": "string", "reason": "string", "line_text": "string"}
@@ -35,11 +39,15 @@ def read_payments(spark: SparkSession, path: str, file_format: str = "parquet")
 def write_exports(payments: DataFrame, path: str, divided_by: str | None = None) -> None:
     """Write CSV files with a header. Line breaks in text become blanks, so a record is one line."""
     cells = [
-        rf"translate({quoted(name)}, '\r\n', '  ') AS {quoted(name)}" if kind == "string" else quoted(name)
+        rf"translate({quoted(name)}, '\r\n', '  ') AS {quoted(name)}"
+        if kind == "string"
+        else quoted(name)
         for name, kind in EXPORT_TYPES.items()
     ]
     parts = [divided_by] if divided_by else []
-    payments.selectExpr(*cells, *parts).write.partitionBy(*parts).options(header=True, **CSV_DIALECT).csv(path)
+    payments.selectExpr(*cells, *parts).write.partitionBy(*parts).options(
+        header=True, **CSV_DIALECT
+    ).csv(path)
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -51,9 +59,12 @@ def check_lines(lines: DataFrame) -> DataFrame:
     records = lines.where(f"line_text != '' AND NOT line_text RLIKE r'{_HEADER_LINE}'")
     dialect = ", ".join(f"'{option}', '{value}'" for option, value in CSV_DIALECT.items())
     split = f"from_csv(line_text, '{ddl(dict.fromkeys(EXPORT_TYPES, 'string'))}', map({dialect}))"
-    fields = with_computed_once(records, "fields", f"if(line_text RLIKE r'{_WHOLE_RECORD}', {split}, NULL)")
+    fields = with_computed_once(
+        records, "fields", f"if(line_text RLIKE r'{_WHOLE_RECORD}', {split}, NULL)"
+    )
     cells = ", ".join(
-        f"{parsed(f'fields.{quoted(name)}', kind)} AS {quoted(name)}" for name, kind in EXPORT_TYPES.items()
+        f"{parsed(f'fields.{quoted(name)}', kind)} AS {quoted(name)}"
+        for name, kind in EXPORT_TYPES.items()
     )
     misfit = " OR ".join(
         f"(fields.{quoted(name)} IS NOT NULL AND record.{quoted(name)} IS NULL)"
@@ -65,8 +76,12 @@ def check_lines(lines: DataFrame) -> DataFrame:
         WHEN fields.{ROW_ID} IS NULL THEN 'row_id'
         WHEN {misfit} THEN 'number'
     END"""
-    checked = with_computed_once(fields, "record", f"struct({cells})").selectExpr("*", f"{reason} AS reason")
-    return checked.selectExpr("file_name", "record", "reason", "if(reason IS NULL, NULL, line_text) AS line_text")
+    checked = with_computed_once(fields, "record", f"struct({cells})").selectExpr(
+        "*", f"{reason} AS reason"
+    )
+    return checked.selectExpr(
+        "file_name", "record", "reason", "if(reason IS NULL, NULL, line_text) AS line_text"
+    )
 
 
 def loaded_lines(checked: DataFrame) -> DataFrame:

@@ -53,7 +53,9 @@ class FileSystem:
     def entries(self, pattern: str) -> list[Entry]:
         """The entries that match a glob pattern, oldest first."""
         return sorted(
-            Entry(found.getModificationTime(), found.getPath().getName(), found.getPath().toString())
+            Entry(
+                found.getModificationTime(), found.getPath().getName(), found.getPath().toString()
+            )
             for found in self._matches(pattern)
         )
 

@@ -11,13 +11,16 @@ from collections.abc import Mapping, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from cardsieve.functions.sql_text import listed, named, quoted
 from cardsieve.schema import ddl
+from cardsieve.session import core_count
 from cardsieve.sources.files import FileSystem, literal_path
 
 _SNAPSHOT = "snapshot"
+_BATCH_BYTES_PER_CORE = 256 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -35,22 +38,34 @@ def write_table(rows: DataFrame, path: str, divided_by: Sequence[str] = ()) -> D
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
+def file_stream(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
+    """A reader of the files under a folder that works off a backlog in batches of bounded size."""
+    return spark.readStream.options(
+        recursiveFileLookup=True,
+        maxBytesPerTrigger=batch_bytes or _BATCH_BYTES_PER_CORE * core_count(spark),
+        # By default Spark would pass over a file that is a week older than the newest one.
+        maxFileAge="36500d",
+    )
+
+
 def stream_parquet(
-    spark: SparkSession, path: str, types: Mapping[str, str], files_per_batch: int | None = None
+    spark: SparkSession, path: str, types: Mapping[str, str], batch_bytes: int | None = None
 ) -> DataFrame:
     """A Parquet file, or the files that appear anywhere under a folder, as a stream."""
-    reader = spark.readStream.schema(ddl(types)).option("recursiveFileLookup", "true")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, batch_bytes).schema(ddl(types))
     # The file source takes a single file only when it is named by a pattern.
     parent, slash, name = literal_path(path.rstrip("/")).rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
-def small_table(spark: SparkSession, records: Sequence[Mapping], types: Mapping[str, str]) -> DataFrame:
+def small_table(
+    spark: SparkSession, records: Sequence[Mapping], types: Mapping[str, str]
+) -> DataFrame:
     """A handful of computed records as a DataFrame. Absent fields are null."""
     schema = StructType.fromDDL(ddl(types))
-    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(
+        pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema
+    )
 
 
 class AppendTable:
@@ -82,7 +97,10 @@ class AppendTable:
         last = self._files.last_path(f"{self._pattern}*")
         number = int(last.rpartition("/commit=")[2].partition("-")[0]) + 1 if last else 0
         typed = rows.selectExpr(
-            *[f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in self.types.items()]
+            *[
+                f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}"
+                for name, kind in self.types.items()
+            ]
         )
         writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         folder = f"{self.path}/commit={number:010d}-{label or uuid.uuid4().hex}"
@@ -93,7 +111,9 @@ class AppendTable:
 
     def written_under(self, label: str) -> DataFrame:
         """The rows of one write."""
-        return self._scan([folder for folder in self.commits() if folder.endswith(f"-{label}")]).drop("commit")
+        return self._scan(
+            [folder for folder in self.commits() if folder.endswith(f"-{label}")]
+        ).drop("commit")
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         types = {**self.types, "commit": "string"}

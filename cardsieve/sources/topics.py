@@ -9,6 +9,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardsieve.functions.times import utc_moment
 from cardsieve.schema import MESSAGE_TYPES
 from cardsieve.sources.tables import AppendTable, stream_parquet
 
@@ -27,12 +28,11 @@ class Topic(Protocol):
 class FolderTopic:
     """A topic kept as Parquet files. A replayed batch is not published again."""
 
-    def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = AppendTable(spark, path, {**MESSAGE_TYPES, "headers": "map<string, bigint>"})
-        self._files_per_batch = files_per_batch
 
     def stream(self) -> DataFrame:
-        return stream_parquet(self._table.spark, self._table.path, MESSAGE_TYPES, self._files_per_batch)
+        return stream_parquet(self._table.spark, self._table.path, MESSAGE_TYPES)
 
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
         self._table.write(messages, label)
@@ -48,18 +48,18 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         f"offset * {_MAX_KAFKA_PARTITIONS} + partition AS msg_offset",
         "string(key) AS msg_key",
         "string(value) AS msg_value",
-        "TIMESTAMP_NTZ '1970-01-01' + unix_millis(timestamp) * INTERVAL '0.001' SECOND AS appended_at",
+        f"{utc_moment('timestamp')} AS appended_at",
     )
 
 
 def to_kafka_records(messages: DataFrame, partitions: int) -> DataFrame:
     """Messages as Kafka's columns. They share one key, so the partition is chosen by offset."""
-    headers = "map_entries(map_concat(headers, map('source_offset', msg_offset)))"
+    headers = "map_concat(headers, map('source_offset', msg_offset))"
     return messages.selectExpr(
         "msg_key AS key",
         "msg_value AS value",
         f"int(pmod(xxhash64(msg_offset), {partitions})) AS partition",
-        f"transform({headers}, h -> struct(h.key AS key, binary(string(h.value)) AS value)) AS headers",
+        f"map_entries(transform_values({headers}, (name, n) -> binary(string(n)))) AS headers",
     )
 
 

@@ -1,12 +1,12 @@
 """Feeds for the notification centre: one alert per flagged payment, and one case per burst."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cardsieve.functions.times import HOUR_SECONDS
 from cardsieve.models.model import FraudModel
 from cardsieve.operators.alerts import ALERT_TYPES, EPISODE_TYPES, card_episodes, fraud_alerts
 from cardsieve.operators.columns import union_all
+from cardsieve.operators.joins import not_yet_in
 from cardsieve.operators.prediction_table import first_per_key
 from cardsieve.operators.transaction_messages import decode_payments
 from cardsieve.session import use_all_cores
@@ -31,12 +31,11 @@ class AlertFeed(StreamJob):
 
     def _flagged(self, batch: DataFrame) -> DataFrame:
         alerts = fraud_alerts(self._model.score(decode_payments(use_all_cores(batch))))
-        return first_per_key(alerts, ["alert_key"], ["msg_offset", "row_pos"])
+        return materialize(first_per_key(alerts, ["alert_key"], ["msg_offset", "row_pos"]))
 
     def _raise(self, flagged: DataFrame, label: str) -> None:
-        raised = self.alerts.history().selectExpr("alert_key AS raised_key", "(msg_offset, row_pos) AS raised_at")
-        already = F.expr("raised_key = alert_key AND raised_at <= (msg_offset, row_pos)")
-        self.alerts.write(flagged.join(raised, already, "left_anti"), label)
+        new = not_yet_in(flagged, self.alerts.history(), "alert_key", "(msg_offset, row_pos)")
+        self.alerts.write(new, label)
 
 
 class EpisodeTracker(AlertFeed):
@@ -46,26 +45,38 @@ class EpisodeTracker(AlertFeed):
     their stored alerts. An episode that no longer exists is replaced by a row without alerts.
     """
 
-    def __init__(self, messages: DataFrame, model: FraudModel, folder: str, gap_seconds: int = HOUR_SECONDS) -> None:
+    def __init__(
+        self, messages: DataFrame, model: FraudModel, folder: str, gap_seconds: int = HOUR_SECONDS
+    ) -> None:
         super().__init__(messages, model, folder)
         self._gap_seconds = gap_seconds
-        self._episodes = KeyedTable(self.spark, f"{folder}/episodes", EPISODE_TYPES, ["cc_num", "first_time"])
+        self._episodes = KeyedTable(
+            self.spark, f"{folder}/episodes", EPISODE_TYPES, ["cc_num", "first_time"]
+        )
 
     def episodes(self) -> DataFrame:
         """The current episodes, open ones included."""
         return self._episodes.read().where("alerts > 0")
 
     def process(self, batch: DataFrame, label: str) -> None:
-        flagged = materialize(self._flagged(batch))
+        flagged = self._flagged(batch)
         self._raise(flagged, label)
 
         history = self.alerts.history().select("alert_key", "cc_num", "unix_time", "amt", "commit")
-        cards = materialize_summary(history.join(flagged, "alert_key", "left_semi").select("cc_num").distinct())
+        cards = materialize_summary(
+            history.join(flagged, "alert_key", "left_semi").select("cc_num").distinct()
+        )
         their_keys = history.join(cards, "cc_num", "left_semi").select("alert_key")
         their_alerts = self.alerts.newest(history.join(their_keys, "alert_key", "left_semi"))
-        regrouped = materialize(card_episodes(their_alerts, self._gap_seconds).join(cards, "cc_num", "left_semi"))
+        regrouped = materialize(
+            card_episodes(their_alerts, self._gap_seconds).join(cards, "cc_num", "left_semi")
+        )
 
-        before = self._episodes.newest(self._episodes.history().join(cards, "cc_num", "left_semi")).where("alerts > 0")
+        before = self._episodes.newest(
+            self._episodes.history().join(cards, "cc_num", "left_semi")
+        ).where("alerts > 0")
         changed = regrouped.join(before, list(EPISODE_TYPES), "left_anti")
-        gone = before.join(regrouped, self._episodes.key, "left_anti").selectExpr(*self._episodes.key, "0L AS alerts")
+        gone = before.join(regrouped, self._episodes.key, "left_anti").selectExpr(
+            *self._episodes.key, "0L AS alerts"
+        )
         self._episodes.write(union_all([changed, gone]), label)

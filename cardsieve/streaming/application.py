@@ -25,7 +25,9 @@ class FeedToStore:
         transactions = transactions or FolderTopic(spark, f"{folder}/topics/transactions")
         predictions = predictions or FolderTopic(spark, f"{folder}/topics/predictions")
         self.publisher = FeedPublisher(responses, transactions, f"{folder}/publisher")
-        self.scorer = TransactionScorer(transactions.stream(), model, f"{folder}/scorer", predictions, tables=[])
+        self.scorer = TransactionScorer(
+            transactions.stream(), model, f"{folder}/scorer", predictions, tables=[]
+        )
         self.archiver = PredictionArchiver(predictions.stream(), f"{folder}/archiver")
         self.stages = (self.publisher, self.scorer, self.archiver)
 

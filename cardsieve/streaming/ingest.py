@@ -1,4 +1,4 @@
-"""Bringing data in: CSV exports into a typed table, and feed responses onto the transaction topic."""
+"""Bringing data in: CSV exports into a typed table, and feed responses onto a topic."""
 
 from pyspark.sql import DataFrame
 
@@ -38,12 +38,17 @@ class FeedPublisher(StreamJob):
     def __init__(self, responses: DataFrame, topic: Topic, folder: str) -> None:
         super().__init__(responses, folder)
         self._topic = topic
-        self.quarantine = AppendTable(self.spark, f"{folder}/quarantine", {**FEED_RESPONSE_TYPES, "reason": "string"})
+        self.quarantine = AppendTable(
+            self.spark, f"{folder}/quarantine", {**FEED_RESPONSE_TYPES, "reason": "string"}
+        )
 
     def process(self, batch: DataFrame, label: str) -> None:
         with cached(wrap_responses(batch)) as wrapped:
             self._topic.publish(wrapped.where("msg_value IS NOT NULL"), label)
             unparsable = wrapped.where("msg_value IS NULL").selectExpr(
-                "msg_offset AS response_id", "appended_at AS fetched_at", "body", "'malformed' AS reason"
+                "msg_offset AS response_id",
+                "appended_at AS fetched_at",
+                "body",
+                "'malformed' AS reason",
             )
             self.quarantine.write(unparsable, label)

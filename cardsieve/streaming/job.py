@@ -29,7 +29,7 @@ class StreamJob(ABC):
         """Write one batch to the job's sinks."""
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Start the job, with a batch at an interval such as "20 seconds", or until it has caught up."""
+        """Start with a batch at an interval such as "20 seconds", or else run until caught up."""
         lifetime = self._lifetime()
 
         def handle(batch: DataFrame, batch_id: int) -> None:

@@ -46,11 +46,18 @@ class ModelInForce:
     def score(self, payments: DataFrame) -> DataFrame:
         in_force = version_in_force(self._source.created(), "appended_at")
         routed = materialize(payments.selectExpr("*", f"{in_force} AS model_version"))
-        versions = [version for (version,) in routed.select("model_version").dropna().distinct().collect()]
+        versions = [
+            version for (version,) in routed.select("model_version").dropna().distinct().collect()
+        ]
         new = [version for version in versions if version not in self._loaded]
         self._loaded.update(zip(new, side_by_side(payments.sparkSession, self._source.load, new)))
-        too_early = routed.where("model_version IS NULL").selectExpr("*", "double(NULL) AS score", "bigint(NULL) AS prediction")
-        scored = [self._loaded[version].score(routed.where(f"model_version = {version}")) for version in versions]
+        too_early = routed.where("model_version IS NULL").selectExpr(
+            "*", "double(NULL) AS score", "bigint(NULL) AS prediction"
+        )
+        scored = [
+            self._loaded[version].score(routed.where(f"model_version = {version}"))
+            for version in versions
+        ]
         return union_all([too_early, *scored])
 
 

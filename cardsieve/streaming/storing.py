@@ -2,18 +2,19 @@
 
 from pyspark.sql import DataFrame
 
+from cardsieve.functions.times import UTC_NOW
 from cardsieve.operators.feedback import latest_verdicts
 from cardsieve.operators.joins import lookup_join, not_yet_in
 from cardsieve.operators.prediction_messages import prediction_records, unpack_predictions
 from cardsieve.operators.prediction_table import first_per_key
 from cardsieve.operators.transaction_messages import REJECTED_TYPES, rejected_messages
-from cardsieve.schema import PREDICTION_TYPES, VERIFICATION_TYPES
+from cardsieve.schema import LOG_TYPES, VERIFICATION_TYPES
 from cardsieve.session import use_all_cores
 from cardsieve.sources.scratch import cached, materialize
 from cardsieve.sources.tables import AppendTable, KeyedTable
 from cardsieve.streaming.job import StreamJob
 
-LOG_TYPES = {"log_id": "bigint", **PREDICTION_TYPES, "score": "double", "stored_at": "timestamp_ntz"}
+_STORED_TYPES = {**LOG_TYPES, "msg_offset": "bigint"}
 _VERDICT_COLUMNS = ("confirmed_at", "verification_id", "true_value")
 
 
@@ -25,52 +26,67 @@ class PredictionArchiver(StreamJob):
 
     def __init__(self, messages: DataFrame, folder: str) -> None:
         super().__init__(messages, folder)
-        self.predictions = AppendTable(self.spark, f"{folder}/predictions", {**LOG_TYPES, "msg_offset": "bigint"})
+        self.predictions = AppendTable(self.spark, f"{folder}/predictions", _STORED_TYPES)
         self.quarantine = AppendTable(self.spark, f"{folder}/quarantine", REJECTED_TYPES)
 
-    def start_from(self, log: DataFrame) -> None:
-        """Begin the table with the rows of an existing one. A second call does nothing."""
-        self.predictions.write(log.selectExpr("*", "NULL AS msg_offset"), "log")
-
     def process(self, batch: DataFrame, label: str) -> None:
         with cached(unpack_predictions(use_all_cores(batch))) as unpacked:
             self.quarantine.write(rejected_messages(unpacked), label)
-            stamped = self._rows_to_store(unpacked).selectExpr(
-                "*", "NULL AS log_id", "NULL AS score", "convert_timezone('UTC', localtimestamp()) AS stored_at"
-            )
-            self.predictions.write(stamped, label)
+            stamps = ["NULL AS log_id", "NULL AS score", f"{UTC_NOW} AS stored_at"]
+            self.predictions.write(self._rows_to_store(unpacked).selectExpr("*", *stamps), label)
 
     def _rows_to_store(self, unpacked: DataFrame) -> DataFrame:
         return unpacked.where("row_key IS NOT NULL")
 
 
 class PredictionMerger(PredictionArchiver):
-    """Inserts only the payments that the table lacks, each from its first message in the topic."""
+    """Inserts only the payments that the table lacks, each from its first message in the topic.
+
+    Logged rows never change. An inserted row gives way if an earlier message turns up later.
+    """
+
+    def __init__(self, messages: DataFrame, folder: str) -> None:
+        super().__init__(messages, folder)
+        key = ["log_id", "trans_num"]
+        self.predictions = KeyedTable(self.spark, self.predictions.path, _STORED_TYPES, key)
+
+    def start_from(self, log: DataFrame) -> None:
+        """Begin the table with the rows of an existing one. A second call does nothing."""
+        self.predictions.write(log.selectExpr("*", "NULL AS msg_offset"), "log")
+
+    def inserted(self) -> DataFrame:
+        """The rows that came from the topic."""
+        return self.predictions.newest(self.predictions.history().where("log_id IS NULL"))
 
     def _rows_to_store(self, unpacked: DataFrame) -> DataFrame:
         row_number = "try_cast(row_key AS decimal(38, 0))"
         order = ["msg_offset", f"{row_number} IS NULL", row_number, "row_key"]
-        firsts = first_per_key(prediction_records(unpacked), ["trans_num"], order)
-        return not_yet_in(materialize(firsts), self.predictions.read(), "trans_num")
+        firsts = materialize(first_per_key(prediction_records(unpacked), ["trans_num"], order))
+        logged_rows_first = f"coalesce(msg_offset, {-(2**63)}L)"
+        return not_yet_in(firsts, self.predictions.history(), "trans_num", logged_rows_first)
 
 
 class VerificationMerger(StreamJob):
-    """Upserts verdicts into ``predictions``. A row keeps the latest, in whatever order they come."""
+    """Upserts verdicts into ``predictions``. A row keeps the latest, whenever that arrives."""
 
     def __init__(self, verifications: DataFrame, folder: str) -> None:
         super().__init__(verifications, folder)
-        self.predictions = KeyedTable(self.spark, f"{folder}/predictions", LOG_TYPES | VERIFICATION_TYPES, ["log_id"])
+        types = LOG_TYPES | VERIFICATION_TYPES
+        self.predictions = KeyedTable(self.spark, f"{folder}/predictions", types, ["log_id"])
 
     def start_from(self, log: DataFrame) -> None:
         """Begin the table with unverified rows. A second call does nothing."""
-        self.predictions.write(log.selectExpr("*", *[f"NULL AS {name}" for name in _VERDICT_COLUMNS]), "log")
+        no_verdict = [f"NULL AS {name}" for name in _VERDICT_COLUMNS]
+        self.predictions.write(log.selectExpr("*", *no_verdict), "log")
 
     def process(self, batch: DataFrame, label: str) -> None:
-        verdicts = latest_verdicts(batch).selectExpr("trans_num", f"struct({', '.join(_VERDICT_COLUMNS)}) AS verdict")
-        touched = lookup_join(self.predictions.history(), verdicts, "trans_num", "log_id", batch.count())
-        is_news = "true_value IS NULL OR (verdict.confirmed_at, verdict.verification_id) > (confirmed_at, verification_id)"
-        updated = self.predictions.newest(touched).where(is_news).drop(*_VERDICT_COLUMNS)
-        self.predictions.write(updated.select("*", "verdict.*"), label)
+        verdict = f"struct({', '.join(_VERDICT_COLUMNS)})"
+        arrived = latest_verdicts(batch).selectExpr("trans_num", f"{verdict} AS arrived")
+        history = self.predictions.history()
+        touched = lookup_join(history, arrived, "trans_num", "log_id", batch.count())
+        # Null sorts first inside a struct, so any verdict is later than none.
+        outdated = self.predictions.newest(touched).where(f"arrived > {verdict}")
+        self.predictions.write(outdated.drop(*_VERDICT_COLUMNS).select("*", "arrived.*"), label)
 
     def verified(self) -> DataFrame:
         """The rows that have a verdict, and whether their prediction was ``correct``."""

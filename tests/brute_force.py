@@ -31,9 +31,17 @@ def roc_area(rows: Sequence[Mapping]) -> float:
 
 def gaps(old: np.ndarray, new: np.ndarray) -> dict[str, float]:
     values = np.union1d(old, new)
-    apart = abs(np.searchsorted(old, values, "right") / len(old) - np.searchsorted(new, values, "right") / len(new))
+    apart = abs(
+        np.searchsorted(old, values, "right") / len(old) - np.searchsorted(
+            new, values, "right"
+        ) / len(new)
+    )
     area = float((apart[:-1] * np.diff(values)).sum())
-    return {"ks": float(apart.max()), "distance": area, "wasserstein": area / max(float((old - old[0]).std()), 0.001)}
+    return {
+        "ks": float(apart.max()),
+        "distance": area,
+        "wasserstein": area / max(float((old - old[0]).std()), 0.001),
+    }
 
 
 def ks_p_value(statistic: float, n: int, m: int) -> float:
@@ -63,7 +71,9 @@ def chi_square(old: Sequence, new: Sequence) -> tuple[float | None, float]:
     a, x = (len(before) - 1) / 2, statistic / 2
     if not a or not x:
         return statistic, 1.0
-    lower = math.fsum(math.exp((a + k) * math.log(x) - x - math.lgamma(a + k + 1)) for k in range(5000))
+    lower = math.fsum(
+        math.exp((a + k) * math.log(x) - x - math.lgamma(a + k + 1)) for k in range(5000)
+    )
     return statistic, max(FLOOR, 1 - lower)
 
 
@@ -74,7 +84,9 @@ def z_test(old: np.ndarray, new: np.ndarray, hit: float) -> tuple[float, float]:
     return z, max(FLOOR, 2 * NormalDist().cdf(-abs(z)))
 
 
-def drift_report(baseline: Sequence[Mapping], current: Sequence[Mapping], columns: Sequence[str]) -> list[dict]:
+def drift_report(
+    baseline: Sequence[Mapping], current: Sequence[Mapping], columns: Sequence[str]
+) -> list[dict]:
     report = []
     for column in columns:
         old, new = finite(baseline, column), finite(current, column)
@@ -93,7 +105,15 @@ def drift_report(baseline: Sequence[Mapping], current: Sequence[Mapping], column
             test, score = "z", z_test(old, new, values[-1])[1]
         drifted = score >= 0.1 if len(old) > 1000 else score < 0.1 or (test, score) == ("ks", 0.1)
         sizes = {"n_baseline": len(old), "n_current": len(new), "n_values": len(values)}
-        report.append({"column_name": column, **sizes, "test_name": test, "drift_score": score, "drifted": drifted})
+        report.append(
+            {
+                "column_name": column,
+                **sizes,
+                "test_name": test,
+                "drift_score": score,
+                "drifted": drifted,
+            }
+        )
     return report
 
 
@@ -103,7 +123,12 @@ def neighbours(ids: np.ndarray, points: np.ndarray, k: int = 5) -> list[dict]:
         distances = np.sqrt(np.square(points - point).sum(axis=1))
         order = np.lexsort((ids, distances.round(9)))
         found += [
-            {"row_id": row_id, "neighbour_rank": rank, "neighbour_id": int(ids[at]), "distance": float(distances[at])}
+            {
+                "row_id": row_id,
+                "neighbour_rank": rank,
+                "neighbour_id": int(ids[at]),
+                "distance": float(distances[at]),
+            }
             for rank, at in enumerate(order[ids[order] != row_id][:k], 1)
         ]
     return found

@@ -15,9 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsieve.models.forest import NODE_COLUMNS, Forest
 from cardsieve.models.model import FraudModel
 from cardsieve.models.scaler import ModelInput, Scaler
-from cardsieve.schema import EXPORT_TYPES, FEATURES, FEED_TYPES, MESSAGE_TYPES, PAYMENT_TYPES
+from cardsieve.schema import (
+    EXPORT_TYPES,
+    FEATURES,
+    FEED_TYPES,
+    LOG_TYPES,
+    MESSAGE_TYPES,
+    PAYMENT_TYPES,
+)
 from cardsieve.sources.tables import small_table, stream_parquet
-from cardsieve.streaming.storing import LOG_TYPES
 
 NOON = 1_727_092_800
 NAN, INF = float("nan"), float("inf")
@@ -64,7 +70,12 @@ def prediction_log(spark: SparkSession, changes: Sequence[Mapping]) -> DataFrame
 
 
 def verification(number: int, trans_num: str | None, true_value: int | None, at: datetime) -> dict:
-    return {"verification_id": number, "trans_num": trans_num, "true_value": true_value, "confirmed_at": at}
+    return {
+        "verification_id": number,
+        "trans_num": trans_num,
+        "true_value": true_value,
+        "confirmed_at": at,
+    }
 
 
 def columns(spark: SparkSession, **values: Sequence) -> DataFrame:
@@ -73,7 +84,9 @@ def columns(spark: SparkSession, **values: Sequence) -> DataFrame:
 
 
 def frame(*rows: Mapping, names: Sequence[str] = tuple(FEED_TYPES)) -> dict:
-    clocked = [{"current_time": row["unix_time"] and row["unix_time"] * 1000, **row} for row in rows]
+    clocked = [
+        {"current_time": row["unix_time"] and row["unix_time"] * 1000, **row} for row in rows
+    ]
     return {
         "columns": list(names),
         "index": list(range(100, 100 + len(rows))),
@@ -86,13 +99,16 @@ def raw_message(offset: int, value: str | None, at: datetime = MOMENT) -> dict:
 
 
 def message(offset: int, *changes: Mapping, at: datetime = MOMENT) -> dict:
-    return raw_message(offset, json.dumps({"data": frame(*[payment(**change) for change in changes])}), at)
+    return raw_message(
+        offset, json.dumps({"data": frame(*[payment(**change) for change in changes])}), at
+    )
 
 
 def amount_model(limit: float = 100.0) -> FraudModel:
     """A model that scores 0.9 for amounts above the limit, and 0.1 for others."""
     inputs = tuple(
-        ModelInput(name, "double" if PAYMENT_TYPES[name] == "double" else "long", 10.0, 2.0) for name in FEATURES
+        ModelInput(name, "double" if PAYMENT_TYPES[name] == "double" else "long", 10.0, 2.0)
+        for name in FEATURES
     )
     nodes = [
         (0, 0, "amt", (limit - 10) / 2, 1, 2, None),
@@ -105,7 +121,9 @@ def amount_model(limit: float = 100.0) -> FraudModel:
 class Inbox:
     """A stream to which a test delivers records."""
 
-    def __init__(self, spark: SparkSession, folder: str, types: Mapping[str, str] = MESSAGE_TYPES) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, types: Mapping[str, str] = MESSAGE_TYPES
+    ) -> None:
         self._spark, self._types, self.path = spark, types, f"{folder}/inbox"
         Path(self.path).mkdir()
 

@@ -51,7 +51,9 @@ def assert_same(
 
     def order(row: Mapping) -> list[tuple]:
         values = [row[name] for name in sorted(row, key=lambda name: (name in inexact, name))]
-        return [("", v) if isinstance(v, float) and not math.isnan(v) else (repr(v), 0) for v in values]
+        return [
+            ("", v) if isinstance(v, float) and not math.isnan(v) else (repr(v), 0) for v in values
+        ]
 
     for got, wanted in zip(sorted(actual, key=order), sorted(expected, key=order)):
         assert set(got) == set(wanted), f"columns {list(got)}, expected {list(wanted)}"

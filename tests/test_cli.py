@@ -17,10 +17,32 @@ def test_from_csv_to_a_model_scores_and_a_drift_verdict(spark, tiny_data, folder
     main(["sample-baseline", f"{tiny_data}/card_transactions.parquet", export])
     main(["ingest", f"{folder}/drop", f"{folder}/loaded"])
     main(["profile", export, f"{folder}/profile", "--file-format", "csv"])
-    main(["train", f"{folder}/loaded/payments", f"{folder}/models", "--trees", "3", "--first-rows", "60"])
+    main(
+        [
+            "train",
+            f"{folder}/loaded/payments",
+            f"{folder}/models",
+            "--trees",
+            "3",
+            "--first-rows",
+            "60",
+        ]
+    )
     main(["score", export, f"{folder}/models", f"{folder}/scores", "--file-format", "csv"])
-    assert spark.read.parquet(f"{folder}/scores").count() == spark.read.parquet(f"{folder}/profile/shape").first().n_rows
-    main(["check-drift", f"{folder}/drop", export, f"{folder}/drift", "--exclude", "row_id,unix_time"])
+    assert (
+        spark.read.parquet(f"{folder}/scores").count()
+        == spark.read.parquet(f"{folder}/profile/shape").first().n_rows
+    )
+    main(
+        [
+            "check-drift",
+            f"{folder}/drop",
+            export,
+            f"{folder}/drift",
+            "--exclude",
+            "row_id,unix_time",
+        ]
+    )
     assert capsys.readouterr().out.count("no_data_drift_detected") == 9
 
 
@@ -28,11 +50,25 @@ def test_from_the_feed_to_the_table_one_command_at_a_time(spark, tiny_data, fold
     main(["import-models", f"{tiny_data}/model_versions.parquet", f"{folder}/models"])
     main(["deploy", f"{folder}/models", "1"])
     main(["publish", f"{tiny_data}/feed_responses.parquet", f"{folder}/in", f"{folder}/publisher"])
-    main(["consume", f"{folder}/in", f"{folder}/models", f"{folder}/scorer", "--prediction-topic", f"{folder}/out"])
+    main(
+        [
+            "consume",
+            f"{folder}/in",
+            f"{folder}/models",
+            f"{folder}/scorer",
+            "--prediction-topic",
+            f"{folder}/out",
+        ]
+    )
     main(["store", f"{folder}/out", f"{folder}/store"])
     scored = spark.read.parquet(f"{folder}/scorer/predictions").where("model_version = 1")
-    assert scored.count() == sum(row["payments"] for row in sql_records(tiny_data, scoring_sql.RUN_FEED_TO_STORE))
-    assert spark.read.parquet(f"{folder}/store/predictions").count() == scored.select("trans_num").dropna().distinct().count()
+    assert scored.count() == sum(
+        row["payments"] for row in sql_records(tiny_data, scoring_sql.RUN_FEED_TO_STORE)
+    )
+    assert (
+        spark.read.parquet(f"{folder}/store/predictions").count()
+        == scored.select("trans_num").dropna().distinct().count()
+    )
 
 
 @pytest.mark.usefixtures("spark")

@@ -9,7 +9,13 @@ from collections import Counter
 
 from cardsieve.queries import transport
 from cardsieve.schema import EXPORT_COLUMNS, EXPORT_TYPES
-from cardsieve.sources.csv_exports import check_lines, loaded_lines, read_exports, rejected_lines, write_exports
+from cardsieve.sources.csv_exports import (
+    check_lines,
+    loaded_lines,
+    read_exports,
+    rejected_lines,
+    write_exports,
+)
 from cardsieve.sources.drop_folder import DropFolder
 from cardsieve.sources.replay import replay_lines
 from cardsieve.streaming.ingest import ExportLoader
@@ -21,7 +27,9 @@ HEADER = "," + ",".join(EXPORT_COLUMNS[1:])
 
 def line(row_id=1, quoting=csv.QUOTE_MINIMAL, **changes):
     text = io.StringIO()
-    csv.writer(text, lineterminator="", quoting=quoting).writerow([row_id, *payment(**changes).values()])
+    csv.writer(text, lineterminator="", quoting=quoting).writerow(
+        [row_id, *payment(**changes).values()]
+    )
     return text.getvalue()
 
 
@@ -41,10 +49,17 @@ def typed_by_hand(field, kind):
 
 def test_any_text_survives_either_way_of_quoting(spark):
     draw = random.Random(3)
-    texts = ["".join(draw.choices(' ,"\\\t#é🙂a', k=draw.randrange(6))) for _ in range(600)] + ['"a' * 20_000]
+    texts = [
+        "".join(draw.choices(' ,"\\\t#é🙂a', k=draw.randrange(6))) for _ in range(600)
+    ] + ['"a' * 20_000]
     quotings = (csv.QUOTE_MINIMAL, csv.QUOTE_ALL)
-    lines = [line(at, quoting, street=text) for at, text in enumerate(texts) for quoting in quotings]
-    expected = [{"file_name": "f", "row_id": at, **payment(street=text or None)} for at, text in enumerate(texts)]
+    lines = [
+        line(at, quoting, street=text) for at, text in enumerate(texts) for quoting in quotings
+    ]
+    expected = [
+        {"file_name": "f", "row_id": at, **payment(street=text or None)}
+        for at, text in enumerate(texts)
+    ]
     assert_same(loaded_lines(checked(spark, lines)), expected * 2)
 
 
@@ -58,7 +73,9 @@ def test_lines_are_skipped_rejected_or_loaded(spark):
         line(zip=1.0): "number",
         line(amt="NaN"): "number",
     }
-    lines = checked(spark, ["", HEADER, HEADER.upper(), ',"trans_date_trans_time"', *faults, line(amt=None)])
+    lines = checked(
+        spark, ["", HEADER, HEADER.upper(), ',"trans_date_trans_time"', *faults, line(amt=None)]
+    )
     assert dict(rejected_lines(lines).select("line_text", "reason").collect()) == faults
     assert_same(loaded_lines(lines), [{"file_name": "f", "row_id": 1, **payment(amt=None)}])
 
@@ -69,13 +86,17 @@ def test_the_archived_exports_load_as_python_reads_them(spark, data):
         try:
             (fields,) = csv.reader([row["line_text"]], strict=True)
             if fields and [field.lower() for field in fields[1:2]] != ["trans_date_trans_time"]:
-                cells = [typed_by_hand(*pair) for pair in zip(fields, EXPORT_TYPES.values(), strict=True)]
+                cells = [
+                    typed_by_hand(*pair) for pair in zip(fields, EXPORT_TYPES.values(), strict=True)
+                ]
                 record = dict(zip(EXPORT_TYPES, cells), row_id=int(fields[0]))
                 loaded.append({"file_name": row["file_name"], **record})
         except (ValueError, csv.Error):
             rejected[row["line_text"]] += 1
     assert_same(transport.ingest_csv_exports(spark, data), loaded)
-    assert Counter(row.line_text for row in transport.reject_bad_csv_lines(spark, data).collect()) == rejected
+    assert Counter(
+        row.line_text for row in transport.reject_bad_csv_lines(spark, data).collect()
+    ) == rejected
 
 
 def test_a_rerun_loads_only_new_files(spark, tmp_path):
@@ -93,7 +114,11 @@ def test_a_rerun_loads_only_new_files(spark, tmp_path):
 def test_any_file_name_can_be_replayed(spark):
     names = ["_a.csv", ".b", "c/d: é+%41 [1].csv", "x=1", ".."]
     exports = replay_lines(columns(spark, file_name=names, line_text=[line()] * len(names)))
-    query = exports.stream_lines().writeStream.format("memory").queryName("replayed").trigger(availableNow=True)
+    query = (
+        exports.stream_lines().writeStream.format("memory")
+        .queryName("replayed")
+        .trigger(availableNow=True)
+    )
     query.start().awaitTermination()
     assert sorted(row.file_name for row in spark.table("replayed").collect()) == sorted(names)
 

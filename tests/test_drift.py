@@ -20,7 +20,9 @@ from tests.compare import assert_same, records, sql_records, table_records
 
 
 def sides(data_dir):
-    return table_records(data_dir, "drift_baseline"), grouped(table_records(data_dir, "drift_rows"), "file_id")
+    return table_records(data_dir, "drift_baseline"), grouped(
+        table_records(data_dir, "drift_rows"), "file_id"
+    )
 
 
 def column_pairs(data_dir, names, values_of=finite):
@@ -30,13 +32,22 @@ def column_pairs(data_dir, names, values_of=finite):
         for name in names:
             old, new = values_of(baseline, name), values_of(rows, name)
             if len(old) and len(new):
-                yield {"file_id": file_id, "column_name": name, "n_baseline": len(old), "n_current": len(new)}, old, new
+                yield {
+                    "file_id": file_id,
+                    "column_name": name,
+                    "n_baseline": len(old),
+                    "n_current": len(new),
+                }, old, new
 
 
 def verdict_of(report):
     if len(report) < len(NUMERIC_COLUMNS):
         return "failed"
-    return "data_drift_detected" if 2 * sum(row["drifted"] for row in report) >= len(report) else "no_data_drift_detected"
+    return (
+        "data_drift_detected"
+        if 2 * sum(row["drifted"] for row in report) >= len(report)
+        else "no_data_drift_detected"
+    )
 
 
 def test_hand_worked_cases_and_the_choice_of_test(spark):
@@ -54,12 +65,20 @@ def test_hand_worked_cases_and_the_choice_of_test(spark):
         ([1] * 1001, [2, 3, 4, 5, 6], "wasserstein", 3000, True),
     ]
     baseline, current = (
-        spark.createDataFrame([(at, x) for at, case in enumerate(cases) for x in case[side]], "case int, x int")
+        spark.createDataFrame(
+            [(at, x) for at, case in enumerate(cases) for x in case[side]], "case int, x int"
+        )
         for side in (0, 1)
     )
     measured = drift.compare_numbers(baseline, current, ["x"], strata=["case"])
-    for row, (*_, test, score, drifted) in zip(sorted(drift.drift_report(measured).collect()), cases, strict=True):
-        assert (row.test_name, row.drift_score, row.drifted) == (test, pytest.approx(score, abs=1e-6), drifted)
+    for row, (*_, test, score, drifted) in zip(
+        sorted(drift.drift_report(measured).collect()), cases, strict=True
+    ):
+        assert (row.test_name, row.drift_score, row.drifted) == (
+            test,
+            pytest.approx(score, abs=1e-6),
+            drifted,
+        )
     assert not drift.drift_report(measured, threshold=None).where("case = 3").first().drifted
 
 
@@ -88,13 +107,18 @@ def expected_gaps(baseline, current):
 def test_distances_are_exact_across_many_slices(spark):
     baseline, current = hard_columns(spark, 1, 900, 0), hard_columns(spark, 2, 600, 0.1)
     found = drift.compare_numbers(baseline, current, baseline.columns[1:], ["file"], slice_rows=50)
-    expected = [{"file": file, "column_name": name, **gaps} for (file, name), gaps in expected_gaps(baseline, current).items()]
+    expected = [
+        {"file": file, "column_name": name, **gaps}
+        for (file, name), gaps in expected_gaps(baseline, current).items()
+    ]
     assert_same(found.select(*expected[0]), expected)
 
 
 def test_equal_distributions_are_exactly_zero_apart(spark):
     rows = hard_columns(spark, 1, 900, 0)
-    found = drift.compare_numbers(rows, rows.union(rows).union(rows), rows.columns[1:], slice_rows=100)
+    found = drift.compare_numbers(
+        rows, rows.union(rows).union(rows), rows.columns[1:], slice_rows=100
+    )
     assert found.select("ks", "distance", "wasserstein").distinct().collect() == [(0, 0, 0)]
 
 
@@ -135,7 +159,10 @@ def test_the_report_of_all_files(spark, request, tables):
 
 def test_one_verdict_per_file(spark, data):
     baseline, files = sides(data)
-    reports = {file_id: brute_force.drift_report(baseline, rows, NUMERIC_COLUMNS) for file_id, rows in files.items()}
+    reports = {
+        file_id: brute_force.drift_report(baseline, rows, NUMERIC_COLUMNS)
+        for file_id, rows in files.items()
+    }
     found = dict(queries.dataset_drift(spark, data).select("file_id", "verdict").collect())
     assert found == {file_id: verdict_of(report) for file_id, report in reports.items()}
     assert set(found.values()) == {drift.DRIFT, drift.NO_DRIFT, drift.FAILED}
@@ -146,7 +173,9 @@ def test_ks_tests_of_the_files(spark, tiny_data):
     for key, old, new in column_pairs(tiny_data, NUMERIC_COLUMNS):
         statistic = brute_force.gaps(old, new)["ks"]
         p_value = brute_force.ks_p_value(statistic, len(old), len(new))
-        expected.append({**key, "statistic": statistic, "p_value": p_value, "drifted": p_value <= 0.1})
+        expected.append(
+            {**key, "statistic": statistic, "p_value": p_value, "drifted": p_value <= 0.1}
+        )
     assert_same(queries.drift_ks_test(spark, tiny_data), expected)
 
 
@@ -158,7 +187,9 @@ def test_chi_square_tests_of_the_files(spark, awkward_data):
     for key, old, new in column_pairs(awkward_data, queries.CATEGORICAL_COLUMNS, filled):
         statistic, p_value = brute_force.chi_square(old, new)
         values = {"n_values": len({*old, *new}), "new_values": len({*new} - {*old})}
-        expected.append({**key, **values, "statistic": statistic, "p_value": p_value, "drifted": p_value < 0.1})
+        expected.append(
+            {**key, **values, "statistic": statistic, "p_value": p_value, "drifted": p_value < 0.1}
+        )
     assert_same(queries.drift_chi_square(spark, awkward_data), expected)
 
 
@@ -177,22 +208,43 @@ def test_z_tests_of_the_files(spark, awkward_data):
 
 
 def test_each_state_is_tested_on_its_own(spark, awkward_data):
-    old, new = (grouped(table_records(awkward_data, name), "state") for name in ("drift_baseline", "drift_rows"))
+    old, new = (
+        grouped(table_records(awkward_data, name), "state")
+        for name in ("drift_baseline", "drift_rows")
+    )
     expected = []
     for state in (old.keys() & new.keys()) - {None}:
         report = brute_force.drift_report(old[state], new[state], STATIONARY_COLUMNS)
         names = sorted(row["column_name"] for row in report if row["drifted"])
         verdict = bool(report) and 2 * len(names) >= len(report)
-        expected.append((state, len(old[state]), len(new[state]), len(report), len(names), ",".join(names), verdict))
+        expected.append(
+            (
+                state,
+                len(old[state]),
+                len(new[state]),
+                len(report),
+                len(names),
+                ",".join(names),
+                verdict,
+            )
+        )
     assert sorted(queries.drift_by_state(spark, awkward_data).collect()) == sorted(expected)
 
 
 def test_each_day_of_the_topic_is_tested(spark, data):
-    live = [row for row in sql_records(data, transport_sql.DECODE_TRANSACTION_MESSAGES) if row["unix_time"]]
-    days = grouped([row | {"day": datetime.fromtimestamp(row["unix_time"], UTC).date()} for row in live], "day")
+    live = [
+        row
+        for row in sql_records(data, transport_sql.DECODE_TRANSACTION_MESSAGES)
+        if row["unix_time"]
+    ]
+    days = grouped(
+        [row | {"day": datetime.fromtimestamp(row["unix_time"], UTC).date()} for row in live], "day"
+    )
     expected = []
     for day, rows in days.items():
-        report = brute_force.drift_report(table_records(data, "drift_baseline"), rows, STATIONARY_COLUMNS)
+        report = brute_force.drift_report(
+            table_records(data, "drift_baseline"), rows, STATIONARY_COLUMNS
+        )
         verdict = 2 * sum(row["drifted"] for row in report) >= len(report)
         expected += [row | {"pay_date": day, "dataset_drift": verdict} for row in report]
     found = queries.stream_daily_drift(spark, data)
@@ -201,7 +253,11 @@ def test_each_day_of_the_topic_is_tested(spark, data):
 
 def test_the_archived_drop_folder_is_monitored_and_its_newest_file_checked(spark, awkward_data):
     baseline, files = sides(awkward_data)
-    listing = [row for row in table_records(awkward_data, "drift_files") if row["file_name"].endswith(".csv")]
+    listing = [
+        row
+        for row in table_records(awkward_data, "drift_files")
+        if row["file_name"].endswith(".csv")
+    ]
     verdicts = []
     for entry in sorted(listing, key=lambda row: (row["created_at"], row["file_name"])):
         named = {"file_id": entry["file_id"], "file_name": entry["file_name"]}
@@ -209,7 +265,9 @@ def test_the_archived_drop_folder_is_monitored_and_its_newest_file_checked(spark
         report = brute_force.drift_report(baseline, rows, NUMERIC_COLUMNS)
         drifted = sum(row["drifted"] for row in report)
         share = drifted / len(report) if report else None
-        verdicts.append((*named.values(), len(rows), len(report), drifted, share, verdict_of(report)))
+        verdicts.append(
+            (*named.values(), len(rows), len(report), drifted, share, verdict_of(report))
+        )
         newest = [row | named | {"verdict": verdict_of(report)} for row in report]
     assert sorted(queries.monitor_drift_folder(spark, awkward_data).collect()) == sorted(verdicts)
     found = queries.check_newest_file_drift(spark, awkward_data)
@@ -240,8 +298,16 @@ def test_daily_checks_take_the_newest_file_first_and_alert_only_on_drift(drop, t
     export("a.csv", 2000, range(100, 130))
     export("b [1].csv", 2000, range(30))
     export("C.CSV", 3000, range(30))
-    checks = [inspector.inspect_newest(exports).select("file_name", "verdict").distinct().collect() for _ in range(4)]
-    assert checks == [[("b [1].csv", drift.NO_DRIFT)], [("a.csv", drift.DRIFT)], [("empty.csv", drift.FAILED)], []]
+    checks = [
+        inspector.inspect_newest(exports).select("file_name", "verdict").distinct().collect()
+        for _ in range(4)
+    ]
+    assert checks == [
+        [("b [1].csv", drift.NO_DRIFT)],
+        [("a.csv", drift.DRIFT)],
+        [("empty.csv", drift.FAILED)],
+        [],
+    ]
     assert [row.file_name for row in inspector.alerts.read().collect()] == ["a.csv"]
     assert [row.file_name for row in inspector.reports.read().collect()] == ["a.csv"] * 2
 
@@ -265,13 +331,22 @@ def test_the_monitor_tests_each_file_once_even_a_very_late_one(drop, tmp_path):
 def test_a_rerun_replaces_one_report_and_leaves_the_others(spark, folder):
     baseline = columns(spark, x=[1, 2, 3])
     write_drift_report(baseline, columns(spark, file=[1, 2], x=[1, 2]), "file", folder, ["x"])
-    reports = write_drift_report(baseline, columns(spark, file=[2, 2], x=[1, 2]), "file", folder, ["x"])
+    reports = write_drift_report(
+        baseline, columns(spark, file=[2, 2], x=[1, 2]), "file", folder, ["x"]
+    )
     assert sorted(reports.select("file", "n_current").collect()) == [(1, 1), (2, 2)]
 
 
 def test_correlation_ignores_a_huge_offset_and_is_null_for_constants(spark):
     x = np.arange(1000) % 7
-    rows = columns(spark, side=["baseline"] * 1000, x=x, card=2**62 + 1024 * x, fixed=[0.1] * 1000, void=[NAN] * 1000)
+    rows = columns(
+        spark,
+        side=["baseline"] * 1000,
+        x=x,
+        card=2**62 + 1024 * x,
+        fixed=[0.1] * 1000,
+        void=[NAN] * 1000,
+    )
     found = {row[1:3]: row[3:5] for row in correlations(rows, rows.columns[1:]).collect()}
     assert found["x", "card"] == (1000, pytest.approx(1, abs=1e-12))
     assert (found["x", "fixed"], found["x", "void"]) == ((1000, None), (0, None))
@@ -281,4 +356,9 @@ def test_histograms_put_the_maximum_last_and_constants_first(spark):
     rows = columns(spark, side=["a"] * 3, x=[0.0, 5.0, 10.0], fixed=[2.0] * 3)
     found = histograms(rows, ["x", "fixed"]).collect()
     assert len(found) == 20
-    assert sorted((row.column_name, row.bin, row.n) for row in found if row.n) == [("fixed", 0, 3), ("x", 0, 1), ("x", 5, 1), ("x", 9, 1)]
+    assert sorted((row.column_name, row.bin, row.n) for row in found if row.n) == [
+        ("fixed", 0, 3),
+        ("x", 0, 1),
+        ("x", 5, 1),
+        ("x", 9, 1),
+    ]

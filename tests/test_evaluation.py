@@ -12,17 +12,25 @@ from tests.compare import records, sql_records
 def scored(spark, frauds, others):
     scores = [*map(float, frauds), *map(float, others), NAN]
     labels = [1] * len(frauds) + [0] * len(others) + [1]
-    return columns(spark, is_fraud=labels, score=scores, prediction=[int(score > 0.5) for score in scores])
+    return columns(
+        spark, is_fraud=labels, score=scores, prediction=[int(score > 0.5) for score in scores]
+    )
 
 
 def test_metrics_of_a_hand_worked_case(spark):
-    counts = evaluation.score_counts(scored(spark, [0.9, 0.8, 0.6, 0.5, 0.3], [0.7, 0.5, 0.2, 0.1, 0.05]))
+    counts = evaluation.score_counts(
+        scored(spark, [0.9, 0.8, 0.6, 0.5, 0.3], [0.7, 0.5, 0.2, 0.1, 0.05])
+    )
     found = evaluation.evaluate(counts).first().asDict()
     outcomes = {"positives": 5, "negatives": 5, "tp": 3, "fp": 1, "fn": 2, "tn": 4}
-    assert found == pytest.approx(outcomes | {"accuracy": 0.7, "precision": 0.75, "recall": 0.6, "f1": 2 / 3, "roc_auc": 0.82})
+    assert found == pytest.approx(
+        outcomes | {"accuracy": 0.7, "precision": 0.75, "recall": 0.6, "f1": 2 / 3, "roc_auc": 0.82}
+    )
 
 
-@pytest.mark.parametrize(("frauds", "others", "area"), [([0.3] * 2, [0.3] * 5, 0.5), ([], [0.1], None), ([], [], None)])
+@pytest.mark.parametrize(
+    ("frauds", "others", "area"), [([0.3] * 2, [0.3] * 5, 0.5), ([], [0.1], None), ([], [], None)]
+)
 def test_degenerate_scores(spark, frauds, others, area):
     found = evaluation.evaluate(evaluation.score_counts(scored(spark, frauds, others))).first()
     assert (found.roc_auc, found.precision, found.f1) == (area, 0, 0)
@@ -40,7 +48,9 @@ def test_the_curve_drops_points_inside_straight_even_stretches(spark):
 
 def test_reports_on_nothing(spark):
     nothing = scored(spark, [], [])
-    assert evaluation.roc_points(evaluation.score_counts(nothing)).collect() == [(0, None, 0, 0, None, None)]
+    assert evaluation.roc_points(evaluation.score_counts(nothing)).collect() == [
+        (0, None, 0, 0, None, None)
+    ]
     assert evaluation.roc_estimate(nothing).count() == 0
     sweep = evaluation.sweep_thresholds(nothing).collect()
     assert (len(sweep), [row.threshold_pct for row in sweep if row.best]) == (101, [0])
@@ -49,12 +59,21 @@ def test_reports_on_nothing(spark):
 def test_a_score_on_a_threshold_is_not_flagged(spark):
     on = np.arange(101) / 100
     scores = [*on, *np.nextafter(on, 2), -5, 1e300]
-    found = dict(evaluation.sweep_thresholds(scored(spark, scores, [])).select("threshold_pct", "tp").collect())
+    found = dict(
+        evaluation.sweep_thresholds(scored(spark, scores, []))
+        .select("threshold_pct", "tp")
+        .collect()
+    )
     assert found == {pct: sum(score > pct / 100 for score in scores) for pct in range(101)}
 
 
 def assert_near_curve(estimate, exact_points, area):
-    corners = np.array([(point["fpr"], point["tpr"]) for point in sorted(exact_points, key=lambda p: p["point_no"])])
+    corners = np.array(
+        [
+            (point["fpr"], point["tpr"])
+            for point in sorted(exact_points, key=lambda p: p["point_no"])
+        ]
+    )
     along = np.linspace(0, 2, 20_001)
     curve = np.column_stack([np.interp(along, corners.sum(axis=1), side) for side in corners.T])
     rows = sorted(estimate.collect())
@@ -74,6 +93,8 @@ def test_the_estimated_curve_follows_the_stored_scores(spark, awkward_data):
 
 def test_the_estimated_curve_needs_no_particular_score_range(spark):
     draw = np.random.default_rng(2)
-    rows = scored(spark, 1e-9 * draw.lognormal(1, 3, 300), [*1e-9 * draw.lognormal(0, 3, 6000), *[0] * 3000])
+    rows = scored(
+        spark, 1e-9 * draw.lognormal(1, 3, 300), [*1e-9 * draw.lognormal(0, 3, 6000), *[0] * 3000]
+    )
     points = records(evaluation.roc_points(evaluation.score_counts(rows)))
     assert_near_curve(evaluation.roc_estimate(rows), points, roc_area(records(rows)))

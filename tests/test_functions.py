@@ -18,7 +18,9 @@ def assert_maps(spark, expression, expected):
 
 def test_quoting_survives_any_character(spark):
     text = "it's a \\ `name`\n"
-    assert spark.sql(f"SELECT {text_literal(text)} AS {quoted(text)}").first().asDict() == {text: text}
+    assert (
+        spark.sql(f"SELECT {text_literal(text)} AS {quoted(text)}").first().asDict() == {text: text}
+    )
 
 
 def test_integers_must_be_in_integer_notation_within_64_bits(spark):
@@ -34,22 +36,43 @@ def test_doubles_must_be_finite_decimal_numbers(spark):
 
 
 def test_exact_halves_go_to_the_even_digit(spark):
-    assert_maps(spark, numbers.rounded_ratio("x", "1000", 2), {125: 0.12, 135: 0.14, 2675: 2.68, 126: 0.13})
+    assert_maps(
+        spark, numbers.rounded_ratio("x", "1000", 2), {125: 0.12, 135: 0.14, 2675: 2.68, 126: 0.13}
+    )
 
 
 def test_floor_division_goes_down_for_negative_values(spark):
-    assert_maps(spark, numbers.floor_div("x", 1000), {x: x // 1000 for x in (-1001, -1000, -1, 0, 999, 2**63 - 1)})
+    assert_maps(
+        spark,
+        numbers.floor_div("x", 1000),
+        {x: x // 1000 for x in (-1001, -1000, -1, 0, 999, 2**63 - 1)},
+    )
 
 
 def test_epoch_times_are_utc_even_in_the_sessions_missing_hour(spark):
     expected = {1710037800: "2024-03-10 02:30:00", -1: "1969-12-31 23:59:59", 2**62: None}
     assert_maps(spark, times.utc_text("x"), expected)
-    assert_maps(spark, times.utc_date("x"), {x: text and date.fromisoformat(text[:10]) for x, text in expected.items()})
+    assert_maps(
+        spark,
+        times.utc_date("x"),
+        {x: text and date.fromisoformat(text[:10]) for x, text in expected.items()},
+    )
 
 
 def test_only_exactly_written_real_times_have_a_date(spark):
-    others = ["2023-02-29 00:00:00", "0000-00-00 00:00:00", "2024-1-5 10:00:00", "2024-01-05T10:00:00", "2024-01-05 24:00:00", "2024-01-05 10:00:00\n"]
-    assert_maps(spark, times.date_of_time_text("x"), {"2024-02-29 23:59:59": date(2024, 2, 29)} | dict.fromkeys(others))
+    others = [
+        "2023-02-29 00:00:00",
+        "0000-00-00 00:00:00",
+        "2024-1-5 10:00:00",
+        "2024-01-05T10:00:00",
+        "2024-01-05 24:00:00",
+        "2024-01-05 10:00:00\n",
+    ]
+    assert_maps(
+        spark,
+        times.date_of_time_text("x"),
+        {"2024-02-29 23:59:59": date(2024, 2, 29)} | dict.fromkeys(others),
+    )
 
 
 def test_json_is_exactly_one_standard_value(spark):

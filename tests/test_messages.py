@@ -2,7 +2,11 @@
 
 import json
 
-from cardsieve.operators.prediction_messages import encode_predictions, prediction_records, unpack_predictions
+from cardsieve.operators.prediction_messages import (
+    encode_predictions,
+    prediction_records,
+    unpack_predictions,
+)
 from cardsieve.operators.score_requests import check_requests, invalid_requests, request_rows
 from cardsieve.operators.transaction_messages import (
     decode_payments,
@@ -22,12 +26,25 @@ from cardsieve.schema import (
 )
 from cardsieve.sources.tables import small_table
 from tests.brute_force import grouped
-from tests.builders import INF, MOMENT, NAN, NOON, amount_model, frame, message, payment, payments, raw_message
+from tests.builders import (
+    INF,
+    MOMENT,
+    NAN,
+    NOON,
+    amount_model,
+    frame,
+    message,
+    payment,
+    payments,
+    raw_message,
+)
 from tests.compare import assert_same, records, sql_records, table_records
 
 
 def topic(spark, values):
-    return small_table(spark, [raw_message(at, value) for at, value in enumerate(values)], MESSAGE_TYPES)
+    return small_table(
+        spark, [raw_message(at, value) for at, value in enumerate(values)], MESSAGE_TYPES
+    )
 
 
 def wrapped(content):
@@ -49,10 +66,28 @@ def test_cells_bind_by_name_and_every_row_has_its_own_time(spark):
 
 
 def test_cells_that_do_not_fit_are_null(spark):
-    sent = {"zip": "77", "amt": "1.5", "lat": 3, "job": 42, "city": "true", "state": "[x]", "gender": ""}
+    sent = {
+        "zip": "77",
+        "amt": "1.5",
+        "lat": 3,
+        "job": 42,
+        "city": "true",
+        "state": "[x]",
+        "gender": "",
+    }
     read = sent | {"zip": 77, "amt": 1.5, "lat": 3.0, "job": "42"}
-    misfits = {"cc_num": 2**63, "city_pop": 5.0, "is_fraud": True, "long": "NaN", "first": True, "last": [1], "dob": {}}
-    decoded = decode_payments(topic(spark, [wrapped(frame(payment(**sent, **misfits, current_time="soon")))]))
+    misfits = {
+        "cc_num": 2**63,
+        "city_pop": 5.0,
+        "is_fraud": True,
+        "long": "NaN",
+        "first": True,
+        "last": [1],
+        "dob": {},
+    }
+    decoded = decode_payments(
+        topic(spark, [wrapped(frame(payment(**sent, **misfits, current_time="soon")))])
+    )
     nulls = dict.fromkeys([*misfits, "unix_time", "trans_date_trans_time"])
     assert_same(decoded.drop("msg_offset", "row_pos", "row_id"), [payment(**read, **nulls)])
 
@@ -86,7 +121,9 @@ def test_every_message_is_accepted_or_rejected_with_its_first_fault(spark):
 
 def test_batches_decode_to_the_payments_they_were_made_from(spark):
     odd = {"merchant": "[a]", "category": None, "street": "line\nbreak\t\\", "job": "", "lat": 1e-7}
-    rows = payments(spark, [odd, {"amt": NAN, "long": -INF}, {"unix_time": None}, {}, {"row_id": -5}])
+    rows = payments(
+        spark, [odd, {"amt": NAN, "long": -INF}, {"unix_time": None}, {}, {"row_id": -5}]
+    )
     batches = encode_batches(rows.repartition(3), 2)
     nulls = {"unix_time": None, "trans_date_trans_time": None}
     expected = zip([-5, 0, 1, 2, 3], [{}, odd, {"amt": None, "long": None}, nulls, {}])
@@ -108,7 +145,10 @@ def test_the_training_file_is_published_in_consecutive_hundreds(spark, awkward_d
         sent = json.loads(batch["msg_value"])["data"]
         expected = json.loads(json.dumps(frame(*members)), parse_constant=lambda _: None)
         assert sent == expected | {"index": [row["row_id"] for row in members]}
-        assert (batch["first_row_id"], batch["last_row_id"]) == (sent["index"][0], sent["index"][-1])
+        assert (batch["first_row_id"], batch["last_row_id"]) == (
+            sent["index"][0],
+            sent["index"][-1],
+        )
 
 
 def published_by_hand(responses):
@@ -119,21 +159,40 @@ def published_by_hand(responses):
         except json.JSONDecodeError:
             continue
         rows = payload.get("data") if isinstance(payload, dict) else None
-        yield response["response_id"], ({"data": payload}, len(rows) if isinstance(rows, list) else None)
+        yield response["response_id"], (
+            {"data": payload},
+            len(rows) if isinstance(rows, list) else None,
+        )
 
 
 def test_any_json_payload_is_published_whether_encoded_once_or_twice(spark):
-    once = [json.dumps(frame(payment())), '{"error": "busy"}', '{"data": 5}', "[1]", "null", '"text"']
+    once = [
+        json.dumps(frame(payment())),
+        '{"error": "busy"}',
+        '{"data": 5}',
+        "[1]",
+        "null",
+        '"text"',
+    ]
     bodies = [*once, *map(json.dumps, once), None, "", '""', "<html>", once[0][:-1], '{"a": 1} x']
-    responses = [{"response_id": at, "fetched_at": MOMENT, "body": body} for at, body in enumerate(bodies)]
-    messages = wrap_responses(small_table(spark, responses, FEED_RESPONSE_TYPES)).dropna(subset="msg_value")
-    found = {row.msg_offset: (json.loads(row.msg_value), row.headers["n_rows"]) for row in messages.collect()}
+    responses = [
+        {"response_id": at, "fetched_at": MOMENT, "body": body} for at, body in enumerate(bodies)
+    ]
+    messages = wrap_responses(small_table(spark, responses, FEED_RESPONSE_TYPES)).dropna(
+        subset="msg_value"
+    )
+    found = {
+        row.msg_offset: (json.loads(row.msg_value), row.headers["n_rows"])
+        for row in messages.collect()
+    }
     assert found == dict(published_by_hand(responses))
 
 
 def test_the_feed_reaches_the_topic(spark, data):
     published = transport.publish_feed_responses(spark, data).where("msg_key = 'transaction'")
-    found = {row.response_id: (json.loads(row.msg_value), row.n_rows) for row in published.collect()}
+    found = {
+        row.response_id: (json.loads(row.msg_value), row.n_rows) for row in published.collect()
+    }
     assert found == dict(published_by_hand(table_records(data, "feed_responses")))
 
 
@@ -143,9 +202,15 @@ def test_prediction_messages_hold_the_scored_rows_by_column(spark, data):
     assert len(published) == len(scored)
     for offset, key, n_rows, n_flagged, value in published:
         rows = scored[offset]
-        by_column = [(name, {str(row["row_pos"]): row[name] for row in rows}) for name in PREDICTION_TYPES]
+        by_column = [
+            (name, {str(row["row_pos"]): row[name] for row in rows}) for name in PREDICTION_TYPES
+        ]
         assert list(json.loads(value).items()) == by_column
-        assert (key, n_rows, n_flagged) == ("prediction", len(rows), sum(row["prediction"] == 1 for row in rows))
+        assert (key, n_rows, n_flagged) == (
+            "prediction",
+            len(rows),
+            sum(row["prediction"] == 1 for row in rows),
+        )
 
 
 def test_predictions_come_back_from_their_message_to_ten_places(spark):
@@ -170,11 +235,20 @@ def test_prediction_cells_bind_by_row_key(spark):
         "prediction": {"0": "Fraud"},
         "unix_time": {"0": NOON, "9": NOON},
     }
-    broken = [None, "ping", "[{}]", '{"trans_num": {"0": "c"}, "amt": 5}', '{"trans_num": {"0": "c"}, "amt": null}']
+    broken = [
+        None,
+        "ping",
+        "[{}]",
+        '{"trans_num": {"0": "c"}, "amt": 5}',
+        '{"trans_num": {"0": "c"}, "amt": null}',
+    ]
     unpacked = unpack_predictions(topic(spark, [json.dumps(ragged), "{}", *broken]))
     empty = {"msg_offset": 0, **dict.fromkeys(PREDICTION_TYPES)}
     first = {"row_key": "0", "trans_num": "a", "amt": 1.0, "job": "true", "unix_time": NOON}
-    assert_same(prediction_records(unpacked), [empty | first, empty | {"row_key": "1", "trans_num": "b", "amt": 2.5}])
+    assert_same(
+        prediction_records(unpacked),
+        [empty | first, empty | {"row_key": "1", "trans_num": "b", "amt": 2.5}],
+    )
     assert {row.msg_value for row in rejected_messages(unpacked).collect()} == set(broken)
 
 
@@ -193,7 +267,9 @@ def test_every_request_is_bound_or_rejected_with_its_first_fault(spark):
         json.dumps({"input": [[*row[1:], "NaN"]]}): ("value", 0),
         json.dumps({"input": [row, list(map(str, row))], "note": 1}, indent=1): None,
     }
-    requests = [{"request_id": at, "received_at": MOMENT, "body": body} for at, body in enumerate(cases)]
+    requests = [
+        {"request_id": at, "received_at": MOMENT, "body": body} for at, body in enumerate(cases)
+    ]
     checked = check_requests(small_table(spark, requests * 2, REQUEST_TYPES))
     faults = invalid_requests(checked).orderBy("request_id").select("reason", "first_bad_row")
     assert [*faults.collect(), None] == list(cases.values())

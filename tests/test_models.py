@@ -21,7 +21,12 @@ def random_nodes(draw, trees):
     def grow(tree, node, depth):
         split = (None, None, None, None)
         if depth < 11 and draw.random() < 0.85:
-            split = (str(draw.choice(["a", "b", "c"])), float(draw.integers(-9, 9)), 3 * node + 2, 3 * node + 1)
+            split = (
+                str(draw.choice(["a", "b", "c"])),
+                float(draw.integers(-9, 9)),
+                3 * node + 2,
+                3 * node + 1,
+            )
             for child in split[2:]:
                 grow(tree, child, depth + 1)
         nodes[tree, node] = dict(zip(NODE_COLUMNS, (tree, node, *split, draw.random())))
@@ -35,7 +40,10 @@ def walk(nodes, tree, row, max_depth):
     node = nodes[tree, 0]
     for _ in range(max_depth):
         if node["feature"]:
-            node = nodes[tree, node["left_node" if row[node["feature"]] <= node["threshold"] else "right_node"]]
+            node = nodes[
+                tree,
+                node["left_node" if row[node["feature"]] <= node["threshold"] else "right_node"],
+            ]
     return node["fraud_share"]
 
 
@@ -47,7 +55,9 @@ def test_a_forest_scores_like_walking_its_trees(spark, kept, max_depth):
     values = [-INF, INF, *np.arange(-10, 10, 0.5)]
     rows = columns(spark, **{name: draw.choice(values, 3000) for name in "abc"}).coalesce(1)
     for row in forest.with_score(rows, forest.features).collect():
-        assert row.score == pytest.approx(sum(walk(nodes, tree, row, max_depth) for tree in trees[:kept]) / kept)
+        assert row.score == pytest.approx(
+            sum(walk(nodes, tree, row, max_depth) for tree in trees[:kept]) / kept
+        )
 
 
 def test_nodes_that_loop_are_refused(spark):
@@ -57,9 +67,19 @@ def test_nodes_that_loop_are_refused(spark):
 
 
 def test_rows_with_gaps_stay_unscored_and_a_tie_is_not_flagged(spark):
-    rows = payments(spark, [{"amt": 100.0}, {"amt": 100.5}, {"zip": None}, {"lat": NAN}, {"amt": INF}])
-    assert [row.prediction for row in amount_model().score(rows).collect()] == [0, 1, None, None, None]
-    undecided = replace(amount_model(), classifier=Forest.constant(amount_model().scaler.features, 0.5))
+    rows = payments(
+        spark, [{"amt": 100.0}, {"amt": 100.5}, {"zip": None}, {"lat": NAN}, {"amt": INF}]
+    )
+    assert [row.prediction for row in amount_model().score(rows).collect()] == [
+        0,
+        1,
+        None,
+        None,
+        None,
+    ]
+    undecided = replace(
+        amount_model(), classifier=Forest.constant(amount_model().scaler.features, 0.5)
+    )
     assert undecided.score(rows).first().prediction == 0
 
 
@@ -67,7 +87,9 @@ def test_a_table_is_checked_against_the_signature(spark):
     rows = payments(spark, [{}, {"lat": NAN}]).selectExpr("* EXCEPT (amt, zip)", "int(zip) AS zip")
     with pytest.raises(SignatureError, match="amt"):
         amount_model().score(rows)
-    report = {row.feature: row[3:] for row in amount_model().scaler.signature_report(rows).collect()}
+    report = {
+        row.feature: row[3:] for row in amount_model().scaler.signature_report(rows).collect()
+    }
     assert report["amt"] == (False, 2, 2, 2, False)
     assert report["zip"] == (False, 2, 0, 2, False)
     assert report["lat"] == (True, 2, 1, 2, False)
@@ -80,7 +102,10 @@ def test_versions_are_numbered_kept_and_served(spark, folder):
         registry.load()
     assert [registry.register(amount_model(limit)).version for limit in (5, 50, 500)] == [1, 2, 3]
     reopened, row = ModelRegistry(spark, folder), payments(spark, [{}])
-    assert [reopened.load(version).score(row).first()[-3:] for version in (1, None)] == [(1, 0.9, 1), (3, 0.1, 0)]
+    assert [reopened.load(version).score(row).first()[-3:] for version in (1, None)] == [
+        (1, 0.9, 1),
+        (3, 0.1, 0),
+    ]
     assert (registry.serving_model().version, registry.fallback_version()) == (3, 2)
     registry.serve(1, "test")
     assert registry.fallback_version() == 1

@@ -16,11 +16,18 @@ from tests.compare import assert_same, physical_plan, records
 def skewed(spark):
     """Enough rows for many slices. One group holds a third of them, and one is null."""
     group = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 7 > 0 THEN 'g\"é' || id % 50 END AS g"
-    return spark.range(200_000).selectExpr("id", group, "double(hash(id)) + id / 1e6 AS x", "id % 5 AS w")
+    return spark.range(200_000).selectExpr(
+        "id", group, "double(hash(id)) + id / 1e6 AS x", "id % 5 AS w"
+    )
 
 
 def test_slices_are_even_and_follow_the_order(skewed):
-    rows = with_slice(skewed, ["g", "x"]).toArrow().to_pandas().sort_values(["g", "x"], na_position="first")
+    rows = (
+        with_slice(skewed, ["g", "x"])
+        .toArrow()
+        .to_pandas()
+        .sort_values(["g", "x"], na_position="first")
+    )
     assert rows[SLICE].is_monotonic_increasing
     sizes = rows[SLICE].value_counts()
     assert len(sizes) >= 4
@@ -28,7 +35,9 @@ def test_slices_are_even_and_follow_the_order(skewed):
 
 
 def test_running_totals_carry_across_slices(skewed):
-    found = running_totals(skewed, ["g"], ["x"], ["w"], ["x"]).toArrow().to_pandas().sort_values("x")
+    found = (
+        running_totals(skewed, ["g"], ["x"], ["w"], ["x"]).toArrow().to_pandas().sort_values("x")
+    )
     groups = found.groupby("g", dropna=False)
     assert len(found) == 200_000
     assert found.w_upto.equals(groups.w.cumsum())
@@ -57,7 +66,11 @@ def test_quantiles_are_exact_however_the_range_is_sliced(spark, slice_rows):
     )
     shares = {"least": 0.0, "lower": 0.25, "middle": 0.5, "tail": 0.99, "most": 1.0}
     expected = [
-        {"g": group, "column_name": name, **{q: float(np.quantile(values, share)) for q, share in shares.items()}}
+        {
+            "g": group,
+            "column_name": name,
+            **{q: float(np.quantile(values, share)) for q, share in shares.items()},
+        }
         for group, members in brute_force.grouped(records(rows), "g").items()
         for name in rows.columns[1:]
         if len(values := brute_force.finite(members, name))
@@ -70,4 +83,6 @@ def test_lookup_join_spreads_hot_and_null_keys(spark, skewed):
     joined = lookup_join(skewed, lookup, "g", "id", lookup_rows=10**9, how="left")
     assert "_salt" in physical_plan(joined)
     expected = pd.merge(skewed.toArrow().to_pandas(), lookup.toArrow().to_pandas(), "left", "g")
-    assert Counter(joined.fillna(0).toArrow()["found"].to_pylist()) == Counter(expected.found.fillna(0))
+    assert Counter(joined.fillna(0).toArrow()["found"].to_pylist()) == Counter(
+        expected.found.fillna(0)
+    )

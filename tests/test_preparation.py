@@ -11,7 +11,12 @@ from cardsieve.models.scaler import Scaler
 from cardsieve.operators.balancing import synthetic_rows, with_class_weights
 from cardsieve.operators.class_balance import class_sizes
 from cardsieve.operators.neighbours import QUICK_SEARCH, nearest_neighbours
-from cardsieve.operators.sampling import class_quotas, cross_validation_splits, split_train_test, with_unique_index
+from cardsieve.operators.sampling import (
+    class_quotas,
+    cross_validation_splits,
+    split_train_test,
+    with_unique_index,
+)
 from cardsieve.plans.training import write_training_set
 from cardsieve.queries import preparation, preparation_sql
 from cardsieve.schema import FEATURES, NUMERIC_COLUMNS
@@ -24,7 +29,9 @@ from tests.compare import assert_same, records, sql_records, table_records
 def test_quotas_add_up_and_follow_the_class_sizes(sound, fraud):
     quotas = class_quotas({0: sound, 1: fraud}, Fraction(1, 5))
     assert sum(quotas.values()) == -(-(sound + fraud) // 5)
-    assert abs(quotas[1] - Fraction(sum(quotas.values()) * fraud, sound + fraud or 1)) <= Fraction(1, 2)
+    assert abs(
+        quotas[1] - Fraction(sum(quotas.values()) * fraud, sound + fraud or 1)
+    ) <= Fraction(1, 2)
 
 
 def test_a_tied_remainder_goes_to_fraud():
@@ -42,7 +49,9 @@ def test_the_split_is_exact_random_and_independent_of_layout(spark):
 
     assert np.mean(list(held_out(split))) == pytest.approx(50_000, rel=0.02)
     assert held_out(split_train_test(rows.repartition(5))) == held_out(split)
-    assert len(held_out(split_train_test(rows, seed=1)) & held_out(split)) == pytest.approx(4000, rel=0.1)
+    assert len(
+        held_out(split_train_test(rows, seed=1)) & held_out(split)
+    ) == pytest.approx(4000, rel=0.1)
 
 
 def test_the_training_file_is_split_by_its_quotas(spark, awkward_data):
@@ -58,7 +67,9 @@ def test_folds_are_even_and_lower_ones_take_the_extra_rows(spark):
     rows = columns(spark, row_id=range(12), is_fraud=[1, 1] + [0] * 10)
     splits = cross_validation_splits(rows, 3)
     expected = [{0: 4, 1: 1}, {0: 3, 1: 1}, {0: 3, 1: 0}]
-    assert [class_sizes(split.test) for split in splits] == [split.test_sizes for split in splits] == expected
+    assert [class_sizes(split.test) for split in splits] == [
+        split.test_sizes for split in splits
+    ] == expected
     assert sorted(row.row_id for split in splits for row in split.test.collect()) == list(range(12))
 
 
@@ -73,14 +84,20 @@ def test_the_baseline_sample_keeps_strata_and_distributions(spark, awkward_data)
     drawn = {row["row_id"] for row in sample}
     assert_same(sample, [row for row in rows if row["row_id"] in drawn], tolerance=0)
     strata = Counter(row["is_fraud"] for row in rows)
-    assert Counter(row["is_fraud"] for row in sample) == {label: math.ceil(n / 10) for label, n in strata.items()}
+    assert Counter(row["is_fraud"] for row in sample) == {
+        label: math.ceil(n / 10) for label, n in strata.items()
+    }
     for name in NUMERIC_COLUMNS:
         values = brute_force.finite(sample, name)
-        assert brute_force.gaps(brute_force.finite(rows, name), values)["ks"] <= 3 / math.sqrt(len(values))
+        assert brute_force.gaps(
+            brute_force.finite(rows, name), values
+        )["ks"] <= 3 / math.sqrt(len(values))
 
 
 def test_the_scaler_uses_the_population_deviation_and_spares_constants(spark, folder):
-    rows = columns(spark, x=[1, 2, 3, 4] * 3, card=[8_999_999_999_999_999_123] * 12, tenth=[0.1] * 12)
+    rows = columns(
+        spark, x=[1, 2, 3, 4] * 3, card=[8_999_999_999_999_999_123] * 12, tenth=[0.1] * 12
+    )
     scaler = Scaler.fit(rows, rows.columns)
     assert (scaler.inputs[0].mean, scaler.inputs[0].std) == pytest.approx((2.5, 1.118034))
     assert scaler.transform(rows).select("z_card", "z_tenth").distinct().collect() == [(0, 0)]
@@ -88,26 +105,38 @@ def test_the_scaler_uses_the_population_deviation_and_spares_constants(spark, fo
     assert Scaler.load(spark, f"{folder}/scaler.json") == scaler
 
 
-@pytest.mark.parametrize(("labels", "weights"), [([0] * 8 + [1] * 2, {0: 0.625, 1: 2.5}), ([0, 0], {0: 1})])
+@pytest.mark.parametrize(
+    ("labels", "weights"), [([0] * 8 + [1] * 2, {0: 0.625, 1: 2.5}), ([0, 0], {0: 1})]
+)
 def test_class_weights(spark, labels, weights):
     rows = columns(spark, is_fraud=labels)
-    assert dict(with_class_weights(rows, class_sizes(rows)).select("is_fraud", "weight").collect()) == weights
+    assert dict(
+        with_class_weights(rows, class_sizes(rows)).select("is_fraud", "weight").collect()
+    ) == weights
 
 
 def point_clouds():
     draw = np.random.default_rng(4)
     cloud = draw.normal(size=(1500, 9))
     yield pytest.param(cloud, id="spread")
-    yield pytest.param(np.vstack([cloud[:600], np.repeat(cloud[:4], [300, 6, 5, 4], axis=0)]), id="copies")
+    yield pytest.param(
+        np.vstack([cloud[:600], np.repeat(cloud[:4], [300, 6, 5, 4], axis=0)]), id="copies"
+    )
     yield pytest.param(draw.integers(0, 5, (900, 4)).astype(float), id="lattice")
-    yield pytest.param(np.vstack([cloud[:200] * 1e-12, cloud[200:700] + 50, cloud[700:703] * 1e6]), id="scales")
+    yield pytest.param(
+        np.vstack([cloud[:200] * 1e-12, cloud[200:700] + 50, cloud[700:703] * 1e6]), id="scales"
+    )
     yield from (pytest.param(cloud[:size], id=f"{size} points") for size in (0, 1, 4))
 
 
 def search(spark, points, **options):
     ids = np.random.default_rng(5).permutation(len(points)) * 3 - 100
-    rows = columns(spark, row_id=ids, **{f"x{axis}": values for axis, values in enumerate(points.T)})
-    return records(nearest_neighbours(rows, rows.columns[1:], cell_points=60, **options)), brute_force.neighbours(ids, points)
+    rows = columns(
+        spark, row_id=ids, **{f"x{axis}": values for axis, values in enumerate(points.T)}
+    )
+    return records(
+        nearest_neighbours(rows, rows.columns[1:], cell_points=60, **options)
+    ), brute_force.neighbours(ids, points)
 
 
 @pytest.mark.parametrize("points", list(point_clouds()))
@@ -124,15 +153,25 @@ def test_the_quick_search_finds_nine_in_ten(spark, points):
 
 
 def test_the_quick_search_on_the_training_file(spark, data):
-    exact = {(row["row_id"], row["neighbour_id"]) for row in sql_records(data, preparation_sql.MINORITY_NEIGHBOURS)}
-    found = set(preparation.approx_minority_neighbours(spark, data).select("row_id", "neighbour_id").collect())
+    exact = {
+        (row["row_id"], row["neighbour_id"])
+        for row in sql_records(data, preparation_sql.MINORITY_NEIGHBOURS)
+    }
+    found = set(
+        preparation.approx_minority_neighbours(spark, data)
+        .select("row_id", "neighbour_id")
+        .collect()
+    )
     assert len(found) == len(exact)
     assert len(found & exact) >= 0.9 * len(exact)
 
 
 def test_synthetic_rows_balance_the_classes_between_true_neighbours(spark, data):
     real = {row["row_id"]: row for row in sql_records(data, preparation_sql.STANDARDIZE_FEATURES)}
-    pairs = {(row["row_id"], row["neighbour_id"]) for row in sql_records(data, preparation_sql.MINORITY_NEIGHBOURS)}
+    pairs = {
+        (row["row_id"], row["neighbour_id"])
+        for row in sql_records(data, preparation_sql.MINORITY_NEIGHBOURS)
+    }
     made = records(preparation.oversample_minority(spark, data))
     sizes = Counter(row["is_fraud"] for row in [*real.values(), *made])
     assert sizes[0] == sizes[1]
@@ -147,23 +186,40 @@ def test_synthetic_rows_balance_the_classes_between_true_neighbours(spark, data)
         assert np.allclose(found, start + row["gap"] * (end - start), rtol=0, atol=1e-9)
 
 
-@pytest.mark.parametrize(("labels", "made"), [([0, 1] * 3, []), ([0, 0, 0, 1], []), ([0] * 3, []), ([1] * 5 + [0] * 2, [0] * 3)])
+@pytest.mark.parametrize(
+    ("labels", "made"),
+    [([0, 1] * 3, []), ([0, 0, 0, 1], []), ([0] * 3, []), ([1] * 5 + [0] * 2, [0] * 3)],
+)
 def test_oversampling_of_tiny_classes(spark, labels, made):
-    rows = columns(spark, row_id=range(len(labels)), is_fraud=labels, x=np.arange(len(labels), dtype=float))
-    assert [row.is_fraud for row in synthetic_rows(rows, ["x"], class_sizes(rows)).collect()] == made
+    rows = columns(
+        spark, row_id=range(len(labels)), is_fraud=labels, x=np.arange(len(labels), dtype=float)
+    )
+    assert [
+        row.is_fraud for row in synthetic_rows(rows, ["x"], class_sizes(rows)).collect()
+    ] == made
 
 
 def test_neither_test_rows_nor_layout_affect_the_training_table(spark, folder):
-    rows = spark.range(300).selectExpr("id AS row_id", "bigint(id % 10 = 0) AS is_fraud", "sin(id) AS x", "cos(3 * id) AS y")
-    tampered = split_train_test(rows).rows.selectExpr("row_id", "is_fraud", "if(subset = 'test', 1e6, x) AS x", "y")
+    rows = spark.range(300).selectExpr(
+        "id AS row_id", "bigint(id % 10 = 0) AS is_fraud", "sin(id) AS x", "cos(3 * id) AS y"
+    )
+    tampered = split_train_test(rows).rows.selectExpr(
+        "row_id", "is_fraud", "if(subset = 'test', 1e6, x) AS x", "y"
+    )
     train, test = write_training_set(rows, f"{folder}/plain")
-    assert_same(write_training_set(tampered.repartition(3), f"{folder}/tampered")[0], records(train))
+    assert_same(
+        write_training_set(tampered.repartition(3), f"{folder}/tampered")[0], records(train)
+    )
     assert (class_sizes(train), class_sizes(test)) == ({0: 216, 1: 216}, {0: 54, 1: 6})
 
 
 def test_the_prepared_tables_are_described(spark, tiny_data):
-    found = brute_force.grouped(preparation.prepare_training_set(spark, tiny_data).collect(), "subset")
-    assert {subset: len(rows) for subset, rows in found.items()} == dict.fromkeys(["train", "synthetic", "test"], 9)
+    found = brute_force.grouped(
+        preparation.prepare_training_set(spark, tiny_data).collect(), "subset"
+    )
+    assert {subset: len(rows) for subset, rows in found.items()} == dict.fromkeys(
+        ["train", "synthetic", "test"], 9
+    )
     assert all((row.z_mean, row.z_std) == pytest.approx((0, 1), abs=1e-9) for row in found["train"])
     train, synthetic = found["train"][0], found["synthetic"][0]
     assert synthetic.n_rows == synthetic.n_frauds == train.n_rows - 2 * train.n_frauds

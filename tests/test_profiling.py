@@ -25,7 +25,9 @@ def test_the_profiling_job_on_hand_worked_columns(spark, folder):
     )
     reports = write_profile(rows, folder)
     found = {row.column_name: row for row in reports["profile"].collect()}
-    assert found["value"][1:] == pytest.approx((8, 37.5, 4, 2.5, 1.290994, 1, 1.75, 2.5, 3.25, 4, None, None, None))
+    assert found["value"][1:] == pytest.approx(
+        (8, 37.5, 4, 2.5, 1.290994, 1, 1.75, 2.5, 3.25, 4, None, None, None)
+    )
     assert found["text"][1:] == (8, 37.5, 5, *[None] * 7, 3, "B", 2)
     assert reports["shape"].collect() == [(8, 3)]
     assert reports["class_balance"].collect() == [(1, 2, 5, 33.33)]
@@ -44,7 +46,10 @@ def test_an_empty_table_still_has_a_profile(spark):
 
 def test_classes_count_distinct_ids_and_fraud_wins_a_tie(spark):
     rows = columns(spark, row_id=[1, 1, 2, 3], is_fraud=[0, 0, 1, 2])
-    assert sorted(class_shares(class_members(rows)).collect()) == [("Fraud", 1, 50.0, 1), ("Not Fraud", 1, 50.0, 2)]
+    assert sorted(class_shares(class_members(rows)).collect()) == [
+        ("Fraud", 1, 50.0, 1),
+        ("Not Fraud", 1, 50.0, 2),
+    ]
 
 
 def test_first_rows_drop_the_index_and_features_leave_out_the_label(spark):
@@ -67,7 +72,11 @@ def test_estimated_quartiles_keep_their_rank_error(spark, awkward_data):
 def test_distinct_counts_combine_across_months(spark, awkward_data):
     rows = table_records(awkward_data, "card_transactions")
     for row in rows:
-        row["period"] = f"{datetime.fromtimestamp(row['unix_time'], UTC):%Y-%m}" if row["unix_time"] else "unknown"
+        row["period"] = (
+            f"{datetime.fromtimestamp(row['unix_time'], UTC):%Y-%m}"
+            if row["unix_time"]
+            else "unknown"
+        )
     periods = grouped(rows, "period") | {"all": rows}
     found = queries.approx_distinct_counts(spark, awkward_data).collect()
     assert len(found) == len(periods) * len(queries.DISTINCT_COLUMNS)
@@ -82,7 +91,9 @@ def test_frequent_values_are_found_and_rare_ones_are_not(spark, awkward_data):
     found = grouped(queries.approx_frequent_values(spark, awkward_data).collect(), "column_name")
     for name in queries.FREQUENT_COLUMNS:
         counts = Counter(str(row[name]) for row in rows if row[name] is not None)
-        assert {value for value, count in counts.items() if count > 0.01 * counts.total()} <= {row.value for row in found[name]}
+        assert {value for value, count in counts.items() if count > 0.01 * counts.total()} <= {
+            row.value for row in found[name]
+        }
         for _, value, n, estimate in found[name]:
             assert n == counts.total()
             assert abs(estimate - counts[value]) <= 0.005 * n <= counts[value]

@@ -4,7 +4,11 @@ import re
 
 import pytest
 
-from cardsieve.operators.transaction_messages import decode_payments, rejected_messages, unpack_messages
+from cardsieve.operators.transaction_messages import (
+    decode_payments,
+    rejected_messages,
+    unpack_messages,
+)
 from cardsieve.queries import drift, evaluation, feedback, preparation, profile
 from cardsieve.sources.tables import read_table
 from tests.builders import amount_model
@@ -20,12 +24,20 @@ def test_decoding_stays_in_the_jvm_and_scoring_adds_one_python_step(spark, tiny_
 
 def test_filters_do_not_repeat_the_json_parse(spark, tiny_data):
     messages = read_table(spark, tiny_data, "transaction_messages")
-    for rows in (rejected_messages(unpack_messages(messages)), decode_payments(messages).where("amt > 0")):
+    for rows in (
+        rejected_messages(unpack_messages(messages)),
+        decode_payments(messages).where("amt > 0"),
+    ):
         assert not re.search("Filter.*from_json", physical_plan(rows))
 
 
 @pytest.mark.parametrize(
-    "query", [preparation.stratified_split, preparation.standardize_features, preparation.balanced_class_weights]
+    "query",
+    [
+        preparation.stratified_split,
+        preparation.standardize_features,
+        preparation.balanced_class_weights,
+    ],
 )
 def test_row_wise_preparation_shuffles_nothing_and_reads_no_text(spark, tiny_data, query):
     plan = physical_plan(query(spark, tiny_data))
@@ -34,7 +46,9 @@ def test_row_wise_preparation_shuffles_nothing_and_reads_no_text(spark, tiny_dat
 
 
 def test_the_fraud_rate_reads_one_column(spark, tiny_data):
-    assert "ReadSchema: struct<is_fraud:bigint>" in physical_plan(profile.fraud_rate(spark, tiny_data))
+    assert "ReadSchema: struct<is_fraud:bigint>" in physical_plan(
+        profile.fraud_rate(spark, tiny_data)
+    )
 
 
 @pytest.mark.parametrize(

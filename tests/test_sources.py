@@ -7,7 +7,13 @@ import pytest
 from cardsieve.sources.database import DatabaseTable, embedded_database
 from cardsieve.sources.scratch import materialize, materialize_summary, new_folder, scratch_scope
 from cardsieve.sources.tables import AppendTable, KeyedTable, PartitionedTable
-from cardsieve.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic, to_kafka_records
+from cardsieve.sources.topics import (
+    FolderTopic,
+    KafkaTopic,
+    from_kafka_records,
+    open_topic,
+    to_kafka_records,
+)
 from tests.builders import INF, NAN, columns, payment, payments
 from tests.compare import assert_same
 
@@ -87,7 +93,12 @@ def test_rows_come_back_from_the_database_unchanged(spark):
 def test_messages_map_to_and_from_kafka_records(spark, folder):
     moment = datetime(2024, 3, 10, 2, 30)
     received = columns(
-        spark, key=[b"k"] * 2, value=["é".encode()] * 2, partition=[0, 1], offset=[5, 5], timestamp=[moment.replace(tzinfo=UTC)] * 2
+        spark,
+        key=[b"k"] * 2,
+        value=["é".encode()] * 2,
+        partition=[0, 1],
+        offset=[5, 5],
+        timestamp=[moment.replace(tzinfo=UTC)] * 2,
     )
     messages = from_kafka_records(received)
     first, second = messages.collect()

@@ -10,13 +10,19 @@ from pyspark.errors import StreamingQueryException
 
 from cardsieve.models.registry import ModelRegistry
 from cardsieve.models.scaler import ModelInput, Scaler, SignatureError
-from cardsieve.schema import FEED_RESPONSE_TYPES, REQUEST_TYPES, VERIFICATION_TYPES
+from cardsieve.schema import FEED_RESPONSE_TYPES, MESSAGE_TYPES, REQUEST_TYPES, VERIFICATION_TYPES
 from cardsieve.sources.database import DatabaseTable, embedded_database
+from cardsieve.sources.tables import stream_parquet
 from cardsieve.sources.topics import FolderTopic
 from cardsieve.streaming.alerting import AlertFeed, EpisodeTracker
 from cardsieve.streaming.application import FeedToStore
 from cardsieve.streaming.monitoring import DailyDrift, HourlyMetrics, RunningProfile
-from cardsieve.streaming.scoring import ModelInForce, RequestResponder, TransactionScorer
+from cardsieve.streaming.scoring import (
+    MessageScreen,
+    ModelInForce,
+    RequestResponder,
+    TransactionScorer,
+)
 from cardsieve.streaming.storing import PredictionMerger, VerificationMerger
 from tests.builders import (
     MOMENT,
@@ -69,7 +75,9 @@ def test_the_consumer_can_stop_after_any_sink(spark, folder, last_sink):
         return TransactionScorer(inbox.stream(), amount_model(), folder, topic), topic
 
     job, topic = consumer()
-    stop_after(*((topic, "publish") if last_sink == "topic" else (getattr(job, last_sink), "write")))
+    stop_after(
+        *((topic, "publish") if last_sink == "topic" else (getattr(job, last_sink), "write"))
+    )
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
         job.run()
     job, topic = consumer()
@@ -126,17 +134,29 @@ def test_the_stages_of_the_application_run_and_restart_alone(spark, folder):
 
 def test_a_request_is_answered_once_across_batches(spark, folder):
     inbox = Inbox(spark, folder, REQUEST_TYPES)
-    bodies = {1: json.dumps({"input": [[1] * 9, [200] * 9]}), 2: "{}", 3: json.dumps({"input": [[1] * 9]})}
+    bodies = {
+        1: json.dumps({"input": [[1] * 9, [200] * 9]}),
+        2: "{}",
+        3: json.dumps({"input": [[1] * 9]}),
+    }
     for ids in ([1, 1, 2], [1, 2, 3]):
-        inbox.deliver(*[{"request_id": at, "received_at": MOMENT, "body": bodies[at]} for at in ids])
+        inbox.deliver(
+            *[{"request_id": at, "received_at": MOMENT, "body": bodies[at]} for at in ids]
+        )
         desk = RequestResponder(inbox.stream(), amount_model(), folder).run().desk
-    assert rows_of(desk.responses.read(), "request_id", "row_pos", "prediction") == [(1, 0, 0), (1, 1, 1), (3, 0, 0)]
+    assert rows_of(desk.responses.read(), "request_id", "row_pos", "prediction") == [
+        (1, 0, 0),
+        (1, 1, 1),
+        (3, 0, 0),
+    ]
     assert rows_of(desk.quarantine.read(), "request_id", "reason") == [(2, "malformed")]
 
 
 def test_a_payment_raises_one_alert_in_whatever_order_it_arrives(spark, folder):
     inbox = Inbox(spark, folder)
-    inbox.deliver(message(5, flagged("a"), flagged("a"), flagged("b"), flagged(None), {"trans_num": "c"}))
+    inbox.deliver(
+        message(5, flagged("a"), flagged("a"), flagged("b"), flagged(None), {"trans_num": "c"})
+    )
     run_and_lose_progress(AlertFeed(inbox.stream(), amount_model(), folder))
     inbox.deliver(message(9, flagged("a"), flagged(None), flagged("c")), message(1, flagged("b")))
     alerts = AlertFeed(inbox.stream(), amount_model(), folder).run().alerts.read()
@@ -151,11 +171,19 @@ def test_late_alerts_join_and_split_episodes(spark, folder):
     def episodes_after(*messages):
         inbox.deliver(*messages)
         episodes = EpisodeTracker(inbox.stream(), amount_model(), folder).run().episodes()
-        return sorted((row.first_time - NOON, row.last_time - NOON, row.alerts) for row in episodes.collect())
+        return sorted(
+            (row.first_time - NOON, row.last_time - NOON, row.alerts) for row in episodes.collect()
+        )
 
-    first = message(5, flagged("a", 0), flagged("b", 7200), flagged("c", 10_801), flagged("d", 5, cc_num=1))
+    first = message(
+        5, flagged("a", 0), flagged("b", 7200), flagged("c", 10_801), flagged("d", 5, cc_num=1)
+    )
     assert episodes_after(first) == [(0, 0, 1), (5, 5, 1), (7200, 7200, 1), (10_801, 10_801, 1)]
-    assert episodes_after(message(6, flagged("bridge", 3600))) == [(0, 7200, 3), (5, 5, 1), (10_801, 10_801, 1)]
+    assert episodes_after(message(6, flagged("bridge", 3600))) == [
+        (0, 7200, 3),
+        (5, 5, 1),
+        (10_801, 10_801, 1),
+    ]
     moved = message(1, flagged("bridge", 6, cc_num=1))
     assert episodes_after(moved) == [(0, 0, 1), (5, 6, 2), (7200, 7200, 1), (10_801, 10_801, 1)]
 
@@ -179,7 +207,9 @@ def test_the_running_profile_equals_one_pass(spark, folder):
         job = RunningProfile(inbox.stream(), folder).run()
     values = np.array(cards, float)
     found = job.table.read().where("feature = 'cc_num'").first()
-    assert found[1:] == pytest.approx((5, 1, values.mean(), values.std(ddof=1), 12, 9e18), rel=1e-12)
+    assert found[1:] == pytest.approx(
+        (5, 1, values.mean(), values.std(ddof=1), 12, 9e18), rel=1e-12
+    )
 
 
 def test_a_days_drift_report_is_replaced_when_more_rows_arrive(spark, folder):
@@ -189,30 +219,55 @@ def test_a_days_drift_report_is_replaced_when_more_rows_arrive(spark, folder):
     inbox.deliver(message(2, *[flagged("b")] * 9))
     reports = DailyDrift(inbox.stream(), baseline, folder, columns=["amt"]).run().reports.read()
     today = MOMENT.date()
-    assert rows_of(reports, "pay_date", "n_current", "dataset_drift") == [(today, 10, True), (today + timedelta(1), 1, False)]
+    assert rows_of(reports, "pay_date", "n_current", "dataset_drift") == [
+        (today, 10, True),
+        (today + timedelta(1), 1, False),
+    ]
 
 
-def test_the_prediction_topic_adds_each_missing_payment_once(spark, folder):
+def test_the_prediction_topic_adds_each_missing_payment_from_its_first_message(spark, folder):
     inbox = Inbox(spark, folder)
-    for offset, payments_sent in enumerate([{"10": "b", "9": "b", "0": "a"}, {"0": "b", "1": "c"}]):
-        amounts = {key: 100 * offset + int(key) for key in payments_sent}
-        inbox.deliver(raw_message(offset, json.dumps({"trans_num": payments_sent, "amt": amounts})))
+    sent = {2: {"10": "b", "9": "b", "0": "a", "1": "d"}, 3: {"0": "b", "1": "c"}, 1: {"0": "d"}}
+    for offset, names in sent.items():
+        amounts = {key: 100 * offset + int(key) for key in names}
+        inbox.deliver(raw_message(offset, json.dumps({"trans_num": names, "amt": amounts})))
         merger = PredictionMerger(inbox.stream(), folder)
         merger.start_from(prediction_log(spark, [{}, {}]))
         merger.run()
     from_the_start = PredictionMerger(inbox.stream(), f"{folder}/second-reading")
     from_the_start.predictions = merger.predictions
-    stored = from_the_start.run().predictions.read()
-    assert rows_of(stored, "trans_num", "amt") == [("a", 12.5), ("a", 12.5), ("b", 9), ("c", 101)]
+    written = merger.predictions.history().count()
+    stored = rows_of(from_the_start.run().predictions.read(), "trans_num", "amt")
+    assert stored == [("a", 12.5), ("a", 12.5), ("b", 209), ("c", 301), ("d", 100)]
+    assert merger.predictions.history().count() == written
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, folder):
+    inbox = Inbox(spark, folder)
+    for offset in range(3):
+        inbox.deliver(raw_message(offset, "ping"))
+    messages = stream_parquet(spark, inbox.path, MESSAGE_TYPES, batch_bytes=1)
+    quarantine = MessageScreen(messages, folder).run().quarantine
+    assert (len(quarantine.commits()), quarantine.read().count()) == (3, 3)
 
 
 def test_the_latest_verdict_wins_in_whatever_order_it_arrives(spark, folder):
     inbox, later = Inbox(spark, folder, VERIFICATION_TYPES), MOMENT + timedelta(1)
     merger = VerificationMerger(inbox.stream(), folder)
-    merger.start_from(prediction_log(spark, [{"trans_num": name} for name in ("a", "a", "b", "c", None)]))
-    inbox.deliver(verification(5, "a", 1, later), verification(6, "b", 1, MOMENT), verification(7, None, 1, MOMENT))
+    merger.start_from(
+        prediction_log(spark, [{"trans_num": name} for name in ("a", "a", "b", "c", None)])
+    )
+    inbox.deliver(
+        verification(5, "a", 1, later),
+        verification(6, "b", 1, MOMENT),
+        verification(7, None, 1, MOMENT),
+    )
     run_and_lose_progress(merger)
-    inbox.deliver(verification(8, "a", 0, MOMENT), verification(9, "b", 0, MOMENT), verification(10, "b", -1, later))
+    inbox.deliver(
+        verification(8, "a", 0, MOMENT),
+        verification(9, "b", 0, MOMENT),
+        verification(10, "b", -1, later),
+    )
     table = VerificationMerger(inbox.stream(), folder).run().predictions.read()
     expected = [(0, 5, 1), (1, 5, 1), (2, 9, 0), (3, None, None), (4, None, None)]
     assert rows_of(table, "log_id", "verification_id", "true_value") == expected

@@ -15,7 +15,17 @@ from cardsieve.schema import FEATURES, VERIFICATION_TYPES
 from cardsieve.sources.tables import small_table
 from cardsieve.streaming.retraining_loop import RetrainingLoop
 from tests.brute_force import grouped, roc_area
-from tests.builders import MOMENT, NOON, Inbox, amount_model, columns, message, payments, prediction_log, verification
+from tests.builders import (
+    MOMENT,
+    NOON,
+    Inbox,
+    amount_model,
+    columns,
+    message,
+    payments,
+    prediction_log,
+    verification,
+)
 from tests.compare import assert_same, records, sql_records, table_records
 
 QUICK = TrainingSettings(ForestSettings(trees=10, max_depth=4), author="tests")
@@ -38,9 +48,13 @@ def newton_logistic(inputs, labels, weights, penalty):
 
 
 def test_the_forest_tells_held_out_frauds_apart(spark, data):
-    sizes = Counter(row["is_fraud"] for row in sql_records(data, preparation_sql.BALANCED_CLASS_WEIGHTS))
+    sizes = Counter(
+        row["is_fraud"] for row in sql_records(data, preparation_sql.BALANCED_CLASS_WEIGHTS)
+    )
     result = training.train_fraud_model(spark, data).first()
-    assert result.test_rows == math.ceil(sizes.total() / 5) == result.tp + result.fp + result.fn + result.tn
+    assert result.test_rows == math.ceil(
+        sizes.total() / 5
+    ) == result.tp + result.fp + result.fn + result.tn
     assert result.train_rows == sizes.total() - result.test_rows
     assert result.synthetic_rows == result.train_rows - 2 * (sizes[1] - result.test_frauds)
     assert result.recall == result.tp / result.test_frauds
@@ -55,15 +69,24 @@ def test_runs_on_six_balanced_rows_leave_versions_records_and_charts(spark, fold
     assert first.model.scaler.features == ["col1", "col2"]
     assert (second.model.version, second.model.classifier.tree_count) == (2, 10)
     assert first.model.classifier.nodes.equals(second.model.classifier.nodes)
-    assert dict(trainer.runs.read().groupBy("run_id").count().collect()) == {first.model.run_id: 15, second.model.run_id: 15}
-    assert spark.read.parquet(f"{trainer.artifacts(first.model.run_id)}/confusion_matrix").count() == 4
+    assert dict(trainer.runs.read().groupBy("run_id").count().collect()) == {
+        first.model.run_id: 15,
+        second.model.run_id: 15,
+    }
+    assert spark.read.parquet(
+        f"{trainer.artifacts(first.model.run_id)}/confusion_matrix"
+    ).count() == 4
     assert spark.read.parquet(f"{trainer.artifacts(first.model.run_id)}/roc_curve").count() >= 2
 
 
 def test_a_large_set_divides_the_trees_among_shards(spark):
     forest = ForestSettings(trees=7, max_depth=3, shard_class_rows=100)
-    assert [forest.shard_count({0: 10**6, 1: rarer}) for rarer in (0, 199, 350, 10**5)] == [1, 1, 3, 7]
-    rows = spark.range(900).selectExpr("id AS row_id", "id % 2 AS is_fraud", "sin(id) + 3 * (id % 2) AS x")
+    assert [
+        forest.shard_count({0: 10**6, 1: rarer}) for rarer in (0, 199, 350, 10**5)
+    ] == [1, 1, 3, 7]
+    rows = spark.range(900).selectExpr(
+        "id AS row_id", "id % 2 AS is_fraud", "sin(id) + 3 * (id % 2) AS x"
+    )
     split = QUICK.split(rows)
     model = fit_model(split, TrainingSettings(forest))
     assert sorted(set(model.classifier.nodes.tree)) == list(range(7))
@@ -73,7 +96,9 @@ def test_a_large_set_divides_the_trees_among_shards(spark):
 
 
 def test_training_on_one_class_has_no_roc_area(spark, folder):
-    result = Trainer(ModelRegistry(spark, folder), folder, QUICK).train(payments(spark, [{}] * 10)).summary.first()
+    result = Trainer(ModelRegistry(spark, folder), folder, QUICK).train(
+        payments(spark, [{}] * 10)
+    ).summary.first()
     assert (result.tn, result.f1, result.roc_auc) == (2, 0, None)
 
 
@@ -83,7 +108,9 @@ def test_a_run_is_logged(spark, tiny_data):
     assert {row.name: row.param_value for row in kinds["param"]}["N Estimators"] == 150
     metrics = {row.name: row.metric_value for row in kinds["metric"]}
     for name, value in metrics.items():
-        assert 0 <= value == round(value, 2) <= (metrics["total_run_time"] if name.endswith("_time") else 1)
+        assert 0 <= value == round(value, 2) <= (
+            metrics["total_run_time"] if name.endswith("_time") else 1
+        )
 
 
 def test_holdout_scores_cover_the_usable_rows(spark, tiny_data):
@@ -94,7 +121,9 @@ def test_holdout_scores_cover_the_usable_rows(spark, tiny_data):
 
 
 def test_a_reloaded_model_scores_as_before_and_the_old_one_survives(spark, tiny_data):
-    published = {row["row_id"]: row for row in sql_records(tiny_data, scoring_sql.SCORE_TRANSACTION_TABLE)}
+    published = {
+        row["row_id"]: row for row in sql_records(tiny_data, scoring_sql.SCORE_TRANSACTION_TABLE)
+    }
     rows = training.register_and_reload_model(spark, tiny_data).collect()
     assert any(row.score_before != row.previous_score for row in rows)
     for row in rows:
@@ -106,7 +135,9 @@ def test_a_reloaded_model_scores_as_before_and_the_old_one_survives(spark, tiny_
 def test_a_new_model_scores_the_live_topic(spark, data):
     rows = records(training.stream_score_with_new_model(spark, data))
     published = sql_records(data, scoring_sql.SCORE_TRANSACTION_STREAM)
-    assert Counter(row["scorable"] for row in rows) == Counter(row["prediction"] is not None for row in published)
+    assert Counter(row["scorable"] for row in rows) == Counter(
+        row["prediction"] is not None for row in published
+    )
     assert roc_area(rows) >= 0.8
 
 
@@ -130,7 +161,9 @@ def test_every_family_beats_never_flagging(spark, data):
 
 def test_a_backtest_learns_only_from_the_past(spark):
     month = 31 * 86_400
-    reversed_pattern = [row | {"is_fraud": 1 - row["is_fraud"]} for row in separable(8, unix_time=NOON + month)]
+    reversed_pattern = [
+        row | {"is_fraud": 1 - row["is_fraud"]} for row in separable(8, unix_time=NOON + month)
+    ]
     rows = payments(spark, [*separable(40), *reversed_pattern, {"unix_time": NOON + 3 * month}])
     narrow = rows.select("row_id", "is_fraud", "amt", "unix_time")
     assert sorted(backtest_by_month(narrow, QUICK).collect()) == [
@@ -153,7 +186,8 @@ def test_the_logistic_baseline_reaches_the_minimum(spark, awkward_data):
     labels = np.array([row["is_fraud"] for row in rows])
     terms = newton_logistic(inputs, labels, 1 / np.bincount(labels)[labels], 0.005)
     expected = [
-        {"term": name, "odds_ratio": math.exp(term), "n_rows": len(rows)} for name, term in zip(["intercept", *FEATURES], terms)
+        {"term": name, "odds_ratio": math.exp(term), "n_rows": len(rows)}
+        for name, term in zip(["intercept", *FEATURES], terms)
     ]
     assert_same(training.fit_logistic_baseline(spark, awkward_data), expected, tolerance=1e-6)
 
@@ -167,14 +201,28 @@ def test_a_logistic_model_plugs_in_where_a_forest_does(spark, folder):
 
 
 def test_calibration_reaches_the_minimum(spark, data):
-    verdicts = {row["log_id"]: row["true_value"] for row in sql_records(data, feedback_sql.ATTACH_TRUE_VALUES)}
-    pairs = np.array([(row["score"], verdicts[row["log_id"]]) for row in table_records(data, "prediction_log")], float)
+    verdicts = {
+        row["log_id"]: row["true_value"]
+        for row in sql_records(data, feedback_sql.ATTACH_TRUE_VALUES)
+    }
+    pairs = np.array(
+        [(row["score"], verdicts[row["log_id"]]) for row in table_records(data, "prediction_log")],
+        float,
+    )
     scores, labels = pairs[~np.isnan(pairs).any(axis=1)].T
     intercept, slope = newton_logistic(scores[:, None], labels, np.ones(len(labels)), 0.00005)
-    averaged = {"mean_score": scores, "fraud_share": labels, "mean_calibrated": 1 / (1 + np.exp(-intercept - slope * scores))}
+    averaged = {
+        "mean_score": scores,
+        "fraud_share": labels,
+        "mean_calibrated": 1 / (1 + np.exp(-intercept - slope * scores)),
+    }
     bins = np.minimum((10 * scores).astype(int), 9)
     expected = [
-        {"score_bin": at, "n": count, **{name: float(values[bins == at].mean()) for name, values in averaged.items()}}
+        {
+            "score_bin": at,
+            "n": count,
+            **{name: float(values[bins == at].mean()) for name, values in averaged.items()},
+        }
         for at, count in Counter(bins.tolist()).items()
     ]
     assert_same(training.calibrate_stored_scores(spark, data), expected, tolerance=1e-6)
@@ -182,9 +230,15 @@ def test_calibration_reaches_the_minimum(spark, data):
 
 def test_a_calibration_needs_both_classes_and_is_saved(spark, folder):
     log = prediction_log(spark, [{"score": 0.2}, {"score": 1.0, "trans_num": "b"}])
-    checks = small_table(spark, [verification(1, "a", 0, MOMENT), verification(2, "b", 1, MOMENT)], VERIFICATION_TYPES)
+    checks = small_table(
+        spark,
+        [verification(1, "a", 0, MOMENT), verification(2, "b", 1, MOMENT)],
+        VERIFICATION_TYPES,
+    )
     assert calibrate(log, checks.limit(1), f"{folder}/curve.json").count() == 0
-    assert sorted(row.score_bin for row in calibrate(log, checks, f"{folder}/curve.json").collect()) == [2, 9]
+    assert sorted(
+        row.score_bin for row in calibrate(log, checks, f"{folder}/curve.json").collect()
+    ) == [2, 9]
     assert Calibration.load(spark, f"{folder}/curve.json").slope > 0
 
 
@@ -199,17 +253,27 @@ def test_retraining_promotes_only_a_model_that_is_as_good(spark, tiny_data):
 def test_the_loop_waits_for_data_promotes_and_rolls_back(spark, folder):
     registry = ModelRegistry(spark, f"{folder}/models")
     registry.serve(registry.register(amount_model(limit=10_000)).version, "test")
-    log = prediction_log(spark, [row | {"trans_num": f"new{at}"} for at, row in enumerate(separable(4))])
+    log = prediction_log(
+        spark, [row | {"trans_num": f"new{at}"} for at, row in enumerate(separable(4))]
+    )
     checks = [verification(at, f"new{at}", at % 2, datetime(2024, 9, 24)) for at in range(4)]
     history, inbox = payments(spark, separable(36)), Inbox(spark, folder)
     loop = RetrainingLoop(
-        inbox.stream(), Trainer(registry, folder, QUICK), folder, history, log, small_table(spark, checks, VERIFICATION_TYPES), history
+        inbox.stream(),
+        Trainer(registry, folder, QUICK),
+        folder,
+        history,
+        log,
+        small_table(spark, checks, VERIFICATION_TYPES),
+        history,
     )
     changed_world = [row | {"is_fraud": 1 - row["is_fraud"]} for row in separable(10)]
     for day, rows in zip((23, 25, 26), (separable(10), separable(10), changed_world)):
         inbox.deliver(message(day, *rows, at=datetime(2024, 9, day)))
         loop.run()
-    cycles = loop.cycles.read().select("cycle", "scored_by", "on_new_data", "on_accuracy", "action", "serving_version")
+    cycles = loop.cycles.read().select(
+        "cycle", "scored_by", "on_new_data", "on_accuracy", "action", "serving_version"
+    )
     assert sorted(cycles.collect()) == [
         (0, 1, False, False, "kept", 1),
         (1, 1, True, True, "promoted", 2),
@@ -220,6 +284,8 @@ def test_the_loop_waits_for_data_promotes_and_rolls_back(spark, folder):
 
 def test_the_loop_scores_the_whole_topic(spark, tiny_data):
     cycles = sorted(training.retrain_and_redeploy_loop(spark, tiny_data).collect())
-    assert sum(row.scored_rows for row in cycles) == len(sql_records(tiny_data, scoring_sql.SCORE_TRANSACTION_STREAM))
+    assert sum(row.scored_rows for row in cycles) == len(
+        sql_records(tiny_data, scoring_sql.SCORE_TRANSACTION_STREAM)
+    )
     assert [row.scored_by for row in cycles[1:]] == [row.serving_version for row in cycles[:-1]]
     assert cycles[0].action in ("promoted", "rejected")
