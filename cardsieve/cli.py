@@ -47,7 +47,12 @@ from cardsieve.streaming.monitoring import (
     RunningProfile,
 )
 from cardsieve.streaming.retraining_loop import RetrainingLoop
-from cardsieve.streaming.scoring import ModelInForce, RequestResponder, TransactionScorer
+from cardsieve.streaming.scoring import (
+    SCORED_KEY,
+    ModelInForce,
+    RequestResponder,
+    TransactionScorer,
+)
 from cardsieve.streaming.storing import PredictionMerger, VerificationMerger
 
 
@@ -107,15 +112,16 @@ def train(
     rows = read_payments(spark, payments, file_format)
     if first_rows is not None:
         rows = rows.orderBy(ROW_ID).limit(first_rows)
+    if file_format == "csv":
+        rows = materialize(rows.select(*NUMERIC_COLUMNS))
     settings = TrainingSettings(
         ForestSettings(trees, min_leaf_share=min_leaf_share, seed=forest_seed),
         split_seed=split_seed,
         oversampling_seed=oversampling_seed,
         author=author,
     )
-    return Trainer(ModelRegistry(spark, models), models, settings).train(
-        with_unique_index(rows)
-    ).summary
+    trainer = Trainer(ModelRegistry(spark, models), models, settings)
+    return trainer.train(with_unique_index(rows)).summary
 
 
 def retrain(spark: SparkSession, payments: str, log: str, verifications: str, models: str) -> None:
@@ -185,7 +191,7 @@ def consume(
         _model(spark, models, version),
         folder,
         open_topic(spark, prediction_topic) if prediction_topic else None,
-        [DatabaseTable(spark, database)] if database else None,
+        [DatabaseTable(spark, database, SCORED_KEY)] if database else None,
     )
     _keep_running(spark, every, scorer)
 
@@ -289,9 +295,8 @@ def check_drift(
     exclude: str = "",
 ) -> DataFrame:
     """Test the newest unchecked export against the CSV baseline, leaving out some columns."""
-    return _inspector(spark, baseline, folder, threshold, exclude).inspect_newest(
-        DropFolder(spark, exports)
-    )
+    inspector = _inspector(spark, baseline, folder, threshold, exclude)
+    return inspector.inspect_newest(DropFolder(spark, exports))
 
 
 def watch_drift(
@@ -364,6 +369,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, and show its result if it has one."""
     options = vars(_parser().parse_args(arguments))
     function = options.pop("function")
     result = function(start_session(), **options)

@@ -46,7 +46,8 @@ def parsed(text: str, kind: str) -> str:
     """
     if kind == "string":
         return text
-    number = f"try_cast({text} AS {kind})"
     if kind == "bigint":
-        return number
-    return f"CASE WHEN {text} RLIKE r'{_DECIMAL_NOTATION}' THEN {finite_or_null(number)} END"
+        return f"try_cast({text} AS bigint)"
+    number = f"try_cast(CASE WHEN {text} RLIKE r'{_DECIMAL_NOTATION}' THEN {text} END AS double)"
+    # An overflow to infinity becomes NaN here. Unlike a condition, this lets Spark parse just once.
+    return f"nanvl({number} + 0D * {number}, NULL)"

@@ -19,6 +19,8 @@ DECISION_THRESHOLD = 0.5
 
 
 class Classifier(Protocol):
+    """What a model needs of its classifier. The registry finds the loader by ``kind``."""
+
     kind: str
 
     def with_score(self, rows: DataFrame, inputs: Sequence[str]) -> DataFrame:

@@ -17,6 +17,8 @@ _CLASSIFIERS = {kind.kind: kind for kind in (Forest, MLlibClassifier)}
 
 
 class ModelSource(Protocol):
+    """A place that scoring jobs can load versions from."""
+
     def created(self) -> dict[int, datetime]:
         """Every version, with the UTC time at which it was registered."""
 
@@ -79,7 +81,7 @@ class ModelRegistry:
         )
 
     def register(self, model: FraudModel) -> FraudModel:
-        """Save a model as the next version. It serves only after :meth:`serve`."""
+        """Save a model as the next version. A version chosen by :meth:`serve` goes on serving."""
         now = datetime.now(UTC).replace(tzinfo=None)
         return self._save(
             replace(model, version=max(self._numbers(""), default=0) + 1, created_at=now)

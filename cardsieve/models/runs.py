@@ -38,6 +38,8 @@ class Run:
 
 
 class RunTable(AppendTable):
+    """A long table in which each kind of record fills its own value column."""
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, RUN_TYPES)
 

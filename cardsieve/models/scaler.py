@@ -23,6 +23,8 @@ def z_name(feature: str) -> str:
 
 @dataclass(frozen=True)
 class ModelInput:
+    """A feature, the type it had in training, and its mean and population deviation there."""
+
     feature: str
     data_type: str
     mean: float

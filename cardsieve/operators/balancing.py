@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from cardsieve.functions.sql_text import listed, quoted
-from cardsieve.operators.joins import lookup_join
+from cardsieve.operators.joins import broadcast_if_small, lookup_join
 from cardsieve.operators.neighbours import NEIGHBOURS, nearest_neighbours
 from cardsieve.operators.ordering import with_position
 from cardsieve.operators.sampling import by_class
@@ -40,6 +40,7 @@ def minority_label(sizes: Mapping[int, int]) -> int:
 
 
 def minority_rows(rows: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
+    """The rows of the rarer class."""
     return rows.where(f"{LABEL} = {minority_label(sizes)}")
 
 
@@ -74,7 +75,7 @@ def synthetic_rows(
         pairs, points.toDF("neighbour_id", "finish"), "neighbour_id", ROW_ID, sizes[label]
     )
     lines = ended.join(parents, ROW_ID).selectExpr(
-        "*", f"parent_no * {k} + neighbour_rank - 1 AS line"
+        ROW_ID, "neighbour_id", "start", "finish", f"parent_no * {k} + neighbour_rank - 1 AS line"
     )
 
     tasks = max(core_count(spark), needed // _DRAWS_PER_TASK)
@@ -83,7 +84,7 @@ def synthetic_rows(
         f"pmod(xxhash64({seed}L, 'line', id), {sizes[label] * k}L) AS line",
         f"shiftrightunsigned(xxhash64({seed}L, 'gap', id), 11) / {2**53}D AS gap",
     )
-    return draws.join(materialize(lines), "line").selectExpr(
+    return draws.join(broadcast_if_small(materialize(lines), sizes[label] * k), "line").selectExpr(
         "synthetic_no",
         f"{label}L AS {LABEL}",
         f"{ROW_ID} AS parent_id",

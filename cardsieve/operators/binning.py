@@ -1,7 +1,5 @@
 """Placing values among sorted cuts, by a binary search that runs in generated code."""
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,10 +24,3 @@ def with_bin(rows: DataFrame, value: str, edges: Column, most_edges: int) -> Dat
     Each edge has a bin of its own, so a value that fills much of a column is counted exactly.
     """
     return with_search(rows, value, edges, most_edges, "2 * _found - int(_on_cut) AS bin")
-
-
-def quantile_edges(value: str, count: int) -> str:
-    """Aggregate: up to ``count`` rising edges, at most ``1.25 / count`` of the rows apart."""
-    shares = json.dumps([edge / (count + 1) for edge in range(1, count + 1)])
-    quantiles = f"percentile_approx({value}, from_json('{shares}', 'array<double>'), {8 * count})"
-    return f"array_distinct({quantiles})"

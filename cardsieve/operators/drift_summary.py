@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.sql_text import named, quoted
-from cardsieve.operators.binning import quantile_edges, with_bin
+from cardsieve.operators.binning import with_bin
 from cardsieve.operators.columns import finite_values
 from cardsieve.operators.drift import SMALLEST_SCALE, compare_numbers
-from cardsieve.operators.moments import exact_deviation, exact_mean, finite_doubles, per_column
+from cardsieve.operators.moments import column_moments, exact_mean
+from cardsieve.operators.sketches import quantile_edges
 from cardsieve.sources.scratch import materialize
 from cardsieve.sources.tables import write_table
 
@@ -27,20 +28,17 @@ _GRID_STEP = 0.01
 
 
 def _condense(values: DataFrame, grid: DataFrame) -> DataFrame:
+    """The mean ``value`` and the count ``n`` of each cell, with its column's name in ``source``."""
     keys = values.drop("value").columns
     # The grid has one row per column.
-    binned = with_bin(
-        values.join(F.broadcast(grid), "column_name"), "value", F.col("edges"), _QUANTILE_EDGES
-    )
+    with_grid = values.join(F.broadcast(grid), "column_name")
     z = "((value - mean) / scale)"
-    cells = binned.selectExpr(
-        *keys, "value", "bin", f"floor(sign({z}) * asinh(abs({z})) / {_GRID_STEP}D) AS step"
-    )
-    means = cells.groupBy(*keys, "bin", "step").agg(
-        *named(centre=exact_mean("value"), n="count(*)")
-    )
-    return means.selectExpr(*keys, "centre AS value", "n").withColumnRenamed(
-        "column_name", "source"
+    return (
+        with_bin(with_grid, "value", F.col("edges"), _QUANTILE_EDGES)
+        .groupBy(*keys, "bin", *named(step=f"floor(sign({z}) * asinh(abs({z})) / {_GRID_STEP}D)"))
+        .agg(*named(centre=exact_mean("value"), n="count(*)"))
+        .selectExpr(*keys, "centre AS value", "n")
+        .withColumnRenamed("column_name", "source")
     )
 
 
@@ -52,25 +50,22 @@ class BaselineSummary:
 
     @classmethod
     def write(cls, baseline: DataFrame, columns: Sequence[str], folder: str) -> "BaselineSummary":
-        cuts = per_column(
-            finite_doubles(baseline, columns),
-            columns,
-            mean=exact_mean("{0}"),
-            scale=f"greatest({exact_deviation('{0}', 'stddev_pop')}, {SMALLEST_SCALE}D)",
-            edges=quantile_edges("{0}", _QUANTILE_EDGES),
-        )
-        grid = write_table(cuts, f"{folder}/grid")
-        return cls(
-            grid, write_table(_condense(finite_values(baseline, columns), grid), f"{folder}/cells")
+        scales = column_moments(baseline, columns, deviation="stddev_pop").selectExpr(
+            "column_name", "mean", f"greatest(std, {SMALLEST_SCALE}D) AS scale"
         )
+        edges = quantile_edges(baseline, columns, _QUANTILE_EDGES)
+        grid = write_table(scales.join(edges, "column_name"), f"{folder}/grid")
+        cells = _condense(finite_values(baseline, columns), grid)
+        return cls(grid, write_table(cells, f"{folder}/cells"))
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "BaselineSummary":
         return cls(spark.read.parquet(f"{folder}/grid"), spark.read.parquet(f"{folder}/cells"))
 
-    def compare(self, current: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    def compare(
+        self, current: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()
+    ) -> DataFrame:
         """Estimates of ``ks`` and ``wasserstein`` per group and column, in one pass."""
-        columns = [name for (name,) in self._grid.select("column_name").collect()]
         cells = materialize(_condense(finite_values(current, columns, groups), self._grid))
         measured = compare_numbers(self._cells, cells, ["value"], groups, ["source"], weight="n")
         return measured.selectExpr(

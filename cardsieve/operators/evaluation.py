@@ -3,6 +3,7 @@
 Fraud (1) is the positive class, and a metric whose denominator is 0 is 0.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,11 +11,11 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.numbers import is_finite, ratio_or_zero, rounded_ratio
 from cardsieve.functions.sql_text import named, quoted
-from cardsieve.operators.binning import quantile_edges, with_bin
+from cardsieve.operators.binning import with_bin
 from cardsieve.operators.columns import labelled, melt
 from cardsieve.operators.ordering import running_totals, with_position
+from cardsieve.operators.sketches import quantile_edges
 from cardsieve.schema import LABEL
-from cardsieve.session import few_partitions
 from cardsieve.sources.scratch import materialize
 from cardsieve.sources.tables import small_table
 
@@ -140,12 +141,9 @@ def roc_estimate(predictions: DataFrame) -> DataFrame:
     about a thousandth of the false positives wide, and that bounds the error.
     """
     scored = _scored(predictions).select(LABEL, "score")
-    sound = few_partitions(scored.where(f"{LABEL} = 0"))
-    (edges,) = sound.selectExpr(f"to_json({quantile_edges('score', _ROC_EDGES)})").first()
-    binned = with_bin(
-        scored, "score", F.from_json(F.lit(edges or "[]"), "array<double>"), _ROC_EDGES
-    )
-    bins = binned.groupBy("bin").agg(*named(**_CLASS_COUNTS))
+    cuts = quantile_edges(scored.where(f"{LABEL} = 0"), ["score"], _ROC_EDGES).first()
+    edges = F.from_json(F.lit(json.dumps(cuts.edges if cuts else [])), "array<double>")
+    bins = with_bin(scored, "score", edges, _ROC_EDGES).groupBy("bin").agg(*named(**_CLASS_COUNTS))
     # The windows see at most two bins per quantile.
     segments = bins.selectExpr(
         "positives AS rise",
@@ -158,9 +156,8 @@ def roc_estimate(predictions: DataFrame) -> DataFrame:
     measured = segments.selectExpr(
         "*", "sum(run * (tp + rise / 2)) OVER () / positives / negatives AS roc_auc"
     )
-    reached = measured.selectExpr("*", "explode(sequence(0, 100)) AS fpr_pct").where(
-        "100 * fp <= fpr_pct * negatives"
-    )
+    percents = measured.selectExpr("*", "explode(sequence(0, 100)) AS fpr_pct")
+    reached = percents.where("100 * fp <= fpr_pct * negatives")
     along = "least(1D, try_divide(fpr_pct * negatives - 100 * fp, 100 * run))"
     curve = reached.groupBy("fpr_pct", "roc_auc", *_CLASS_COUNTS).agg(
         *named(tpr=f"max((tp + rise * {along}) / positives)")

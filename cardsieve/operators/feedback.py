@@ -103,9 +103,8 @@ def weekly_triggers(
     def steps_in(rows: str) -> str:
         return f"({rows}) * {step.denominator} div {step.numerator}"
 
-    return weeks.selectExpr(
-        "*", "sum(new_rows) OVER (ORDER BY week_start) AS new_rows_total"
-    ).selectExpr(
+    so_far = weeks.selectExpr("*", "sum(new_rows) OVER (ORDER BY week_start) AS new_rows_total")
+    return so_far.selectExpr(
         "*",
         f"coalesce(accuracy < {floor!r}D, false) AS on_accuracy",
         f"{steps_in('new_rows_total')} > {steps_in('new_rows_total - new_rows')} AS on_new_data",
@@ -165,7 +164,7 @@ def awaiting_review(predictions: DataFrame, verifications: DataFrame) -> DataFra
         *details,
         "payments_upto AS earlier_payments",
         "frauds_upto AS earlier_frauds",
-        f"coalesce(-{finite_or_null('score')}, double('inf')) AS calm",
+        f"coalesce(-{finite_or_null('score')}, double('inf')) AS falling_score",
     )
-    ranked = with_position(materialize(waiting), "queue_rank", ["calm", "log_id"], start=1)
+    ranked = with_position(materialize(waiting), "queue_rank", ["falling_score", "log_id"], start=1)
     return ranked.select("log_id", "queue_rank", *details, "earlier_payments", "earlier_frauds")

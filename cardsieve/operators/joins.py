@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.sql_text import named, quoted
-from cardsieve.session import core_count, few_partitions
+from cardsieve.operators.sketches import frequent_values
+from cardsieve.session import core_count
 
 # The most rows of a narrow table that are sent to every executor.
 BROADCAST_ROWS = 200_000
@@ -35,12 +36,9 @@ def join_groups(
 
 
 def _hot_key_hashes(rows: DataFrame, key: str) -> list[int]:
-    most = round(1 / _HOT_KEY_SHARE)
-    hashes = few_partitions(rows.selectExpr(f"xxhash64({quoted(key)}) AS hash"))
-    total, frequent = hashes.selectExpr(
-        "count(*)", f"approx_top_k(hash, {most}, {8 * most})"
-    ).first()
-    return [item for item, count in frequent if count >= max(_HOT_KEY_ROWS, _HOT_KEY_SHARE * total)]
+    hashes = rows.selectExpr(f"xxhash64({quoted(key)}) AS hash")
+    frequent = frequent_values(hashes, ["hash"], _HOT_KEY_SHARE)
+    return [int(row.value) for row in frequent.where(f"est_count >= {_HOT_KEY_ROWS}").collect()]
 
 
 def lookup_join(

@@ -23,8 +23,6 @@ from cardsieve.session import core_count
 from cardsieve.sources.scratch import materialize
 
 NEIGHBOURS = 5
-# A thoroughness that saves most visits and still finds well over nine in ten true neighbours.
-QUICK_SEARCH = 0.6
 _SMALLEST_CELL_POINTS = 512
 _LARGEST_CELL_POINTS = 32_768
 _MAX_CELLS = 2**16
@@ -41,12 +39,11 @@ def _divide_space(
     per_cell = max(_SAMPLED_POINTS_PER_CELL, 4 * k)
     share = min(1.0, per_cell / max(cell_points, count / _MAX_CELLS))
     sample = points.sample(fraction=share, seed=0).select("point").toArrow()["point"]
-    return Cells(
-        sample.combine_chunks().flatten().to_numpy().reshape(-1, dimensions), k + 1, per_cell
-    )
+    coordinates = sample.combine_chunks().flatten().to_numpy().reshape(-1, dimensions)
+    return Cells(coordinates, smallest=k + 1, largest=per_cell)
 
 
-def _plan_visits(points: DataFrame, cells: Cells, k: int, thoroughness: float) -> DataFrame:
+def _plan_visits(points: DataFrame, cells: Cells, k: int, recall: float) -> DataFrame:
     """One row per point and cell to be searched for it, with the point's ``reach`` and ``home``."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,10 +54,14 @@ def _plan_visits(points: DataFrame, cells: Cells, k: int, thoroughness: float) -
     def visit(members: pa.Table) -> pa.Table:
         ids, coordinates = ids_and_points(members)
         reach = Members(ids, coordinates, k).own_reach()
-        visited, visitors = zip(*cells.within(coordinates, thoroughness * reach))
+        visited, visitors = zip(*cells.within(coordinates, reach))
         cell = np.repeat(np.array(visited, np.int32), [len(rows) for rows in visitors])
-        visits = members.append_column("reach", pa.array(reach)).take(np.concatenate(visitors))
-        return visits.append_column("cell", pa.array(cell))
+        visitor = np.concatenate(visitors)
+        excused = int((1 - recall) * len(ids)) if len(ids) > k else 0
+        stay_home = np.lexsort((ids, -np.bincount(visitor)))[:excused]
+        made = (cell == members["home"][0].as_py()) | ~np.isin(visitor, stay_home)
+        visits = members.append_column("reach", pa.array(reach)).take(visitor[made])
+        return visits.append_column("cell", pa.array(cell[made]))
 
     placed_schema = f"{ROW_ID} bigint, point array<double>, home int"
     placed = points.mapInArrow(place, placed_schema).repartition(_tasks(points, cells), "home")
@@ -89,6 +90,7 @@ def _candidates(visits: DataFrame, cells: Cells, k: int, visits_per_task: int) -
     visitors = loaded.selectExpr(
         "cell", f"pmod(hash({ROW_ID}), shards) AS shard", ROW_ID, "point", "reach"
     )
+    # Renaming gives each side its own columns, which a cogroup of one table with itself needs.
     members, visitors = (
         side.toDF(*side.columns)
         .repartition(_tasks(visits, cells), "cell", "shard")
@@ -114,7 +116,7 @@ def nearest_neighbours(
     rows: DataFrame,
     columns: Sequence[str],
     k: int = NEIGHBOURS,
-    thoroughness: float = 1.0,
+    recall: float = 1.0,
     cell_points: int | None = None,
     visits_per_task: int = _VISITS_PER_TASK,
 ) -> DataFrame:
@@ -123,8 +125,8 @@ def nearest_neighbours(
     Returns ``row_id``, ``neighbour_rank`` (from 1), ``neighbour_id`` and ``distance``. Distances
     that agree to nine places tie, and the lower id comes first.
 
-    The result is exact at a ``thoroughness`` of 1. Below that a point visits only the cells
-    within this fraction of its reach; it still gets ``k`` neighbours with their true distances.
+    At least the share ``recall`` of the rows get exactly their nearest neighbours. The others, in
+    each cell those with the most cells to visit, get the nearest within their own cell.
     """
     points = rows.selectExpr(ROW_ID, f"array({listed(columns)}) AS point")
     numbered = points.selectExpr(
@@ -135,7 +137,7 @@ def nearest_neighbours(
     count, long_runs = kept.selectExpr("count(*)", f"count_if(copy = {k + 1})").first()
 
     cells = _divide_space(kept, count, len(columns), k, cell_points)
-    visits = materialize(_plan_visits(kept.drop("copy"), cells, k, thoroughness))
+    visits = materialize(_plan_visits(kept.drop("copy"), cells, k, recall))
     closeness = f"floor(distance * {TIE_SCALE}D + 0.5D), neighbour_id"
     ranked = _candidates(visits, cells, k, visits_per_task).selectExpr(
         ROW_ID,

@@ -15,13 +15,12 @@ from cardsieve.operators.columns import (
 )
 from cardsieve.operators.distributions import exact_quantiles
 from cardsieve.operators.joins import broadcast_if_small, join_groups
-from cardsieve.operators.moments import column_moments
+from cardsieve.operators.moments import QUARTILES, column_moments
 from cardsieve.operators.ordering import with_position
 from cardsieve.schema import LABEL
 from cardsieve.sources.scratch import materialize
 from cardsieve.sources.tables import small_table
 
-QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 NUMBER_STATISTICS = ("mean", "std", "min_value", *QUARTILES, "max_value")
 _STATISTIC_TYPES = {
     **dict.fromkeys(NUMBER_STATISTICS, "double"),
@@ -64,24 +63,23 @@ def _describe_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def missing_shares(rows: DataFrame) -> DataFrame:
-    """For every column, the table's row count and the percentage of null or NaN cells."""
+def _gap_counts(rows: DataFrame) -> DataFrame:
+    """For every column the table's ``n_rows``, and for floats the ``infinite`` cells among them."""
+    floats = [name for name, kind in rows.dtypes if kind in ("float", "double")]
 
-    def missing(name: str, kind: str) -> str:
-        not_a_number = f" OR isnan({quoted(name)})" if kind in ("float", "double") else ""
-        count = f"count_if({quoted(name)} IS NULL{not_a_number})"
-        return f"struct({text_literal(name)} AS column_name, {count} AS missing)"
+    def entry(name: str) -> str:
+        infinite = f"count_if(abs({quoted(name)}) = double('inf'))" if name in floats else "0L"
+        return f"struct({text_literal(name)} AS column_name, {infinite} AS infinite)"
 
-    per_column = ", ".join(missing(name, kind) for name, kind in rows.dtypes)
-    return (
-        rows.selectExpr("count(*) AS n_rows", f"array({per_column}) AS gaps")
-        .selectExpr("n_rows", "inline(gaps)")
-        .selectExpr("column_name", "n_rows", "try_divide(100 * missing, n_rows) AS null_pct")
-    )
+    entries = f"array({', '.join(map(entry, rows.columns))}) AS entries"
+    return rows.selectExpr("count(*) AS n_rows", entries).selectExpr("n_rows", "inline(entries)")
 
 
 def profile(rows: DataFrame) -> DataFrame:
-    """One row per column: its gaps, and the statistics that suit numbers or text."""
+    """One row per column: its share of null or NaN cells, and the statistics that suit its type.
+
+    ``n`` counts a numeric column's finite values and any other column's non-null ones.
+    """
     numbers = numeric_columns(rows)
     texts = [name for name in rows.columns if name not in numbers]
     layout = {"column_name": "string", "n": "bigint", **_STATISTIC_TYPES}
@@ -90,16 +88,18 @@ def profile(rows: DataFrame) -> DataFrame:
         parts.append(describe(rows, numbers))
     if texts:
         parts.append(_describe_text(rows, texts))
-    described = missing_shares(rows).join(union_all(parts), "column_name", "left")
     is_text = f"array_contains({text_array(texts)}, column_name)"
     counts = {
+        "null_pct": F.expr("try_divide(100 * (n_rows - coalesce(n, 0) - infinite), n_rows)"),
         "n": F.expr("coalesce(n, 0)"),
         "n_unique": F.expr(f"CASE WHEN {is_text} THEN coalesce(n_unique, 0) END"),
     }
+    described = _gap_counts(rows).join(union_all(parts), "column_name", "left")
     return described.withColumns(counts).selectExpr(*PROFILE_TYPES)
 
 
 def table_shape(rows: DataFrame) -> DataFrame:
+    """One row with the numbers of rows and columns."""
     return rows.selectExpr("count(*) AS n_rows", f"{len(rows.columns)} AS n_columns")
 
 

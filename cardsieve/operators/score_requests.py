@@ -58,6 +58,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
 
 
 def invalid_requests(checked: DataFrame) -> DataFrame:
+    """The requests for which :func:`check_requests` found a fault."""
     return checked.where("reason IS NOT NULL").selectExpr(*INVALID_REQUEST_TYPES)
 
 

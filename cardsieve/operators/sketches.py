@@ -1,47 +1,93 @@
 """One-pass summaries with a stated error, for tables too large for the exact profile."""
 
+import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from cardsieve.functions.sql_text import named
+from cardsieve.functions.sql_text import named, quoted
 from cardsieve.functions.times import utc_month
-from cardsieve.operators.moments import finite_doubles, per_column
-from cardsieve.operators.profiling import QUARTILES
-from cardsieve.session import few_partitions
+from cardsieve.operators.moments import QUARTILES, finite_doubles, per_column
+from cardsieve.session import core_count
+from cardsieve.sources.tables import small_table
 
 # 2^14 registers give a standard error of 0.8%.
 _DISTINCT_SKETCH_BITS = 14
+# A KLL sketch of this size has a standard error below 0.0001 of the ranks.
+_QUANTILE_SKETCH_SIZE = 16_384
+_SKETCHES_PER_MERGE = 128
 
 
-def quartile_estimates(
-    rows: DataFrame, columns: Sequence[str], rank_error: float = 0.001
+def _sketched(
+    rows: DataFrame, columns: Sequence[str], group: Sequence[str] = (), **sketches: tuple[str, str]
 ) -> DataFrame:
-    """Exact counts and extremes, and quartiles whose rank is off by at most ``rank_error``."""
-    shares = ", ".join(f"{share}D" for share in QUARTILES.values())
-    summaries = per_column(
-        finite_doubles(few_partitions(rows), columns),
+    """The non-null count ``n`` and some sketches of each column, given as (build, merge).
+
+    A few tasks per core build the sketches, and these are merged in two steps, so no task has to
+    merge many of them however large the table is.
+    """
+    sketches = {"n": ("count({0})", "sum({0})"), **sketches}
+    bundled = rows.coalesce(4 * core_count(rows.sparkSession)).selectExpr(
+        *map(quoted, [*group, *columns]),
+        f"spark_partition_id() div {_SKETCHES_PER_MERGE} AS bundle",
+    )
+    builds = {name: build for name, (build, _) in sketches.items()}
+    merges = {name: merge.format(name) for name, (_, merge) in sketches.items()}
+    bundles = per_column(bundled, columns, [*group, "bundle"], **builds)
+    return bundles.groupBy(*group, "column_name").agg(*named(**merges))
+
+
+def quantile_estimates(
+    rows: DataFrame, columns: Sequence[str], shares: Iterable[float]
+) -> DataFrame:
+    """For each column with finite values: their count, their extremes and a list of ``quantiles``.
+
+    Each quantile is a value of the column whose rank is off by less than 0.0005.
+    """
+    summaries = _sketched(
+        finite_doubles(rows, columns),
         columns,
-        n="count({0})",
-        min_value="min({0})",
-        max_value="max({0})",
-        quartiles=f"percentile_approx({{0}}, array({shares}), {math.ceil(4 / rank_error)})",
+        min_value=("min({0})", "min({0})"),
+        max_value=("max({0})", "max({0})"),
+        sketch=(
+            f"kll_sketch_agg_double({{0}}, {_QUANTILE_SKETCH_SIZE})",
+            "kll_merge_agg_double({0})",
+        ),
+    )
+    wanted = f"from_json('{json.dumps(list(shares))}', 'array<double>')"
+    quantiles = f"CASE WHEN n > 0 THEN kll_sketch_get_quantile_double(sketch, {wanted}) END"
+    return summaries.where("n > 0").selectExpr("* EXCEPT (sketch)", f"{quantiles} AS quantiles")
+
+
+def quantile_edges(rows: DataFrame, columns: Sequence[str], count: int) -> DataFrame:
+    """Up to ``count`` rising ``edges`` that cut each column into parts of nearly equal size."""
+    estimates = quantile_estimates(rows, columns, (at / (count + 1) for at in range(1, count + 1)))
+    # Adding zero turns a negative zero into the same edge as zero.
+    edges = "array_distinct(transform(quantiles, edge -> edge + 0D))"
+    return estimates.selectExpr("column_name", f"{edges} AS edges")
+
+
+def quartile_estimates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Exact counts and extremes and estimated quartiles, for empty columns too."""
+    names = [{"column_name": name} for name in columns]
+    every_column = small_table(rows.sparkSession, names, {"column_name": "string"})
+    estimates = quantile_estimates(rows, columns, QUARTILES.values())
+    quartiles = [f"quantiles[{at}] AS {name}" for at, name in enumerate(QUARTILES)]
+    return every_column.join(estimates, "column_name", "left").selectExpr(
+        "column_name", "coalesce(n, 0) AS n", "min_value", *quartiles, "max_value"
     )
-    quartiles = [f"quartiles[{at}] AS {name}" for at, name in enumerate(QUARTILES)]
-    return summaries.selectExpr("column_name", "n", "min_value", *quartiles, "max_value")
 
 
 def monthly_distinct_sketches(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """A HyperLogLog sketch and an exact count of non-null values, per column and payment month."""
     # Values are hashed first because the sketch would skip an empty string.
     hashed = "CASE WHEN {0} IS NOT NULL THEN xxhash64({0}) END"
-    sketches = per_column(
-        few_partitions(rows).selectExpr("*", f"{utc_month('unix_time')} AS month"),
+    sketches = _sketched(
+        rows.selectExpr("*", f"{utc_month('unix_time')} AS month"),
         columns,
         ["month"],
-        n="count({0})",
-        sketch=f"hll_sketch_agg({hashed}, {_DISTINCT_SKETCH_BITS})",
+        sketch=(f"hll_sketch_agg({hashed}, {_DISTINCT_SKETCH_BITS})", "hll_union_agg({0})"),
     )
     return sketches.selectExpr(
         "coalesce(left(string(month), 7), 'unknown') AS period", "column_name", "n", "sketch"
@@ -50,28 +96,22 @@ def monthly_distinct_sketches(rows: DataFrame, columns: Sequence[str]) -> DataFr
 
 def distinct_estimates(sketches: DataFrame) -> DataFrame:
     """Combine stored sketches into distinct counts for each period and for the period ``all``."""
-    both = sketches.selectExpr(
-        "explode(array(period, 'all')) AS period", "column_name", "n", "sketch"
-    )
+    both = sketches.selectExpr("* EXCEPT (period)", "explode(array(period, 'all')) AS period")
     estimate = "least(sum(n), hll_sketch_estimate(hll_union_agg(sketch)))"
     return both.groupBy("period", "column_name").agg(*named(n="sum(n)", n_unique=estimate))
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
-    """Every value that fills more than ``share`` of a column, and none below half of that.
+    """Every value, as text, that fills more than ``share`` of a column, and none below half that.
 
     The sketch keeps a fixed number of counters, enough for an error under a quarter of ``share``.
     """
     candidates = math.ceil(2 / share)
-    sketch = f"approx_top_k(string({{0}}), {candidates}, {10 * candidates})"
-    summaries = per_column(
-        few_partitions(rows),
-        columns,
-        n="count({0})",
-        top=sketch + " FILTER (WHERE {0} IS NOT NULL)",
-    )
+    counters = 10 * candidates
+    build = f"approx_top_k_accumulate(string({{0}}), {counters}) FILTER (WHERE {{0}} IS NOT NULL)"
     return (
-        summaries.selectExpr("column_name", "n", "inline(top)")
+        _sketched(rows, columns, sketch=(build, f"approx_top_k_combine({{0}}, {counters})"))
+        .selectExpr("column_name", "n", f"inline(approx_top_k_estimate(sketch, {candidates}))")
         .where(f"count > {0.75 * share!r}D * n")
         .selectExpr("column_name", "item AS value", "n", "count AS est_count")
     )

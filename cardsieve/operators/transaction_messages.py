@@ -138,10 +138,12 @@ def unpack_messages(messages: DataFrame) -> DataFrame:
 
 
 def accepted_payments(unpacked: DataFrame) -> DataFrame:
+    """The unpacked rows that are payments."""
     return unpacked.where("row_pos IS NOT NULL").drop("reason", "msg_value")
 
 
 def rejected_messages(unpacked: DataFrame) -> DataFrame:
+    """The unpacked rows that stand for a rejected message, ready for quarantine."""
     return unpacked.where("reason IS NOT NULL").selectExpr(*REJECTED_TYPES)
 
 

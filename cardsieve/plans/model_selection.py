@@ -54,10 +54,8 @@ def run_trials(spark: SparkSession, trials: Sequence[Trial], **fact_types: str)
     ]
     together = union_all([small_table(spark, [], _SCORED_TYPES), *scored])
     results = evaluate(score_counts(together, ["trial"]), ["trial"])
-    report = small_table(spark, facts, {"trial": "int", **fact_types}).join(
-        results, "trial", "left"
-    )
-    return report.select(*fact_types, *OUTCOMES, "f1", "roc_auc")
+    planned = small_table(spark, facts, {"trial": "int", **fact_types})
+    return planned.join(results, "trial", "left").select(*fact_types, *OUTCOMES, "f1", "roc_auc")
 
 
 def _weighted_forest(

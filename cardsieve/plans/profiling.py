@@ -15,7 +15,7 @@ _REPORTS = {"profile": profile, "shape": table_shape, "class_balance": fraud_sha
 def write_profile(payments: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Write the tables ``profile``, ``shape`` and ``class_balance``, and return them by name."""
     spark, rows = payments.sparkSession, lowercase_columns(payments)
-    with scratch_scope(spark):
+    with scratch_scope():
         written = side_by_side(
             spark, lambda name: write_table(_REPORTS[name](rows), f"{folder}/{name}"), _REPORTS
         )

@@ -100,7 +100,7 @@ def retrain(
     current = registry.serving_model()
     if registry.serving_version() is None:
         registry.serve(current.version, "greatest version before retraining")
-    with scratch_scope(registry.spark):
+    with scratch_scope():
         additions = confirmed_additions(training, predictions, verifications)
         extended = write_table(
             with_additions(training, additions), f"{trainer.artifacts(run.run_id)}/training_set"

@@ -35,7 +35,7 @@ class RequestDesk:
 
     def answer(self, requests: DataFrame, label: str | None = None) -> None:
         """Deal with each request once, also if it was part of an earlier call."""
-        with scratch_scope(requests.sparkSession):
+        with scratch_scope():
             checked = materialize(check_requests(requests))
             invalid = not_yet_in(invalid_requests(checked), self.quarantine.read(), "request_id")
             self.quarantine.write(invalid, label)

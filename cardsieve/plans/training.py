@@ -56,6 +56,8 @@ SUMMARY_TYPES = {
 
 @dataclass(frozen=True)
 class TrainingSettings:
+    """Everything that, together with the data, determines a training run."""
+
     forest: ForestSettings = ForestSettings()
     test_share: Fraction = TEST_SHARE
     split_seed: int = SPLIT_SEED
@@ -81,9 +83,8 @@ class BalancedSet:
     ) -> "BalancedSet":
         scaler = Scaler.fit(train, feature_columns(train))
         real = scaler.transform(train)
-        made = synthetic_rows(real, scaler.z_columns, sizes, seed).select(
-            "synthetic_no", LABEL, *scaler.z_columns
-        )
+        made = synthetic_rows(real, scaler.z_columns, sizes, seed)
+        made = made.select("synthetic_no", LABEL, *scaler.z_columns)
         rows = union_all(
             [real.selectExpr("*", "false AS synthetic"), made.selectExpr("*", "true AS synthetic")]
         )
@@ -104,10 +105,9 @@ def fit_weighted_forest(
 
 def fit_model(split: Split, settings: TrainingSettings = TrainingSettings()) -> FraudModel:
     """Scale, balance and fit the training side of a split."""
-    with scratch_scope(split.rows.sparkSession):
-        return BalancedSet.of(split.train, split.train_sizes, settings.oversampling_seed).fit(
-            settings.forest
-        )
+    with scratch_scope():
+        balanced = BalancedSet.of(split.train, split.train_sizes, settings.oversampling_seed)
+        return balanced.fit(settings.forest)
 
 
 def write_training_set(
@@ -115,7 +115,7 @@ def write_training_set(
 ) -> tuple[DataFrame, DataFrame]:
     """Store and return the balanced ``train`` table and the ``test`` table; save their scaler."""
     spark = payments.sparkSession
-    with scratch_scope(spark):
+    with scratch_scope():
         split = settings.split(payments)
         balanced = BalancedSet.of(split.train, split.train_sizes, settings.oversampling_seed)
         balanced.scaler.save(spark, f"{folder}/scaler.json")
@@ -125,6 +125,8 @@ def write_training_set(
 
 @dataclass(frozen=True)
 class TrainingResult:
+    """The registered model, the split it was trained on, and one row of sizes and metrics."""
+
     model: FraudModel
     split: Split
     summary: DataFrame
@@ -145,9 +147,9 @@ class Trainer:
         return f"{self._folder}/artifacts/{run_id}"
 
     def train(self, payments: DataFrame, run: Run | None = None) -> TrainingResult:
-        """Fit, evaluate and register the next version. Which version serves does not change."""
-        spark, run = payments.sparkSession, run or Run()
-        with run.timed("total_run_time"), scratch_scope(spark):
+        """Fit, evaluate and register the next version, without deploying it."""
+        run = run or Run()
+        with run.timed("total_run_time"), scratch_scope():
             with run.timed("preprocess_data_time"):
                 split = self.settings.split(payments)
                 balanced = BalancedSet.of(
@@ -168,9 +170,8 @@ class Trainer:
             run.metrics[name] = None if quality[metric] is None else round(quality[metric], 2)
         run.tags.update({"Author": self.settings.author, "OS": sys.platform})
         self.runs.record(run)
-        return TrainingResult(
-            model, split, small_table(spark, [sizes | quality.asDict()], SUMMARY_TYPES)
-        )
+        summary = small_table(payments.sparkSession, [sizes | quality.asDict()], SUMMARY_TYPES)
+        return TrainingResult(model, split, summary)
 
     @staticmethod
     def _evaluate(model: FraudModel, test: DataFrame, folder: str) -> Row:

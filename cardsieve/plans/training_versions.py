@@ -53,10 +53,9 @@ class TrainingSetVersions:
             f"struct({version} AS data_version, DATE '{cutoff}' AS cutoff)"
             for version, cutoff in enumerate(cutoffs, len(stored))
         )
-        known = verifications.selectExpr("*", f"inline(array({versions}))").where(
-            "date(confirmed_at) < cutoff"
-        )
-        with scratch_scope(self._spark):
+        per_version = verifications.selectExpr("*", f"inline(array({versions}))")
+        known = per_version.where("date(confirmed_at) < cutoff")
+        with scratch_scope():
             self._additions.write(
                 confirmed_additions(self._original.read(), predictions, known, ["data_version"])
             )

@@ -105,7 +105,7 @@ def approx_drift_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a compact summary of the baseline, and estimate each file's distances from it."""
     baseline, files = _sides(spark, data_dir)
     summary = BaselineSummary.write(baseline, NUMERIC_COLUMNS, new_folder(spark, "summary"))
-    distances = summary.compare(files, ["file_id"])
+    distances = summary.compare(files, NUMERIC_COLUMNS, ["file_id"])
     return distances.selectExpr(
         *_PAIR, "ks AS ks_statistic", *drift.distance_verdict("wasserstein")
     )

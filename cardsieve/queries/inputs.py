@@ -10,26 +10,32 @@ from cardsieve.sources.tables import read_table, stream_parquet, table_path
 
 
 def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed responses of the payments feed."""
     return stream_parquet(spark, table_path(data_dir, "feed_responses"), FEED_RESPONSE_TYPES)
 
 
 def transaction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived transaction topic, from its earliest offset."""
     return stream_parquet(spark, table_path(data_dir, "transaction_messages"), MESSAGE_TYPES)
 
 
 def prediction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived prediction topic, from its earliest offset."""
     return stream_parquet(spark, table_path(data_dir, "prediction_messages"), MESSAGE_TYPES)
 
 
 def request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged scoring requests."""
     return stream_parquet(spark, table_path(data_dir, "score_requests"), REQUEST_TYPES)
 
 
 def published_models(spark: SparkSession, data_dir: str) -> ModelTable:
+    """All published versions of the forest."""
     return ModelTable(read_table(spark, data_dir, "model_versions"))
 
 
 def current_model(spark: SparkSession, data_dir: str) -> FraudModel:
+    """The greatest published version."""
     return published_models(spark, data_dir).load()
 
 

@@ -10,7 +10,7 @@ from cardsieve.operators.balancing import minority_rows, synthetic_rows, with_cl
 from cardsieve.operators.class_balance import class_sizes
 from cardsieve.operators.columns import union_all, usable
 from cardsieve.operators.moments import column_moments
-from cardsieve.operators.neighbours import QUICK_SEARCH, nearest_neighbours
+from cardsieve.operators.neighbours import nearest_neighbours
 from cardsieve.operators.sampling import by_class, split_train_test
 from cardsieve.plans.drift_checks import draw_baseline
 from cardsieve.plans.training import write_training_set
@@ -65,10 +65,10 @@ def minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five near neighbours for each payment of the rarer class, from a search of fewer cells."""
+    """Five near neighbours for each payment of the rarer class, at least 90% of them exact."""
     rows = standardize_features(spark, data_dir)
     minority = minority_rows(rows, class_sizes(rows))
-    return nearest_neighbours(minority, _Z_COLUMNS, thoroughness=QUICK_SEARCH)
+    return nearest_neighbours(minority, _Z_COLUMNS, recall=0.9)
 
 
 def oversample_minority(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Applying the registered models to tables, requests and the live topic."""
 
+from collections.abc import Sequence
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,7 +27,7 @@ from cardsieve.sources.topics import FolderTopic
 from cardsieve.streaming.alerting import AlertFeed, EpisodeTracker
 from cardsieve.streaming.application import FeedToStore
 from cardsieve.streaming.monitoring import HourlyMetrics
-from cardsieve.streaming.scoring import ModelInForce, RequestResponder, TransactionScorer
+from cardsieve.streaming.scoring import ModelInForce, RequestResponder, RowSink, TransactionScorer
 
 SCORABLE_TABLES = ("card_transactions", "prediction_log", "drift_rows")
 _DRILL_BATCHES = 3
@@ -82,11 +84,13 @@ def reject_bad_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return invalid_requests(check_requests(read_table(spark, data_dir, "score_requests")))
 
 
-def _run_consumer(spark: SparkSession, data_dir: str) -> tuple[TransactionScorer, FolderTopic]:
+def _run_consumer(
+    spark: SparkSession, data_dir: str, tables: Sequence[RowSink] | None = None
+) -> tuple[TransactionScorer, FolderTopic]:
     folder = new_folder(spark, "scorer")
     topic = FolderTopic(spark, f"{folder}/topic")
     messages, model = transaction_stream(spark, data_dir), current_model(spark, data_dir)
-    return TransactionScorer(messages, model, folder, topic).run(), topic
+    return TransactionScorer(messages, model, folder, topic, tables).run(), topic
 
 
 def score_transaction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +101,7 @@ def score_transaction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_prediction_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the consumer over the transaction topic, and read the prediction topic back."""
-    _, topic = _run_consumer(spark, data_dir)
+    _, topic = _run_consumer(spark, data_dir, tables=[])
     counts = [f"int(headers['{name}']) AS {name}" for name in ("n_rows", "n_flagged")]
     return topic.read().selectExpr("msg_offset", "msg_key", *counts, "msg_value")
 

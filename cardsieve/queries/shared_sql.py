@@ -20,6 +20,7 @@ def cells(table: str, columns: Iterable[str], kind: str, keep: str = "") -> str:
 
 
 def finite_cells(table: str, columns: Iterable[str], keep: str = "") -> str:
+    """The :func:`cells` that are finite numbers."""
     return f"(FROM {cells(table, columns, 'DOUBLE', keep)} WHERE isfinite(value))"
 
 
@@ -32,10 +33,12 @@ def half_even(numerator: str, denominator: str, places: int) -> str:
 
 
 def ratio(numerator: str, denominator: str) -> str:
+    """A quotient that is 0 for a zero denominator."""
     return f"coalesce(({numerator}) / nullif({denominator}, 0), 0)"
 
 
 def outcomes(label: str = "is_fraud", predicted: str = "prediction") -> str:
+    """The aggregates ``tp``, ``fp``, ``fn`` and ``tn``."""
     cases = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
     return ", ".join(
         f"count(*) FILTER ({label} = {true} AND {predicted} = {said}) AS {name}"
@@ -48,6 +51,7 @@ F1 = f"""{ratio("2 * tp", "2 * tp + fp + fn")} AS f1"""
 
 
 def mid_rank(score: str, group: str) -> str:
+    """A row's rank by score, tied rows sharing their mean rank."""
     ties = f"count(*) OVER (PARTITION BY {group}, {score})"
     return f"rank() OVER (PARTITION BY {group} ORDER BY {score}) + ({ties} - 1) / 2 AS mid_rank"
 
@@ -95,6 +99,7 @@ def scored(rows: str, version: str = CURRENT_VERSION) -> str:
 
 
 def document(text: str) -> str:
+    """The text as JSON, or null."""
     return f"CASE WHEN json_valid({text}) THEN ({text})::JSON END"
 
 
@@ -109,6 +114,7 @@ def typed(cell: str, kind: str) -> str:
 
 
 def checked_messages(messages: str) -> str:
+    """The messages with their parsed frame and the ``reason`` to reject it, if any."""
     return f"""(
     SELECT *, {document("msg_value")} AS doc,
         doc ->> '$.data.columns[*]' AS names, (doc -> '$.data.data[*]') AS frame_rows,

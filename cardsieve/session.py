@@ -11,10 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Any session will do. These settings only save time in jobs that run many short steps.
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets streams reuse the generated code and the Python workers of the session that starts them.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def start_session(name: str = "cardsieve") -> SparkSession:
     """The running session, or a new one. No job depends on the session's time zone."""
-    return SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
+    return SparkSession.builder.appName(name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def core_count(spark: SparkSession) -> int:
@@ -31,11 +40,6 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
 
 
-def few_partitions(scan: DataFrame) -> DataFrame:
-    """Read a scan in a few tasks per core, which bounds the number of sketches to be merged."""
-    return scan.coalesce(4 * core_count(scan.sparkSession))
-
-
 def side_by_side(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 6
 ) -> list[Result]:

@@ -85,8 +85,10 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 
 def loaded_lines(checked: DataFrame) -> DataFrame:
+    """The typed payments among the checked lines, with their file's name."""
     return checked.where("reason IS NULL").select("file_name", "record.*")
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
+    """The checked lines that have a fault, as they were written."""
     return checked.where("reason IS NOT NULL").selectExpr(*REJECTED_LINE_TYPES)

@@ -1,8 +1,10 @@
 """Listings and small files on any file system that Spark can reach."""
 
 import json
+import posixpath
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -61,7 +63,7 @@ class FileSystem:
 
     def create(self, path: str, text: str) -> None:
         """Write a new file; an existing one is an error. It appears only when complete."""
-        draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+        draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
         stream = self._hadoop.create(self._path(draft), False)
         try:
             stream.write(text.encode())
@@ -88,8 +90,14 @@ class FileSystem:
     def set_modified(self, path: str, epoch_ms: int) -> None:
         self._hadoop.setTimes(self._path(path), epoch_ms, -1)
 
-    def remove(self, path: str) -> None:
-        self._hadoop.delete(self._path(path), True)
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[str]:
+        """A new, uniquely named folder that is removed again on leaving the block."""
+        folder = f"{prefix}-{uuid.uuid4().hex}"
+        try:
+            yield folder
+        finally:
+            self._hadoop.delete(self._path(folder), True)
 
     def _matches(self, pattern: str) -> Sequence:
         return self._hadoop.globStatus(self._path(pattern)) or []

@@ -4,7 +4,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from cardsieve.sources.files import FileSystem
 from cardsieve.sources.tables import write_table
 
 _SUMMARY_ROWS = 10_000
-_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+_open_scope: ContextVar[ExitStack | None] = ContextVar("open_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -34,10 +34,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder that the enclosing :func:`scratch_scope`, if there is one, will remove."""
-    path = new_folder(spark, "scratch")
-    if (made := _made_in_scope.get()) is not None:
-        made.append(path)
-    return path
+    scope = _open_scope.get()
+    if scope is None:
+        return new_folder(spark, "scratch")
+    prefix = f"{_shared_folder(spark)}/cardsieve/scratch"
+    return scope.enter_context(FileSystem(spark, prefix).temporary_folder(prefix))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -60,16 +61,11 @@ def materialize_summary(summary: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope() -> Iterator[None]:
     """On leaving, remove the scratch folders that were made inside the block."""
-    made: list[str] = []
-    token = _made_in_scope.set(made)
-    try:
+    with ExitStack() as scope:
+        scope.callback(_open_scope.reset, _open_scope.set(scope))
         yield
-    finally:
-        _made_in_scope.reset(token)
-        for path in made:
-            FileSystem(spark, path).remove(path)
 
 
 @contextmanager

@@ -63,9 +63,8 @@ def small_table(
 ) -> DataFrame:
     """A handful of computed records as a DataFrame. Absent fields are null."""
     schema = StructType.fromDDL(ddl(types))
-    return spark.createDataFrame(
-        pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema
-    )
+    table = pa.Table.from_pylist(list(records), to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
 
 
 class AppendTable:
@@ -111,9 +110,8 @@ class AppendTable:
 
     def written_under(self, label: str) -> DataFrame:
         """The rows of one write."""
-        return self._scan(
-            [folder for folder in self.commits() if folder.endswith(f"-{label}")]
-        ).drop("commit")
+        folders = [folder for folder in self.commits() if folder.endswith(f"-{label}")]
+        return self._scan(folders).drop("commit")
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         types = {**self.types, "commit": "string"}
@@ -169,6 +167,10 @@ class PartitionedTable(AppendTable):
     def __init__(self, spark: SparkSession, path: str, types: Mapping[str, str], by: str) -> None:
         super().__init__(spark, path, types, by)
 
+    def write(self, rows: DataFrame, label: str | None = None) -> None:
+        """Each part goes to as few files as its size allows; Spark splits a very large part."""
+        super().write(rows.hint("rebalance", *self._partition_by), label)
+
     def read(self) -> DataFrame:
         finished = set(self.commits())
         newest = {}

@@ -18,6 +18,8 @@ _MAX_KAFKA_PARTITIONS = 2**14
 
 
 class Topic(Protocol):
+    """What jobs need of a topic."""
+
     def stream(self) -> DataFrame:
         """The messages, from the earliest one."""
 

@@ -6,7 +6,7 @@ from cardsieve.functions.times import HOUR_SECONDS
 from cardsieve.models.model import FraudModel
 from cardsieve.operators.alerts import ALERT_TYPES, EPISODE_TYPES, card_episodes, fraud_alerts
 from cardsieve.operators.columns import union_all
-from cardsieve.operators.joins import not_yet_in
+from cardsieve.operators.joins import broadcast_summary, not_yet_in
 from cardsieve.operators.prediction_table import first_per_key
 from cardsieve.operators.transaction_messages import decode_payments
 from cardsieve.session import use_all_cores
@@ -62,21 +62,20 @@ class EpisodeTracker(AlertFeed):
         flagged = self._flagged(batch)
         self._raise(flagged, label)
 
-        history = self.alerts.history().select("alert_key", "cc_num", "unix_time", "amt", "commit")
-        cards = materialize_summary(
-            history.join(flagged, "alert_key", "left_semi").select("cc_num").distinct()
-        )
-        their_keys = history.join(cards, "cc_num", "left_semi").select("alert_key")
-        their_alerts = self.alerts.newest(history.join(their_keys, "alert_key", "left_semi"))
-        regrouped = materialize(
-            card_episodes(their_alerts, self._gap_seconds).join(cards, "cc_num", "left_semi")
-        )
+        # Replaced alerts count too: the card that an alert used to name has lost it.
+        touched = self.alerts.history().join(flagged, "alert_key", "left_semi")
+        cards = broadcast_summary(materialize_summary(touched.select("cc_num").distinct()))
+        now = materialize(self._regrouped(cards))
+        stored = self._episodes.history().join(cards, "cc_num", "left_semi")
+        before = self._episodes.newest(stored).where("alerts > 0")
 
-        before = self._episodes.newest(
-            self._episodes.history().join(cards, "cc_num", "left_semi")
-        ).where("alerts > 0")
-        changed = regrouped.join(before, list(EPISODE_TYPES), "left_anti")
-        gone = before.join(regrouped, self._episodes.key, "left_anti").selectExpr(
-            *self._episodes.key, "0L AS alerts"
-        )
+        key = self._episodes.key
+        changed = now.join(before, list(EPISODE_TYPES), "left_anti")
+        gone = before.join(now, key, "left_anti").selectExpr(*key, "0L AS alerts")
         self._episodes.write(union_all([changed, gone]), label)
+
+    def _regrouped(self, cards: DataFrame) -> DataFrame:
+        history = self.alerts.history().select("alert_key", "cc_num", "unix_time", "amt", "commit")
+        their_keys = history.join(cards, "cc_num", "left_semi").select("alert_key")
+        current = self.alerts.newest(history.join(their_keys, "alert_key", "left_semi"))
+        return card_episodes(current, self._gap_seconds).join(cards, "cc_num", "left_semi")

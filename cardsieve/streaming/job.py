@@ -33,7 +33,7 @@ class StreamJob(ABC):
         lifetime = self._lifetime()
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            with scratch_scope(self.spark):
+            with scratch_scope():
                 self.process(batch, f"{lifetime}.{batch_id}")
 
         writer = self._stream.writeStream.outputMode(self.output_mode).foreachBatch(handle)

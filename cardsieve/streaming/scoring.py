@@ -26,9 +26,12 @@ from cardsieve.sources.topics import Topic
 from cardsieve.streaming.job import StreamJob
 
 SCORED_TYPES = {**DECODED_TYPES, **SCORE_TYPES}
+SCORED_KEY = ("msg_offset", "row_pos")
 
 
 class RowSink(Protocol):
+    """A table, in files or in a database, to which a batch can safely be written twice."""
+
     def write(self, rows: DataFrame, label: str | None = None) -> None: ...
 
 

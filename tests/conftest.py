@@ -3,18 +3,23 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from cardsieve.session import SESSION_SETTINGS
 from tests.builders import write_awkward_copy
 
 
 @pytest.fixture(scope="session")
 def spark():
-    """A local session. Its time zone has daylight saving, which must never show in a result."""
+    """A local session that is as unhelpful as a real cluster may be.
+
+    Its time zone has daylight saving, and its Python workers cannot import from this folder.
+    """
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
+        .config("spark.executorEnv.PYTHONSAFEPATH", "1")
         .config("spark.sql.maxMetadataStringLength", "2000")
-        .config("spark.ui.enabled", "false")
+        .config(map=SESSION_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .getOrCreate()

@@ -128,7 +128,11 @@ def test_estimates_from_a_stored_summary_keep_their_bounds(spark, folder, shift)
     BaselineSummary.write(baseline, baseline.columns[1:], folder)
     assert spark.read.parquet(f"{folder}/cells").count() < 3000
     exact = expected_gaps(baseline, current)
-    found = BaselineSummary.read(spark, folder).compare(current, ["file"]).collect()
+    found = (
+        BaselineSummary.read(spark, folder)
+        .compare(current, baseline.columns[1:], ["file"])
+        .collect()
+    )
     assert len(found) == len(exact)
     for row in found:
         gaps = exact[row.file, row.column_name]

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from cardsieve.models.scaler import Scaler
 from cardsieve.operators.balancing import synthetic_rows, with_class_weights
 from cardsieve.operators.class_balance import class_sizes
-from cardsieve.operators.neighbours import QUICK_SEARCH, nearest_neighbours
+from cardsieve.operators.neighbours import nearest_neighbours
 from cardsieve.operators.sampling import (
     class_quotas,
     cross_validation_splits,
@@ -146,7 +146,7 @@ def test_neighbours_are_exact_across_many_cells(spark, points):
 
 @pytest.mark.parametrize("points", list(point_clouds())[:4])
 def test_the_quick_search_finds_nine_in_ten(spark, points):
-    found, exact = search(spark, points, thoroughness=QUICK_SEARCH)
+    found, exact = search(spark, points, recall=0.9)
     reach = {row["row_id"]: row["distance"] for row in exact}
     assert len({(row["row_id"], row["neighbour_id"]) for row in found}) == len(found) == len(exact)
     assert np.mean([row["distance"] <= reach[row["row_id"]] + 1e-9 for row in found]) >= 0.9

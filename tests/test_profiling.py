@@ -7,7 +7,7 @@ import pytest
 from cardsieve.operators.class_balance import class_members, class_shares, fraud_share
 from cardsieve.operators.columns import feature_columns, first_rows
 from cardsieve.operators.profiling import profile
-from cardsieve.operators.sketches import frequent_values
+from cardsieve.operators.sketches import frequent_values, quartile_estimates
 from cardsieve.plans.profiling import write_profile
 from cardsieve.queries import profile as queries
 from cardsieve.schema import FEATURES, NUMERIC_COLUMNS
@@ -61,7 +61,7 @@ def test_first_rows_drop_the_index_and_features_leave_out_the_label(spark):
 def test_estimated_quartiles_keep_their_rank_error(spark, awkward_data):
     rows = table_records(awkward_data, "card_transactions")
     found = queries.approx_numeric_quartiles(spark, awkward_data).collect()
-    assert [row.column_name for row in found] == list(NUMERIC_COLUMNS)
+    assert sorted(row.column_name for row in found) == sorted(NUMERIC_COLUMNS)
     for name, n, low, *quartiles, high in found:
         values = finite(rows, name)
         assert (n, low, high) == (len(values), values[0], values[-1])
@@ -69,6 +69,13 @@ def test_estimated_quartiles_keep_their_rank_error(spark, awkward_data):
             assert abs(np.flatnonzero(values == value) + 1 - share * n).min() <= 0.001 * n + 1
 
 
+def test_estimated_quartiles_of_more_values_than_a_sketch_holds(spark):
+    rows = spark.range(2_000_000).selectExpr("id", "double('nan') AS void")
+    ranks, void = sorted(quartile_estimates(rows, rows.columns).collect())
+    assert ranks[1:] == pytest.approx((2e6, 0, 0.5e6, 1e6, 1.5e6, 2e6), abs=1000)
+    assert void[1:] == (0, *[None] * 5)
+
+
 def test_distinct_counts_combine_across_months(spark, awkward_data):
     rows = table_records(awkward_data, "card_transactions")
     for row in rows:

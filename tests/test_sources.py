@@ -62,7 +62,7 @@ def test_a_write_replaces_only_its_own_partitions(spark, folder):
 
 def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spark):
     kept = materialize(spark.range(3))
-    with scratch_scope(spark):
+    with scratch_scope():
         inner = Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
         assert inner.exists()
     assert not inner.exists()
@@ -78,16 +78,16 @@ def test_a_summary_is_whole_at_any_size(spark, rows, stored):
 
 
 def test_rows_come_back_from_the_database_unchanged(spark):
-    table = DatabaseTable(spark, embedded_database(spark))
+    table = DatabaseTable(spark, embedded_database(spark), ["row_id"])
     odd = {"street": "x" * 40_000 + " ", "job": "", "city": None, "lat": 0.1 + 0.2}
     rows = payments(spark, [odd, {"amt": NAN, "long": INF}])
     table.write(rows.limit(0))
-    assert table.read("row_id").count() == 0
-    table.write(rows)
+    assert table.read().count() == 0
+    table.write(rows.where("row_id = 0"))
     table.write(rows)
     expected = [{"row_id": 0, **payment(**odd)}, {"row_id": 1, **payment(amt=None, long=None)}]
-    assert_same(table.read("row_id"), expected * 2, tolerance=0)
-    assert table.read("row_id").where("job = ''").count() == 2
+    assert_same(table.read(), expected, tolerance=0)
+    assert table.read().where("job = ''").count() == 1
 
 
 def test_messages_map_to_and_from_kafka_records(spark, folder):

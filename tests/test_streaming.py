@@ -18,6 +18,7 @@ from cardsieve.streaming.alerting import AlertFeed, EpisodeTracker
 from cardsieve.streaming.application import FeedToStore
 from cardsieve.streaming.monitoring import DailyDrift, HourlyMetrics, RunningProfile
 from cardsieve.streaming.scoring import (
+    SCORED_KEY,
     MessageScreen,
     ModelInForce,
     RequestResponder,
@@ -93,12 +94,15 @@ def test_the_consumer_refuses_a_model_it_cannot_feed(spark, folder):
         TransactionScorer(Inbox(spark, folder).stream(), foreign, folder)
 
 
-def test_the_consumer_can_store_in_a_database(spark, folder):
-    inbox, table = Inbox(spark, folder), DatabaseTable(spark, embedded_database(spark))
-    for offset, change in enumerate([{}, flagged("b")]):
-        inbox.deliver(message(offset, change))
-        TransactionScorer(inbox.stream(), amount_model(), folder, tables=[table]).run()
-    assert rows_of(table.read("msg_offset"), "trans_num", "prediction") == [("a", 0), ("b", 1)]
+def test_a_replayed_batch_adds_nothing_to_a_database(spark, folder):
+    inbox, url = Inbox(spark, folder), embedded_database(spark)
+    table = DatabaseTable(spark, url, SCORED_KEY)
+    inbox.deliver(message(1, {}))
+    run_and_lose_progress(TransactionScorer(inbox.stream(), amount_model(), folder, tables=[table]))
+    inbox.deliver(message(2, flagged("b")))
+    TransactionScorer(inbox.stream(), amount_model(), folder, tables=[table]).run()
+    stored = spark.read.jdbc(url, "prediction")
+    assert rows_of(stored, "trans_num", "prediction") == [("a", 0), ("b", 1)]
 
 
 def test_a_running_consumer_takes_up_new_versions(spark, folder):

@@ -80,9 +80,9 @@ def test_runs_on_six_balanced_rows_leave_versions_records_and_charts(spark, fold
 
 
 def test_a_large_set_divides_the_trees_among_shards(spark):
-    forest = ForestSettings(trees=7, max_depth=3, shard_class_rows=100)
+    forest = ForestSettings(trees=7, max_depth=3, shard_rows=200)
     assert [
-        forest.shard_count({0: 10**6, 1: rarer}) for rarer in (0, 199, 350, 10**5)
+        forest.shard_count({0: 10**6, 1: rarer}) for rarer in (0, 3, 7, 10**5)
     ] == [1, 1, 3, 7]
     rows = spark.range(900).selectExpr(
         "id AS row_id", "id % 2 AS is_fraud", "sin(id) + 3 * (id % 2) AS x"
