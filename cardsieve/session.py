@@ -1,7 +1,8 @@
 """Starting Spark, and keeping the cluster busy when single steps are too small to do so."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -26,6 +27,17 @@ def start_session(name: str = "cardsieve") -> SparkSession:
     return SparkSession.builder.appName(name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
+@contextmanager
+def changed_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def core_count(spark: SparkSession) -> int:
     """How many tasks the cluster can run at once."""
     return spark.sparkContext.defaultParallelism
