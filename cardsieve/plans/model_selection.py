@@ -164,7 +164,8 @@ def backtest_by_month(
         model = fit_model(split, settings) if has_both_classes else None
         return Trial({"test_month": month, **split.counts}, model, split.test)
 
-    trials = side_by_side(spark, trial, splits, at_once=3)
+    # The latest months have the most rows to learn from, so they start first.
+    trials = side_by_side(spark, trial, reversed(splits), at_once=4)
     types = {"test_month": "date", "train_rows": "bigint", "train_frauds": "bigint", **_TEST_SIZES}
     return run_trials(spark, trials, **types).select(*types, "tp", "fp", "roc_auc")
 
