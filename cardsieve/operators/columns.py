@@ -67,6 +67,11 @@ def text_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = (
     return melt(rows, columns, "string", keep).where("value IS NOT NULL")
 
 
+def few_distinct_values(rows: DataFrame, expression: str) -> list:
+    """The sorted non-null values of something that cannot have many, such as a day or a version."""
+    return sorted(value for (value,) in rows.selectExpr(expression).dropna().distinct().collect())
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, matched by column name. A column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

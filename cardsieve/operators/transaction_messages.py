@@ -168,9 +168,9 @@ def _cells_as_json() -> str:
 def encode_batches(payments: DataFrame, batch_size: int) -> DataFrame:
     """Cut payments, in ``row_id`` order, into messages of ``batch_size`` rows numbered from 0."""
     clock = f"CAST(unix_time AS decimal(19, 0)) * 1000 AS {quoted(FEED_CLOCK)}"
-    rows = payments.selectExpr("*", clock).selectExpr(ROW_ID, f"{_cells_as_json()} AS cells")
-    numbered = with_position(rows, "position", [ROW_ID])
-    batches = numbered.groupBy(*named(batch_no=f"position div {batch_size}")).agg(
+    numbered = with_position(payments.selectExpr("*", clock), "position", [ROW_ID])
+    rows = numbered.selectExpr(ROW_ID, "position", f"{_cells_as_json()} AS cells")
+    batches = rows.groupBy(*named(batch_no=f"position div {batch_size}")).agg(
         *named(members=f"sort_array(collect_list(struct({ROW_ID}, cells)))")
     )
     opening = text_literal(f'{{"data":{{"columns":{json.dumps(list(FEED_TYPES))},"index":')

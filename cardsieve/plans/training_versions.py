@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.functions.sql_text import named
+from cardsieve.operators.columns import few_distinct_values
 from cardsieve.operators.feedback import confirmed_additions, with_additions
 from cardsieve.schema import EXPORT_TYPES, LABEL
 from cardsieve.sources.files import Journal
@@ -41,12 +42,9 @@ class TrainingSetVersions:
             self._original.write(training, "original")
             self._add(None)
         stored = self.cutoffs()
-        month_ends = verifications.selectExpr(
-            "add_months(trunc(date(confirmed_at), 'month'), 1)"
-        ).distinct()
-        cutoffs = sorted(
-            cutoff for (cutoff,) in month_ends.collect() if cutoff > (stored[-1] or date.min)
-        )
+        month_end = "add_months(trunc(date(confirmed_at), 'month'), 1) AS cutoff"
+        last = stored[-1] or date.min
+        cutoffs = [end for end in few_distinct_values(verifications, month_end) if end > last]
         if not cutoffs:
             return
         versions = ", ".join(

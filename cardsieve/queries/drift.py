@@ -10,6 +10,7 @@ from cardsieve.operators.score_requests import check_requests, request_rows
 from cardsieve.plans.drift_checks import ExportInspector, write_drift_report
 from cardsieve.queries.inputs import transaction_stream
 from cardsieve.schema import LABEL, NUMERIC_COLUMNS, STATIONARY_COLUMNS
+from cardsieve.session import use_all_cores
 from cardsieve.sources.replay import replay_exports
 from cardsieve.sources.scratch import new_folder
 from cardsieve.sources.tables import read_table
@@ -105,7 +106,7 @@ def approx_drift_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a compact summary of the baseline, and estimate each file's distances from it."""
     baseline, files = _sides(spark, data_dir)
     summary = BaselineSummary.write(baseline, NUMERIC_COLUMNS, new_folder(spark, "summary"))
-    distances = summary.compare(files, NUMERIC_COLUMNS, ["file_id"])
+    distances = summary.compare(use_all_cores(files), NUMERIC_COLUMNS, ["file_id"])
     return distances.selectExpr(
         *_PAIR, "ks AS ks_statistic", *drift.distance_verdict("wasserstein")
     )
@@ -119,7 +120,8 @@ def drift_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations between the numeric columns, for the baseline and each file."""
-    sides = drift_charts.as_sides(*_sides(spark, data_dir), "file_id", NUMERIC_COLUMNS)
+    baseline, files = map(use_all_cores, _sides(spark, data_dir))
+    sides = drift_charts.as_sides(baseline, files, "file_id", NUMERIC_COLUMNS)
     return drift_charts.correlations(sides, NUMERIC_COLUMNS)
 
 

@@ -46,10 +46,14 @@ def core_count(spark: SparkSession) -> int:
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan of few files over the cluster, ahead of costly work on every row.
 
-    An input that has enough partitions is returned as it is, so large tables are not shuffled.
+    A table with more partitions than cores is returned as it is, so large ones are not shuffled.
+    With fewer, all rows may lie in a single row group, which only one task can read. A stream's
+    partitions are not known in advance, and a topic whose messages share a key has only one.
     """
     cores = core_count(scan.sparkSession)
-    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+    if scan.isStreaming or scan.rdd.getNumPartitions() <= cores:
+        return scan.repartition(cores)
+    return scan
 
 
 def side_by_side(

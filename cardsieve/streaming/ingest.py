@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from cardsieve.operators.transaction_messages import wrap_responses
 from cardsieve.schema import FEED_RESPONSE_TYPES
+from cardsieve.session import use_all_cores
 from cardsieve.sources.csv_exports import (
     LOADED_LINE_TYPES,
     REJECTED_LINE_TYPES,
@@ -43,7 +44,7 @@ class FeedPublisher(StreamJob):
         )
 
     def process(self, batch: DataFrame, label: str) -> None:
-        with cached(wrap_responses(batch)) as wrapped:
+        with cached(wrap_responses(use_all_cores(batch))) as wrapped:
             self._topic.publish(wrapped.where("msg_value IS NOT NULL"), label)
             unparsable = wrapped.where("msg_value IS NULL").selectExpr(
                 "msg_offset AS response_id",

@@ -9,7 +9,7 @@ from cardsieve.functions.sql_text import quoted
 from cardsieve.models.model import FraudModel, version_in_force
 from cardsieve.models.registry import ModelSource
 from cardsieve.operators.alerts import ALERT_TYPES, fraud_alerts
-from cardsieve.operators.columns import union_all
+from cardsieve.operators.columns import few_distinct_values, union_all
 from cardsieve.operators.prediction_messages import encode_predictions
 from cardsieve.operators.transaction_messages import (
     DECODED_TYPES,
@@ -49,9 +49,7 @@ class ModelInForce:
     def score(self, payments: DataFrame) -> DataFrame:
         in_force = version_in_force(self._source.created(), "appended_at")
         routed = materialize(payments.selectExpr("*", f"{in_force} AS model_version"))
-        versions = [
-            version for (version,) in routed.select("model_version").dropna().distinct().collect()
-        ]
+        versions = few_distinct_values(routed, "model_version")
         new = [version for version in versions if version not in self._loaded]
         self._loaded.update(zip(new, side_by_side(payments.sparkSession, self._source.load, new)))
         too_early = routed.where("model_version IS NULL").selectExpr(

@@ -1,8 +1,8 @@
 import pytest
 
 from cardsieve.cli import COMMANDS, main
-from cardsieve.queries import scoring_sql
-from tests.compare import sql_records
+from cardsieve.queries import feedback_sql, scoring_sql
+from tests.compare import assert_same, sql_records
 
 
 @pytest.mark.parametrize("command", COMMANDS)
@@ -71,6 +71,17 @@ def test_from_the_feed_to_the_table_one_command_at_a_time(spark, tiny_data, fold
     )
 
 
+def test_requests_and_verifications_reach_their_tables(spark, tiny_data, folder):
+    main(["import-models", f"{tiny_data}/model_versions.parquet", f"{folder}/models"])
+    main(["answer", f"{tiny_data}/score_requests.parquet", f"{folder}/models", f"{folder}/desk"])
+    answers = spark.read.parquet(f"{folder}/desk/responses").drop("commit")
+    assert_same(answers, sql_records(tiny_data, scoring_sql.ANSWER_SCORE_REQUESTS))
+    tables = [f"{tiny_data}/{name}.parquet" for name in ("verifications", "prediction_log")]
+    main(["verify", *tables, f"{folder}/verified"])
+    verified = spark.read.parquet(f"{folder}/verified/predictions").dropna(subset="true_value")
+    assert verified.count() == len(sql_records(tiny_data, feedback_sql.MERGE_VERIFICATION_STREAM))
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_query_by_name(tiny_data, capsys):
     main(["query", "fraud_rate", tiny_data])
