@@ -9,5 +9,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Tasks carry the code they run, so executors need not have this package installed.
+# Tasks carry the code they run, so executors need not have this package installed. For that, a
+# task's function must not refer to an object whose other methods call the rest of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

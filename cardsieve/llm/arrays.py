@@ -59,6 +59,14 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(opens))
 
 
+def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` positions lie in at least one span. A span excludes its end."""
+    changes = np.zeros(size + 1, np.int32)
+    np.add.at(changes, starts, np.int32(1))
+    np.add.at(changes, ends, np.int32(-1))
+    return np.cumsum(changes[:-1], dtype=np.int32) > 0
+
+
 class Windows(NamedTuple):
     """All stretches of a fixed number of consecutive symbols within a segment."""
 
@@ -103,6 +111,13 @@ def look_up(keys: np.ndarray, slots: np.ndarray, wanted: np.ndarray) -> np.ndarr
     return found
 
 
+def is_among(wanted: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Like ``np.isin``, but much faster for well-mixed keys."""
+    keys = np.sort(keys)
+    keys = keys[runs(keys)[0]]
+    return look_up(keys, build_index(keys), wanted) >= 0
+
+
 def to_binary(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """One binary cell per segment. Spark moves these much faster than arrays of numbers."""
     offsets = (offsets_of(sizes) * values.itemsize).astype(np.int32)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cardsieve.functions.sql_text import quoted
 from cardsieve.llm.arrays import runs
 from cardsieve.operators.joins import broadcast_if_small
 from cardsieve.session import changed_setting, use_all_cores
@@ -54,7 +55,7 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
 def with_ids(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
     """The rows whose ``doc_id`` a stored table has, or with ``left_anti`` lacks."""
     wanted = broadcast_if_small(ids.select("doc_id"), ids.count())
-    return docs.join(wanted, "doc_id", how).to(docs.schema)
+    return docs.join(wanted, "doc_id", how).select(*map(quoted, docs.columns))
 
 
 def chunks(batch: pa.RecordBatch, sized_by: str = "text") -> Iterator[pa.RecordBatch]:
@@ -82,18 +83,21 @@ def map_chunks(
     return rows.mapInArrow(by_chunk, ddl)
 
 
-def text_function(work: Callable[[pa.Array], Columns], ddl: str, text: str | Column) -> Column:
-    """A struct with the fields of ``ddl`` for each text, computed a chunk at a time."""
+def text_function(work: Callable[..., Columns], ddl: str, text: str | Column, *more: str) -> Column:
+    """A struct with the fields of ``ddl`` for each text, computed a chunk at a time.
+
+    ``work`` gets the chunk's texts, and its part of any further columns.
+    """
     schema = arrow_schema(ddl)
 
     @F.arrow_udf(StructType.fromDDL(ddl))
-    def by_chunk(texts: pa.Array) -> pa.Array:
-        parts = chunks(pa.record_batch({"text": texts}))
-        results = [pa.RecordBatch.from_pydict(work(part["text"]), schema) for part in parts]
+    def by_chunk(*columns: pa.Array) -> pa.Array:
+        parts = chunks(pa.record_batch(list(columns), ["text", *more]))
+        results = [pa.RecordBatch.from_pydict(work(*part.columns), schema) for part in parts]
         return pa.concat_batches(results).to_struct_array()
 
     # The mark keeps Catalyst from evaluating the function again for a filter on its result.
-    return by_chunk.asNondeterministic()(whole_text(text))
+    return by_chunk.asNondeterministic()(whole_text(text), *more)
 
 
 def store(rows: DataFrame, path: str | None = None) -> DataFrame:
