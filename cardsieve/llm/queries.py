@@ -1,8 +1,21 @@
-"""The corpus operators with their production settings, over a folder of standard tables."""
+"""The corpus operators with their production settings, over a folder of standard tables.
 
-from pyspark.sql import DataFrame, SparkSession
+The folder holds ``documents`` (doc_id, text, lang), ``benchmark`` (item_id, text) and ``labels``
+(doc_id, quality), each as ``NAME.parquet``.
+"""
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cardsieve.functions.sql_text import named
+from cardsieve.llm.corpus import spread, store, with_ids
+from cardsieve.llm.decontamination import Decontaminator
+from cardsieve.llm.jaccard_join import JaccardJoin
+from cardsieve.llm.language_id import LanguageModel
 from cardsieve.llm.packing import pack_documents
+from cardsieve.llm.quality_classifier import QuadraticDiscriminant, text_features
+from cardsieve.llm.quality_rules import QualityRules, log_ratios
+from cardsieve.llm.substring_dedup import SubstringDedup
 from cardsieve.llm.token_store import TokenStore
 from cardsieve.llm.tokens import TokenEncoder
 from cardsieve.sources.scratch import new_folder
@@ -11,17 +24,60 @@ from cardsieve.sources.tables import read_table
 _CHECKSUM = "crc32(ids) AS ids_crc32"
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
+def _in_fold(fold: int, folds: int) -> Column:
+    return F.expr(f"crc32(string(doc_id)) % {folds} <=> {fold}").alias("held_out")
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many words repeat an earlier document, and a digest of the others."""
+    cleaned = SubstringDedup().remove(read_table(spark, data_dir, "documents"))
+    single_blanks = F.trim(F.regexp_replace("text", r"[ \t-\r]{2,}|[\t-\r]", " "))
+    return cleaned.select(
+        "doc_id", "n_words", "n_removed", F.sha2(single_blanks, 256).alias("kept_sha256")
+    )
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it leaks benchmark items, how many, and which it is closest to."""
+    docs = read_table(spark, data_dir, "documents")
+    leaks = Decontaminator().leaks(docs, read_table(spark, data_dir, "benchmark"))
+    per_document = leaks.groupBy("doc_id").agg(
+        *named(
+            n_items="count(*)",
+            similarity="max(similarity)",
+            item_id="min_by(item_id, struct(-similarity, item_id))",
+        )
+    )
+    return (
+        docs.select("doc_id")
+        .join(per_document, "doc_id", "left")
+        .fillna({"n_items": 0, "similarity": 0.0})
+        .selectExpr("doc_id", "n_items > 0 AS contaminated", "n_items", "similarity", "item_id")
+    )
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
-    encoder = TokenEncoder(docs.sparkSession, "word_bpe_49k.json", end_id=1)
-    return pack_documents(docs, encoder).selectExpr(
+    encoder = TokenEncoder(spark, "word_bpe_49k.json", end_id=1)
+    return pack_documents(read_table(spark, data_dir, "documents"), encoder).selectExpr(
         "doc_id", "start", "length", _CHECKSUM, "doc_tokens", "sequence_id", "offset"
     )
 
 
-def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into training sequences."""
-    return packing_manifest(read_table(spark, data_dir, "documents"))
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict on every document, trusting those that are labelled as of good quality."""
+    docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    trusted = with_ids(docs, read_table(spark, data_dir, "labels").where("quality = 1"))
+    rules = QualityRules(log_ratios(trusted, docs))
+    return docs.select("doc_id", rules.judge().alias("verdict")).select("doc_id", "verdict.*")
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a model that has not seen the held-out fifth."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", _in_fold(0, 5))
+    model = LanguageModel.fit(docs.where("NOT held_out"))
+    predicted = spread(docs).select("doc_id", "held_out", model.predict().alias("prediction"))
+    return predicted.select("doc_id", "held_out", "prediction.*")
 
 
 def compressed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,3 +86,19 @@ def compressed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     encoder = TokenEncoder(spark, "byte_bpe_50k.json", end_id=2)
     tokens.write(read_table(spark, data_dir, "documents"), encoder)
     return tokens.read().selectExpr("doc_id", "start", "n_tokens", _CHECKSUM)
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of exact and near copies."""
+    return JaccardJoin().components(read_table(spark, data_dir, "documents"))
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, by a model that has not seen the held-out quarter."""
+    docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    described = store(docs.select("doc_id", _in_fold(2, 4), text_features().alias("features")))
+    labels = read_table(spark, data_dir, "labels").selectExpr("doc_id", "quality AS label")
+    examples = described.where("NOT held_out").join(labels.distinct(), "doc_id")
+    score = QuadraticDiscriminant.fit(examples).score()
+    scored = described.select("doc_id", "held_out", score.alias("score"))
+    return scored.selectExpr("*", "int(score >= 0.7) AS predicted")
