@@ -102,7 +102,7 @@ def train(
     file_format: str = "parquet",
     first_rows: int | None = None,
     trees: int = ForestSettings.trees,
-    min_leaf_share: float = ForestSettings.min_leaf_share,
+    max_rows: int = ForestSettings.max_rows,
     forest_seed: int = ForestSettings.seed,
     split_seed: int = SPLIT_SEED,
     oversampling_seed: int = OVERSAMPLING_SEED,
@@ -115,7 +115,7 @@ def train(
     if file_format == "csv":
         rows = materialize(rows.select(*NUMERIC_COLUMNS))
     settings = TrainingSettings(
-        ForestSettings(trees, min_leaf_share=min_leaf_share, seed=forest_seed),
+        ForestSettings(trees, max_rows=max_rows, seed=forest_seed),
         split_seed=split_seed,
         oversampling_seed=oversampling_seed,
         author=author,

@@ -6,6 +6,7 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -14,8 +15,6 @@ from cardsieve.functions.leaf_lookup import LeafBlock, leaf_blocks
 from cardsieve.sources.files import FileSystem
 
 NODE_COLUMNS = ("tree", "node", "feature", "threshold", "left_node", "right_node", "fraud_share")
-# Every executor holds the forest, at up to about 260 bytes per node.
-MAX_NODES = 2_000_000
 
 
 class Forest:
@@ -29,10 +28,6 @@ class Forest:
     kind = "forest"
 
     def __init__(self, features: Sequence[str], nodes: pd.DataFrame) -> None:
-        if len(nodes) > MAX_NODES:
-            raise ValueError(
-                f"a forest of {len(nodes)} nodes is too large to send to every executor"
-            )
         self.features = list(features)
         self.nodes = nodes[list(NODE_COLUMNS)].sort_values(["tree", "node"], ignore_index=True)
         if unknown := set(self.nodes.feature.dropna()) - set(features):
@@ -46,12 +41,14 @@ class Forest:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Forest":
-        saved = FileSystem(spark, folder).read_json(f"{folder}/nodes.json")
-        return cls(saved["features"], pd.DataFrame(saved["nodes"]))
+        files = FileSystem(spark, folder)
+        nodes = pq.read_table(pa.BufferReader(files.read(f"{folder}/nodes.parquet")))
+        return cls(files.read_json(f"{folder}/features.json"), nodes.to_pandas())
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        content = {"features": self.features, "nodes": pa.table(self.nodes).to_pydict()}
-        FileSystem(spark, folder).create_json(f"{folder}/nodes.json", content)
+        files = FileSystem(spark, folder)
+        files.create(f"{folder}/nodes.parquet", self.nodes.to_parquet(compression="zstd"))
+        files.create_json(f"{folder}/features.json", self.features)
 
     @property
     def tree_count(self) -> int:

@@ -4,7 +4,7 @@ import json
 import posixpath
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -61,25 +61,22 @@ class FileSystem:
             for found in self._matches(pattern)
         )
 
-    def create(self, path: str, text: str) -> None:
+    def create(self, path: str, content: bytes) -> None:
         """Write a new file; an existing one is an error. It appears only when complete."""
         draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
-        stream = self._hadoop.create(self._path(draft), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        with closing(self._hadoop.create(self._path(draft), False)) as stream:
+            stream.write(content)
         self.move(draft, path)
 
     def create_json(self, path: str, content: Any) -> None:
-        self.create(path, json.dumps(content))
+        self.create(path, json.dumps(content).encode())
+
+    def read(self, path: str) -> bytes:
+        with closing(self._hadoop.open(self._path(path))) as stream:
+            return stream.readAllBytes()
 
     def read_json(self, path: str) -> Any:
-        stream = self._hadoop.open(self._path(path))
-        try:
-            return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
+        return json.loads(self.read(path))
 
     def move(self, source: str, target: str) -> None:
         """Put a finished file or folder in its place, which must be free."""

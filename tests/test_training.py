@@ -79,20 +79,18 @@ def test_runs_on_six_balanced_rows_leave_versions_records_and_charts(spark, fold
     assert spark.read.parquet(f"{trainer.artifacts(first.model.run_id)}/roc_curve").count() >= 2
 
 
-def test_a_large_set_divides_the_trees_among_shards(spark):
-    forest = ForestSettings(trees=7, max_depth=3, shard_rows=200)
-    assert [
-        forest.shard_count({0: 10**6, 1: rarer}) for rarer in (0, 3, 7, 10**5)
-    ] == [1, 1, 3, 7]
-    rows = spark.range(900).selectExpr(
-        "id AS row_id", "id % 2 AS is_fraud", "sin(id) + 3 * (id % 2) AS x"
-    )
-    split = QUICK.split(rows)
-    model = fit_model(split, TrainingSettings(forest))
-    assert sorted(set(model.classifier.nodes.tree)) == list(range(7))
-    assert roc_area(records(model.score(split.test))) > 0.99
-    relaid = fit_model(QUICK.split(rows.repartition(3)), TrainingSettings(forest))
-    assert_same(relaid.score(split.test), records(model.score(split.test)))
+def test_trees_grow_with_their_rows_until_the_row_bound(spark):
+    noise = [f"double(hash(id, {seed})) AS x{seed}" for seed in range(4)]
+    rows = spark.range(12_000).selectExpr("id AS row_id", "id % 2 AS is_fraud", *noise)
+
+    def nodes(table, **bound):
+        settings = TrainingSettings(ForestSettings(trees=1, **bound))
+        return fit_model(settings.split(table), settings).classifier.nodes
+
+    assert nodes(rows).feature.isna().sum() > 1000
+    bounded = nodes(rows, max_rows=200)
+    assert 20 < bounded.feature.isna().sum() < 200
+    assert bounded.equals(nodes(rows.repartition(3), max_rows=200))
 
 
 def test_training_on_one_class_has_no_roc_area(spark, folder):
@@ -113,11 +111,12 @@ def test_a_run_is_logged(spark, tiny_data):
         )
 
 
-def test_holdout_scores_cover_the_usable_rows(spark, tiny_data):
-    rows = records(training.forest_holdout_scores(spark, tiny_data))
-    assert len(rows) == len(sql_records(tiny_data, preparation_sql.BALANCED_CLASS_WEIGHTS))
+def test_holdout_scores_cover_the_usable_rows_and_rank_held_out_frauds(spark, data):
+    rows = records(training.forest_holdout_scores(spark, data))
+    assert len(rows) == len(sql_records(data, preparation_sql.BALANCED_CLASS_WEIGHTS))
     assert all(row["prediction"] == (row["score"] > 0.5) for row in rows)
     assert roc_area(grouped(rows, "subset")["train"]) > 0.99
+    assert roc_area(grouped(rows, "subset")["test"]) >= 0.85
 
 
 def test_a_reloaded_model_scores_as_before_and_the_old_one_survives(spark, tiny_data):
