@@ -4,19 +4,25 @@ _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
     "'columnNameOfCorruptRecord', 'fault')"
 )
+_UP_TO_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([\d-][\d.eE+-]*+)'
 
 
 def _only_value(text: str, schema: str) -> str:
     """A list of the text's one JSON value, or null if there is not exactly one that fits.
 
     On its own ``from_json`` ignores whatever follows the first value and keeps the parts of a
-    document that happen to fit. Parsing the text inside a wrapper exposes both faults.
+    document that happen to fit. Parsing the text inside a list exposes both faults, unless the
+    text closes that list itself. So it must also parse as the member of an object: nothing but
+    white space can follow a value in both places.
     """
-    wrapped = f"""concat('{{"found":[', {text}, '],"closed":true}}')"""
-    wrapper = f"found array<{schema}>, closed boolean, fault string"
-    sound = "parse.closed AND parse.fault IS NULL AND array_size(parse.found) = 1"
+    in_list = f"""concat('{{"found":[', {text}, '],"closed":true}}')"""
+    in_object = f"""concat('{{"skipped":', {text}, ',"closed":true}}')"""
+    ending = "closed boolean, fault string"
+    sound = f"""parse.closed AND parse.fault IS NULL
+        AND from_json({in_object}, '{ending}', {_STRICT})
+            = named_struct('closed', true, 'fault', string(NULL))"""
     return (
-        f"transform(array(from_json({wrapped}, '{wrapper}', {_STRICT})), "
+        f"transform(array(from_json({in_list}, 'found array<{schema}>, {ending}', {_STRICT})), "
         f"parse -> CASE WHEN {sound} THEN parse.found END)[0]"
     )
 
@@ -39,6 +45,17 @@ def may_be_other_than_text(cell: str) -> str:
     return f"({cell} IN ('true', 'false') OR startswith({cell}, '[') OR startswith({cell}, '{{'))"
 
 
+def may_be_respelled_number(cell: str) -> str:
+    """Whether a cell that was read as a string could be a number that lost its own spelling."""
+    is_fraction = f"contains({cell}, '.') AND {cell} RLIKE '^-?[0-9]+[.][0-9E-]+$'"
+    return f"""({is_fraction} OR {cell} IN ('0', '"Infinity"', '"-Infinity"'))"""
+
+
+def with_quoted_numbers(text: str) -> str:
+    """Valid JSON with each number turned into a string, as it was spelled."""
+    return f"""regexp_replace({text}, r'{_UP_TO_NEXT_NUMBER}', '$1"$2"')"""
+
+
 def text_or_number(cell: str, variant: str) -> str:
     """The cell, or null if the same cell read as a variant is a boolean, list or object."""
     return f"if(schema_of_variant({variant}) RLIKE '^(BOOLEAN|ARRAY|OBJECT)', NULL, {cell})"

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from cardsieve.functions.json_text import (
     is_json,
     may_be_other_than_text,
+    may_be_respelled_number,
     strict_json,
     text_or_number,
+    with_quoted_numbers,
 )
 from cardsieve.functions.numbers import finite_or_null, floor_div, parsed
 from cardsieve.functions.sql_text import listed, named, quoted, text_array, text_literal
@@ -31,6 +33,7 @@ REJECTED_TYPES = {
     "appended_at": "timestamp_ntz",
 }
 _FEED_NAMES = text_array(FEED_TYPES)
+_TEXT_NAMES = ", ".join(text_literal(name) for name, kind in FEED_TYPES.items() if kind == "string")
 
 
 def wrap_responses(responses: DataFrame) -> DataFrame:
@@ -57,9 +60,9 @@ def wrap_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def _frame(row_type: str) -> str:
+def _frame(row_type: str, text: str = "msg_value") -> str:
     members = f"columns: array<string>, index: array<string>, data: array<{row_type}>"
-    return strict_json("msg_value", f"struct<data: struct<{members}>>") + ".data"
+    return strict_json(text, f"struct<data: struct<{members}>>") + ".data"
 
 
 def _first_fault(frame: str, misshapen: str) -> str:
@@ -91,10 +94,14 @@ def _rows_of_cells(frames: DataFrame) -> DataFrame:
 
     Both kinds come out of one generator, so a filter on either cannot repeat the parse.
     """
-    doubtful = f"exists(flatten(frame.data), cell -> {may_be_other_than_text('cell')})"
+    doubtful = f"""exists(flatten(frame.data), cell -> {may_be_other_than_text("cell")})
+        OR exists(sequence(0, size(frame.columns) - 1), at -> frame.columns[at] IN ({_TEXT_NAMES})
+            AND exists(frame.data, cells -> {may_be_respelled_number("cells[at]")}))"""
+    as_spelled = _frame("array<string>", with_quoted_numbers("msg_value"))
     plain_rows = f"""CASE
         WHEN reason IS NOT NULL THEN NULL
-        WHEN {doubtful} THEN zip_with(frame.data, {_frame("array<variant>")}.data, (cells, values)
+        WHEN {doubtful}
+        THEN zip_with({as_spelled}.data, {_frame("array<variant>")}.data, (cells, values)
             -> zip_with(cells, values, (cell, value) -> {text_or_number("cell", "value")}))
         ELSE frame.data
     END"""
