@@ -43,16 +43,17 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
+def use_all_cores(scan: DataFrame, *by: str) -> DataFrame:
     """Spread a scan of few files over the cluster, ahead of costly work on every row.
 
     A table with more partitions than cores is returned as it is, so large ones are not shuffled.
     With fewer, all rows may lie in a single row group, which only one task can read. A stream's
     partitions are not known in advance, and a topic whose messages share a key has only one.
+    Spreading ``by`` some columns saves the shuffle of a later grouping by them.
     """
     cores = core_count(scan.sparkSession)
     if scan.isStreaming or scan.rdd.getNumPartitions() <= cores:
-        return scan.repartition(cores)
+        return scan.repartition(cores, *by)
     return scan
 
 

@@ -80,12 +80,16 @@ class AppendTable:
 
     def holds(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return bool(self._files.paths(f"{self._pattern}{label}/_SUCCESS"))
+        return bool(self.commits_under(label))
+
+    def commits_under(self, label: str) -> list[str]:
+        """The folders of the finished writes whose label matches a pattern, oldest first."""
+        marks = self._files.paths(f"{self._pattern}{label}/_SUCCESS")
+        return [mark.removesuffix("/_SUCCESS") for mark in marks]
 
     def commits(self) -> list[str]:
         """The folders of the finished writes that make up the table, oldest first."""
-        marks = self._files.paths(f"{self._pattern}*/_SUCCESS")
-        folders = [mark.removesuffix("/_SUCCESS") for mark in marks]
+        folders = self.commits_under("*")
         snapshots = [at for at, folder in enumerate(folders) if folder.endswith(f".{_SNAPSHOT}")]
         return folders[max(snapshots, default=0) :]
 
@@ -110,8 +114,7 @@ class AppendTable:
 
     def written_under(self, label: str) -> DataFrame:
         """The rows of one write."""
-        folders = [folder for folder in self.commits() if folder.endswith(f"-{label}")]
-        return self._scan(folders).drop("commit")
+        return self._scan(self.commits_under(label)).drop("commit")
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         types = {**self.types, "commit": "string"}
@@ -179,3 +182,35 @@ class PartitionedTable(AppendTable):
             if commit in finished:
                 newest[part] = folder
         return self._scan(list(newest.values())).drop("commit")
+
+
+class StreamTable:
+    """An append-only table that other jobs follow as a stream.
+
+    A file stream takes every file it sees, finished write or not. So a write is completed out of
+    its sight first, and then released file by file. A replay releases only the files still held.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, types: Mapping[str, str]) -> None:
+        self._held = AppendTable(spark, f"{path}/held", types)
+        self._released = f"{path}/released"
+        self._files = FileSystem(spark, path)
+
+    def write(self, rows: DataFrame, label: str | None = None) -> None:
+        label = label or uuid.uuid4().hex
+        target = f"{self._released}/{label}"
+        if not self._files.exists(target):
+            self._held.write(rows, label)
+        for commit in self._held.commits_under(label):
+            for part in self._files.entries(f"{literal_path(commit)}/part-*"):
+                self._files.move(part.path, f"{target}/{part.name}")
+
+    def read(self) -> DataFrame:
+        spark, types = self._held.spark, self._held.types
+        if not self._files.exists(self._released):
+            return small_table(spark, [], types)
+        reader = spark.read.schema(ddl(types)).option("recursiveFileLookup", True)
+        return reader.parquet(literal_path(self._released))
+
+    def stream(self) -> DataFrame:
+        return stream_parquet(self._held.spark, self._released, self._held.types)

@@ -6,15 +6,20 @@ few numbers about it, and its ``msg_offset`` is that of the record it was made f
 
 from collections.abc import Mapping
 from typing import Protocol
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.functions.times import utc_moment
 from cardsieve.schema import MESSAGE_TYPES
-from cardsieve.sources.tables import AppendTable, stream_parquet
+from cardsieve.session import core_count
+from cardsieve.sources.tables import StreamTable
 
 # Room for the partition number when a Kafka position is packed into one offset.
 _MAX_KAFKA_PARTITIONS = 2**14
+_BATCH_MESSAGES_PER_CORE = 100_000
+# Session settings with this prefix are connector options, so secrets can stay off command lines.
+OPTION_SETTINGS = "spark.cardsieve.topic."
 
 
 class Topic(Protocol):
@@ -31,10 +36,10 @@ class FolderTopic:
     """A topic kept as Parquet files. A replayed batch is not published again."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = AppendTable(spark, path, {**MESSAGE_TYPES, "headers": "map<string, bigint>"})
+        self._table = StreamTable(spark, path, {**MESSAGE_TYPES, "headers": "map<string, bigint>"})
 
     def stream(self) -> DataFrame:
-        return stream_parquet(self._table.spark, self._table.path, MESSAGE_TYPES)
+        return self._table.stream().drop("headers")
 
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
         self._table.write(messages, label)
@@ -54,43 +59,62 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def to_kafka_records(messages: DataFrame, partitions: int) -> DataFrame:
-    """Messages as Kafka's columns. They share one key, so the partition is chosen by offset."""
+def to_kafka_records(messages: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Messages as Kafka's columns. They share one key, so a partition is chosen by offset."""
     headers = "map_concat(headers, map('source_offset', msg_offset))"
+    chosen = [f"int(pmod(xxhash64(msg_offset), {partitions})) AS partition"] if partitions else []
     return messages.selectExpr(
         "msg_key AS key",
         "msg_value AS value",
-        f"int(pmod(xxhash64(msg_offset), {partitions})) AS partition",
         f"map_entries(transform_values({headers}, (name, n) -> binary(string(n)))) AS headers",
+        *chosen,
     )
 
 
 class KafkaTopic:
-    """A Kafka topic. The session needs Spark's Kafka connector; ``options`` are passed on to it."""
+    """A Kafka topic. The session needs Spark's Kafka connector; ``options`` are passed on to it.
+
+    By default a backlog is read in bounded batches by all cores, and the producer spreads messages
+    over all partitions despite their common key. With ``partitions``, their offsets place them.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         servers: str,
         name: str,
-        partitions: int = 1,
+        partitions: int | None = None,
         options: Mapping[str, str] | None = None,
     ) -> None:
-        self._spark, self._name, self._partitions = spark, name, partitions
-        self._options = {"kafka.bootstrap.servers": servers, **(options or {})}
+        self._spark, self._partitions = spark, partitions
+        given = {"kafka.bootstrap.servers": servers, **(options or {})}
+        self.read_options = {
+            "subscribe": name,
+            "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": str(_BATCH_MESSAGES_PER_CORE * core_count(spark)),
+            "minPartitions": str(core_count(spark)),
+            **given,
+        }
+        self.write_options = {"topic": name, "kafka.partitioner.ignore.keys": "true", **given}
 
     def stream(self) -> DataFrame:
-        reader = self._spark.readStream.format("kafka").option("startingOffsets", "earliest")
-        return from_kafka_records(reader.options(subscribe=self._name, **self._options).load())
+        return from_kafka_records(self._spark.readStream.load(format="kafka", **self.read_options))
 
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
-        writer = to_kafka_records(messages, self._partitions).write.format("kafka")
-        writer.options(topic=self._name, **self._options).save()
+        records = to_kafka_records(messages, self._partitions)
+        records.write.save(format="kafka", **self.write_options)
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at ``kafka://servers/name[/partitions]``, or else the folder at ``address``."""
+    """The topic at ``kafka://servers/name[/partitions][?option=value&...]``, or else a folder."""
     if not address.startswith("kafka://"):
         return FolderTopic(spark, address)
-    servers, name, *partitions = address.removeprefix("kafka://").split("/")
-    return KafkaTopic(spark, servers, name, *map(int, partitions))
+    parts = urlsplit(address)
+    name, _, partitions = parts.path.strip("/").partition("/")
+    options = {
+        setting.removeprefix(OPTION_SETTINGS): value
+        for setting, value in spark.conf.getAll.items()
+        if setting.startswith(OPTION_SETTINGS)
+    }
+    options.update(parse_qsl(parts.query))
+    return KafkaTopic(spark, parts.netloc, name, int(partitions) if partitions else None, options)

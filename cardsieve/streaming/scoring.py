@@ -97,7 +97,8 @@ class TransactionScorer(MessageScreen):
         self._tables = [self.predictions] if tables is None else tables
 
     def process(self, batch: DataFrame, label: str) -> None:
-        with cached(self._model.score(unpack_messages(use_all_cores(batch)))) as unpacked:
+        messages = use_all_cores(batch, "msg_offset")
+        with cached(self._model.score(unpack_messages(messages))) as unpacked:
             self.quarantine.write(rejected_messages(unpacked), label)
             scored = accepted_payments(unpacked)
             if self._topic is not None:

@@ -4,17 +4,21 @@ from urllib.parse import urlparse
 
 import pytest
 
+from cardsieve.schema import MESSAGE_TYPES
 from cardsieve.sources.database import DatabaseTable, embedded_database
+from cardsieve.sources.files import FileSystem
 from cardsieve.sources.scratch import materialize, materialize_summary, new_folder, scratch_scope
-from cardsieve.sources.tables import AppendTable, KeyedTable, PartitionedTable
+from cardsieve.sources.tables import AppendTable, KeyedTable, PartitionedTable, small_table
 from cardsieve.sources.topics import (
+    OPTION_SETTINGS,
     FolderTopic,
     KafkaTopic,
     from_kafka_records,
     open_topic,
     to_kafka_records,
 )
-from tests.builders import INF, NAN, columns, payment, payments
+from cardsieve.streaming.scoring import TransactionScorer
+from tests.builders import INF, NAN, amount_model, columns, message, payment, payments
 from tests.compare import assert_same
 
 TYPES = {"k": "bigint", "v": "string"}
@@ -109,3 +113,39 @@ def test_messages_map_to_and_from_kafka_records(spark, folder):
     assert dict(sent.headers) == {"n_rows": b"3", "source_offset": str(first.msg_offset).encode()}
     assert isinstance(open_topic(spark, "kafka://broker.invalid:9092/payments/4"), KafkaTopic)
     assert isinstance(open_topic(spark, folder), FolderTopic)
+
+
+def test_kafka_options_come_from_defaults_the_session_and_the_address(spark):
+    session = spark.newSession()
+    session.conf.set(f"{OPTION_SETTINGS}kafka.sasl.mechanism", "PLAIN")
+    topic = open_topic(session, "kafka://a.invalid:1,b.invalid:2/payments?minPartitions=99")
+    for options in (topic.read_options, topic.write_options):
+        assert options["kafka.bootstrap.servers"] == "a.invalid:1,b.invalid:2"
+        assert options["kafka.sasl.mechanism"] == "PLAIN"
+    assert topic.read_options["minPartitions"] == "99"
+    assert int(topic.read_options["maxOffsetsPerTrigger"]) > 0
+    assert topic.write_options["kafka.partitioner.ignore.keys"] == "true"
+    messages = small_table(spark, [], MESSAGE_TYPES | {"headers": "map<string, bigint>"})
+    assert "partition" not in to_kafka_records(messages).columns
+
+
+@pytest.mark.parametrize("released_files", [0, 1])
+def test_a_consumer_sees_an_interrupted_publication_once(
+    spark, tmp_path, monkeypatch, released_files
+):
+    rows = [message(offset, {}) for offset in range(4)]
+    messages = small_table(spark, rows, MESSAGE_TYPES | {"headers": "map<string, bigint>"})
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    consumer = TransactionScorer(topic.stream(), amount_model(), str(tmp_path / "consumer"))
+    moves = [FileSystem.move] * released_files
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(FileSystem, "move", lambda *arguments: moves.pop()(*arguments))
+        topic.publish(messages.repartitionByRange(2, "msg_offset"), "batch")
+    if not released_files:
+        next(tmp_path.glob("topic/held/*/_SUCCESS")).unlink()
+    assert consumer.run().predictions.read().count() == 2 * released_files
+    topic.publish(messages, "batch")
+    assert sorted(row.msg_offset for row in consumer.run().predictions.read().collect()) == [
+        *range(4)
+    ]
+    assert topic.read().count() == 4
