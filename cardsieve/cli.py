@@ -46,7 +46,7 @@ from cardsieve.streaming.monitoring import (
     HourlyMetrics,
     RunningProfile,
 )
-from cardsieve.streaming.retraining_loop import RetrainingLoop
+from cardsieve.streaming.retraining_loop import History, RetrainingLoop
 from cardsieve.streaming.scoring import (
     SCORED_KEY,
     ModelInForce,
@@ -215,16 +215,18 @@ def self_train(
     verifications: str,
     baseline: str,
     folder: str,
+    every: str | None = None,
 ) -> DataFrame:
-    """Score what is new on the topic, then retrain, promote or roll back the model as needed."""
+    """Score the topic, while a second job retrains, promotes or rolls back the model as needed."""
     loop = RetrainingLoop(
         open_topic(spark, topic).stream(),
         Trainer(ModelRegistry(spark, models), models),
         folder,
-        *[spark.read.parquet(path) for path in (payments, log, verifications)],
+        lambda: History(*map(spark.read.parquet, (payments, log, verifications))),
         _baseline(spark, baseline),
     )
-    return loop.run().cycles.read().orderBy("cycle", ascending=False)
+    _keep_running(spark, every, *loop.stages)
+    return loop.reviewer.cycles.read().orderBy("cycle", ascending=False)
 
 
 def store(

@@ -69,6 +69,13 @@ class ModelRegistry:
             for version in self.versions()
         }
 
+    def version_of_run(self, prefix: str) -> int | None:
+        """The greatest version whose run id starts like this, if there is one."""
+        for version in reversed(self.versions()):
+            if (self._description(version)["run_id"] or "").startswith(prefix):
+                return version
+        return None
+
     def load(self, version: int | None = None) -> FraudModel:
         version = self._existing(version)
         saved = self._description(version)
@@ -98,6 +105,11 @@ class ModelRegistry:
     def serve(self, version: int, reason: str) -> None:
         self._serving.append({"version": self._existing(version), "reason": reason})
 
+    def serve_once(self, version: int, reason: str) -> None:
+        """Like :meth:`serve`, unless this very reason has been acted on before."""
+        if all(record["reason"] != reason for record in self._serving.records()):
+            self.serve(version, reason)
+
     def serving_version(self) -> int | None:
         last = self._serving.last()
         return last["version"] if last else None

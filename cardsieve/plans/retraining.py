@@ -1,5 +1,6 @@
 """Acting on verified outcomes: alerts, requests, and retraining with a promotion test."""
 
+import uuid
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
@@ -65,7 +66,7 @@ def roc_areas(rows: DataFrame, *models: FraudModel) -> list[float | None]:
 
 @dataclass(frozen=True)
 class Promotion:
-    """How a retrained model did against the serving one, and which of them serves now."""
+    """How a retrained model did against the serving one, and which of them is to serve."""
 
     original_rows: int
     verified_rows: int
@@ -91,27 +92,48 @@ PROMOTION_TYPES = {
 
 def retrain(
     trainer: Trainer, training: DataFrame, predictions: DataFrame, verifications: DataFrame
+) -> Promotion:
+    """Hold a :func:`contest`, and let its winner serve."""
+    name = uuid.uuid4().hex
+    outcome = contest(trainer, training, predictions, verifications, name)
+    if outcome.promoted:
+        trainer.registry.serve(outcome.serving_version, f"promoted in contest {name}")
+    return outcome
+
+
+def contest(
+    trainer: Trainer,
+    training: DataFrame,
+    predictions: DataFrame,
+    verifications: DataFrame,
+    name: str,
 ) -> Promotion:
     """Train the next version on the training set and the payments confirmed since.
 
-    It serves only if its ROC area on the held-out rows is at least that of the serving version.
+    It wins if its ROC area on the held-out rows is at least that of the serving version. Nothing
+    is deployed. A contest that is repeated under its ``name`` reuses the version it registered.
     """
-    registry, run = trainer.registry, Run()
+    registry = trainer.registry
     current = registry.serving_model()
     if registry.serving_version() is None:
         registry.serve(current.version, "greatest version before retraining")
     with scratch_scope():
-        additions = confirmed_additions(training, predictions, verifications)
-        extended = write_table(
-            with_additions(training, additions), f"{trainer.artifacts(run.run_id)}/training_set"
-        )
-        result = trainer.train(extended, run)
-        new_auc, current_auc = roc_areas(result.split.test, result.model, current)
+        if version := registry.version_of_run(f"{name}-"):
+            model = registry.load(version)
+            extended = registry.spark.read.parquet(_training_set(trainer, model.run_id))
+            split = trainer.settings.split(extended)
+        else:
+            run = Run(f"{name}-{uuid.uuid4().hex[:8]}")
+            rows = with_additions(
+                training, confirmed_additions(training, predictions, verifications)
+            )
+            extended = write_table(rows, _training_set(trainer, run.run_id))
+            result = trainer.train(extended, run)
+            model, split = result.model, result.split
+        new_auc, current_auc = roc_areas(split.test, model, current)
 
     promoted = None not in (new_auc, current_auc) and new_auc >= current_auc
-    if promoted:
-        registry.serve(result.model.version, f"promoted by run {run.run_id}")
-    sizes = result.split.counts
+    sizes = split.counts
     verified_rows = usable(extended.where("origin = 'verified'")).count()
     outcome = Promotion(
         original_rows=sizes["train_rows"] + sizes["test_rows"] - verified_rows,
@@ -122,11 +144,15 @@ def retrain(
         new_auc=new_auc,
         current_auc=current_auc,
         promoted=promoted,
-        serving_version=registry.serving_version(),
+        serving_version=(model if promoted else current).version,
     )
     counts = {
         name: value for name, value in asdict(outcome).items() if PROMOTION_TYPES[name] == "bigint"
     }
     areas = {"new_auc": new_auc, "current_auc": current_auc}
-    trainer.runs.record(Run(run.run_id, counts, areas, {"promoted": str(promoted).lower()}))
+    trainer.runs.record(Run(model.run_id, counts, areas, {"promoted": str(promoted).lower()}))
     return outcome
+
+
+def _training_set(trainer: Trainer, run_id: str) -> str:
+    return f"{trainer.artifacts(run_id)}/training_set"

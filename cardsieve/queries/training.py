@@ -14,7 +14,7 @@ from cardsieve.schema import LABEL, ROW_ID
 from cardsieve.sources.replay import Instalments
 from cardsieve.sources.scratch import new_folder
 from cardsieve.sources.tables import read_table, small_table
-from cardsieve.streaming.retraining_loop import RetrainingLoop
+from cardsieve.streaming.retraining_loop import History, RetrainingLoop
 from cardsieve.streaming.scoring import TransactionScorer
 
 _REVIEWS = 3
@@ -130,15 +130,14 @@ def retrain_and_redeploy_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the topic through the self-retraining consumer; one row per review of the model."""
     messages = read_table(spark, data_dir, "transaction_messages")
     topic = Instalments(messages, "msg_offset", _REVIEWS)
+    tables = ("card_transactions", "prediction_log", "verifications")
     loop = RetrainingLoop(
         topic.stream(),
         _new_trainer(published_registry(spark, data_dir)),
         new_folder(spark, "retraining-loop"),
-        training=read_table(spark, data_dir, "card_transactions"),
-        log=read_table(spark, data_dir, "prediction_log"),
-        verifications=read_table(spark, data_dir, "verifications"),
+        history=lambda: History(*(read_table(spark, data_dir, name) for name in tables)),
         baseline=read_table(spark, data_dir, "drift_baseline"),
     )
     for _ in topic.deliveries():
         loop.run()
-    return loop.cycles.read()
+    return loop.reviewer.cycles.read()

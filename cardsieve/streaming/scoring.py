@@ -80,6 +80,8 @@ class TransactionScorer(MessageScreen):
     ``predictions``. Late and resent messages are scored like any other.
     """
 
+    stored_types = SCORED_TYPES
+
     def __init__(
         self,
         messages: DataFrame,
@@ -91,7 +93,7 @@ class TransactionScorer(MessageScreen):
         super().__init__(messages, folder)
         if isinstance(model, FraudModel):
             model.scaler.require_inputs(small_table(self.spark, [], DECODED_TYPES))
-        self.predictions = AppendTable(self.spark, f"{folder}/predictions", SCORED_TYPES)
+        self.predictions = AppendTable(self.spark, f"{folder}/predictions", self.stored_types)
         self.alerts = AppendTable(self.spark, f"{folder}/alerts", ALERT_TYPES)
         self._model, self._topic = model, topic
         self._tables = [self.predictions] if tables is None else tables
@@ -104,7 +106,7 @@ class TransactionScorer(MessageScreen):
             if self._topic is not None:
                 self._topic.publish(encode_predictions(scored), label)
             for table in self._tables:
-                table.write(scored.selectExpr(*map(quoted, SCORED_TYPES)), label)
+                table.write(scored.selectExpr(*map(quoted, self.stored_types)), label)
             self.alerts.write(fraud_alerts(scored), label)
 
 

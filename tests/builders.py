@@ -118,6 +118,18 @@ def amount_model(limit: float = 100.0) -> FraudModel:
     return FraudModel(Scaler(inputs), Forest(FEATURES, pd.DataFrame(nodes, columns=NODE_COLUMNS)))
 
 
+def stop_after(owner: object, method: str) -> None:
+    """Make the next call of a method do its work and then fail."""
+    work = getattr(owner, method)
+
+    def failing(*arguments):
+        setattr(owner, method, work)
+        work(*arguments)
+        raise InterruptedError("stopped by the test")
+
+    setattr(owner, method, failing)
+
+
 class Inbox:
     """A stream to which a test delivers records."""
 

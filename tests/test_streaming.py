@@ -36,6 +36,7 @@ from tests.builders import (
     payments,
     prediction_log,
     raw_message,
+    stop_after,
     verification,
 )
 
@@ -44,17 +45,6 @@ def flagged(trans_num, seconds=0, **changes):
     return {"amt": 200.0, "trans_num": trans_num, "unix_time": NOON + seconds, **changes}
 
 
-def stop_after(owner, method):
-    """Make a method do its work and then fail."""
-    work = getattr(owner, method)
-
-    def failing(*arguments):
-        work(*arguments)
-        raise InterruptedError("stopped by the test")
-
-    setattr(owner, method, failing)
-
-
 def run_and_lose_progress(job):
     """Process the next batch completely, but stop before that is recorded."""
     stop_after(job, "process")

@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 import numpy as np
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from cardsieve.models.fitting import ForestSettings
 from cardsieve.models.registry import ModelRegistry
@@ -13,7 +14,7 @@ from cardsieve.plans.training import Trainer, TrainingSettings, fit_model
 from cardsieve.queries import feedback_sql, preparation_sql, scoring_sql, training
 from cardsieve.schema import FEATURES, VERIFICATION_TYPES
 from cardsieve.sources.tables import small_table
-from cardsieve.streaming.retraining_loop import RetrainingLoop
+from cardsieve.streaming.retraining_loop import History, RetrainingLoop
 from tests.brute_force import grouped, roc_area
 from tests.builders import (
     MOMENT,
@@ -24,6 +25,7 @@ from tests.builders import (
     message,
     payments,
     prediction_log,
+    stop_after,
     verification,
 )
 from tests.compare import assert_same, records, sql_records, table_records
@@ -249,28 +251,27 @@ def test_retraining_promotes_only_a_model_that_is_as_good(spark, tiny_data):
     assert result.serving_version == result.current_version + result.promoted
 
 
-def test_the_loop_waits_for_data_promotes_and_rolls_back(spark, folder):
+def retraining_loop(spark, folder, training_rows=36):
+    """A loop whose model misses all fraud, as four payments confirmed on the 24th show."""
     registry = ModelRegistry(spark, f"{folder}/models")
     registry.serve(registry.register(amount_model(limit=10_000)).version, "test")
     log = prediction_log(
         spark, [row | {"trans_num": f"new{at}"} for at, row in enumerate(separable(4))]
     )
     checks = [verification(at, f"new{at}", at % 2, datetime(2024, 9, 24)) for at in range(4)]
-    history, inbox = payments(spark, separable(36)), Inbox(spark, folder)
-    loop = RetrainingLoop(
-        inbox.stream(),
-        Trainer(registry, folder, QUICK),
-        folder,
-        history,
-        log,
-        small_table(spark, checks, VERIFICATION_TYPES),
-        history,
-    )
+    known, inbox = payments(spark, separable(training_rows)), Inbox(spark, folder)
+    history = History(known, log, small_table(spark, checks, VERIFICATION_TYPES))
+    trainer = Trainer(registry, folder, QUICK)
+    return RetrainingLoop(inbox.stream(), trainer, folder, lambda: history, known), inbox, trainer
+
+
+def test_the_loop_waits_for_a_reason_promotes_and_rolls_back(spark, folder):
+    loop, inbox, trainer = retraining_loop(spark, folder)
     changed_world = [row | {"is_fraud": 1 - row["is_fraud"]} for row in separable(10)]
     for day, rows in zip((23, 25, 26), (separable(10), separable(10), changed_world)):
         inbox.deliver(message(day, *rows, at=datetime(2024, 9, day)))
         loop.run()
-    cycles = loop.cycles.read().select(
+    cycles = loop.reviewer.cycles.read().select(
         "cycle", "scored_by", "on_new_data", "on_accuracy", "action", "serving_version"
     )
     assert sorted(cycles.collect()) == [
@@ -278,7 +279,38 @@ def test_the_loop_waits_for_data_promotes_and_rolls_back(spark, folder):
         (1, 1, True, True, "promoted", 2),
         (2, 2, False, False, "rolled_back", 1),
     ]
-    assert loop.predictions.read().count() == 30
+    assert (loop.scorer.predictions.read().count(), trainer.registry.serving_version()) == (30, 1)
+
+
+def test_drift_alone_retrains_and_scoring_goes_on_meanwhile(spark, folder, monkeypatch):
+    loop, inbox, trainer = retraining_loop(spark, folder)
+    train, scored_during_fit = trainer.train, []
+
+    def train_after_more_traffic(*arguments):
+        inbox.deliver(message(2, {}))
+        scored_during_fit.append(loop.scorer.run().predictions.read().count())
+        return train(*arguments)
+
+    monkeypatch.setattr(trainer, "train", train_after_more_traffic)
+    elsewhere = dict.fromkeys(["zip", "lat", "long", "city_pop", "merch_lat", "merch_long"], 1)
+    inbox.deliver(message(1, *separable(10, **elsewhere)))
+    (cycle,) = loop.run().reviewer.cycles.read().collect()
+    assert (cycle.on_drift, cycle.on_accuracy, cycle.on_new_data) == (True, False, False)
+    assert (cycle.action, scored_during_fit) == ("promoted", [11])
+
+
+def test_low_accuracy_alone_retrains_once_wherever_the_review_stops(spark, folder):
+    loop, inbox, trainer = retraining_loop(spark, folder, training_rows=480)
+    registry = trainer.registry
+    inbox.deliver(message(1, *separable(10), at=datetime(2024, 9, 25)))
+    for step in [(registry, "register"), (loop.reviewer.cycles, "write"), (registry, "serve")]:
+        stop_after(*step)
+        with pytest.raises(StreamingQueryException, match="stopped by the test"):
+            loop.run()
+    (cycle,) = loop.run().reviewer.cycles.read().collect()
+    assert (cycle.on_drift, cycle.on_accuracy, cycle.on_new_data) == (False, True, False)
+    assert (cycle.scored_by, cycle.action, registry.versions()) == (1, "promoted", [1, 2])
+    assert (registry.serving_version(), registry.fallback_version()) == (2, 1)
 
 
 def test_the_loop_scores_the_whole_topic(spark, tiny_data):
