@@ -10,10 +10,12 @@ from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardsieve.functions.sql_text import quoted
 from cardsieve.models.fitting import ForestSettings
 from cardsieve.models.model import FraudModel
 from cardsieve.models.registry import ModelRegistry, ModelTable
 from cardsieve.operators.balancing import OVERSAMPLING_SEED
+from cardsieve.operators.columns import numeric_columns
 from cardsieve.operators.drift import THRESHOLD
 from cardsieve.operators.sampling import SPLIT_SEED, with_unique_index
 from cardsieve.plans import retraining
@@ -30,7 +32,7 @@ from cardsieve.schema import (
     VERIFICATION_TYPES,
 )
 from cardsieve.session import start_session
-from cardsieve.sources.csv_exports import read_payments
+from cardsieve.sources.csv_files import read_payments
 from cardsieve.sources.database import DatabaseTable
 from cardsieve.sources.drop_folder import DropFolder
 from cardsieve.sources.scratch import materialize
@@ -76,6 +78,10 @@ def _baseline(spark: SparkSession, path: str) -> DataFrame:
     return materialize(read_payments(spark, path, "csv").select(*NUMERIC_COLUMNS))
 
 
+def _drop_folder(spark: SparkSession, path: str, file_format: str) -> DropFolder:
+    return DropFolder(spark, path, splittable=file_format == "csv-lines")
+
+
 def _inspector(
     spark: SparkSession, baseline: str, folder: str, threshold: float, exclude: str
 ) -> ExportInspector:
@@ -113,7 +119,7 @@ def train(
     if first_rows is not None:
         rows = rows.orderBy(ROW_ID).limit(first_rows)
     if file_format == "csv":
-        rows = materialize(rows.select(*NUMERIC_COLUMNS))
+        rows = materialize(rows.select(*map(quoted, numeric_columns(rows))))
     settings = TrainingSettings(
         ForestSettings(trees, max_rows=max_rows, seed=forest_seed),
         split_seed=split_seed,
@@ -295,10 +301,11 @@ def check_drift(
     folder: str,
     threshold: float = THRESHOLD,
     exclude: str = "",
+    file_format: str = "csv",
 ) -> DataFrame:
     """Test the newest unchecked export against the CSV baseline, leaving out some columns."""
     inspector = _inspector(spark, baseline, folder, threshold, exclude)
-    return inspector.inspect_newest(DropFolder(spark, exports))
+    return inspector.inspect_newest(_drop_folder(spark, exports, file_format))
 
 
 def watch_drift(
@@ -308,11 +315,13 @@ def watch_drift(
     folder: str,
     threshold: float = THRESHOLD,
     exclude: str = "",
+    file_format: str = "csv",
     every: str | None = None,
 ) -> None:
     """Test every new export against the CSV baseline, leaving out some columns."""
     inspector = _inspector(spark, baseline, folder, threshold, exclude)
-    _keep_running(spark, every, DropFolderMonitor(DropFolder(spark, exports), inspector))
+    monitor = DropFolderMonitor(_drop_folder(spark, exports, file_format), inspector)
+    _keep_running(spark, every, monitor)
 
 
 def query(

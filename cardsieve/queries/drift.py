@@ -7,6 +7,7 @@ from cardsieve.functions.sql_text import named
 from cardsieve.operators import drift, drift_charts, model_watch
 from cardsieve.operators.drift_summary import BaselineSummary
 from cardsieve.operators.score_requests import check_requests, request_rows
+from cardsieve.operators.stability import stability_checks
 from cardsieve.plans.drift_checks import ExportInspector, write_drift_report
 from cardsieve.queries.inputs import transaction_stream
 from cardsieve.schema import LABEL, NUMERIC_COLUMNS, STATIONARY_COLUMNS
@@ -17,6 +18,7 @@ from cardsieve.sources.tables import read_table
 from cardsieve.streaming.monitoring import DailyDrift, DropFolderMonitor, RunningProfile
 
 CATEGORICAL_COLUMNS = (LABEL, "gender", "category")
+_STABLE_TEXTS = ("merchant", "category", "gender", "city", "state", "job")
 _PAIR = ("file_id", "column_name", "n_baseline", "n_current")
 
 
@@ -130,6 +132,11 @@ def drift_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift_charts.hourly_trend(*_sides(spark, data_dir), "file_id", NUMERIC_COLUMNS)
 
 
+def check_data_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each file has more gaps, values out of range, new categories or shifted means."""
+    return stability_checks(*_sides(spark, data_dir), "file_id", STATIONARY_COLUMNS, _STABLE_TEXTS)
+
+
 def check_newest_file_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily drift check on the newest CSV file of the drop folder."""
     baseline, files = _sides(spark, data_dir)

@@ -1,18 +1,12 @@
-"""CSV exports in the layout of the training file: the index, then the payment columns."""
+"""Raw lines of CSV exports in the layout of the training file: index, then payment columns."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from cardsieve.functions.numbers import parsed
 from cardsieve.functions.sql_text import quoted
-from cardsieve.operators.columns import lowercase_columns, with_computed_once
+from cardsieve.operators.columns import with_computed_once
 from cardsieve.schema import EXPORT_COLUMNS, EXPORT_TYPES, ROW_ID, ddl
-
-# A quote inside a field is doubled, and a backslash is an ordinary character.
-CSV_DIALECT = {
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+from cardsieve.sources.csv_files import CSV_DIALECT
 
 LOADED_LINE_TYPES = {"file_name": "string", **EXPORT_TYPES}
 REJECTED_LINE_TYPES = {"file_name": "string", "reason": "string", "line_text": "string"}
@@ -23,33 +17,6 @@ _WHOLE_RECORD = rf"^{_FIELD}(?:,{_FIELD}){{{len(EXPORT_COLUMNS) - 1}}}+\z"
 _ANY_RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 
 
-def read_exports(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files with a header, under the declared schema. A cell that does not fit is null."""
-    reader = spark.read.options(header=True, recursiveFileLookup=True, **CSV_DIALECT)
-    return reader.schema(ddl(EXPORT_TYPES)).csv(path)
-
-
-def read_payments(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """A payment table, or its CSV exports, with lower-case column names."""
-    if file_format == "csv":
-        return read_exports(spark, path)
-    return lowercase_columns(spark.read.format(file_format).load(path))
-
-
-def write_exports(payments: DataFrame, path: str, divided_by: str | None = None) -> None:
-    """Write CSV files with a header. Line breaks in text become blanks, so a record is one line."""
-    cells = [
-        rf"translate({quoted(name)}, '\r\n', '  ') AS {quoted(name)}"
-        if kind == "string"
-        else quoted(name)
-        for name, kind in EXPORT_TYPES.items()
-    ]
-    parts = [divided_by] if divided_by else []
-    payments.selectExpr(*cells, *parts).write.partitionBy(*parts).options(
-        header=True, **CSV_DIALECT
-    ).csv(path)
-
-
 def check_lines(lines: DataFrame) -> DataFrame:
     """Parse raw ``line_text`` into a typed ``record``, or give the ``reason`` to reject it.
 

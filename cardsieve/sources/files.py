@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -32,9 +33,9 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._jvm = spark.sparkContext._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path
-        settings = spark.sparkContext._jsc.hadoopConfiguration()
-        self._hadoop = self._path(location).getFileSystem(settings)
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._settings = spark.sparkContext._jsc.hadoopConfiguration()
+        self._hadoop = self._path(location).getFileSystem(self._settings)
 
     def absolute(self, path: str) -> str:
         """The path from the root of its file system, without scheme or host."""
@@ -78,6 +79,20 @@ class FileSystem:
     def read_json(self, path: str) -> Any:
         return json.loads(self.read(path))
 
+    def first_line(self, path: str) -> str | None:
+        """The first line that is not blank. A compressed file is known by its ending."""
+        file = self._path(path)
+        with closing(self._hadoop.open(file)) as stream:
+            codec = self._codecs.getCodec(file)
+            plain = codec.createInputStream(stream) if codec else stream
+            return getattr(self._jvm, "java.util.Scanner")(plain, "UTF-8").findWithinHorizon(
+                r"\S[^\r\n]*", 0
+            )
+
+    @cached_property
+    def _codecs(self) -> Any:
+        return self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._settings)
+
     def move(self, source: str, target: str) -> None:
         """Put a finished file or folder in its place, which must be free."""
         self._hadoop.mkdirs(self._path(target).getParent())

@@ -1,6 +1,7 @@
 """Loading CSV exports. The broken lines here are made up for the tests."""
 
 import csv
+import gzip
 import io
 import math
 import random
@@ -9,13 +10,8 @@ from collections import Counter
 
 from cardsieve.queries import transport
 from cardsieve.schema import EXPORT_COLUMNS, EXPORT_TYPES
-from cardsieve.sources.csv_exports import (
-    check_lines,
-    loaded_lines,
-    read_exports,
-    rejected_lines,
-    write_exports,
-)
+from cardsieve.sources.csv_exports import check_lines, loaded_lines, rejected_lines
+from cardsieve.sources.csv_files import ORIGIN, read_csv, read_payments, write_csv
 from cardsieve.sources.drop_folder import DropFolder
 from cardsieve.sources.replay import replay_lines
 from cardsieve.streaming.ingest import ExportLoader
@@ -123,9 +119,27 @@ def test_any_file_name_can_be_replayed(spark):
     assert sorted(row.file_name for row in spark.table("replayed").collect()) == sorted(names)
 
 
-def test_written_exports_read_back(spark, folder):
-    rows = payments(spark, [{}, {"amt": NAN, "lat": INF, "zip": None}, {"street": "two\nlines"}])
-    write_exports(rows, f"{folder}/out")
-    expected = records(rows)
-    expected[2]["street"] = "two lines"
-    assert_same(read_exports(spark, f"{folder}/out"), expected, tolerance=0)
+def test_written_exports_read_back_in_every_character(spark, folder):
+    draw = random.Random(4)
+    texts = ["".join(draw.choices(' ,"\\\t\r\n#é', k=1 + at % 5)) for at in range(500)]
+    odd = [{"amt": NAN, "lat": INF, "zip": None}, *({"street": text} for text in texts)]
+    rows = payments(spark, odd)
+    write_csv(rows, f"{folder}/out")
+    assert_same(read_payments(spark, f"{folder}/out", "csv"), records(rows), tolerance=0)
+
+
+def test_a_foreign_layout_keeps_its_own_columns(spark, tmp_path):
+    (tmp_path / "small.csv").write_text("id,col2,is_fraud\n1,4,0\n2,5,1\n")
+    for file_format in ("csv", "csv-lines"):
+        rows = read_payments(spark, str(tmp_path), file_format)
+        assert dict(rows.dtypes) == dict.fromkeys(["row_id", "col2", "is_fraud"], "bigint")
+        assert rows.select("row_id", "col2", "is_fraud").collect() == [(1, 4, 0), (2, 5, 1)]
+
+
+def test_files_of_different_layouts_bind_by_name(spark, tmp_path):
+    (tmp_path / "a [%41].csv").write_bytes(b"\n,AMT,zip,x,y\r\n1,2.5,word,7,7\r\n")
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b'amt,y,"x",zip,zip\n2,seven,7.5,3,4\n'))
+    (tmp_path / "empty.csv").touch()
+    rows = read_csv(spark, str(tmp_path)).selectExpr("*", f"{ORIGIN}.absent_columns").drop(ORIGIN)
+    assert rows.columns == ["row_id", "amt", "zip", "x", "y", "absent_columns"]
+    assert sorted(rows.collect()) == [(1, 2.5, None, 7, "7", 20), (2, None, 3, 7.5, "seven", 21)]

@@ -3,19 +3,22 @@ from datetime import UTC, datetime
 
 import numpy as np
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from cardsieve.operators import drift
 from cardsieve.operators.drift_charts import correlations, histograms
 from cardsieve.operators.drift_summary import BaselineSummary
+from cardsieve.operators.stability import stability_checks
 from cardsieve.plans.drift_checks import ExportInspector, write_drift_report
 from cardsieve.queries import drift as queries
 from cardsieve.queries import transport_sql
 from cardsieve.schema import NUMERIC_COLUMNS, STATIONARY_COLUMNS
 from cardsieve.sources.drop_folder import DropFolder
+from cardsieve.sources.replay import replay_exports
 from cardsieve.streaming.monitoring import DropFolderMonitor
 from tests import brute_force
 from tests.brute_force import finite, grouped
-from tests.builders import INF, NAN, columns, payments
+from tests.builders import INF, NAN, columns, payments, stop_after
 from tests.compare import assert_same, records, sql_records, table_records
 
 
@@ -332,6 +335,68 @@ def test_the_monitor_tests_each_file_once_even_a_very_late_one(drop, tmp_path):
     assert len(list((tmp_path / "drop").iterdir())) == 3
 
 
+def test_layouts_empty_files_and_odd_names_get_their_own_verdicts(drop, tmp_path):
+    exports, inspector, _ = drop
+    lines = "".join(f"{amount},12345,{amount}\n" for amount in range(30))
+    (tmp_path / "drop" / "same%41.csv").write_text(f"id,ZIP,AMT\n{lines}")
+    (tmp_path / "drop" / "lacking.csv").write_text(f"id,postcode,amt\n{lines}")
+    (tmp_path / "drop" / "zero.csv").touch()
+    inspector.inspect_all(exports, batch_size=2)
+    assert sorted(inspector.verdicts.read().select("file_name", "n_rows", "verdict").collect()) == [
+        ("lacking.csv", 30, drift.FAILED),
+        ("same%41.csv", 30, drift.NO_DRIFT),
+        ("zero.csv", 0, drift.FAILED),
+    ]
+    assert len(inspector.verdicts.commits()) == 2
+
+
+def test_a_running_monitor_that_stops_after_an_alert_does_not_repeat_it(drop):
+    exports, inspector, export = drop
+    export("a.csv", 2000, range(100, 130))
+    stop_after(inspector.alerts, "write")
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        DropFolderMonitor(exports, inspector).start("1 second").awaitTermination(120)
+    export("b.csv", 1000, range(30))
+    DropFolderMonitor(exports, inspector).run()
+    assert (inspector.verdicts.read().count(), inspector.alerts.read().count()) == (2, 1)
+
+
+def test_a_replay_keeps_the_order_of_files_from_one_millisecond(spark):
+    moments = [datetime(2024, 9, 30, microsecond=micros) for micros in (900, 100)]
+    listing = columns(spark, file_id=[1, 2], file_name=["a%41.csv", "b.csv"], created_at=moments)
+    exports, _ = replay_exports(listing, payments(spark, [{}]).selectExpr("*", "1 AS file_id"))
+    assert max(exports.exports()).file_name == "a%41.csv"
+
+
+def test_stability_checks_at_their_limits(spark):
+    baseline = columns(spark, x=[0.0, 2.0, 4.0, *[None] * 3], word=["a"] * 3 + ["", None, None])
+    current = columns(
+        spark,
+        file=[1] * 20 + [2] * 2 + [3] * 3,
+        x=[6.0] * 9 + [NAN] * 11 + [0.0, 4.0] + [6.1, INF, None],
+        word=["a"] * 9 + [""] * 11 + ["A", "A"] + ["a", None, None],
+    )
+    assert sorted(stability_checks(baseline, current, "file", ["x"], ["word"]).collect()) == [
+        (1, "word", 20, 11, 0, True, None, True),
+        (1, "x", 20, 11, 9, True, True, False),
+        (2, "word", 2, 0, 2, True, None, False),
+        (2, "x", 2, 0, 0, True, True, True),
+        (3, "word", 3, 2, 0, False, None, False),
+        (3, "x", 3, 2, 1, False, False, False),
+    ]
+    blank = stability_checks(baseline.where("x IS NULL"), current, "file", ["x"], ["word"])
+    assert {row[4:] for row in blank.where("file = 2").collect()} == {(2, True, None, False)}
+
+
+def test_a_copy_of_the_baseline_is_stable_everywhere(spark, data, folder):
+    baseline = spark.read.parquet(f"{data}/drift_baseline.parquet")
+    baseline.write.parquet(f"{folder}/drift_baseline.parquet")
+    baseline.selectExpr("*", "1L AS file_id").write.parquet(f"{folder}/drift_rows.parquet")
+    assert [row.passed for row in queries.check_data_stability(spark, folder).collect()] == [
+        True
+    ] * 15
+
+
 def test_a_rerun_replaces_one_report_and_leaves_the_others(spark, folder):
     baseline = columns(spark, x=[1, 2, 3])
     write_drift_report(baseline, columns(spark, file=[1, 2], x=[1, 2]), "file", folder, ["x"])
