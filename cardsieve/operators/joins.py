@@ -1,11 +1,13 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.sql_text import named, quoted
+from cardsieve.functions.sql_text import named, quoted, text_literal
 from cardsieve.operators.sketches import frequent_values
 from cardsieve.session import core_count
 
@@ -14,6 +16,7 @@ BROADCAST_ROWS = 200_000
 # A key is hot when it has this many rows, and this share of all rows.
 _HOT_KEY_ROWS = 20_000
 _HOT_KEY_SHARE = 0.002
+_PUSHED_RANGES = 64
 
 
 def broadcast_if_small(side: DataFrame, row_count: int) -> DataFrame:
@@ -62,12 +65,41 @@ def lookup_join(
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
-def not_yet_in(batch: DataFrame, table: DataFrame, key: str, position: str = "0") -> DataFrame:
-    """The rows of a stored batch whose key a large table lacks, or has only at a later position.
+def with_keys_of(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose key a stored batch has, found without shuffling the table.
 
-    The table is first narrowed to the batch's keys, so for a small batch it is not shuffled.
+    The keys reach the scan as a few ranges, so Parquet skips the other pages of a table that is
+    sorted by key. Only a batch with too many keys to broadcast is left to an ordinary join.
     """
-    earliest = table.groupBy(key).agg(*named(_position=f"min({position})"))
-    present = earliest.join(batch.select(key), key, "left_semi").withColumnRenamed(key, "_key")
+    keys = batch.select(key).dropna().distinct()
+    found = keys.limit(BROADCAST_ROWS + 1).toArrow()
+    if found.num_rows > BROADCAST_ROWS:
+        return table.join(keys, key, "left_semi")
+    ordered = sorted(found[key].to_pylist())
+    stretches = batched(ordered, math.ceil(len(ordered) / _PUSHED_RANGES) or 1)
+    ranges = [
+        f"{quoted(key)} >= {_literal(some[0])} AND {quoted(key)} <= {_literal(some[-1])}"
+        for some in stretches
+    ]
+    wanted = F.broadcast(batch.sparkSession.createDataFrame(found, keys.schema))
+    return table.where(_any_of(ranges)).join(wanted, key, "left_semi")
+
+
+def _literal(value: str | int) -> str:
+    return text_literal(value) if isinstance(value, str) else f"{value:d}L"
+
+
+def _any_of(conditions: Sequence[str]) -> str:
+    """A balanced disjunction, since Spark walks conditions recursively."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else "false"
+    half = len(conditions) // 2
+    return f"({_any_of(conditions[:half])} OR {_any_of(conditions[half:])})"
+
+
+def not_yet_in(batch: DataFrame, table: DataFrame, key: str, position: str = "0") -> DataFrame:
+    """The rows of a stored batch whose key a large table lacks, or has only at a later position."""
+    matching = with_keys_of(table, batch, key) if table.inputFiles() else table
+    present = matching.groupBy(F.col(key).alias("_key")).agg(*named(_position=f"min({position})"))
     covered = F.expr(f"_key = {quoted(key)} AND _position <= {position}")
     return batch.join(present, covered, "left_anti")

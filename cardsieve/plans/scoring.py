@@ -1,5 +1,7 @@
 """Scoring in bulk: whole tables, logged requests, and rescoring after a rollback."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.models.model import FraudModel
@@ -30,8 +32,9 @@ class RequestDesk:
 
     def __init__(self, spark: SparkSession, model: FraudModel, folder: str) -> None:
         self._model = model
-        self.responses = AppendTable(spark, f"{folder}/responses", RESPONSE_TYPES)
-        self.quarantine = AppendTable(spark, f"{folder}/quarantine", INVALID_REQUEST_TYPES)
+        table = partial(AppendTable, spark, sorted_by="request_id")
+        self.responses = table(f"{folder}/responses", RESPONSE_TYPES)
+        self.quarantine = table(f"{folder}/quarantine", INVALID_REQUEST_TYPES)
 
     def answer(self, requests: DataFrame, label: str | None = None) -> None:
         """Deal with each request once, also if it was part of an earlier call."""

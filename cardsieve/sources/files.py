@@ -44,6 +44,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in all files at or under a path."""
+        return self._hadoop.getContentSummary(self._path(path)).getLength()
+
     def paths(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, sorted."""
         return [found.getPath().toString() for found in self._matches(pattern)]

@@ -68,15 +68,23 @@ def small_table(
 
 
 class AppendTable:
-    """A table whose content is the rows of all its commits, divided ``by`` a column if given."""
+    """A table whose content is the rows of all its commits, divided ``by`` a column if given.
+
+    Each file is ``sorted_by`` the column that rows are looked up by, so lookups skip most of it.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, types: Mapping[str, str], by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        types: Mapping[str, str],
+        by: str | None = None,
+        sorted_by: str | None = None,
     ) -> None:
         self.spark, self.path, self.types = spark, path, dict(types)
         self._files = FileSystem(spark, path)
         self._pattern = f"{literal_path(path)}/commit={'[0-9]' * 10}-"
-        self._partition_by = [by] if by else []
+        self._partition_by, self._sorted_by = [by] if by else [], sorted_by
 
     def holds(self, label: str) -> bool:
         """Whether a write with this label has finished."""
@@ -105,6 +113,8 @@ class AppendTable:
                 for name, kind in self.types.items()
             ]
         )
+        if self._sorted_by:
+            typed = typed.sortWithinPartitions(self._sorted_by)
         writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         folder = f"{self.path}/commit={number:010d}-{label or uuid.uuid4().hex}"
         writer.partitionBy(*self._partition_by).parquet(folder)
@@ -127,26 +137,44 @@ class AppendTable:
 class KeyedTable(AppendTable):
     """A table in which a written row replaces the earlier row with its key.
 
-    A write costs as much as the rows that changed. It must not hold a key twice.
+    A write costs as much as the rows that changed. It must not hold a key twice. The table is
+    compacted only once the changes amount to half of what they change, so the cost of rewriting
+    it stays in proportion to the writes.
     """
 
-    commits_per_snapshot = 64
+    commits_per_size_check = 64
 
     def __init__(
-        self, spark: SparkSession, path: str, types: Mapping[str, str], key: Sequence[str]
+        self,
+        spark: SparkSession,
+        path: str,
+        types: Mapping[str, str],
+        key: Sequence[str],
+        sorted_by: str | None = None,
     ) -> None:
-        super().__init__(spark, path, types)
+        super().__init__(spark, path, types, sorted_by=sorted_by)
         self.key = list(key)
 
     def write(self, rows: DataFrame, label: str | None = None) -> None:
         replayed = label and self.holds(label)
-        if not replayed and len(self.commits()) >= self.commits_per_snapshot:
+        if not replayed and self._is_worth_compacting():
             self.compact()
         super().write(rows, label)
 
+    def load(self, rows: DataFrame, label: str) -> None:
+        """Write many rows at once, sorted across files too."""
+        super().write(rows.orderBy(self._sorted_by) if self._sorted_by else rows, label)
+
     def compact(self) -> None:
         """Write the whole content as one commit. Earlier commits are then no longer read."""
-        super().write(self.read(), f"{uuid.uuid4().hex}.{_SNAPSHOT}")
+        self.load(self.read(), f"{uuid.uuid4().hex}.{_SNAPSHOT}")
+
+    def _is_worth_compacting(self) -> bool:
+        commits = self.commits()
+        if not commits or len(commits) % self.commits_per_size_check:
+            return False
+        base, *changes = map(self._files.size, commits)
+        return 2 * sum(changes) >= base
 
     def history(self) -> DataFrame:
         """Every version of every row. Narrow it to some keys, then call :meth:`newest`."""

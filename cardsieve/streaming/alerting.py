@@ -6,7 +6,7 @@ from cardsieve.functions.times import HOUR_SECONDS
 from cardsieve.models.model import FraudModel
 from cardsieve.operators.alerts import ALERT_TYPES, EPISODE_TYPES, card_episodes, fraud_alerts
 from cardsieve.operators.columns import union_all
-from cardsieve.operators.joins import broadcast_summary, not_yet_in
+from cardsieve.operators.joins import broadcast_summary, not_yet_in, with_keys_of
 from cardsieve.operators.prediction_table import first_per_key
 from cardsieve.operators.transaction_messages import decode_payments
 from cardsieve.session import use_all_cores
@@ -24,7 +24,9 @@ class AlertFeed(StreamJob):
     def __init__(self, messages: DataFrame, model: FraudModel, folder: str) -> None:
         super().__init__(messages, folder)
         self._model = model
-        self.alerts = KeyedTable(self.spark, f"{folder}/alerts", ALERT_TYPES, ["alert_key"])
+        self.alerts = KeyedTable(
+            self.spark, f"{folder}/alerts", ALERT_TYPES, ["alert_key"], sorted_by="alert_key"
+        )
 
     def process(self, batch: DataFrame, label: str) -> None:
         self._raise(self._flagged(batch), label)
@@ -51,7 +53,7 @@ class EpisodeTracker(AlertFeed):
         super().__init__(messages, model, folder)
         self._gap_seconds = gap_seconds
         self._episodes = KeyedTable(
-            self.spark, f"{folder}/episodes", EPISODE_TYPES, ["cc_num", "first_time"]
+            self.spark, f"{folder}/episodes", EPISODE_TYPES, ["cc_num", "first_time"], "cc_num"
         )
 
     def episodes(self) -> DataFrame:
@@ -63,10 +65,10 @@ class EpisodeTracker(AlertFeed):
         self._raise(flagged, label)
 
         # Replaced alerts count too: the card that an alert used to name has lost it.
-        touched = self.alerts.history().join(flagged, "alert_key", "left_semi")
+        touched = with_keys_of(self.alerts.history(), flagged, "alert_key")
         cards = broadcast_summary(materialize_summary(touched.select("cc_num").distinct()))
         now = materialize(self._regrouped(cards))
-        stored = self._episodes.history().join(cards, "cc_num", "left_semi")
+        stored = with_keys_of(self._episodes.history(), cards, "cc_num")
         before = self._episodes.newest(stored).where("alerts > 0")
 
         key = self._episodes.key
@@ -77,5 +79,5 @@ class EpisodeTracker(AlertFeed):
     def _regrouped(self, cards: DataFrame) -> DataFrame:
         history = self.alerts.history().select("alert_key", "cc_num", "unix_time", "amt", "commit")
         their_keys = history.join(cards, "cc_num", "left_semi").select("alert_key")
-        current = self.alerts.newest(history.join(their_keys, "alert_key", "left_semi"))
+        current = self.alerts.newest(with_keys_of(history, their_keys, "alert_key"))
         return card_episodes(current, self._gap_seconds).join(cards, "cc_num", "left_semi")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from cardsieve.functions.times import UTC_NOW
 from cardsieve.operators.feedback import latest_verdicts
-from cardsieve.operators.joins import lookup_join, not_yet_in
+from cardsieve.operators.joins import lookup_join, not_yet_in, with_keys_of
 from cardsieve.operators.prediction_messages import prediction_records, unpack_predictions
 from cardsieve.operators.prediction_table import first_per_key
 from cardsieve.operators.transaction_messages import REJECTED_TYPES, rejected_messages
@@ -48,11 +48,13 @@ class PredictionMerger(PredictionArchiver):
     def __init__(self, messages: DataFrame, folder: str) -> None:
         super().__init__(messages, folder)
         key = ["log_id", "trans_num"]
-        self.predictions = KeyedTable(self.spark, self.predictions.path, _STORED_TYPES, key)
+        self.predictions = KeyedTable(
+            self.spark, self.predictions.path, _STORED_TYPES, key, sorted_by="trans_num"
+        )
 
     def start_from(self, log: DataFrame) -> None:
         """Begin the table with the rows of an existing one. A second call does nothing."""
-        self.predictions.write(log.selectExpr("*", "NULL AS msg_offset"), "log")
+        self.predictions.load(log.selectExpr("*", "NULL AS msg_offset"), "log")
 
     def inserted(self) -> DataFrame:
         """The rows that came from the topic."""
@@ -72,17 +74,19 @@ class VerificationMerger(StreamJob):
     def __init__(self, verifications: DataFrame, folder: str) -> None:
         super().__init__(verifications, folder)
         types = LOG_TYPES | VERIFICATION_TYPES
-        self.predictions = KeyedTable(self.spark, f"{folder}/predictions", types, ["log_id"])
+        self.predictions = KeyedTable(
+            self.spark, f"{folder}/predictions", types, ["log_id"], sorted_by="trans_num"
+        )
 
     def start_from(self, log: DataFrame) -> None:
         """Begin the table with unverified rows. A second call does nothing."""
         no_verdict = [f"NULL AS {name}" for name in _VERDICT_COLUMNS]
-        self.predictions.write(log.selectExpr("*", *no_verdict), "log")
+        self.predictions.load(log.selectExpr("*", *no_verdict), "log")
 
     def process(self, batch: DataFrame, label: str) -> None:
         verdict = f"struct({', '.join(_VERDICT_COLUMNS)})"
         arrived = latest_verdicts(batch).selectExpr("trans_num", f"{verdict} AS arrived")
-        history = self.predictions.history()
+        history = with_keys_of(self.predictions.history(), batch, "trans_num")
         touched = lookup_join(history, arrived, "trans_num", "log_id", batch.count())
         # Null sorts first inside a struct, so any verdict is later than none.
         outdated = self.predictions.newest(touched).where(f"arrived > {verdict}")

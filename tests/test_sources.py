@@ -4,7 +4,9 @@ from urllib.parse import urlparse
 
 import pytest
 
+from cardsieve.operators.joins import with_keys_of
 from cardsieve.schema import MESSAGE_TYPES
+from cardsieve.session import changed_setting
 from cardsieve.sources.database import DatabaseTable, embedded_database
 from cardsieve.sources.files import FileSystem
 from cardsieve.sources.scratch import materialize, materialize_summary, new_folder, scratch_scope
@@ -48,7 +50,7 @@ def test_an_unfinished_write_is_invisible_and_is_made_again(spark, tmp_path):
 
 def test_keyed_rows_are_replaced_before_and_after_compaction(spark, folder):
     table = KeyedTable(spark, folder, TYPES, ["k"])
-    table.commits_per_snapshot = 2
+    table.commits_per_size_check = 2
     table.write(columns(spark, k=[1, 2, None], v=["a", "b", "c"]), "first")
     table.write(columns(spark, k=[2, None], v=[None, "d"]))
     table.write(columns(spark, k=[1], v=["e"]))
@@ -57,6 +59,23 @@ def test_keyed_rows_are_replaced_before_and_after_compaction(spark, folder):
     assert len(table.commits()) == 2
 
 
+def test_small_changes_neither_rewrite_nor_read_a_large_table(spark, folder):
+    table = KeyedTable(spark, folder, TYPES, ["v"], sorted_by="v")
+    table.commits_per_size_check = 2
+    rows = spark.range(1_000_000).selectExpr("id AS k", "md5(string(id)) AS v")
+    table.load(rows, "all")
+    batch = materialize(rows.where("k < 3"))
+    table.write(batch)
+    table.write(batch)
+    assert len(table.commits()) == 3
+
+    with changed_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        found = with_keys_of(table.history(), batch, "v")
+        assert sorted(row.k for row in found.collect()) == sorted([0, 1, 2] * 3)
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 100_000
+
+
 def test_a_write_replaces_only_its_own_partitions(spark, folder):
     table = PartitionedTable(spark, folder, TYPES, "k")
     table.write(columns(spark, k=[1, 1, 2, None], v=["a", "b", "c", "d"]))
