@@ -101,7 +101,8 @@ def test_a_summary_is_whole_at_any_size(spark, rows, stored):
 
 
 def test_rows_come_back_from_the_database_unchanged(spark):
-    table = DatabaseTable(spark, embedded_database(spark), ["row_id"])
+    url = embedded_database(spark)
+    table = DatabaseTable(spark, url, ["row_id"])
     odd = {"street": "x" * 40_000 + " ", "job": "", "city": None, "lat": 0.1 + 0.2}
     rows = payments(spark, [odd, {"amt": NAN, "long": INF}])
     table.write(rows.limit(0))
@@ -111,6 +112,8 @@ def test_rows_come_back_from_the_database_unchanged(spark):
     expected = [{"row_id": 0, **payment(**odd)}, {"row_id": 1, **payment(amt=None, long=None)}]
     assert_same(table.read(), expected, tolerance=0)
     assert table.read().where("job = ''").count() == 1
+    with pytest.raises(Exception, match="duplicate key"):
+        rows.select("row_id").write.jdbc(url, "prediction", mode="append")
 
 
 def test_messages_map_to_and_from_kafka_records(spark, folder):
