@@ -111,25 +111,35 @@ def weekly_triggers(
     )
 
 
-def confirmed_additions(
+def new_verdicts(
     training: DataFrame, predictions: DataFrame, verifications: DataFrame, group: Sequence[str] = ()
 ) -> DataFrame:
-    """The verified payments that the training set lacks, in its layout and with their true label.
+    """The latest verdicts on stored payments that the training set lacks, per ``group`` if given.
 
-    Each is its first stored row, and they continue the index in ``log_id`` order. With ``group``,
-    every group of verifications gives its own set. Only ids are shuffled until the last join.
+    Each has the ``log_id`` of the payment's first stored row, and the true label.
     """
     first_logged = predictions.groupBy("trans_num").agg(*named(log_id="min(log_id)"))
     confirmed = latest_verdicts(verifications, group).join(first_logged, "trans_num")
     fresh = confirmed.join(_known_payments(training), "trans_num", "left_anti")
+    return fresh.selectExpr(*group, "log_id", f"true_value AS {LABEL}")
+
+
+def continue_index(training: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Number some rows in ``log_id`` order, from where the training set's index ends."""
     (next_id,) = training.selectExpr(f"coalesce(max({ROW_ID}) + 1, 0)").first()
-    chosen = materialize(fresh.selectExpr(*group, "log_id", f"true_value AS {LABEL}"))
-    numbered = with_position(chosen, ROW_ID, ["log_id"], group, start=next_id)
-    return (
-        predictions.drop(LABEL, ROW_ID)
-        .join(numbered, "log_id")
-        .selectExpr(*group, *map(quoted, EXPORT_COLUMNS))
-    )
+    return with_position(materialize(verdicts), ROW_ID, ["log_id"], start=next_id)
+
+
+def confirmed_additions(
+    training: DataFrame, predictions: DataFrame, verifications: DataFrame
+) -> DataFrame:
+    """The verified payments that the training set lacks, in its layout and with their true label.
+
+    Only ids are shuffled until the last join.
+    """
+    numbered = continue_index(training, new_verdicts(training, predictions, verifications))
+    stored = predictions.drop(LABEL, ROW_ID)
+    return stored.join(numbered, "log_id").selectExpr(*map(quoted, EXPORT_COLUMNS))
 
 
 def with_additions(training: DataFrame, additions: DataFrame) -> DataFrame:

@@ -6,26 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.functions.sql_text import named
 from cardsieve.operators.columns import few_distinct_values
-from cardsieve.operators.feedback import confirmed_additions, with_additions
-from cardsieve.schema import EXPORT_TYPES, LABEL
+from cardsieve.operators.feedback import continue_index, new_verdicts, with_additions
+from cardsieve.schema import EXPORT_TYPES, LABEL, PAYMENT_TYPES
 from cardsieve.sources.files import Journal
-from cardsieve.sources.scratch import scratch_scope
 from cardsieve.sources.tables import AppendTable, PartitionedTable, small_table
 
+# A change has the label that its payment had before, which is null if the payment is new.
+_CHANGE_TYPES = {"log_id": "bigint", **PAYMENT_TYPES, "earlier": "bigint", "data_version": "int"}
+
 
 class TrainingSetVersions:
     """Version 0 is the original set. Each later one adds the payments confirmed before its cutoff.
 
-    The original is stored once, and a version holds only its own additions.
+    The original is stored once, and a version holds only the payments it adds or relabels.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._original = AppendTable(spark, f"{folder}/original", EXPORT_TYPES)
-        addition_types = {**EXPORT_TYPES, "data_version": "int"}
-        self._additions = PartitionedTable(
-            spark, f"{folder}/additions", addition_types, "data_version"
-        )
+        self._changes = PartitionedTable(spark, f"{folder}/changes", _CHANGE_TYPES, "data_version")
         self._catalogue = Journal(spark, f"{folder}/versions")
         self._current = Journal(spark, f"{folder}/current")
 
@@ -47,16 +46,20 @@ class TrainingSetVersions:
         cutoffs = [end for end in few_distinct_values(verifications, month_end) if end > last]
         if not cutoffs:
             return
-        versions = ", ".join(
-            f"struct({version} AS data_version, DATE '{cutoff}' AS cutoff)"
+        first_version = " ".join(
+            f"WHEN date(confirmed_at) < DATE '{cutoff}' THEN {version}"
             for version, cutoff in enumerate(cutoffs, len(stored))
         )
-        per_version = verifications.selectExpr("*", f"inline(array({versions}))")
-        known = per_version.where("date(confirmed_at) < cutoff")
-        with scratch_scope():
-            self._additions.write(
-                confirmed_additions(self._original.read(), predictions, known, ["data_version"])
-            )
+        dated = verifications.where("confirmed_at IS NOT NULL")
+        known = dated.selectExpr("*", f"CASE {first_version} END AS data_version")
+        monthly = new_verdicts(self._original.read(), predictions, known, ["data_version"])
+        earlier = f"lag({LABEL}) OVER (PARTITION BY log_id ORDER BY data_version) AS earlier"
+        changed = (
+            monthly.unionByName(self._changes_up_to(len(stored) - 1).select(*monthly.columns))
+            .selectExpr("*", earlier)
+            .where(f"data_version >= {len(stored)} AND NOT earlier <=> {LABEL}")
+        )
+        self._changes.write(predictions.drop(LABEL).join(changed, "log_id"))
         for cutoff in cutoffs:
             self._add(cutoff)
 
@@ -70,25 +73,21 @@ class TrainingSetVersions:
     def read(self, version: int | None = None) -> DataFrame:
         """A version by its number, or the current one."""
         version = self._existing(self.current() if version is None else version)
-        return with_additions(
-            self._original.read(), self._additions.read().where(f"data_version = {version}")
-        )
+        original, changes = self._original.read(), self._changes_up_to(version)
+        latest = changes.groupBy("log_id").agg(*named(data_version="max(data_version)"))
+        additions = changes.join(continue_index(original, latest), latest.columns)
+        return with_additions(original, additions)
 
     def changes(self) -> DataFrame:
         """Each version's size, and the payments it adds to or relabels in the one before."""
         original_rows, original_frauds = (
             self._original.read().selectExpr("count(*)", f"count_if({LABEL} = 1)").first()
         )
-        earlier_label = f"lag({LABEL}) OVER (PARTITION BY trans_num ORDER BY data_version)"
-        compared = self._additions.read().selectExpr(
-            "data_version", LABEL, f"{earlier_label} AS earlier"
-        )
-        counts = compared.groupBy("data_version").agg(
+        counts = self._changes.read().groupBy("data_version").agg(
             *named(
-                extra_rows="count(*)",
-                extra_frauds=f"count_if({LABEL} = 1)",
+                more_frauds=f"sum({LABEL} - coalesce(earlier, 0))",
                 added="count_if(earlier IS NULL)",
-                relabelled=f"count_if(earlier != {LABEL})",
+                relabelled="count(earlier)",
             )
         )
         records = [
@@ -98,12 +97,15 @@ class TrainingSetVersions:
         versions = small_table(self._spark, records, {"data_version": "int", "cutoff": "date"})
         return versions.join(counts, "data_version", "left").fillna(0).selectExpr(
             *versions.columns,
-            f"extra_rows + {original_rows} AS n_rows",
-            f"extra_frauds + {original_frauds} AS n_frauds",
+            f"{original_rows} + sum(added) OVER (ORDER BY data_version) AS n_rows",
+            f"{original_frauds} + sum(more_frauds) OVER (ORDER BY data_version) AS n_frauds",
             "added",
             "relabelled",
         )
 
+    def _changes_up_to(self, version: int) -> DataFrame:
+        return self._changes.read().where(f"data_version <= {version}")
+
     def _add(self, cutoff: date | None) -> None:
         self._catalogue.append({"cutoff": cutoff and cutoff.isoformat()})
         self.set_current(len(self.cutoffs()) - 1)
