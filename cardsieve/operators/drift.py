@@ -9,7 +9,7 @@ from cardsieve.functions.p_values import p_value
 from cardsieve.functions.sql_text import named, quoted, text_array
 from cardsieve.operators.class_balance import class_sizes
 from cardsieve.operators.columns import finite_values, labelled, text_values
-from cardsieve.operators.distributions import SLICE_ROWS, slice_comparisons
+from cardsieve.operators.distributions import SLICE_ROWS, SortedBaseline, slice_comparisons
 from cardsieve.operators.joins import broadcast_summary
 from cardsieve.schema import LABEL
 from cardsieve.session import side_by_side
@@ -133,7 +133,7 @@ def compare_categories(
 
 
 def compare_numbers(
-    baseline: DataFrame,
+    baseline: DataFrame | SortedBaseline,
     current: DataFrame,
     columns: Sequence[str],
     groups: Sequence[str] = (),

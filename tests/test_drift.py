@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardsieve.operators import drift
+from cardsieve.operators.distributions import SortedBaseline
 from cardsieve.operators.drift_charts import correlations, histograms
 from cardsieve.operators.drift_summary import BaselineSummary
 from cardsieve.operators.stability import stability_checks
@@ -368,6 +369,16 @@ def test_a_replay_keeps_the_order_of_files_from_one_millisecond(spark):
     assert max(exports.exports()).file_name == "a%41.csv"
 
 
+def test_a_sorted_baseline_serves_batches_that_need_other_cuts(spark):
+    draw = np.random.default_rng(5)
+    baseline = columns(spark, x=draw.normal(size=300).round(1), y=draw.integers(0, 3, 300))
+    prepared = SortedBaseline(baseline, ["x", "y"], slice_rows=40)
+    for size, shift in [(30, 0), (400, 2)]:
+        batch = columns(spark, x=draw.normal(shift, size=size), y=draw.integers(0, 4, size))
+        expected = records(drift.compare_numbers(baseline, batch, ["x", "y"]))
+        assert_same(drift.compare_numbers(prepared, batch, ["x", "y"]), expected)
+
+
 def test_stability_checks_at_their_limits(spark):
     baseline = columns(spark, x=[0.0, 2.0, 4.0, *[None] * 3], word=["a"] * 3 + ["", None, None])
     current = columns(
