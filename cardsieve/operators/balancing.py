@@ -84,7 +84,7 @@ def synthetic_rows(
         f"pmod(xxhash64({seed}L, 'line', id), {sizes[label] * k}L) AS line",
         f"shiftrightunsigned(xxhash64({seed}L, 'gap', id), 11) / {2**53}D AS gap",
     )
-    return draws.join(broadcast_if_small(materialize(lines), sizes[label] * k), "line").selectExpr(
+    return draws.join(broadcast_if_small(lines, sizes[label] * k), "line").selectExpr(
         "synthetic_no",
         f"{label}L AS {LABEL}",
         f"{ROW_ID} AS parent_id",

@@ -154,7 +154,7 @@ def monitor_drift_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     drop_folder, file_ids = replay_exports(read_table(spark, data_dir, "drift_files"), files)
     inspector = ExportInspector(baseline, new_folder(spark, "drift-monitor"))
     DropFolderMonitor(drop_folder, inspector).run()
-    return file_ids.join(inspector.verdicts.read(), "file_path").drop("file_path")
+    return file_ids.join(inspector.verdicts.read(), "file_path").drop("file_path", "arrived_ms")
 
 
 def weekly_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,14 +84,13 @@ class FileSystem:
         return json.loads(self.read(path))
 
     def first_line(self, path: str) -> str | None:
-        """The first line that is not blank. A compressed file is known by its ending."""
+        """The first line that is not blank, with its line break. The file may be compressed."""
         file = self._path(path)
         with closing(self._hadoop.open(file)) as stream:
             codec = self._codecs.getCodec(file)
             plain = codec.createInputStream(stream) if codec else stream
-            return getattr(self._jvm, "java.util.Scanner")(plain, "UTF-8").findWithinHorizon(
-                r"\S[^\r\n]*", 0
-            )
+            text = getattr(self._jvm, "java.util.Scanner")(plain, "UTF-8")
+            return text.findWithinHorizon(r"\S[^\r\n]*\r?\n?", 0)
 
     @cached_property
     def _codecs(self) -> Any:

@@ -137,9 +137,9 @@ def test_a_foreign_layout_keeps_its_own_columns(spark, tmp_path):
 
 
 def test_files_of_different_layouts_bind_by_name(spark, tmp_path):
-    (tmp_path / "a [%41].csv").write_bytes(b"\n,AMT,zip,x,y\r\n1,2.5,word,7,7\r\n")
-    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b'amt,y,"x",zip,zip\n2,seven,7.5,3,4\n'))
+    (tmp_path / "a [%41].csv").write_bytes(b'\n,AMT,zip,y,x\r\n1,2.5,word,"7\r\n",7\r\n')
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b'amt,y,"x",zip,zip\n2,b,7.5,3,4\n'))
     (tmp_path / "empty.csv").touch()
     rows = read_csv(spark, str(tmp_path)).selectExpr("*", f"{ORIGIN}.absent_columns").drop(ORIGIN)
-    assert rows.columns == ["row_id", "amt", "zip", "x", "y", "absent_columns"]
-    assert sorted(rows.collect()) == [(1, 2.5, None, 7, "7", 20), (2, None, 3, 7.5, "seven", 21)]
+    assert rows.columns == ["row_id", "amt", "zip", "y", "x", "absent_columns"]
+    assert sorted(rows.collect()) == [(1, 2.5, None, "7\r\n", 7, 20), (2, None, 3, "b", 7.5, 21)]

@@ -1,4 +1,4 @@
-"""The four JSON parsers accept exactly what is JSON. The damaged texts are made up for the tests."""
+"""The four JSON parsers accept exactly what is JSON. The damaged texts here are made up."""
 
 import json
 import random
@@ -51,7 +51,8 @@ def test_random_texts_are_json_exactly_when_python_says_so(spark):
 
     draw = random.Random(0)
     pieces = [*'{}[],:" \n\\-.0e1', '"a"', "'a'", "null", "NaN", '{"a":[1]}', '"found":', *TAILS]
-    texts = sorted({"".join(draw.choices(pieces, k=draw.randrange(6))) for _ in range(20_000)})
+    scraps = {"".join(draw.choices(pieces, k=draw.randrange(6))) for _ in range(10_000)}
+    texts = [form % scrap for scrap in scraps for form in ("%s", "[%s]", '{"a":%s}')]
     found = dict(columns(spark, text=texts).selectExpr("text", is_json("text")).collect())
     assert [text for text in texts if found[text] != parses(text)] == []
     assert sum(found.values()) > 100
