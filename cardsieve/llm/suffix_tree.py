@@ -65,14 +65,17 @@ def maximal_repeats(
     # A leaf that stands for several documents is a node too, as deep as its suffix is long.
     whole = np.flatnonzero((start == 0) & (first_doc < last_doc))
     found = [(whole, stop[whole], first_doc[whole])]
-    for length in range(min_words, depth + 1):
+    # Going up from a leaf, a node adds something only if it reaches an even earlier document.
+    earliest = last_doc.copy()
+    for length in range(depth, min_words - 1, -1):
         nodes, sizes = runs(np.cumsum(branches < length))
         counts = np.logical_or.reduceat(branches == length, nodes)
         if length < depth:
             differs = (before == NO_WORD) | (before != np.repeat(before[nodes], sizes))
             counts &= np.logical_or.reduceat(differs, nodes)
         source = np.repeat(np.minimum.reduceat(first_doc, nodes), sizes)
-        later = np.flatnonzero(np.repeat(counts, sizes) & (source < last_doc))
+        later = np.flatnonzero(np.repeat(counts, sizes) & (source < earliest))
+        earliest[later] = source[later]
         found.append((later, start[later] + length, source[later]))
     at, stops, sources = map(np.concatenate, zip(*found))
     return {"stretch": stretch[at], "start": start[at], "stop": stops, "source_doc_id": sources}
