@@ -2,7 +2,7 @@
 
 Trusted text and the raw corpus each give a multinomial over hashed unigrams and bigrams (Xie et
 al., "Data Selection for Language Models via Importance Resampling", 2023). A document's score is
-its log-likelihood ratio between the two per n-gram, and a fixed threshold decides; nothing is drawn.
+its log-likelihood ratio between the two per n-gram. A fixed threshold decides, and no lot is drawn.
 """
 
 from dataclasses import dataclass

@@ -61,7 +61,9 @@ def test_the_screen_passes_the_words_of_several_documents_however_small_its_buck
         words = Words(some)
         return words.hashes, words.rows
 
-    docs = {n: f"own{n} own{n} " + "hot " * (n % 3 == 0) + f"pair{n % 50}" * (n < 60) for n in range(90)}
+    docs = {
+        n: f"own{n} own{n} " + "hot " * (n % 3 == 0) + f"pair{n % 50}" * (n < 60) for n in range(90)
+    }
     tagged = shared_tags(texts_of(corpus(spark, docs)), keys_of, bucket_keys=4).collect()
     expected = {n: (n % 3 == 0) + (n < 10 or 50 <= n < 60) for n in docs}
     assert {row.doc_id: len(set(row.tags)) for row in tagged} == {

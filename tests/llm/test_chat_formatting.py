@@ -7,7 +7,7 @@ import pytest
 from cardsieve.llm.chat_template import ChatTemplate
 from cardsieve.llm.reply_trees import as_reply_chain, best_branches
 
-MESSAGE = "conv_id bigint, message_id bigint, parent_id bigint, role string, text string, score double"
+MESSAGE = "conv_id int, message_id int, parent_id int, role string, text string, score double"
 TURN = "conv_id bigint, branch int, turn bigint, role string, text string"
 
 
@@ -23,7 +23,8 @@ def paths_of(turns):
 def test_branches_of_random_trees_rank_as_by_brute_force(spark):
     draw, rows, expected = random.Random(0), [], {}
     for conv_id, size in enumerate([1, 2, 9, 40, 300]):
-        parents = {0: None} | {n: 0 if size == 300 else max(n - draw.randint(1, 3), 0) for n in range(1, size)}
+        parents = {n: max(n - draw.randint(1, 3), 0) * (size < 300) for n in range(1, size)}
+        parents[0] = None
         scores = {n: draw.randint(0, 3) for n in parents}
         rows += [(conv_id, n, parents[n], "user", str(n), float(scores[n])) for n in parents]
         paths = [[leaf] for leaf in parents.keys() - set(parents.values())]
@@ -55,7 +56,7 @@ def test_orphans_cycles_repeats_and_nulls(spark):
 
 
 def test_numbered_turns_become_one_branch_with_every_row(spark):
-    rows = [(1, 0, turn, "user", text) for turn, text in [(None, "z"), (7, "c"), (0, "b"), (0, "a"), (7, "c")]]
+    rows = [(1, 0, turn, "user", text) for turn, text in zip([None, 7, 0, 0, 7], "zcbac")]
     turns = spark.createDataFrame(rows, TURN)
     assert paths_of(best_branches(as_reply_chain(turns))) == {(1, 1): list("abccz")}
     assert ChatTemplate().format(best_branches(as_reply_chain(turns.limit(0)))).isEmpty()

@@ -44,7 +44,7 @@ def test_edited_copies_leak_and_short_quotations_do_not(spark):
     clean = {7: filler + item[:7], 8: item[::-1], 9: filler}
     rows = [(doc_id, " ".join(words)) for doc_id, words in (leaking | clean).items()]
     rows += [*enumerate(ODD_TEXTS, start=20), rows[0], (None, " ".join(item))]
-    items = [(12, " ".join(item)), (11, " ".join(item)), (13, " ".join(other)), (14, None), (15, "la la")]
+    items = {12: " ".join(item), 11: " ".join(item), 13: " ".join(other), 14: None, 15: "la la"}
 
     leaks = Decontaminator().leaks(corpus(spark, rows), benchmark(spark, items)).collect()
     assert sorted(leak[:2] for leak in leaks) == sorted([(6, 13), *((n, 11) for n in leaking)])
@@ -69,7 +69,8 @@ def test_an_empty_benchmark_flags_nothing(spark):
 def test_the_query_flags_the_documents_that_contain_an_item(spark, tiny_data, tiny_texts):
     items = pq.read_table(f"{tiny_data}/benchmark.parquet")["text"].to_pylist()
     items = [" ".join(item.split()) for item in items]
-    expected = {n: any(item in " ".join(text.split()) for item in items) for n, text in tiny_texts.items()}
+    plain = {doc_id: " ".join(text.split()) for doc_id, text in tiny_texts.items()}
+    expected = {doc_id: any(item in text for item in items) for doc_id, text in plain.items()}
     found = by_id(queries.benchmark_decontamination(spark, tiny_data))
     assert any(expected.values())
     assert {doc_id: row.contaminated for doc_id, row in found.items()} == expected

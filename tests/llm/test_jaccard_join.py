@@ -16,7 +16,8 @@ from tests.llm.corpora import ODD_TEXTS, by_id, corpus, edited, prose, words_of
 
 def shingles(text, width):
     words = words_of((text or "").encode().lower().decode())
-    return frozenset(tuple(words[at : at + width]) for at in range(len(words) and max(len(words) - width + 1, 1)))
+    starts = range(max(len(words) - width + 1, 1)) if words else []
+    return frozenset(tuple(words[at : at + width]) for at in starts)
 
 
 def brute_force_links(sets, threshold):

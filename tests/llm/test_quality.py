@@ -67,7 +67,8 @@ def test_the_rules_tell_good_from_bad_among_documents_they_did_not_trust(spark,
     docs, labels = read_table(spark, data, "documents"), read_table(spark, data, "labels")
     trusted = docs.join(labels, "doc_id").where("quality = 1 AND doc_id % 2 = 0")
     found = verdicts(docs, QualityRules(log_ratios(trusted, docs)))
-    others = [row for row in labels.collect() if row.doc_id % 2 and not found[row.doc_id].base_failed]
+    others = labels.where("doc_id % 2 = 1").collect()
+    others = [row for row in others if not found[row.doc_id].base_failed]
     assert np.mean([found[row.doc_id].kept == row.quality for row in others]) >= 0.97
     assert by_id(queries.quality_rules(spark, data)).keys() == found.keys()
 
@@ -88,7 +89,8 @@ def test_scores_equal_the_regularised_gaussian_posterior(spark):
         return density * (len(points[label]) + 1)
 
     for point, score in examples.where("label < 2").select("features", model.score()).collect():
-        assert score == pytest.approx(weight(point, 1) / (weight(point, 0) + weight(point, 1)), 1e-3)
+        low, high = weight(point, 0), weight(point, 1)
+        assert score == pytest.approx(high / (low + high), 1e-3)
 
 
 @pytest.mark.parametrize(("labels", "prior"), [([], 1 / 2), ([1, 1], 3 / 4), ([0, 1, 1], 3 / 5)])
@@ -101,7 +103,8 @@ def test_examples_that_teach_nothing_leave_the_prior(spark, labels, prior):
 
 
 def test_the_classifier_is_right_about_held_out_documents_of_both_classes(spark, data):
-    scored = queries.quality_classifier(spark, data).join(read_table(spark, data, "labels"), "doc_id")
-    rows = scored.where("held_out").collect()
+    labels = read_table(spark, data, "labels")
+    rows = queries.quality_classifier(spark, data).where("held_out").join(labels, "doc_id")
+    rows = rows.collect()
     for label in (0, 1):
         assert np.mean([row.predicted == label for row in rows if row.quality == label]) >= 0.9

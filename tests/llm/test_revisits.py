@@ -12,7 +12,8 @@ PROFILES = "http://netpreserve.org/warc/1.1/revisit"
 
 
 def record(name, url, second, status, headers=(), body=b"", profile="server-not-modified"):
-    block = "\r\n".join([f"HTTP/1.1 {status} X", *headers, "", ""]).encode() + body if status else b""
+    response = "\r\n".join([f"HTTP/1.1 {status} X", *headers, "", ""]).encode() + body
+    block = response if status else b""
     date = second is not None and (datetime(2024, 3, 10) + timedelta(seconds=second)).isoformat()
     head = [
         "WARC/1.1",
@@ -62,11 +63,12 @@ def test_outcomes_and_merged_headers(spark):
     tag, dated, url = 'ETag: "1"', "Last-Modified: Monday", "http://a.example/"
     stored = ["Content-Length: 3", tag, "Set-Cookie: old", "X-Hop: stored", dated]
     fresh = ['etag: W/"1"', "Content-Length: 0", "Set-Cookie: a", "Set-Cookie: b"]
+    fresh += ["Connection: close, X-Hop", "X-Hop: new"]
     records = [
         record("full", url, 10, 200, stored, b"one"),
         record("error", url, 11, 500, [tag], b"oops"),
         record("later", url, 30, 200, ['ETag: "2"'], b"two"),
-        record("merged", "HTTP://A.example#x", 20, 304, [*fresh, "Connection: close, X-Hop", "X-Hop: new"]),
+        record("merged", "HTTP://A.example#x", 20, 304, fresh),
         record("by time", url, 20, 304, [dated]),
         record("other tag", url, 20, 304, ['ETag: "9"', dated]),
         record("bare", url, 20, None),
@@ -102,10 +104,11 @@ def test_outcomes_and_merged_headers(spark):
 def test_a_hot_url_is_joined_across_slices_as_by_brute_force(spark):
     draw = random.Random(0)
     fetches = [
-        (f"http://{max(draw.randint(-9, 9), 0)}.example/", draw.randrange(500), f"r{n}", n % 900 == 0)
+        (f"http://{max(draw.randint(-9, 9), 0)}.test/", draw.randrange(500), f"r{n}", n % 900 == 0)
         for n in range(25_000)
     ]
-    found = resolved(spark, [record(name, url, at, 200 if full else 304) for url, at, name, full in fetches])
+    records = [record(name, url, at, 200 if full else 304) for url, at, name, full in fetches]
+    found = resolved(spark, records)
     responses = [fetch for fetch in fetches if fetch[3]]
     assert {name: row.original_id for name, row in found.items()} == {
         name: max((r for r in responses if r[0] == url and r[1] < at), default=[None] * 3)[2]

@@ -67,11 +67,16 @@ def test_deep_nodes_are_reported_only_where_they_are_maximal():
 
 def test_cleaning_keeps_layout_and_columns_and_a_long_repeat_is_one_span(spark):
     shared = " ".join(prose(5, 40))
-    rows = [(1, shared), (1, shared), (2, f"a\n\nb {shared}\tc  d"), (3, shared), (4, None), (None, "e")]
+    rows = [(1, shared), (1, shared), (2, f"a\n\nb {shared}\tc  d"), (3, shared)]
+    rows += [(4, None), (None, "e")]
     docs = corpus(spark, rows)
     cleaned = SubstringDedup().clean(docs)
     assert cleaned.dtypes == docs.dtypes
-    assert {row.doc_id: row.text for row in cleaned.collect()} == {1: shared, 2: "a\n\nb c  d", 4: None}
+    assert dict(cleaned.select("doc_id", "text").collect()) == {
+        1: shared,
+        2: "a\n\nb c  d",
+        4: None,
+    }
     assert SubstringDedup().repeats(docs.where("doc_id < 3")).collect() == [(2, 2, 42, 1)]
 
 

@@ -64,7 +64,12 @@ def test_a_tokenizer_that_treats_the_first_word_apart_is_refused(spark, folder):
 
 
 @settings(deadline=None)
-@given(st.lists(st.integers(0, 2), min_size=1), st.integers(1, 400), st.sampled_from([3, 70_000]), st.data())
+@given(
+    st.lists(st.integers(0, 2), min_size=1),
+    st.integers(1, 400),
+    st.sampled_from([3, 70_000]),
+    st.data(),
+)
 def test_any_range_of_a_grammar_decodes_to_the_input(motif, times, id_count, data):
     noise = np.random.default_rng(times).integers(0, id_count, 3 * times)
     ids = np.concatenate([motif * times, noise, motif])
@@ -106,7 +111,7 @@ def test_the_knapsack_finds_the_dearest_pattern(prices):
     patterns = np.array(list(product(*(range(len(prices) // size + 1) for size in sizes))))
     best = cutting_stock.best_pattern(prices)
     assert best @ sizes <= len(prices)
-    assert best @ prices == pytest.approx((patterns[patterns @ sizes <= len(prices)] @ prices).max())
+    assert best @ prices == pytest.approx(max(patterns[patterns @ sizes <= len(prices)] @ prices))
 
 
 def test_the_relaxation_of_a_textbook_order():
@@ -141,7 +146,8 @@ def sequence_count(pieces, lengths, capacity):
 
 def test_documents_stay_whole_when_their_lengths_fit_together(spark):
     lengths = dict(enumerate([40, 24, 56, 8, 32] * 40))
-    pieces = place_pieces(spark.createDataFrame(lengths.items(), ["doc_id", "doc_tokens"]), 64).collect()
+    table = spark.createDataFrame(lengths.items(), ["doc_id", "doc_tokens"])
+    pieces = place_pieces(table, 64).collect()
     assert sequence_count(pieces, lengths, 64) == 100 and len(pieces) == len(lengths)
 
 
