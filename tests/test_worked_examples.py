@@ -149,7 +149,7 @@ def test_jensen_shannon_runs_from_equal_shares_to_no_common_value(spark, run):
     result = run(
         "drift_jensen_shannon",
         drift_baseline=payments(spark, each("gender", "F", "M", None)),
-        drift_rows=in_files(spark, each("gender", *"FMFM"), each("gender", "f"), [{"gender": None}]),
+        drift_rows=in_files(spark, *(each("gender", *file) for file in ("FMFM", "f", [None]))),
     )
     check(
         result.where("column_name = 'gender'"),
