@@ -11,8 +11,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "12 345 ...",
-    "no break  spaces\u0085  stay\x1c inside",
-    "\x00 ÉCOLE école İstanbul ΟΔΟΣ é 😀 漢字",
+    "no\N{NO-BREAK SPACE}break\N{EM SPACE} spaces\x85  stay\x1c inside",
+    "\x00 ÉCOLE école İstanbul ΟΔΟΣ e\N{COMBINING ACUTE ACCENT} 😀 漢字",
     "<|endoftext|> <| |> it's 'll",
     "x" * 3000,
     "la " * 3000,

@@ -53,7 +53,7 @@ def test_one_row_per_id_keeps_the_greatest_text_and_all_columns(spark):
 
 def test_bytes_that_are_not_utf8_are_replaced(spark):
     broken = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
-    assert texts_of(broken).first().text == "a�b"
+    assert texts_of(broken).first().text == "a\N{REPLACEMENT CHARACTER}b"
 
 
 def test_the_screen_passes_the_words_of_several_documents_however_small_its_buckets(spark):

@@ -31,7 +31,8 @@ def test_unknown_words_back_off_to_ever_shorter_grams(spark, model):
 
 
 def test_texts_without_letters_are_undetermined_and_ties_go_by_name(spark, model):
-    found = predictions(spark, model, [None, "", " 12 … ́", "漢字", "öö " * 500_000])
+    signs = " 12 … \N{COMBINING ACUTE ACCENT}"
+    found = predictions(spark, model, [None, "", signs, "漢字", "öö " * 500_000])
     assert found == [("und", 0), ("und", 0), ("und", 0), ("aa", 0.5), ("bb", 1)]
     assert all(math.isfinite(score) for _, score in predictions(spark, model, ODD_TEXTS))
 

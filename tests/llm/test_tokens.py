@@ -43,7 +43,9 @@ def encoders(spark):
     return {file: TokenEncoder(spark, file, end_id=2) for file in (BYTES, WORDS)}
 
 
-fragments = st.sampled_from([*" \n\t\x1c\x85\xa0 　aΣİ́1'", "'s", "<|", "|>", "<|endoftext|>"])
+SPACES = " \n\t\x1c\x85\xa0\N{EM SPACE}\N{OGHAM SPACE MARK}\N{IDEOGRAPHIC SPACE}"
+LETTERS = "aΣİ\N{COMBINING ACUTE ACCENT}1'"
+fragments = st.sampled_from([*SPACES, *LETTERS, "'s", "<|", "|>", "<|endoftext|>"])
 
 
 @pytest.mark.parametrize("file", [BYTES, WORDS])
