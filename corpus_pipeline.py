@@ -25,12 +25,12 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows whose text is likely in one of the languages that ``lang`` gives examples of.
+    """Keep the rows whose text is more likely than not in one language, learned from ``lang``.
 
     Null texts and texts without a letter go, and all do if no row has a ``lang``.
     """
     model = LanguageModel.fit(docs)
-    return spread(docs).where(model.predict()["score"] >= MIN_LANGUAGE_SCORE)
+    return spread(docs).where(model.predict()["score"] > MIN_LANGUAGE_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
