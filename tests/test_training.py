@@ -3,6 +3,7 @@ from collections import Counter
 from datetime import date, datetime
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -92,7 +93,7 @@ def test_trees_grow_with_their_rows_until_the_row_bound(spark):
     assert nodes(rows).feature.isna().sum() > 1000
     bounded = nodes(rows, max_rows=200)
     assert 20 < bounded.feature.isna().sum() < 200
-    assert bounded.equals(nodes(rows.repartition(3), max_rows=200))
+    pd.testing.assert_frame_equal(bounded, nodes(rows.repartition(3), max_rows=200))
 
 
 def test_training_on_one_class_has_no_roc_area(spark, folder):
