@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.sql_text import named
 from cardsieve.llm.arrays import Windows, build_index, look_up, mix, owners_of, ranges, runs
-from cardsieve.llm.corpus import Columns, map_chunks, spread, store, text_function, whole_text
+from cardsieve.llm.corpus import Columns, map_chunks, store, text_function, whole_text
 from cardsieve.llm.words import Words
 from cardsieve.sources.scratch import scratch_scope
 
@@ -43,8 +43,8 @@ class LanguageModel:
         """Learn from the ``text`` of the rows that have a ``lang``.
 
         A language with more than ``docs_per_language`` rows is learned from a sample of about
-        that many, drawn by a hash of the text. It keeps the words, and the n-grams of each length,
-        that make up at least ``min_share`` of their kind, which bounds the model's size.
+        that many, drawn by a hash of the text. Copies count once. It keeps the words, and the
+        n-grams of each length, that make up ``min_share`` of their kind, which bounds the model.
         """
         labelled = docs.where("lang IS NOT NULL").select("lang", whole_text().alias("text"))
         sizes = dict(labelled.groupBy("lang").count().limit(_MAX_LANGUAGES + 1).collect())
@@ -53,8 +53,8 @@ class LanguageModel:
         languages = tuple(sorted(sizes))
         number = F.array_position(F.lit(list(languages)).cast("array<string>"), F.col("lang")) - 1
         size = F.lit([sizes[name] for name in languages]).cast("array<bigint>")[F.col("language")]
-        sample = spread(labelled).select(number.cast("int").alias("language"), "text")
-        sample = sample.where(F.pmod(F.xxhash64("text"), size) < docs_per_language)
+        sample = labelled.select(number.cast("int").alias("language"), "text")
+        sample = sample.where(F.pmod(F.xxhash64("text"), size) < docs_per_language).distinct()
 
         def count(chunk: pa.RecordBatch) -> Columns:
             columns = map(np.concatenate, zip(*_feature_counts(chunk, longest_gram)))
