@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.sql_text import named
-from cardsieve.llm.corpus import spread, store, with_ids
+from cardsieve.llm.corpus import spread, store, whole_text, with_ids
 from cardsieve.llm.decontamination import Decontaminator
 from cardsieve.llm.jaccard_join import JaccardJoin
 from cardsieve.llm.language_id import LanguageModel
@@ -31,7 +31,7 @@ def _in_fold(fold: int, folds: int) -> Column:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words repeat an earlier document, and a digest of the others."""
     cleaned = SubstringDedup().remove(read_table(spark, data_dir, "documents"))
-    single_blanks = F.trim(F.regexp_replace("text", r"[ \t-\r]{2,}|[\t-\r]", " "))
+    single_blanks = F.trim(F.regexp_replace(whole_text(), r"[ \t-\r]{2,}|[\t-\r]", " "))
     return cleaned.select(
         "doc_id", "n_words", "n_removed", F.sha2(single_blanks, 256).alias("kept_sha256")
     )
