@@ -27,6 +27,7 @@ from cardsieve.session import core_count
 
 _BUCKET_KEYS = 2**20
 _TEXT_BYTES_PER_KEY = 6
+_PARCEL = "bucket bigint, tags binary, doc_ids binary"
 
 KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -45,32 +46,33 @@ def shared_tags(texts: DataFrame, keys_of: KeysOf, bucket_keys: int = _BUCKET_KE
         doc_ids = chunk["doc_id"].to_numpy()[rows]
         shared, sent = _sift(keys, doc_ids)
         # What is shared within the chunk needs no bucket's answer, so a hot key is sent only once.
-        # Those findings travel to negative buckets, which pass them on.
-        homes = ((keys[sent] >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
-        order = np.argsort(homes, kind="stable")
-        starts, sizes = runs(homes[order])
-        entries, sizes = np.append(sent[order], shared), np.append(sizes, len(shared))
-        relay = -1 - chunk["doc_id"][0].as_py() % buckets
-        return {
-            "bucket": np.append(homes[order[starts]].astype(np.int64), relay),
-            "tags": to_binary(keys[entries].astype(np.uint32), sizes),
-            "doc_ids": to_binary(doc_ids[entries], sizes),
-        }
+        # Those findings travel to further buckets, which just pass them on.
+        relay = np.full(len(shared), buckets + chunk["doc_id"][0].as_py() % buckets)
+        entries = np.append(sent, shared)
+        homes = np.append(_bucket_of(keys[sent], buckets), relay)
+        return _parcels(homes, keys[entries].astype(np.uint32), doc_ids[entries])
 
     def answer(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tags, doc_ids = np.empty(0, np.uint32), np.empty(0, np.int64)
         for new_tags, new_ids in _loads(batches, bucket_keys):
-            if key[0].as_py() < 0:
-                yield _by_document(new_tags, new_ids)
-                continue
             tags, doc_ids = np.append(tags, new_tags), np.append(doc_ids, new_ids)
-            shared, kept = _sift(tags, doc_ids)
-            yield _by_document(tags[shared], doc_ids[shared])
+            is_relay = key[0].as_py() >= buckets
+            shared, kept = (slice(None), slice(0)) if is_relay else _sift(tags, doc_ids)
+            homes = _bucket_of(mix(doc_ids[shared]), buckets)
+            yield pa.record_batch(_parcels(homes, tags[shared], doc_ids[shared]))
             tags, doc_ids = tags[kept], doc_ids[kept]
 
-    dealt = map_chunks(texts, deal, "bucket bigint, tags binary, doc_ids binary")
-    answers = dealt.groupBy("bucket").applyInArrow(answer, "doc_id bigint, tags array<int>")
-    return store(answers.groupBy("doc_id").agg(F.flatten(F.collect_list("tags")).alias("tags")))
+    def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tags, doc_ids in _loads(batches, bucket_keys):
+            order = np.argsort(doc_ids)
+            starts, sizes = runs(doc_ids[order])
+            lists = to_lists(tags[order].view(np.int32), sizes)
+            yield pa.record_batch({"doc_id": doc_ids[order[starts]], "tags": lists})
+
+    by_key = map_chunks(texts, deal, _PARCEL).groupBy("bucket")
+    by_document = by_key.applyInArrow(answer, _PARCEL).groupBy("bucket")
+    found = by_document.applyInArrow(deliver, "doc_id bigint, tags array<int>")
+    return store(found.groupBy("doc_id").agg(F.flatten(F.collect_list("tags")).alias("tags")))
 
 
 def has_tag(keys: np.ndarray, rows: np.ndarray, tag_lists: pa.Array) -> np.ndarray:
@@ -108,7 +110,16 @@ def _loads(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[np.nd
         yield tuple(map(np.concatenate, zip(*held)))
 
 
-def _by_document(tags: np.ndarray, doc_ids: np.ndarray) -> pa.RecordBatch:
-    starts, sizes = runs(doc_ids)
-    lists = to_lists(tags.view(np.int32), sizes)
-    return pa.record_batch({"doc_id": doc_ids[starts], "tags": lists})
+def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return ((hashes >> 32) * buckets >> 32).view(np.int64)
+
+
+def _parcels(homes: np.ndarray, tags: np.ndarray, doc_ids: np.ndarray) -> Columns:
+    """One row for each bucket that some entries go to."""
+    order = np.argsort(homes.astype(np.min_scalar_type(homes.max(initial=0))), kind="stable")
+    starts, sizes = runs(homes[order])
+    return {
+        "bucket": homes[order[starts]],
+        "tags": to_binary(tags[order], sizes),
+        "doc_ids": to_binary(doc_ids[order], sizes),
+    }
