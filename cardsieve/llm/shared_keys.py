@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cardsieve.llm.arrays import (
@@ -27,7 +27,7 @@ from cardsieve.session import core_count
 
 _BUCKET_KEYS = 2**20
 _TEXT_BYTES_PER_KEY = 6
-_PARCEL = "bucket bigint, tags binary, doc_ids binary"
+_PARCEL = "bucket int, tags binary, doc_ids binary"
 
 KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -69,9 +69,12 @@ def shared_tags(texts: DataFrame, keys_of: KeysOf, bucket_keys: int = _BUCKET_KE
             lists = to_lists(tags[order].view(np.int32), sizes)
             yield pa.record_batch({"doc_id": doc_ids[order[starts]], "tags": lists})
 
-    by_key = map_chunks(texts, deal, _PARCEL).groupBy("bucket")
-    by_document = by_key.applyInArrow(answer, _PARCEL).groupBy("bucket")
-    found = by_document.applyInArrow(deliver, "doc_id bigint, tags array<int>")
+    def by_bucket(parcels: DataFrame) -> GroupedData:
+        # Hashing would put several of the buckets, which are equally full, into one task.
+        return parcels.repartitionById(buckets, "bucket").groupBy("bucket")
+
+    answers = by_bucket(map_chunks(texts, deal, _PARCEL)).applyInArrow(answer, _PARCEL)
+    found = by_bucket(answers).applyInArrow(deliver, "doc_id bigint, tags array<int>")
     return store(found.groupBy("doc_id").agg(F.flatten(F.collect_list("tags")).alias("tags")))
 
 
@@ -119,7 +122,7 @@ def _parcels(homes: np.ndarray, tags: np.ndarray, doc_ids: np.ndarray) -> Column
     order = np.argsort(homes.astype(np.min_scalar_type(homes.max(initial=0))), kind="stable")
     starts, sizes = runs(homes[order])
     return {
-        "bucket": homes[order[starts]],
+        "bucket": homes[order[starts]].astype(np.int32),
         "tags": to_binary(tags[order], sizes),
         "doc_ids": to_binary(doc_ids[order], sizes),
     }
