@@ -15,19 +15,19 @@ from pyspark.sql.types import ArrayType
 from cardsieve.functions.sql_text import listed, named, quoted
 from cardsieve.operators.binning import with_search
 from cardsieve.operators.joins import broadcast_summary, join_groups
-from cardsieve.session import core_count
+from cardsieve.session import task_count
 from cardsieve.sources.scratch import materialize_summary
 
 SLICE = "_slice"
 MAX_SLICES = 2**15
-_SMALLEST_SLICE_ROWS = 10_000
+_SMALLEST_SLICE_ROWS = 250
 _LARGEST_SLICE_ROWS = 1_000_000
 SAMPLED_KEYS_PER_SLICE = 32
 
 
 def slice_bits(rows: DataFrame, row_count: int) -> int:
     """The base-2 logarithm of a number of slices that fills the cluster and keeps tasks small."""
-    to_fill_cluster = min(4 * core_count(rows.sparkSession), row_count / _SMALLEST_SLICE_ROWS)
+    to_fill_cluster = min(task_count(rows.sparkSession), row_count / _SMALLEST_SLICE_ROWS)
     wanted = max(2, to_fill_cluster, row_count / _LARGEST_SLICE_ROWS)
     return math.ceil(math.log2(min(wanted, MAX_SLICES)))
 

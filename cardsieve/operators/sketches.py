@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from cardsieve.functions.sql_text import named, quoted
 from cardsieve.functions.times import utc_month
 from cardsieve.operators.moments import QUARTILES, finite_doubles, per_column
-from cardsieve.session import core_count
+from cardsieve.session import task_count
 from cardsieve.sources.tables import small_table
 
 # 2^14 registers give a standard error of 0.8%.
@@ -24,11 +24,11 @@ def _sketched(
 ) -> DataFrame:
     """The non-null count ``n`` and some sketches of each column, given as (build, merge).
 
-    A few tasks per core build the sketches, and these are merged in two steps, so no task has to
-    merge many of them however large the table is.
+    A limited number of tasks build the sketches, and these are merged in two steps, so no task
+    has to merge many of them however large the table is.
     """
     sketches = {"n": ("count({0})", "sum({0})"), **sketches}
-    bundled = rows.coalesce(4 * core_count(rows.sparkSession)).selectExpr(
+    bundled = rows.coalesce(4 * task_count(rows.sparkSession)).selectExpr(
         *map(quoted, [*group, *columns]),
         f"spark_partition_id() div {_SKETCHES_PER_MERGE} AS bundle",
     )

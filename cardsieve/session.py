@@ -43,6 +43,11 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a large step should have, also while the cluster is still growing."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), core_count(spark))
+
+
 def use_all_cores(scan: DataFrame, *by: str) -> DataFrame:
     """Spread a scan of few files over the cluster, ahead of costly work on every row.
 
