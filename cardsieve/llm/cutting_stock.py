@@ -10,6 +10,8 @@ from typing import NamedTuple
 import numpy as np
 
 _TOLERANCE = 1e-9
+# Every basis is a feasible plan, so this guard against rounding trouble can only cost a few bins.
+_PIVOTS_PER_SIZE = 100
 
 
 class Cutting(NamedTuple):
@@ -42,15 +44,11 @@ def solve_relaxation(demand: np.ndarray, gap: float = 1e-4) -> Cutting:
     dual prices value most.
     """
     capacity, needed = len(demand), np.flatnonzero(demand)
-    per_bin = capacity // (needed + 1)
-    basis = np.zeros((len(needed), capacity), np.int64)
-    basis[np.arange(len(needed)), needed] = per_bin
-    inverse = np.diag(1 / per_bin)
-    # Slightly uneven demand rules out the ties on which the simplex method could cycle.
-    repeats = (demand[needed] + 1e-6 * np.sqrt(needed + 2)) / per_bin
+    basis, repeats = _first_basis(demand)
+    inverse = _inverted(basis[:, needed].T)
     lower_bound = demand @ np.arange(1, capacity + 1) / capacity
     prices = np.zeros(capacity)
-    while len(needed):
+    for _ in range(_PIVOTS_PER_SIZE * len(needed)):
         prices[needed] = inverse.sum(axis=0)
         pattern = best_pattern(prices)
         lower_bound = max(lower_bound, repeats.sum() / (pattern @ prices))
@@ -95,6 +93,34 @@ def solve(demand: np.ndarray) -> Cutting:
     return Cutting(table, np.array(repeats, np.int64))
 
 
+def _first_basis(demand: np.ndarray) -> Cutting:
+    """A greedy start. Each pattern is used until one size runs out, so they are independent."""
+    capacity, count = len(demand), np.count_nonzero(demand)
+    # Slightly uneven demand rules out the ties on which the simplex method could cycle.
+    left, is_open = demand + 1e-6 * np.sqrt(np.arange(capacity) + 2), demand > 0
+    basis, repeats = np.zeros((count, capacity), np.int64), np.zeros(count)
+    for row in range(count):
+        basis[row] = pattern = _largest_first(is_open * capacity)
+        used = np.flatnonzero(pattern)
+        scarcest = used[np.argmin(left[used] / pattern[used])]
+        repeats[row], is_open[scarcest] = left[scarcest] / pattern[scarcest], False
+        left -= repeats[row] * pattern
+    return Cutting(basis, repeats)
+
+
+def _inverted(matrix: np.ndarray) -> np.ndarray:
+    """Gauss-Jordan elimination. ``np.linalg.inv`` can hang in a process that has started Spark,
+    because OpenBLAS's threaded factorisation does not survive the fork."""
+    rows = np.hstack([matrix, np.eye(len(matrix))])
+    for at in range(len(matrix)):
+        largest = at + np.abs(rows[at:, at]).argmax()
+        rows[[at, largest]] = rows[[largest, at]]
+        pivot_row = rows[at] / rows[at, at]
+        rows -= np.outer(rows[:, at], pivot_row)
+        rows[at] = pivot_row
+    return rows[:, len(matrix) :].copy()
+
+
 def _largest_first(left: np.ndarray) -> np.ndarray:
     pattern, room = np.zeros_like(left), len(left)
     for item in np.flatnonzero(left)[::-1]:
