@@ -34,6 +34,8 @@ def parse_records(raw: DataFrame) -> DataFrame:
         .select("warc_head", F.substring("record", after("warc_head"), length).alias("block"))
         .withColumn("http_head", head_of("block"))
         .withColumn("status", status)
+        # No filter is pushed below a generator, where it would split each record again.
+        .select(F.inline(F.array(F.struct("*"))))
     )
     is_http = F.col("status").isNotNull()
     body = F.substring("block", after("http_head"), F.octet_length("block"))
