@@ -202,8 +202,9 @@ class JaccardJoin:
 
         filled = tiles.select(*_TILE, "block", "doc_id", "label").join(sets, ["doc_id", "band"])
         leader_first = F.col("doc_id") != F.col("leader")
-        ordered = filled.repartition(*_TILE).sortWithinPartitions(*_TILE, "block", leader_first)
-        return ordered.mapInArrow(link_tiles, _LINK)
+        # The order has no ties, so a task that is computed again picks the same spanning links.
+        order = [*_TILE, "block", leader_first, "doc_id"]
+        return filled.repartition(*_TILE).sortWithinPartitions(order).mapInArrow(link_tiles, _LINK)
 
 
 def _rarest_signatures(visits: DataFrame) -> DataFrame:

@@ -41,17 +41,6 @@ def shared_tags(texts: DataFrame, keys_of: KeysOf, bucket_keys: int = _BUCKET_KE
     needed = (text_bytes or 0) // (_TEXT_BYTES_PER_KEY * bucket_keys)
     buckets = max(needed, 2 * core_count(texts.sparkSession))
 
-    def deal(chunk: pa.RecordBatch) -> Columns:
-        keys, rows = keys_of(chunk["text"])
-        doc_ids = chunk["doc_id"].to_numpy()[rows]
-        shared, sent = _sift(keys, doc_ids)
-        # What is shared within the chunk needs no bucket's answer, so a hot key is sent only once.
-        # Those findings travel to further buckets, which just pass them on.
-        relay = np.full(len(shared), buckets + chunk["doc_id"][0].as_py() % buckets)
-        entries = np.append(sent, shared)
-        homes = np.append(_bucket_of(keys[sent], buckets), relay)
-        return _parcels(homes, keys[entries].astype(np.uint32), doc_ids[entries])
-
     def answer(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tags, doc_ids = np.empty(0, np.uint32), np.empty(0, np.int64)
         for new_tags, new_ids in _loads(batches, bucket_keys):
@@ -73,11 +62,32 @@ def shared_tags(texts: DataFrame, keys_of: KeysOf, bucket_keys: int = _BUCKET_KE
         # Hashing would put several of the buckets, which are equally full, into one task.
         return parcels.repartitionById(buckets, "bucket").groupBy("bucket")
 
-    answers = by_bucket(map_chunks(texts, deal, _PARCEL)).applyInArrow(answer, _PARCEL)
+    answers = by_bucket(deal_keys(texts, keys_of, buckets)).applyInArrow(answer, _PARCEL)
     found = by_bucket(answers).applyInArrow(deliver, "doc_id bigint, tags array<int>")
     return store(found.groupBy("doc_id").agg(F.flatten(F.collect_list("tags")).alias("tags")))
 
 
+def deal_keys(texts: DataFrame, keys_of: KeysOf, buckets: int) -> DataFrame:
+    """The parcels in which the texts' keys travel to their buckets.
+
+    A finding's route depends on which texts share a chunk. They are taken in the order of their
+    ids, so a task that is computed again sends each bucket just what its first attempt did.
+    """
+
+    def deal(chunk: pa.RecordBatch) -> Columns:
+        keys, rows = keys_of(chunk["text"])
+        doc_ids = chunk["doc_id"].to_numpy()[rows]
+        shared, sent = _sift(keys, doc_ids)
+        # What is shared within the chunk needs no bucket's answer, so a hot key is sent only once.
+        # Those findings travel to further buckets, which just pass them on.
+        relay = np.full(len(shared), buckets + chunk["doc_id"][0].as_py() % buckets)
+        entries = np.append(sent, shared)
+        homes = np.append(_bucket_of(keys[sent], buckets), relay)
+        return _parcels(homes, keys[entries].astype(np.uint32), doc_ids[entries])
+
+    return map_chunks(texts.sortWithinPartitions("doc_id"), deal, _PARCEL)
+
+
 def has_tag(keys: np.ndarray, rows: np.ndarray, tag_lists: pa.Array) -> np.ndarray:
     """Whether each key passed the screen, given the ``tags`` of each row."""
     tags, sizes = from_lists(tag_lists)
