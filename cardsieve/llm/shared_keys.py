@@ -5,11 +5,12 @@ times the corpus. Here a key's high bits choose a bucket and only its low 32 bit
 sent, in packed arrays. The screen misses no shared key and passes about one unique key in 4,000.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.llm.arrays import (
@@ -23,53 +24,69 @@ from cardsieve.llm.arrays import (
     to_lists,
 )
 from cardsieve.llm.corpus import Columns, map_chunks, store
-from cardsieve.session import core_count
+from cardsieve.session import core_count, task_count
 
 _BUCKET_KEYS = 2**20
 _TEXT_BYTES_PER_KEY = 6
+# A chunk's keys still fill parcels of some dozens when they are dealt to so many tasks.
+_FAN_OUT = 4096
+_MAX_TURNS = 2**14
 _PARCEL = "bucket int, tags binary, doc_ids binary"
+_PACKED_TYPES = {"tags": np.uint32, "doc_ids": np.int64, "turns": np.uint16}
 
 KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+Batches = Iterator[pa.RecordBatch]
 
 
-def shared_tags(texts: DataFrame, keys_of: KeysOf, bucket_keys: int = _BUCKET_KEYS) -> DataFrame:
+def shared_tags(
+    texts: DataFrame, keys_of: KeysOf, bucket_keys: int = _BUCKET_KEYS, fan_out: int = _FAN_OUT
+) -> DataFrame:
     """A stored table of ``doc_id`` and ``tags``, for the documents that may share a key.
 
-    ``keys_of`` gives the keys of some texts, about one per word, and the text of each key.
+    ``keys_of`` gives the keys of some texts, about one per word, and the text of each key. A bucket
+    holds about ``bucket_keys`` of them and has a task of its own. Beyond ``fan_out`` tasks, or as
+    many as fill the cluster, each task sorts several buckets apart on disk and takes them in turn.
     """
+    spark = texts.sparkSession
     (text_bytes,) = texts.agg(F.sum(F.octet_length("text"))).first()
-    needed = (text_bytes or 0) // (_TEXT_BYTES_PER_KEY * bucket_keys)
-    buckets = max(needed, 2 * core_count(texts.sparkSession))
-
-    def answer(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tags, doc_ids = np.empty(0, np.uint32), np.empty(0, np.int64)
-        for new_tags, new_ids in _loads(batches, bucket_keys):
-            tags, doc_ids = np.append(tags, new_tags), np.append(doc_ids, new_ids)
-            is_relay = key[0].as_py() >= buckets
-            shared, kept = (slice(None), slice(0)) if is_relay else _sift(tags, doc_ids)
-            homes = _bucket_of(mix(doc_ids[shared]), buckets)
-            yield pa.record_batch(_parcels(homes, tags[shared], doc_ids[shared]))
-            tags, doc_ids = tags[kept], doc_ids[kept]
-
-    def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    buckets = max((text_bytes or 0) // (_TEXT_BYTES_PER_KEY * bucket_keys), 2 * core_count(spark))
+    tasks = min(buckets, max(fan_out, 2 * task_count(spark), buckets // _MAX_TURNS))
+
+    def unpack(batches: Batches) -> Batches:
+        for task, parcels in _by_bucket(batches):
+            for tags, doc_ids, turns in _loads(parcels, bucket_keys, list(_PACKED_TYPES)):
+                homes = turns.astype(np.int64) * tasks + task
+                yield pa.record_batch(_parcels(homes, tags=tags, doc_ids=doc_ids))
+
+    def answer(batches: Batches) -> Batches:
+        for bucket, parcels in _by_bucket(batches):
+            loads, is_relay = _loads(parcels, bucket_keys), bucket >= buckets
+            for tags, doc_ids in loads if is_relay else _shared_entries(loads):
+                homes = _bucket_of(mix(doc_ids), tasks)
+                yield pa.record_batch(_parcels(homes, tags=tags, doc_ids=doc_ids))
+
+    def deliver(batches: Batches) -> Batches:
         for tags, doc_ids in _loads(batches, bucket_keys):
             order = np.argsort(doc_ids)
             starts, sizes = runs(doc_ids[order])
             lists = to_lists(tags[order].view(np.int32), sizes)
             yield pa.record_batch({"doc_id": doc_ids[order[starts]], "tags": lists})
 
-    def by_bucket(parcels: DataFrame) -> GroupedData:
-        # Hashing would put several of the buckets, which are equally full, into one task.
-        return parcels.repartitionById(buckets, "bucket").groupBy("bucket")
-
-    answers = by_bucket(deal_keys(texts, keys_of, buckets)).applyInArrow(answer, _PARCEL)
-    found = by_bucket(answers).applyInArrow(deliver, "doc_id bigint, tags array<int>")
+    # Hashing would put several of the buckets, which are equally full, into one task.
+    dealt = deal_keys(texts, keys_of, buckets, tasks).repartitionById(tasks, "bucket")
+    apart = dealt.mapInArrow(unpack, _PARCEL) if tasks < buckets else dealt
+    answers = apart.sortWithinPartitions("bucket").mapInArrow(answer, _PARCEL)
+    returned = answers.repartitionById(tasks, "bucket")
+    found = returned.mapInArrow(deliver, "doc_id bigint, tags array<int>")
     return store(found.groupBy("doc_id").agg(F.flatten(F.collect_list("tags")).alias("tags")))
 
 
-def deal_keys(texts: DataFrame, keys_of: KeysOf, buckets: int) -> DataFrame:
+def deal_keys(texts: DataFrame, keys_of: KeysOf, buckets: int, tasks: int) -> DataFrame:
     """The parcels in which the texts' keys travel to their buckets.
 
+    With fewer tasks than buckets, a parcel goes to a task's first bucket and names the ``turns``
+    in which its keys are due there.
+
     A finding's route depends on which texts share a chunk. They are taken in the order of their
     ids, so a task that is computed again sends each bucket just what its first attempt did.
     """
@@ -83,9 +100,13 @@ def deal_keys(texts: DataFrame, keys_of: KeysOf, buckets: int) -> DataFrame:
         relay = np.full(len(shared), buckets + chunk["doc_id"][0].as_py() % buckets)
         entries = np.append(sent, shared)
         homes = np.append(_bucket_of(keys[sent], buckets), relay)
-        return _parcels(homes, keys[entries].astype(np.uint32), doc_ids[entries])
+        content = {"tags": keys[entries].astype(np.uint32), "doc_ids": doc_ids[entries]}
+        if tasks < buckets:
+            return _parcels(homes % tasks, **content, turns=(homes // tasks).astype(np.uint16))
+        return _parcels(homes, **content)
 
-    return map_chunks(texts.sortWithinPartitions("doc_id"), deal, _PARCEL)
+    ddl = f"{_PARCEL}, turns binary" if tasks < buckets else _PARCEL
+    return map_chunks(texts.sortWithinPartitions("doc_id"), deal, ddl)
 
 
 def has_tag(keys: np.ndarray, rows: np.ndarray, tag_lists: pa.Array) -> np.ndarray:
@@ -109,14 +130,34 @@ def _sift(keys: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.sort(order[np.repeat(is_shared, sizes)]), np.sort(order[starts])
 
 
-def _loads(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """The tags and document ids in some batches, about twice ``size`` at a time."""
+def _shared_entries(loads: Iterator[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """A bucket's entries whose tag is shared. Only one entry per tag is held between its loads."""
+    tags, doc_ids = np.empty(0, np.uint32), np.empty(0, np.int64)
+    for new_tags, new_ids in loads:
+        tags, doc_ids = np.append(tags, new_tags), np.append(doc_ids, new_ids)
+        shared, kept = _sift(tags, doc_ids)
+        yield tags[shared], doc_ids[shared]
+        tags, doc_ids = tags[kept], doc_ids[kept]
+
+
+def _by_bucket(batches: Batches) -> Iterator[tuple[int, Batches]]:
+    """Each bucket with its parcels, which must follow each other."""
+    parts = (
+        batch.slice(start, size)
+        for batch in batches
+        for start, size in zip(*runs(batch["bucket"].to_numpy()))
+    )
+    return groupby(parts, lambda part: part["bucket"][0].as_py())
+
+
+def _loads(
+    batches: Batches, size: int, names: Sequence[str] = ("tags", "doc_ids")
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Some packed columns of the parcels, about twice ``size`` entries at a time."""
     held, count = [], 0
     for batch in batches:
-        tags, _ = from_binary(batch["tags"], np.uint32)
-        doc_ids, _ = from_binary(batch["doc_ids"], np.int64)
-        held.append((tags, doc_ids))
-        if (count := count + len(tags)) >= 2 * size:
+        held.append([from_binary(batch[name], _PACKED_TYPES[name])[0] for name in names])
+        if (count := count + len(held[-1][0])) >= 2 * size:
             yield tuple(map(np.concatenate, zip(*held)))
             held, count = [], 0
     if held:
@@ -127,12 +168,9 @@ def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> 32) * buckets >> 32).view(np.int64)
 
 
-def _parcels(homes: np.ndarray, tags: np.ndarray, doc_ids: np.ndarray) -> Columns:
+def _parcels(homes: np.ndarray, **content: np.ndarray) -> Columns:
     """One row for each bucket that some entries go to."""
     order = np.argsort(homes.astype(np.min_scalar_type(homes.max(initial=0))), kind="stable")
     starts, sizes = runs(homes[order])
-    return {
-        "bucket": homes[order[starts]].astype(np.int32),
-        "tags": to_binary(tags[order], sizes),
-        "doc_ids": to_binary(doc_ids[order], sizes),
-    }
+    packed = {name: to_binary(values[order], sizes) for name, values in content.items()}
+    return {"bucket": homes[order[starts]].astype(np.int32), **packed}

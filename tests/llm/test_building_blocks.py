@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -56,7 +57,8 @@ def test_bytes_that_are_not_utf8_are_replaced(spark):
     assert texts_of(broken).first().text == "a\N{REPLACEMENT CHARACTER}b"
 
 
-def test_the_screen_passes_the_words_of_several_documents_however_small_its_buckets(spark):
+@pytest.mark.parametrize("fan_out", [4096, 1], ids=["a task per bucket", "buckets in turn"])
+def test_the_screen_passes_the_words_of_several_documents_however_small_its_buckets(spark, fan_out):
     def keys_of(some):
         words = Words(some)
         return words.hashes, words.rows
@@ -64,7 +66,8 @@ def test_the_screen_passes_the_words_of_several_documents_however_small_its_buck
     docs = {
         n: f"own{n} own{n} " + "hot " * (n % 3 == 0) + f"pair{n % 50}" * (n < 60) for n in range(90)
     }
-    tagged = shared_tags(texts_of(corpus(spark, docs)), keys_of, bucket_keys=4).collect()
+    texts = texts_of(corpus(spark, docs))
+    tagged = shared_tags(texts, keys_of, bucket_keys=2, fan_out=fan_out).collect()
     expected = {n: (n % 3 == 0) + (n < 10 or 50 <= n < 60) for n in docs}
     assert {row.doc_id: len(set(row.tags)) for row in tagged} == {
         n: count for n, count in expected.items() if count
