@@ -2,7 +2,6 @@
 
 import sys
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +22,6 @@ def ids_and_points(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return rows["row_id"].to_numpy(), flat.reshape(rows.num_rows, -1)
 
 
-@dataclass
-class _Node:
-    low: np.ndarray
-    high: np.ndarray
-    axis: int = -1
-    cut: float = 0.0
-    left: int = -1
-
-
 def _best_cut(points: np.ndarray, smallest: int) -> tuple[int, float] | None:
     """The axis and value that remove most variance and leave ``smallest`` points on each side."""
     count = len(points)
@@ -48,60 +38,69 @@ def _best_cut(points: np.ndarray, smallest: int) -> tuple[int, float] | None:
 
 
 class Cells:
-    """A k-d tree that cuts space into cells of ``smallest`` to ``largest`` of the given points.
-
-    With ``tight``, a cell reaches only as far as those points; otherwise the cells fill all space.
-    """
-
-    def __init__(
-        self, points: np.ndarray, smallest: int, largest: int, tight: bool = False
-    ) -> None:
-        everywhere = np.full(points.shape[1], np.inf)
-        self._nodes = [_Node(-everywhere, everywhere)]
-        pending = [(self._nodes[0], points)]
+    """A k-d tree whose ``nodes`` are one flat array. A node's children lie next to each other."""
+
+    def __init__(self, nodes: np.ndarray) -> None:
+        self.nodes = nodes
+
+    @classmethod
+    def over(cls, points: np.ndarray, smallest: int, largest: int, tight: bool = False) -> "Cells":
+        """Cut space into cells of ``smallest`` to ``largest`` of the points.
+
+        With ``tight``, a cell reaches only as far as its points; otherwise cells fill all space.
+        """
+        corner = (float, points.shape[1:])
+        fields = [("low", corner), ("high", corner), ("axis", int), ("cut", float), ("left", int)]
+        nodes = np.zeros(2 * (len(points) // smallest) + 1, fields)
+        low, high = nodes["low"], nodes["high"]
+        low[0], high[0] = -np.inf, np.inf
+        pending, count = [(0, points)], 1
         while pending:
-            node, inside = pending.pop()
+            at, inside = pending.pop()
             if tight:
-                node.low, node.high = inside.min(axis=0), inside.max(axis=0)
+                low[at], high[at] = inside.min(axis=0), inside.max(axis=0)
             if len(inside) <= largest or (best := _best_cut(inside, smallest)) is None:
                 continue
-            (node.axis, node.cut), node.left = best, len(self._nodes)
-            lower, upper = (_Node(node.low.copy(), node.high.copy()) for _ in range(2))
-            lower.high[node.axis] = upper.low[node.axis] = node.cut
-            self._nodes += [lower, upper]
-            goes_left = inside[:, node.axis] <= node.cut
-            pending += [(lower, inside[goes_left]), (upper, inside[~goes_left])]
+            axis, cut = best
+            nodes[count : count + 2] = nodes[at]
+            nodes["axis"][at], nodes["cut"][at], nodes["left"][at] = axis, cut, count
+            high[count, axis] = low[count + 1, axis] = cut
+            goes_left = inside[:, axis] <= cut
+            pending += [(count, inside[goes_left]), (count + 1, inside[~goes_left])]
+            count += 2
+        return cls(nodes[:count])
 
     def __len__(self) -> int:
-        return (len(self._nodes) + 1) // 2
+        return (len(self.nodes) + 1) // 2
 
     def locate(self, points: np.ndarray) -> np.ndarray:
         """The cell of each point."""
+        axis, cut, left = (self.nodes[name] for name in ("axis", "cut", "left"))
         cells = np.zeros(len(points), np.int32)
         pending = [(0, np.arange(len(points)))]
         while pending:
             at, rows = pending.pop()
-            node = self._nodes[at]
-            if node.left < 0:
+            if not left[at]:
                 cells[rows] = at
             elif len(rows):
-                goes_left = points[rows, node.axis] <= node.cut
-                pending += [(node.left, rows[goes_left]), (node.left + 1, rows[~goes_left])]
+                goes_left = points[rows, axis[at]] <= cut[at]
+                pending += [(left[at], rows[goes_left]), (left[at] + 1, rows[~goes_left])]
         return cells
 
     def within(self, points: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each cell with the points that are no farther from it than their reach."""
+        low, high, left = (self.nodes[name] for name in ("low", "high", "left"))
         limit = (reach + _TIE_MARGIN) ** 2
         pending = [(0, np.arange(len(points)))]
         while pending:
             at, rows = pending.pop()
-            node, some = self._nodes[at], points[rows]
-            outside = some - np.minimum(np.maximum(some, node.low), node.high)
+            some = points[rows]
+            outside = some - np.minimum(np.maximum(some, low[at]), high[at])
             rows = rows[np.einsum("ij,ij->i", outside, outside) <= limit[rows]]
-            if len(rows) and node.left < 0:
+            if len(rows) and not left[at]:
                 yield at, rows
             elif len(rows):
-                pending += [(node.left, rows), (node.left + 1, rows)]
+                pending += [(left[at], rows), (left[at] + 1, rows)]
 
 
 class Members:
@@ -109,7 +108,7 @@ class Members:
 
     def __init__(self, ids: np.ndarray, points: np.ndarray, k: int) -> None:
         self._ids, self._points, self._k = ids, points, k
-        self._leaves = Cells(points, k + 1, _LEAF_POINTS, tight=True)
+        self._leaves = Cells.over(points, k + 1, _LEAF_POINTS, tight=True)
         self._leaf_of = self._leaves.locate(points)
 
     def own_reach(self) -> np.ndarray:
@@ -124,10 +123,10 @@ class Members:
         _, _, distance = self.nearest(self._ids, self._points, in_leaf)
         return distance.reshape(-1, self._k).max(axis=1)
 
-    def nearest(self, ids: np.ndarray, points: np.ndarray, reach: np.ndarray) -> tuple[
-        np.ndarray, ...
-    ]:
-        """For each point, up to k other members within its reach: ids, member ids and distances."""
+    def nearest(
+        self, ids: np.ndarray, points: np.ndarray, reach: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """For each point, up to k other members within its reach: both rows, and the distance."""
         pairs = [np.empty((2, 0), int)]
         for leaf, asking in self._leaves.within(points, reach):
             rows = np.flatnonzero(self._leaf_of == leaf)
@@ -141,11 +140,9 @@ class Members:
         distance = np.sqrt(np.square(points[asker] - self._points[member]).sum(axis=1))
         order = np.lexsort((self._ids[member], np.floor(distance * TIE_SCALE + 0.5), asker))
         best = order[np.arange(len(order)) - np.searchsorted(asker[order], asker[order]) < self._k]
-        return ids[asker[best]], self._ids[member[best]], distance[best]
+        return asker[best], member[best], distance[best]
 
-    def _squared_distances(self, points: np.ndarray, rows: np.ndarray) -> tuple[
-        np.ndarray, np.ndarray
-    ]:
+    def _squared_distances(self, points: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
         """Squared distances by a matrix product, and for each point a bound on their error."""
         origin = self._points[rows[0]]
         left, right = points - origin, self._points[rows] - origin

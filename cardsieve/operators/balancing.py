@@ -4,14 +4,13 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from cardsieve.functions.sql_text import listed, quoted
-from cardsieve.operators.joins import broadcast_if_small, lookup_join
+from cardsieve.functions.sql_text import quoted
+from cardsieve.operators.joins import broadcast_if_small
 from cardsieve.operators.neighbours import NEIGHBOURS, nearest_neighbours
 from cardsieve.operators.ordering import with_position
 from cardsieve.operators.sampling import by_class
 from cardsieve.schema import LABEL, ROW_ID
 from cardsieve.session import core_count
-from cardsieve.sources.scratch import materialize
 from cardsieve.sources.tables import small_table
 
 OVERSAMPLING_SEED = 50
@@ -66,32 +65,24 @@ def synthetic_rows(
     if not needed:
         return small_table(spark, [], {**_PROVENANCE_TYPES, **dict.fromkeys(columns, "double")})
     k = min(k, sizes[label] - 1)
-    minority = materialize(minority_rows(rows, sizes).selectExpr(ROW_ID, *map(quoted, columns)))
-    points = minority.selectExpr(ROW_ID, f"array({listed(columns)}) AS start")
-    parents = with_position(points, "parent_no", [ROW_ID], row_count=sizes[label])
-    pairs = nearest_neighbours(minority, columns, k)
-    # The first few of many identical rows are the neighbours of all the others.
-    ended = lookup_join(
-        pairs, points.toDF("neighbour_id", "finish"), "neighbour_id", ROW_ID, sizes[label]
-    )
-    lines = ended.join(parents, ROW_ID).selectExpr(
-        ROW_ID, "neighbour_id", "start", "finish", f"parent_no * {k} + neighbour_rank - 1 AS line"
-    )
+    line_count = sizes[label] * k
+    pairs = nearest_neighbours(minority_rows(rows, sizes), columns, k, with_points=True)
+    lines = with_position(pairs, "line", [ROW_ID, "neighbour_rank"], row_count=line_count)
 
     tasks = max(core_count(spark), needed // _DRAWS_PER_TASK)
     draws = spark.range(needed, numPartitions=tasks).selectExpr(
         "id AS synthetic_no",
-        f"pmod(xxhash64({seed}L, 'line', id), {sizes[label] * k}L) AS line",
+        f"pmod(xxhash64({seed}L, 'line', id), {line_count}L) AS line",
         f"shiftrightunsigned(xxhash64({seed}L, 'gap', id), 11) / {2**53}D AS gap",
     )
-    return draws.join(broadcast_if_small(lines, sizes[label] * k), "line").selectExpr(
+    return draws.join(broadcast_if_small(lines, line_count), "line").selectExpr(
         "synthetic_no",
         f"{label}L AS {LABEL}",
         f"{ROW_ID} AS parent_id",
         "neighbour_id",
         "gap",
         *[
-            f"start[{at}] + gap * (finish[{at}] - start[{at}]) AS {quoted(name)}"
+            f"point[{at}] + gap * (neighbour_point[{at}] - point[{at}]) AS {quoted(name)}"
             for at, name in enumerate(columns)
         ],
     )

@@ -28,6 +28,11 @@ _LARGEST_CELL_POINTS = 32_768
 _MAX_CELLS = 2**16
 _SAMPLED_POINTS_PER_CELL = 32
 _VISITS_PER_TASK = 200_000
+_ENDS = ["point", "neighbour_point"]
+_CANDIDATE = f"""
+    {ROW_ID} bigint, point array<double>, neighbour_id bigint, neighbour_point array<double>,
+    distance double
+"""
 
 
 def _divide_space(
@@ -40,21 +45,23 @@ def _divide_space(
     share = min(1.0, per_cell / max(cell_points, count / _MAX_CELLS))
     sample = points.sample(fraction=share, seed=0).select("point").toArrow()["point"]
     coordinates = sample.combine_chunks().flatten().to_numpy().reshape(-1, dimensions)
-    return Cells(coordinates, smallest=k + 1, largest=per_cell)
+    return Cells.over(coordinates, smallest=k + 1, largest=per_cell)
 
 
 def _plan_visits(points: DataFrame, cells: Cells, k: int, recall: float) -> DataFrame:
     """One row per point and cell to be searched for it, with the point's ``reach`` and ``home``."""
+    # The tree was cut from a sample of bounded size, so its own size is bounded too.
+    nodes = points.sparkSession.sparkContext.broadcast(cells.nodes)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             _, coordinates = ids_and_points(pa.table(batch))
-            yield batch.append_column("home", pa.array(cells.locate(coordinates)))
+            yield batch.append_column("home", pa.array(Cells(nodes.value).locate(coordinates)))
 
     def visit(members: pa.Table) -> pa.Table:
         ids, coordinates = ids_and_points(members)
         reach = Members(ids, coordinates, k).own_reach()
-        visited, visitors = zip(*cells.within(coordinates, reach))
+        visited, visitors = zip(*Cells(nodes.value).within(coordinates, reach))
         cell = np.repeat(np.array(visited, np.int32), [len(rows) for rows in visitors])
         visitor = np.concatenate(visitors)
         excused = int((1 - recall) * len(ids)) if len(ids) > k else 0
@@ -79,7 +86,16 @@ def _candidates(visits: DataFrame, cells: Cells, k: int, visits_per_task: int) -
         if members.num_rows and visitors.num_rows:
             cell = Members(*ids_and_points(members), k)
             found = cell.nearest(*ids_and_points(visitors), visitors["reach"].to_numpy())
-        return pa.table(list(found), names=[ROW_ID, "neighbour_id", "distance"])
+        asker, member, distance = found
+        return pa.table(
+            {
+                ROW_ID: visitors[ROW_ID].take(asker),
+                "point": visitors["point"].take(asker),
+                "neighbour_id": members[ROW_ID].take(member),
+                "neighbour_point": members["point"].take(member),
+                "distance": distance,
+            }
+        )
 
     # One row per cell, of which there are at most a few times _MAX_CELLS.
     load = visits.groupBy("cell").agg(*named(shards=f"int(ceil(count(*) / {visits_per_task}))"))
@@ -97,19 +113,18 @@ def _candidates(visits: DataFrame, cells: Cells, k: int, visits_per_task: int) -
         .groupBy("cell", "shard")
         for side in (members, visitors)
     )
-    return members.cogroup(visitors).applyInArrow(
-        search, f"{ROW_ID} bigint, neighbour_id bigint, distance double"
-    )
+    return members.cogroup(visitors).applyInArrow(search, _CANDIDATE)
 
 
 def _later_copies(
     points: DataFrame, last_kept: DataFrame, runs: int, neighbours: DataFrame
 ) -> DataFrame:
     """Copies beyond the first k + 1 have the neighbours of the last copy that was kept."""
-    shared = last_kept.join(neighbours, ROW_ID).groupBy("point", F.col(ROW_ID).alias("kept_id"))
-    lists = shared.agg(*named(found="collect_list(struct(neighbour_rank, neighbour_id, distance))"))
+    found = f"collect_list(struct({listed(neighbours.drop(ROW_ID, 'point').columns)}))"
+    shared = last_kept.join(neighbours.drop("point"), ROW_ID)
+    lists = shared.groupBy("point", F.col(ROW_ID).alias("kept_id")).agg(*named(found=found))
     copies = lookup_join(points, lists, "point", ROW_ID, runs).where(f"{ROW_ID} > kept_id")
-    return copies.selectExpr(ROW_ID, "inline(found)")
+    return copies.selectExpr(ROW_ID, "point", "inline(found)").select(neighbours.columns)
 
 
 def nearest_neighbours(
@@ -119,10 +134,12 @@ def nearest_neighbours(
     recall: float = 1.0,
     cell_points: int | None = None,
     visits_per_task: int = _VISITS_PER_TASK,
+    with_points: bool = False,
 ) -> DataFrame:
     """Each row's ``k`` nearest other rows by Euclidean distance over finite ``columns``.
 
-    Returns ``row_id``, ``neighbour_rank`` (from 1), ``neighbour_id`` and ``distance``. Distances
+    Returns stored rows of ``row_id``, ``neighbour_rank`` (from 1), ``neighbour_id`` and
+    ``distance``; ``with_points`` adds both ends as ``point`` and ``neighbour_point``. Distances
     that agree to nine places tie, and the lower id comes first.
 
     At least the share ``recall`` of the rows get exactly their nearest neighbours. The others, in
@@ -144,10 +161,10 @@ def nearest_neighbours(
         f"row_number() OVER (PARTITION BY {ROW_ID} ORDER BY {closeness}) AS neighbour_rank",
         "neighbour_id",
         "distance",
+        *(_ENDS if with_points else []),
     )
     neighbours = materialize(ranked.where(f"neighbour_rank <= {k}"))
     if not long_runs:
         return neighbours
-    return neighbours.unionByName(
-        _later_copies(points, kept.where(f"copy = {k + 1}"), long_runs, neighbours)
-    )
+    copies = _later_copies(points, kept.where(f"copy = {k + 1}"), long_runs, neighbours)
+    return neighbours.unionByName(materialize(copies))

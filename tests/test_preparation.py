@@ -144,6 +144,16 @@ def test_neighbours_are_exact_across_many_cells(spark, points):
     assert_same(*search(spark, points, visits_per_task=300))
 
 
+def test_both_ends_come_with_each_pair_also_for_a_long_run_of_copies(spark):
+    values = [0.0] * 9 + [1.0, 3.0, 7.0]
+    rows = columns(spark, row_id=range(len(values)), x=values)
+    pairs = nearest_neighbours(rows, ["x"], with_points=True).collect()
+    assert len(pairs) == 5 * len(values)
+    for pair in pairs:
+        assert pair.point == [values[pair.row_id]]
+        assert pair.neighbour_point == [values[pair.neighbour_id]]
+
+
 @pytest.mark.parametrize("points", list(point_clouds())[:4])
 def test_the_quick_search_finds_nine_in_ten(spark, points):
     found, exact = search(spark, points, recall=0.9)
