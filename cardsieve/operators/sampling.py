@@ -58,12 +58,18 @@ def class_quotas(sizes: Mapping[int, int], share: Fraction) -> dict[int, int]:
 
 @dataclass(frozen=True)
 class Split:
-    """Rows with their ``subset``, and the class sizes on both sides."""
+    """A table, the SQL condition that its test rows meet, and the class sizes on both sides."""
 
-    rows: DataFrame
+    source: DataFrame
+    held_out: str
     train_sizes: dict[int, int]
     test_sizes: dict[int, int]
 
+    @property
+    def rows(self) -> DataFrame:
+        """All rows, with their ``subset``."""
+        return self.source.selectExpr("*", f"if({self.held_out}, 'test', 'train') AS subset")
+
     @property
     def counts(self) -> dict[str, int]:
         """The rows and the frauds on each side."""
@@ -91,10 +97,8 @@ def split_train_test(
     quotas = class_quotas(sizes, test_share)
     found = _draws_at(rows, sum(sizes.values()), seed, {"cut": f"{by_class(quotas)} - 1"})
     cuts = {row[LABEL]: row.cut for row in found.collect()}
-    marked = rows.selectExpr(
-        "*", f"if({_draw(seed)} <= {by_class(cuts)}, 'test', 'train') AS subset"
-    )
-    return Split(marked, {label: size - quotas[label] for label, size in sizes.items()}, quotas)
+    others = {label: size - quotas[label] for label, size in sizes.items()}
+    return Split(rows, f"{_draw(seed)} <= {by_class(cuts)}", others, quotas)
 
 
 def cross_validation_splits(rows: DataFrame, folds: int, seed: int = SPLIT_SEED) -> list[Split]:
@@ -111,8 +115,8 @@ def cross_validation_splits(rows: DataFrame, folds: int, seed: int = SPLIT_SEED)
 
     def holding_out(k: int) -> Split:
         held = {label: size // folds + (k < size % folds) for label, size in sizes.items()}
-        marked = rows.selectExpr("*", f"if({fold} = {k}, 'test', 'train') AS subset")
-        return Split(marked, {label: size - held[label] for label, size in sizes.items()}, held)
+        others = {label: size - held[label] for label, size in sizes.items()}
+        return Split(rows, f"{fold} = {k}", others, held)
 
     return [holding_out(k) for k in range(folds)]
 

@@ -142,9 +142,9 @@ def _monthly_splits(rows: DataFrame) -> dict[date, Split]:
     splits, past = {}, {0: 0, 1: 0}
     for month, sound, fraud in sorted(dated.groupBy("month").agg(*classes).collect()):
         if any(past.values()):
-            subset = f"if(month < DATE '{month}', 'train', 'test') AS subset"
-            marked = dated.where(f"month <= DATE '{month}'").selectExpr("* EXCEPT (month)", subset)
-            splits[month] = Split(marked, past, {0: sound, 1: fraud})
+            so_far = dated.where(f"month <= DATE '{month}'").drop("month")
+            in_month = f"{utc_month('unix_time')} = DATE '{month}'"
+            splits[month] = Split(so_far, in_month, past, {0: sound, 1: fraud})
         past = {0: past[0] + sound, 1: past[1] + fraud}
     return splits
 

@@ -35,7 +35,7 @@ from cardsieve.operators.evaluation import (
 from cardsieve.operators.sampling import SPLIT_SEED, TEST_SHARE, Split, split_train_test
 from cardsieve.schema import LABEL
 from cardsieve.session import side_by_side
-from cardsieve.sources.scratch import scratch_scope
+from cardsieve.sources.scratch import materialize, scratch_scope
 from cardsieve.sources.tables import small_table, write_table
 
 # The names under which the test metrics appear in the run table.
@@ -65,8 +65,11 @@ class TrainingSettings:
     author: str = "cardsieve"
 
     def split(self, payments: DataFrame) -> Split:
-        """The usable payments, divided into training and test rows."""
-        return split_train_test(usable(payments), self.test_share, self.split_seed)
+        """The usable payments, divided into training and test rows.
+
+        Their numeric columns are stored as a scratch table, so that the source is read only once.
+        """
+        return split_train_test(materialize(usable(payments)), self.test_share, self.split_seed)
 
 
 @dataclass(frozen=True)
@@ -171,7 +174,8 @@ class Trainer:
         run.tags.update({"Author": self.settings.author, "OS": sys.platform})
         self.runs.record(run)
         summary = small_table(payments.sparkSession, [sizes | quality.asDict()], SUMMARY_TYPES)
-        return TrainingResult(model, split, summary)
+        # The scratch copy is gone by now, so the caller's split reads the payments themselves.
+        return TrainingResult(model, replace(split, source=usable(payments)), summary)
 
     @staticmethod
     def _evaluate(model: FraudModel, test: DataFrame, folder: str) -> Row:

@@ -96,6 +96,21 @@ def test_trees_grow_with_their_rows_until_the_row_bound(spark):
     pd.testing.assert_frame_equal(bounded, nodes(rows.repartition(3), max_rows=200))
 
 
+def test_training_reads_its_source_once_and_its_split_outlives_the_run(spark, folder):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    table = payments(spark, separable(30) + [{}] * 10)
+    trainer = Trainer(ModelRegistry(spark, folder), folder, QUICK)
+    result = trainer.train(table.mapInArrow(counting, table.schema))
+    assert rows_read.value == 40
+    assert result.split.test.count() == result.summary.first().test_rows == 8
+
+
 def test_training_on_one_class_has_no_roc_area(spark, folder):
     result = Trainer(ModelRegistry(spark, folder), folder, QUICK).train(
         payments(spark, [{}] * 10)
