@@ -6,14 +6,19 @@ from cardsieve.functions.times import HOUR_SECONDS
 from cardsieve.models.model import FraudModel
 from cardsieve.operators.alerts import ALERT_TYPES, EPISODE_TYPES, card_episodes, fraud_alerts
 from cardsieve.operators.columns import union_all
-from cardsieve.operators.joins import broadcast_summary, not_yet_in, with_keys_of
+from cardsieve.operators.joins import not_yet_in, with_keys_of
 from cardsieve.operators.prediction_table import first_per_key
 from cardsieve.operators.transaction_messages import decode_payments
 from cardsieve.session import use_all_cores
-from cardsieve.sources.scratch import materialize, materialize_summary
+from cardsieve.sources.scratch import materialize
 from cardsieve.sources.tables import KeyedTable
 from cardsieve.streaming.job import StreamJob
 
+_FILED_TYPES = {
+    **{name: ALERT_TYPES[name] for name in ("cc_num", "alert_key", "unix_time", "amt")},
+    "stands": "boolean",
+}
+
 
 class AlertFeed(StreamJob):
     """Keeps one row in ``alerts`` per flagged payment: that of its first place in the topic.
@@ -44,7 +49,8 @@ class EpisodeTracker(AlertFeed):
     """Also keeps each card's alerts grouped into episodes.
 
     A late alert can extend an episode or join two, so the cards in a batch are regrouped from
-    their stored alerts. An episode that no longer exists is replaced by a row without alerts.
+    their stored alerts. For that, times and amounts are also filed by card, and a batch skips the
+    other cards' pages. An episode that no longer exists is replaced by a row without alerts.
     """
 
     def __init__(
@@ -52,6 +58,9 @@ class EpisodeTracker(AlertFeed):
     ) -> None:
         super().__init__(messages, model, folder)
         self._gap_seconds = gap_seconds
+        self._by_card = KeyedTable(
+            self.spark, f"{folder}/by_card", _FILED_TYPES, ["cc_num", "alert_key"], "cc_num"
+        )
         self._episodes = KeyedTable(
             self.spark, f"{folder}/episodes", EPISODE_TYPES, ["cc_num", "first_time"], "cc_num"
         )
@@ -64,20 +73,25 @@ class EpisodeTracker(AlertFeed):
         flagged = self._flagged(batch)
         self._raise(flagged, label)
 
-        # Replaced alerts count too: the card that an alert used to name has lost it.
-        touched = with_keys_of(self.alerts.history(), flagged, "alert_key")
-        cards = broadcast_summary(materialize_summary(touched.select("cc_num").distinct()))
-        now = materialize(self._regrouped(cards))
-        stored = with_keys_of(self._episodes.history(), cards, "cc_num")
-        before = self._episodes.newest(stored).where("alerts > 0")
+        filed = materialize(self._filings(flagged))
+        self._by_card.write(filed, label)
+
+        def of_these_cards(table: KeyedTable) -> DataFrame:
+            return table.newest(with_keys_of(table.history(), filed, "cc_num"))
+
+        standing = of_these_cards(self._by_card).where("stands")
+        now = materialize(card_episodes(standing, self._gap_seconds))
+        before = of_these_cards(self._episodes).where("alerts > 0")
 
         key = self._episodes.key
         changed = now.join(before, list(EPISODE_TYPES), "left_anti")
         gone = before.join(now, key, "left_anti").selectExpr(*key, "0L AS alerts")
         self._episodes.write(union_all([changed, gone]), label)
 
-    def _regrouped(self, cards: DataFrame) -> DataFrame:
-        history = self.alerts.history().select("alert_key", "cc_num", "unix_time", "amt", "commit")
-        their_keys = history.join(cards, "cc_num", "left_semi").select("alert_key")
-        current = self.alerts.newest(with_keys_of(history, their_keys, "alert_key"))
-        return card_episodes(current, self._gap_seconds).join(cards, "cc_num", "left_semi")
+    def _filings(self, flagged: DataFrame) -> DataFrame:
+        """The batch's alerts under each card they ever named. Only under the last do they stand."""
+        versions = with_keys_of(self.alerts.history(), flagged, "alert_key")
+        latest = self.alerts.newest(versions).selectExpr("*", "true AS stands")
+        key = self._by_card.key
+        filings = versions.select(key).distinct().join(latest, key, "left")
+        return filings.fillna({"stands": False}).select(*_FILED_TYPES)

@@ -182,6 +182,18 @@ def test_late_alerts_join_and_split_episodes(spark, folder):
     assert episodes_after(moved) == [(0, 0, 1), (5, 6, 2), (7200, 7200, 1), (10_801, 10_801, 1)]
 
 
+@pytest.mark.parametrize("last_sink", ["alerts", "_by_card"])
+def test_episodes_are_whole_after_a_stop_between_their_tables(spark, folder, last_sink):
+    inbox = Inbox(spark, folder)
+    inbox.deliver(message(1, flagged("a", 0), flagged("b", 60)))
+    stopping = EpisodeTracker(inbox.stream(), amount_model(), folder)
+    stop_after(getattr(stopping, last_sink), "write")
+    with pytest.raises(StreamingQueryException):
+        stopping.run()
+    episodes = EpisodeTracker(inbox.stream(), amount_model(), folder).run().episodes()
+    assert [row[1:] for row in episodes.collect()] == [(NOON, NOON + 60, 2, 400)]
+
+
 def test_late_rows_correct_their_hour_and_a_replay_counts_nothing_twice(spark, folder):
     inbox = Inbox(spark, folder)
     inbox.deliver(message(1, {}, flagged("b", 30 * 86_400), {"unix_time": None}))
