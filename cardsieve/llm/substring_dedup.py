@@ -105,7 +105,7 @@ class SubstringDedup:
                 .agg(*named(first_doc="min(doc_id)", last_doc="max(doc_id)", text="first(text)"))
                 .withColumn("stretch", F.monotonically_increasing_id())
             )
-            chains = _join_chains(self._tree_repeats(stretches))
+            chains = _join_chains(self._tree_repeats(stretches).unionByName(_copies(stretches)))
             repeats = store(chains.join(stretches.select("stretch", "digest"), "stretch"))
             # Both sides are stored, so Spark can split the join of a stretch with many copies.
             spans = occurrences.join(repeats, "digest").where("source_doc_id < doc_id")
@@ -155,6 +155,14 @@ def _recurring_stretches(texts: DataFrame, min_words: int) -> DataFrame:
     return map_chunks(tagged, stretches_of, ddl).withColumn("digest", F.unhex(F.md5("text")))
 
 
+def _copies(stretches: DataFrame) -> DataFrame:
+    """A stretch that several documents have is a repeat as a whole. No node shows this, because
+    the stretch enters the tree only once."""
+    return stretches.where("first_doc < last_doc").selectExpr(
+        "stretch", "0 AS start", "int(n_words) AS stop", "first_doc AS source_doc_id"
+    )
+
+
 def _leaves(stretches: DataFrame, plan: PrefixPlan, depth: int, wave: int, waves: int) -> DataFrame:
     """The leaves of the subtrees that are built in one wave."""
 
@@ -172,7 +180,6 @@ def _leaves(stretches: DataFrame, plan: PrefixPlan, depth: int, wave: int, waves
             "prefix": prefixes[due],
             "path": words.phrases(firsts, np.minimum(words.counts[rows] - starts, depth)),
             "start": starts,
-            "stop": words.counts[rows],
             "before": before[due],
             **{name: chunk[name].take(rows) for name in ("stretch", "first_doc", "last_doc")},
         }

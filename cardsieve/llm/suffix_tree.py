@@ -13,13 +13,10 @@ import pyarrow as pa
 from cardsieve.llm.arrays import ranges, runs
 from cardsieve.llm.words import Words
 
-# A leaf is the suffix of a stretch from word `start` to word `stop`, and `path` spells its first
-# words. The stretch occurs in documents from `first_doc` to `last_doc`. `before` is the hash of
-# the word to its left, or `NO_WORD`.
-LEAF = """
-    path string, stretch bigint, start int, stop int, before bigint,
-    first_doc bigint, last_doc bigint
-"""
+# A leaf is the suffix of a stretch from word `start` on, and `path` spells its first words. The
+# stretch occurs in documents from `first_doc` to `last_doc`. `before` is the hash of the word to
+# its left, or `NO_WORD`.
+LEAF = "path string, stretch bigint, start int, before bigint, first_doc bigint, last_doc bigint"
 REPEAT = "stretch bigint, start int, stop int, source_doc_id bigint"
 NO_WORD = 0
 
@@ -58,13 +55,10 @@ def maximal_repeats(
     words before its leaves differ too; otherwise a longer repeat contains it. Nodes at the full
     ``depth`` always count, so that a repeat longer than that is found as an overlapping chain.
     """
-    stretch, start, stop, before, first_doc, last_doc = (
-        leaves[name].to_numpy()
-        for name in ("stretch", "start", "stop", "before", "first_doc", "last_doc")
+    stretch, start, before, first_doc, last_doc = (
+        leaves[name].to_numpy() for name in ("stretch", "start", "before", "first_doc", "last_doc")
     )
-    # A leaf that stands for several documents is a node too, as deep as its suffix is long.
-    whole = np.flatnonzero((start == 0) & (first_doc < last_doc))
-    found = [(whole, stop[whole], first_doc[whole])]
+    found = []
     # Going up from a leaf, a node adds something only if it reaches an even earlier document.
     earliest = last_doc.copy()
     for length in range(depth, min_words - 1, -1):

@@ -38,6 +38,15 @@ def test_copies_passages_and_odd_texts_with_crowded_nodes(spark):
     assert_matches_brute_force(spark, dict(zip(ids, texts)), SubstringDedup(group_suffixes=50))
 
 
+def test_copies_with_a_crowded_opening_lose_their_own_body_too(spark):
+    opening = prose(0, 13)
+    texts = [[*opening, f"page{n}", *prose(n + 1, 20)] for n in range(150)]
+    texts.append(["la"] * 300 + prose(200, 20))
+    texts += [words if n % 2 else [f"head{n}", *words, f"tail{n}"] for n, words in enumerate(texts)]
+    texts = dict(enumerate(map(" ".join, texts)))
+    assert_matches_brute_force(spark, texts, SubstringDedup(group_suffixes=50))
+
+
 @pytest.mark.parametrize(("min_words", "lookahead"), [(9, 4), (1, 0)])
 def test_a_two_word_language_in_which_repeats_nest_and_overlap(spark, min_words, lookahead):
     draw = random.Random(3)
