@@ -29,9 +29,11 @@ from cardsieve.llm.corpus import (
     workspace,
 )
 from cardsieve.llm.words import Words
-from cardsieve.operators.joins import broadcast_if_small
+from cardsieve.operators.joins import lookup_join
+from cardsieve.session import task_count
 
 _MAX_FILTER_BITS = 2**28
+_ITEMS_PER_BLOCK = 64
 _ALIGNMENT = """
     doc_id bigint, item_id bigint, item_words bigint, score bigint, start bigint, stop bigint
 """
@@ -45,8 +47,8 @@ def _words(texts: pa.Array) -> Words:
 class Decontaminator:
     """Compares words without regard to case or punctuation.
 
-    A seed has at least ``seed_words`` words and ``seed_bits`` bits of surprise. One that over
-    ``template_items`` items share is their template, and counts only for items with no rarer one.
+    A seed has at least ``seed_words`` words and ``seed_bits`` bits of surprise. It counts for
+    every item that has it, however many those are.
 
     An alignment is a leak if it scores the share ``min_similarity`` of a verbatim copy, or as
     much as ``always_words`` verbatim words. Items of up to ``never_words`` words must be verbatim.
@@ -57,7 +59,6 @@ class Decontaminator:
     never_words: int = 8
     seed_words: int = 3
     seed_bits: int = 30
-    template_items: int = 32
 
     def leaks(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """A stored table of each ``doc_id`` and ``item_id`` with a leak.
@@ -77,23 +78,18 @@ class Decontaminator:
                 .agg(*named(item_id="bigint(min(item_id))"))
                 .withColumn("item", F.xxhash64("text"))
             )
-            seeds = self._without_templates(self._seeds(items, "item", surprise))
-            seed_count = seeds.count()
-            wanted = spark.sparkContext.broadcast(_seed_filter(seeds, seed_count))
-            candidates = store(
-                self._seeds(texts, "doc_id", surprise, wanted)
-                .join(broadcast_if_small(seeds, seed_count), "seed")
-                .groupBy("doc_id", "item")
-                .agg(*named(hits="sort_array(collect_set(at))"))
-            )
+            candidates = self._candidates(texts, items, surprise)
+            # A document may meet very many items, so these are dealt out to the tasks in blocks.
+            place = "row_number() OVER (PARTITION BY doc_id ORDER BY item) - 1"
             suspects = (
-                candidates.join(items, "item")
-                .groupBy("doc_id")
+                candidates.selectExpr("*", f"({place}) DIV {_ITEMS_PER_BLOCK} AS block")
+                .join(items, "item")
+                .groupBy("doc_id", "block")
                 .agg(*named(items="collect_list(struct(item_id, text, hits))"))
             )
             passages = with_ids(texts, candidates).join(suspects, "doc_id")
             best = (
-                self._aligned(passages)
+                self._aligned(passages.repartition(task_count(spark), "doc_id", "block"))
                 .groupBy("doc_id", "item_id")
                 .agg(*named(best="max(struct(score, similarity, start, stop))"))
             )
@@ -103,6 +99,29 @@ class Decontaminator:
         """The rows, with all their columns, whose ``doc_id`` has no leak."""
         return with_ids(docs, self.leaks(docs, benchmark), "left_anti")
 
+    def _candidates(self, texts: DataFrame, items: DataFrame, surprise: np.ndarray) -> DataFrame:
+        """Each ``doc_id`` and ``item`` that share seeds, which start at the words ``hits``."""
+        held = store(self._seeds(items, "item", surprise).drop("at").distinct())
+        # Seeds with the same items form a group, named by those items' hashes. A passage that many
+        # items share then meets each of them once, not once for each of its seeds.
+        seeds = store(held.groupBy("seed").agg(*named(holders="bit_xor(item)")))
+        one_each = seeds.groupBy("holders").agg(*named(seed="min(seed)"))
+        members = store(held.join(one_each, "seed").select("holders", "item"))
+
+        seed_count = seeds.count()
+        wanted = texts.sparkSession.sparkContext.broadcast(_seed_filter(seeds, seed_count))
+        found = store(self._seeds(texts, "doc_id", surprise, wanted))
+        by_group = store(
+            lookup_join(found, seeds, "seed", "doc_id", seed_count)
+            .groupBy("doc_id", "holders")
+            .agg(*named(hits="collect_set(at)"))
+        )
+        return store(
+            lookup_join(by_group, members, "holders", "doc_id", members.count())
+            .groupBy("doc_id", "item")
+            .agg(*named(hits="sort_array(flatten(collect_list(hits)))"))
+        )
+
     def _seeds(
         self, texts: DataFrame, key: str, surprise: np.ndarray, wanted: Broadcast | None = None
     ) -> DataFrame:
@@ -126,15 +145,6 @@ class Decontaminator:
 
         return map_chunks(texts.select(key, "text"), seeds_of, f"{key} bigint, seed bigint, at int")
 
-    def _without_templates(self, seeds: DataFrame) -> DataFrame:
-        held = store(seeds.select("item", "seed").distinct())
-        return store(
-            held.join(store(held.groupBy("seed").count()), "seed")
-            .selectExpr("*", "min(count) OVER (PARTITION BY item) AS rarest")
-            .where(f"count <= greatest({self.template_items}, rarest)")
-            .select("item", "seed")
-        )
-
     def _aligned(self, passages: DataFrame) -> DataFrame:
         def align_items(chunk: pa.RecordBatch) -> Columns:
             items, rows = chunk["items"].flatten(), owners_of(chunk["items"].value_lengths())

@@ -53,12 +53,27 @@ def test_edited_copies_leak_and_short_quotations_do_not(spark):
     assert found[3] == ((32 * MATCH + 7 * MISMATCH) / (40 * MATCH), 51, 90)
 
 
-def test_a_template_alone_is_no_leak_but_its_items_are_found(spark):
+def test_a_template_alone_is_a_leak_only_if_it_scores_enough(spark):
     template = prose(5, 15)
     items = {n: " ".join(template + [f"q{n}", *prose(n + 10, 10)]) for n in range(6)}
-    docs = corpus(spark, {1: " ".join(template), 2: items[4]})
-    cleaned = Decontaminator(template_items=3).clean(docs, benchmark(spark, items))
-    assert cleaned.collect() == docs.where("doc_id = 1").collect()
+    docs = corpus(spark, {1: " ".join(template), 2: items[4], 3: " ".join(template[:12])})
+    cleaned = Decontaminator().clean(docs, benchmark(spark, items))
+    assert cleaned.collect() == docs.where("doc_id = 3").collect()
+
+
+def test_a_passage_that_many_items_share_leaks_each_of_them(spark):
+    passage = prose(6, 30)
+    items = {n: [*passage, f"q{n}", f"a{n}", f"b{n}"] for n in range(70)}
+    docs = {1: passage, 2: [*passage, "x", "a7", "b7"], 3: items[9], 4: passage[:12]}
+    leaks = Decontaminator().leaks(
+        corpus(spark, {n: " ".join(words) for n, words in docs.items()}),
+        benchmark(spark, {n: " ".join(words) for n, words in items.items()}),
+    )
+    assert sorted(leak[:3] for leak in leaks.collect()) == [
+        (doc_id, item_id, textbook_score(item, docs[doc_id]))
+        for doc_id in (1, 2, 3)
+        for item_id, item in items.items()
+    ]
 
 
 def test_an_empty_benchmark_flags_nothing(spark):
