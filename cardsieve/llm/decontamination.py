@@ -6,6 +6,7 @@ were copied most often. Seeds join documents to items, and Smith-Waterman alignm
 the passage around each group of seeds.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -48,7 +49,8 @@ class Decontaminator:
     """Compares words without regard to case or punctuation.
 
     A seed has at least ``seed_words`` words and ``seed_bits`` bits of surprise. It counts for
-    every item that has it, however many those are.
+    every item that has it, however many those are. A run of ``never_words`` words, or a whole
+    shorter item, that is too plain to hold a seed is one itself, so every verbatim leak has a seed.
 
     An alignment is a leak if it scores the share ``min_similarity`` of a verbatim copy, or as
     much as ``always_words`` verbatim words. Items of up to ``never_words`` words must be verbatim.
@@ -65,7 +67,7 @@ class Decontaminator:
 
         It gives the best alignment's ``score``, its ``similarity`` from 0 to 1, and its span from
         word ``start`` up to ``stop``. Items with equal texts are reported under their smallest
-        ``item_id``. An item that is null, empty or too plain to have a seed matches nothing.
+        ``item_id``. An item that is null or has no words matches nothing.
         Of rows that share a ``doc_id`` all are searched; rows without one are not.
         """
         spark = docs.sparkSession
@@ -110,7 +112,8 @@ class Decontaminator:
 
         seed_count = seeds.count()
         wanted = texts.sparkSession.sparkContext.broadcast(_seed_filter(seeds, seed_count))
-        found = store(self._seeds(texts, "doc_id", surprise, wanted))
+        widths = [row.plain for row in held.select("plain").where("plain > 0").distinct().collect()]
+        found = store(self._seeds(texts, "doc_id", surprise, wanted, widths).drop("plain"))
         by_group = store(
             lookup_join(found, seeds, "seed", "doc_id", seed_count)
             .groupBy("doc_id", "holders")
@@ -123,27 +126,47 @@ class Decontaminator:
         )
 
     def _seeds(
-        self, texts: DataFrame, key: str, surprise: np.ndarray, wanted: Broadcast | None = None
+        self,
+        texts: DataFrame,
+        key: str,
+        surprise: np.ndarray,
+        wanted: Broadcast | None = None,
+        plain_widths: Sequence[int] | None = None,
     ) -> DataFrame:
-        """Each ``seed`` with the word it starts ``at``; with a filter, only those it lets pass."""
-        least_bits, least_words = self.seed_bits, self.seed_words
+        """Each ``seed`` with the word it starts ``at``; with a filter, only those it lets pass.
+
+        ``plain`` is the width of a seed that is a plain run, or 0. Such runs are taken at each of
+        ``plain_widths``, or else at the one width that each text needs as an item.
+        """
+        least_bits, least_words, widest = self.seed_bits, self.seed_words, self.never_words
 
         def seeds_of(chunk: pa.RecordBatch) -> Columns:
             words = _words(chunk["text"])
+            starts, ends = np.arange(len(words.rows)), words.offsets[1:][words.rows]
             bits = offsets_of(surprise[bucket_of(words.hashes)])
-            stops = np.searchsorted(bits, bits[:-1] + least_bits)
-            stops = np.maximum(stops, np.arange(len(stops)) + least_words)
-            firsts = np.flatnonzero(stops <= words.offsets[1:][words.rows])
+            stops = np.maximum(np.searchsorted(bits, bits[:-1] + least_bits), starts + least_words)
             # A sum of hashes ignores order, so a seed survives a swap of its words.
             sums = np.append(np.uint64(0), np.cumsum(words.hashes))
-            seeds = (sums[stops[firsts]] - sums[firsts]).view(np.int64)
-            if wanted is not None:
-                passes = wanted.value[(seeds >> 6) & (len(wanted.value) - 1)] >> (seeds & 63) & 1
-                firsts, seeds = firsts[passes == 1], seeds[passes == 1]
+            widths = plain_widths
+            if widths is None:
+                widths = [np.maximum(np.minimum(words.counts, widest), 1)[words.rows]]
+            found = []
+            for until in [stops, *(starts + width for width in widths)]:
+                firsts = np.flatnonzero((until <= ends) & (until <= stops))
+                seeds = (sums[until[firsts]] - sums[firsts]).view(np.int64)
+                if wanted is not None:
+                    slots = wanted.value[(seeds >> 6) & (len(wanted.value) - 1)]
+                    passes = slots >> (seeds & 63) & 1 == 1
+                    firsts, seeds = firsts[passes], seeds[passes]
+                plain = np.where(until[firsts] < stops[firsts], until[firsts] - firsts, 0)
+                found.append((firsts, seeds, plain))
+            firsts, seeds, plain = map(np.concatenate, zip(*found))
             rows = words.rows[firsts]
-            return {key: chunk[key].take(rows), "seed": seeds, "at": firsts - words.offsets[rows]}
+            at = firsts - words.offsets[rows]
+            return {key: chunk[key].take(rows), "seed": seeds, "at": at, "plain": plain}
 
-        return map_chunks(texts.select(key, "text"), seeds_of, f"{key} bigint, seed bigint, at int")
+        ddl = f"{key} bigint, seed bigint, at int, plain int"
+        return map_chunks(texts.select(key, "text"), seeds_of, ddl)
 
     def _aligned(self, passages: DataFrame) -> DataFrame:
         def align_items(chunk: pa.RecordBatch) -> Columns:

@@ -47,7 +47,8 @@ def test_edited_copies_leak_and_short_quotations_do_not(spark):
     items = {12: " ".join(item), 11: " ".join(item), 13: " ".join(other), 14: None, 15: "la la"}
 
     leaks = Decontaminator().leaks(corpus(spark, rows), benchmark(spark, items)).collect()
-    assert sorted(leak[:2] for leak in leaks) == sorted([(6, 13), *((n, 11) for n in leaking)])
+    expected = [(6, 13), (20 + ODD_TEXTS.index("la " * 3000), 15), *((n, 11) for n in leaking)]
+    assert sorted(leak[:2] for leak in leaks) == sorted(expected)
     found = {leak.doc_id: leak[3:] for leak in leaks if leak.item_id == 11}
     assert found[1] == (1.0, 50, 90) and found[6] == (1.0, 276, 316)
     assert found[3] == ((32 * MATCH + 7 * MISMATCH) / (40 * MATCH), 51, 90)
@@ -76,6 +77,19 @@ def test_a_passage_that_many_items_share_leaks_each_of_them(spark):
     ]
 
 
+def test_short_items_and_items_of_frequent_words_are_found(spark):
+    items = {1: "漢字の文", 2: "zork blip", 3: "la li li la", 4: "la " * 12, 5: "...", 6: ""}
+    docs = {1: "x「漢字の文」y", 2: "x Zork, blip!", 3: "x la li li la", 4: "x " + "la " * 8}
+    docs |= {5: "blip zork", 6: "blip", 7: "la " * 7, 8: "la li " * 200_000, 9: "..."}
+    leaks = Decontaminator().leaks(corpus(spark, docs), benchmark(spark, items))
+    assert sorted(leaks.drop("score").collect()) == [
+        (1, 1, 1.0, 1, 2),
+        (2, 2, 1.0, 1, 3),
+        (3, 3, 1.0, 1, 5),
+        (4, 4, 8 / 12, 1, 9),
+    ]
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     docs = corpus(spark, dict(enumerate(ODD_TEXTS)))
     assert Decontaminator().clean(docs, benchmark(spark, [])).count() == len(ODD_TEXTS)
