@@ -189,6 +189,19 @@ def test_a_backtest_learns_only_from_the_past(spark):
     ]
 
 
+def test_a_backtest_reads_its_source_once(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    table = payments(spark, separable(20) + separable(10, unix_time=NOON + 31 * 86_400))
+    (month,) = backtest_by_month(table.mapInArrow(counting, table.schema), QUICK).collect()
+    assert (month.train_rows, month.test_rows, rows_read.value) == (20, 10, 30)
+
+
 def test_the_backtest_of_the_training_file_accumulates_months(spark, tiny_data):
     months = sorted(training.backtest_monthly_retraining(spark, tiny_data).collect())
     assert len(months) == 5
