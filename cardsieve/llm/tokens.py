@@ -1,12 +1,16 @@
 """Token ids from a ``tokenizers`` file, with the library called once per distinct word."""
 
+import json
 import os
+import string
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from cardsieve.llm.arrays import offsets_of, ranges, segment_sums
 from cardsieve.llm.words import Words
@@ -19,11 +23,41 @@ _DIVIDER = "<| |>"
 _PROBE = "It's 12  o'clock,\n\n\tsaid  É. \r\nOne   more (word) "
 
 
+def _parting_marks(tokenizer: Tokenizer) -> bytes:
+    """A byte map that gives 1 for punctuation which is never in a token with the letter before."""
+    splitter = tokenizer.pre_tokenizer
+    if splitter is None:
+        return bytes(256)
+
+    def parts(text: str) -> list[str]:
+        return [part for part, _ in splitter.pre_tokenize_str(text)]
+
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    marks = set(string.punctuation).difference("'_", *added)
+    parting = {mark for mark in marks if parts(f"a{mark}a") == parts("a") + parts(f"{mark}a")}
+    parting = {mark for mark in parting if parts(f"a{mark}") == parts("a") + parts(mark)}
+    return bytes(chr(byte) in parting for byte in range(256))
+
+
+def _word_ends(tokenizer: Tokenizer, definition: str) -> np.ndarray | None:
+    """Which ids close a word, if every word is sure to end in such an id."""
+    suffix, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+    if not suffix or "ByteLevel" not in str(json.loads(definition).get("pre_tokenizer")):
+        return None
+    if any(symbol + suffix not in vocabulary for symbol in ByteLevel.alphabet()):
+        return None
+    closes = np.zeros(max(vocabulary.values()) + 1, bool)
+    closes[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+    closes[list(tokenizer.get_added_tokens_decoder())] = True
+    return closes
+
+
 class _WordCache:
     """Encodes texts piece by piece, a piece being a word with the white space before it.
 
     Byte-level and word-level BPE never merge across such a cut, so a piece's ids can be kept
-    under its hash. A new piece displaces the one in its slot, which bounds the memory.
+    under its hash. A new piece displaces the one in its slot, which bounds the memory. Where the
+    tokenizer allows it, punctuation starts a piece too, so a word is encoded once for all marks.
     """
 
     def __init__(self, definition: str, dtype: np.dtype) -> None:
@@ -33,6 +67,8 @@ class _WordCache:
         self.tokenizer.no_padding()
         self.id_count = max(self.tokenizer.get_vocab().values()) + 1
         self.tokenizer.add_special_tokens([_DIVIDER])
+        self._marks = _parting_marks(self.tokenizer)
+        self._word_ends = _word_ends(self.tokenizer, definition)
         self._keys = np.zeros(_CACHE_SLOTS, np.uint64)
         self._places = np.zeros((_CACHE_SLOTS, 2), np.int32)
         self._ids = np.zeros(_CACHE_IDS, dtype)
@@ -49,14 +85,15 @@ class _WordCache:
         starts, sizes = places.T
         return self._ids[ranges(starts, sizes)], segment_sums(sizes, np.diff(first_pieces))
 
-    @staticmethod
-    def _cuts(words: Words) -> np.ndarray:
+    def _cuts(self, words: Words) -> np.ndarray:
         data, ends = words.data, words.ends
         # Unicode white space is a control character or starts with C2 or E1 to E3. A run of
         # white space must stay in one piece, so there is no cut after any such character.
         doubtful = (data[ends - 1] < 32) | (data[ends - 2] == 0xC2) | (data[ends - 3] - 0xE1 < 3)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[ends] = ~doubtful
+        marks = np.flatnonzero(np.frombuffer(data.tobytes().translate(self._marks), bool))
+        is_cut[marks] = (data[marks - 1] | 32) - ord("a") < 26
         is_cut[words.text_offsets] = is_cut[words.text_offsets[1:] - 1] = True
         return np.flatnonzero(is_cut)
 
@@ -77,16 +114,38 @@ class _WordCache:
         return places
 
     def _add(self, pieces: list[str]) -> np.ndarray:
-        marked = []
-        for at in range(0, len(pieces), _PIECES_PER_CALL):
-            line = _DIVIDER.join(pieces[at : at + _PIECES_PER_CALL]) + _DIVIDER
-            marked += self.tokenizer.encode_batch_fast([line], add_special_tokens=False)[0].ids
-        marked = np.array(marked, np.int64)
+        is_word = np.array([piece[0] in " \n" and piece[1:].isalpha() for piece in pieces], bool)
+        is_word &= self._word_ends is not None
+        places = np.empty((len(pieces), 2), np.int32)
+        for chosen, encode in ((is_word, self._encode_words), (~is_word, self._encode_divided)):
+            for some in batched(np.flatnonzero(chosen).tolist(), _PIECES_PER_CALL):
+                places[list(some)] = self._keep(*encode([pieces[at] for at in some]))
+        return places
+
+    def _encode_words(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words as running text, which is much faster, and part the ids at the word ends.
+
+        Every piece has at least one end, so if the numbers agree, each has exactly one.
+        """
+        ids = self._ids_of("".join(pieces))
+        lasts = np.flatnonzero(self._word_ends[ids])
+        if len(lasts) != len(pieces):
+            return self._encode_divided(pieces)
+        return ids, np.diff(lasts, prepend=-1)
+
+    def _encode_divided(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        marked = self._ids_of(_DIVIDER.join(pieces) + _DIVIDER)
         divides = marked == self.tokenizer.token_to_id(_DIVIDER)
-        ids, sizes = marked[~divides], np.diff(np.flatnonzero(divides), prepend=-1) - 1
+        return marked[~divides], np.diff(np.flatnonzero(divides), prepend=-1) - 1
+
+    def _ids_of(self, line: str) -> np.ndarray:
+        (encoded,) = self.tokenizer.encode_batch_fast([line], add_special_tokens=False)
+        return np.array(encoded.ids, np.int64)
+
+    def _keep(self, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         offsets = self._used + offsets_of(sizes)
         if offsets[-1] > len(self._ids):
-            self._ids = np.resize(self._ids, offsets[-1])
+            self._ids = np.resize(self._ids, offsets[-1] * 5 // 4)
         self._ids[self._used : offsets[-1]] = ids
         self._used = offsets[-1]
         return np.column_stack([offsets[:-1], sizes])

@@ -1,6 +1,7 @@
 """Encoding, the compressed token store, and packing."""
 
 import os
+import string
 import zlib
 from collections import defaultdict
 from functools import cache
@@ -11,7 +12,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, normalizers
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from cardsieve.llm import cutting_stock, queries
 from cardsieve.llm.grammar import compress
@@ -57,6 +58,43 @@ def test_cached_encoding_equals_the_library(encoders, file, texts):
     assert found == [ids_of(text, file, 2) for text in texts]
 
 
+punctuated = st.sampled_from([*string.punctuation, *LETTERS, " ", "\n", " it", "Zz", "é", "</w>"])
+
+
+@pytest.mark.parametrize("file", [BYTES, WORDS])
+@settings(deadline=None, max_examples=300)
+@given(text=st.lists(punctuated | fragments, max_size=60).map("".join))
+def test_punctuated_words_are_encoded_as_by_the_library(encoders, file, text):
+    assert encoders[file].encode(pa.array([text]))[0].tolist() == ids_of(text, file, 2)
+
+
+def test_a_word_reaches_the_library_once_whatever_mark_follows_it(spark, monkeypatch):
+    encoder, lines = TokenEncoder(spark, WORDS, end_id=2), []
+    encode = Tokenizer.encode_batch_fast
+
+    def recording(self, batch, **options):
+        lines.extend(batch)
+        return encode(self, batch, **options)
+
+    monkeypatch.setattr(Tokenizer, "encode_batch_fast", recording)
+    text = "".join(f" {word}{mark}" for word in ("sieve", "ladle") for mark in ",.;:!?")
+    assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text, WORDS, 2)
+    assert [sorted(line.split()) for line in lines if "sieve" in line] == [["ladle", "sieve"]]
+
+
+@pytest.mark.parametrize("change", ["none", "added tokens", "blanks only"])
+def test_words_are_parted_only_where_the_tokenizer_parts_them(spark, folder, change):
+    changed = Tokenizer.from_str(tokenizer(WORDS).to_str())
+    if change == "added tokens":
+        changed.add_tokens(["node.js", "zq"])
+    if change == "blanks only":
+        changed.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    changed.save(f"{folder}/changed.json")
+    text = "Try node.js, not zq or İzmir azqa; well-known words."
+    ids, _ = TokenEncoder(spark, f"{folder}/changed.json", end_id=2).encode(pa.array([text]))
+    assert ids.tolist() == [*changed.encode(text, add_special_tokens=False).ids, 2]
+
+
 def test_a_tokenizer_that_treats_the_first_word_apart_is_refused(spark, folder):
     prefixing = Tokenizer.from_str(tokenizer(BYTES).to_str())
     prefixing.normalizer = normalizers.Prepend("_")
