@@ -63,3 +63,19 @@ def test_deeper_trees_and_more_trees_take_no_more_jobs(spark):
         return len(context.statusTracker().getJobIdsForGroup(group))
 
     assert jobs(ForestSettings(trees=45)) == jobs(ForestSettings(trees=1, max_depth=1))
+
+
+def test_a_fit_computes_its_rows_once(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(40).selectExpr(
+        "id AS row_id", "id div 20 AS is_fraud", "1D AS weight", "double(id) AS z_a"
+    )
+    counted = rows.mapInArrow(counting, rows.schema)
+    nodes = fit_forest(counted, ["a"], {0: 20, 1: 20}, ForestSettings(trees=1)).nodes
+    assert (rows_read.value, nodes.feature.tolist()) == (40, ["a", None, None])
