@@ -1,4 +1,6 @@
+import pickle
 import tracemalloc
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -43,6 +45,24 @@ def test_large_trees_are_scored_exactly_and_in_little_memory(spark):
     assert peak_bytes < 50 * len(nodes)
 
 
+def test_a_saved_large_forest_is_scored_without_a_detour_through_pandas(spark, folder, monkeypatch):
+    Forest(["b", "a"], search_trees(9)).save(spark, folder)
+    rows = columns(spark, a=[0.0, 17.0, LEAVES - 1.0]).coalesce(1)
+    with monkeypatch.context() as patch:
+        patch.delattr("pyarrow.pandas_compat.table_to_dataframe")
+        scored = Forest.load(spark, folder).with_score(rows, ["0D", "a"])
+    assert [row.score * LEAVES for row in scored.collect()] == [0, 17, LEAVES - 1]
+
+
+def test_workers_receive_a_few_bytes_for_each_node(spark, monkeypatch):
+    nodes = search_trees(2).round({"threshold": -2, "fraud_share": 1})
+    sending = Mock(wraps=spark.sparkContext.broadcast)
+    monkeypatch.setattr(spark.sparkContext, "broadcast", sending)
+    scored = Forest(["a"], nodes).with_score(columns(spark, a=[-INF, INF]).coalesce(1), ["a"])
+    assert [row.score for row in scored.collect()] == [0, 1]
+    assert 0 < sum(len(pickle.dumps(sent.args)) for sent in sending.call_args_list) < 4 * len(nodes)
+
+
 @pytest.mark.parametrize("child", [0, 1, 6])
 def test_a_large_tree_with_a_loop_a_gap_or_a_shared_child_is_refused(spark, child):
     nodes = search_trees(1)
