@@ -8,9 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardsieve.models.fitting import ForestSettings
+from cardsieve.models.model import FraudModel
 from cardsieve.models.registry import ModelRegistry
 from cardsieve.plans.linear_models import Calibration, calibrate, register_logistic_baseline
 from cardsieve.plans.model_selection import backtest_by_month
+from cardsieve.plans.retraining import retrain
 from cardsieve.plans.training import Trainer, TrainingSettings, fit_model
 from cardsieve.queries import feedback_sql, preparation_sql, scoring_sql, training
 from cardsieve.schema import FEATURES, VERIFICATION_TYPES
@@ -280,6 +282,22 @@ def test_retraining_promotes_only_a_model_that_is_as_good(spark, tiny_data):
     assert result.serving_version == result.current_version + result.promoted
 
 
+def test_retraining_scores_the_held_out_rows_once_with_each_model(spark, folder, monkeypatch):
+    registry, score, tree_counts = ModelRegistry(spark, folder), FraudModel.score, []
+    registry.register(amount_model(limit=10_000))
+
+    def recording(model, rows):
+        tree_counts.append(model.classifier.tree_count)
+        return score(model, rows)
+
+    monkeypatch.setattr(FraudModel, "score", recording)
+    log = prediction_log(spark, [{"trans_num": "new", "amt": 1.0}])
+    checks = small_table(spark, [verification(1, "new", 0, MOMENT)], VERIFICATION_TYPES)
+    outcome = retrain(Trainer(registry, folder, QUICK), payments(spark, separable(40)), log, checks)
+    assert (outcome.new_auc, outcome.current_auc, outcome.promoted) == (1, 0.5, True)
+    assert sorted(tree_counts) == [1, 10]
+
+
 def retraining_loop(spark, folder, training_rows=36):
     """A loop whose model misses all fraud, as four payments confirmed on the 24th show."""
     registry = ModelRegistry(spark, f"{folder}/models")
