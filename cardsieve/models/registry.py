@@ -14,6 +14,8 @@ from cardsieve.sources.files import FileSystem, Journal, literal_path
 
 DEFAULT_MODEL_NAME = "random_forest"
 _CLASSIFIERS = {kind.kind: kind for kind in (Forest, MLlibClassifier)}
+# The serving version, and its challenger or its predecessor.
+_VERSIONS_IN_USE = 2
 
 
 class ModelSource(Protocol):
@@ -58,6 +60,7 @@ class ModelRegistry:
         self.spark, self._folder = spark, f"{root}/{name}"
         self._files = FileSystem(spark, root)
         self._serving = Journal(spark, f"{self._folder}/serving")
+        self._in_use: tuple[FraudModel, ...] = ()
 
     def versions(self) -> list[int]:
         """The complete versions. A version's description is written last."""
@@ -87,12 +90,17 @@ class ModelRegistry:
             Scaler.from_records(saved["inputs"]), classifier, saved["run_id"], version, created_at
         )
 
+    def shared(self, version: int | None = None) -> FraudModel:
+        """Like :meth:`load`, but a version that was used lately is not read and prepared again."""
+        version = self._existing(version)
+        held = {model.version: model for model in self._in_use}
+        return self._hold(held.get(version) or self.load(version))
+
     def register(self, model: FraudModel) -> FraudModel:
         """Save a model as the next version. A version chosen by :meth:`serve` goes on serving."""
         now = datetime.now(UTC).replace(tzinfo=None)
-        return self._save(
-            replace(model, version=max(self._numbers(""), default=0) + 1, created_at=now)
-        )
+        version = max(self._numbers(""), default=0) + 1
+        return self._hold(self._save(replace(model, version=version, created_at=now)))
 
     def adopt(self, source: ModelSource) -> "ModelRegistry":
         """Copy the versions this registry lacks. If none serves yet, the greatest will."""
@@ -116,7 +124,7 @@ class ModelRegistry:
 
     def serving_model(self) -> FraudModel:
         """The version that was last chosen to serve, or the greatest if none ever was."""
-        return self.load(self.serving_version())
+        return self.shared(self.serving_version())
 
     def fallback_version(self) -> int:
         """The version to go back to: the last lower one that served, else the next lower one.
@@ -128,6 +136,11 @@ class ModelRegistry:
         lower = [version for version in [*self.versions(), *served] if version < current]
         return lower[-1] if lower else current
 
+    def _hold(self, model: FraudModel) -> FraudModel:
+        others = (other for other in self._in_use if other.version != model.version)
+        self._in_use = (*others, model)[-_VERSIONS_IN_USE:]
+        return model
+
     def _path(self, version: int) -> str:
         return f"{self._folder}/version={version}"
 

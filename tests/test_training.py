@@ -1,6 +1,7 @@
 import math
 from collections import Counter
 from datetime import date, datetime
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from cardsieve.models.fitting import ForestSettings
 from cardsieve.models.model import FraudModel
 from cardsieve.models.registry import ModelRegistry
+from cardsieve.operators import feedback
 from cardsieve.plans.linear_models import Calibration, calibrate, register_logistic_baseline
 from cardsieve.plans.model_selection import backtest_by_month
 from cardsieve.plans.retraining import retrain
@@ -329,6 +331,28 @@ def test_the_loop_waits_for_a_reason_promotes_and_rolls_back(spark, folder):
     assert (loop.scorer.predictions.read().count(), trainer.registry.serving_version()) == (30, 1)
 
 
+def test_a_review_finds_its_additions_once_and_reloads_no_model(spark, folder, monkeypatch):
+    loop, inbox, trainer = retraining_loop(spark, folder)
+    loads, searches = Mock(wraps=trainer.registry.load), Mock(wraps=feedback.new_verdicts)
+    monkeypatch.setattr(trainer.registry, "load", loads)
+    monkeypatch.setattr(feedback, "new_verdicts", searches)
+    inbox.deliver(message(1, *separable(10), at=datetime(2024, 9, 25)))
+    (cycle,) = loop.run().reviewer.cycles.read().collect()
+    assert (cycle.confirmed_rows, cycle.action) == (4, "promoted")
+    assert trainer.registry.serving_model().classifier.tree_count == 10
+    assert (searches.call_count, loads.call_count) == (1, 0)
+
+
+def test_only_the_two_versions_used_last_stay_loaded(spark, folder):
+    registry = ModelRegistry(spark, folder)
+    first, second, third = (registry.register(amount_model(limit=at)) for at in range(3))
+    assert registry.shared() is third and registry.shared(2) is second
+    assert registry.load(2) is not second
+    assert registry.shared(1) is not first
+    assert registry.shared(1).classifier.nodes.equals(first.classifier.nodes)
+    assert registry.shared(2) is second and registry.shared(3) is not third
+
+
 def test_drift_alone_retrains_and_scoring_goes_on_meanwhile(spark, folder, monkeypatch):
     loop, inbox, trainer = retraining_loop(spark, folder)
     train, scored_during_fit = trainer.train, []
