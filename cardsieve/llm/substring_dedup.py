@@ -5,7 +5,8 @@
 2. The tree is divided by prefixes of variable length: a prefix with too many suffixes is
    extended by a word, until each group fits in memory.
 3. Each group's subtree is built where its suffixes are sent. Its deep internal nodes give the
-   maximal repeats, and the first document that has each.
+   maximal repeats, and the first document that has each. No shallower node matters, so the words
+   that lead down to the deep ones form a single edge, the stem, which travels as a 64-bit hash.
 """
 
 import math
@@ -39,6 +40,8 @@ from cardsieve.llm.words import Words
 from cardsieve.operators.joins import lookup_join
 
 _SMALLEST_GROUP = 1000
+_LEAF = """prefix bigint, stretch bigint, first_doc bigint, start int, before bigint, stem bigint,
+    rest string"""
 
 
 @dataclass(frozen=True)
@@ -164,7 +167,11 @@ def _copies(stretches: DataFrame) -> DataFrame:
 
 
 def _leaves(stretches: DataFrame, plan: PrefixPlan, depth: int, wave: int, waves: int) -> DataFrame:
-    """The leaves of the subtrees that are built in one wave."""
+    """The leaves of the subtrees that are built in one wave.
+
+    A leaf's path is the ``stem``, a hash of its first ``min_words`` words, and the ``rest``.
+    Spelled out, each word of a stretch would be shuffled ``depth`` times.
+    """
 
     def leaves_of(chunk: pa.RecordBatch) -> Columns:
         words = Words(chunk["text"])
@@ -176,28 +183,36 @@ def _leaves(stretches: DataFrame, plan: PrefixPlan, depth: int, wave: int, waves
         before = np.where(opens, suffix_tree.NO_WORD, words.hashes[firsts - 1].view(np.int64))
         due = np.flatnonzero(~crowded & (prefixes % waves == wave))
         firsts, rows, starts = firsts[due], rows[due], starts[due]
+        lengths = np.minimum(words.counts[rows] - starts, depth)
         return {
             "prefix": prefixes[due],
-            "path": words.phrases(firsts, np.minimum(words.counts[rows] - starts, depth)),
+            "stem": words.windows(plan.min_words).hashes[due].view(np.int64),
+            "rest": words.phrases(firsts + plan.min_words, lengths - plan.min_words),
             "start": starts,
             "before": before[due],
-            **{name: chunk[name].take(rows) for name in ("stretch", "first_doc", "last_doc")},
+            **{name: chunk[name].take(rows) for name in ("stretch", "first_doc")},
         }
 
-    return map_chunks(stretches, leaves_of, f"prefix bigint, {suffix_tree.LEAF}")
+    return map_chunks(stretches, leaves_of, _LEAF)
 
 
 def _deep_nodes(leaves: DataFrame, min_words: int, depth: int) -> DataFrame:
     schema = arrow_schema(suffix_tree.REPEAT)
+    # To the tree a stem is one word, so its depths leave out the stem's other words.
+    hidden = min_words - 1
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in chunks(batch, "path"))
-        for subtree in suffix_tree.subtrees(parts, min_words, depth):
-            repeats = suffix_tree.maximal_repeats(*subtree, min_words, depth)
+        for subtree in suffix_tree.subtrees(parts, 1, depth - hidden):
+            repeats = suffix_tree.maximal_repeats(*subtree, 1, depth - hidden)
+            repeats["stop"] += hidden
             yield pa.RecordBatch.from_pydict(repeats, schema)
 
-    grouped = leaves.repartition("prefix").sortWithinPartitions("prefix", "path")
-    return grouped.drop("prefix").mapInArrow(build, suffix_tree.REPEAT)
+    grouped = leaves.repartition("prefix").sortWithinPartitions("prefix", "stem", "rest")
+    paths = grouped.selectExpr(
+        "concat_ws(' ', hex(stem), rest) AS path", "* EXCEPT (prefix, stem, rest)"
+    )
+    return paths.mapInArrow(build, suffix_tree.REPEAT)
 
 
 def _crowded_nodes(stretches: DataFrame, plan: PrefixPlan) -> DataFrame:

@@ -3,6 +3,10 @@
 A subtree is held as its leaves in sorted order, with the depth at which each leaf branches off
 from the one before. An internal node of depth ``d`` is then a run of leaves that branch at ``d``
 or deeper, one of them at exactly ``d`` (Abouelhoda, Kurtz and Ohlebusch, 2004).
+
+A leaf is the suffix of a ``stretch`` from word ``start`` on, and ``path`` spells its first words.
+The stretch occurs first in ``first_doc``. ``before`` is the hash of the word to the leaf's left, or
+``NO_WORD``.
 """
 
 from collections.abc import Iterator
@@ -13,10 +17,6 @@ import pyarrow as pa
 from cardsieve.llm.arrays import ranges, runs
 from cardsieve.llm.words import Words
 
-# A leaf is the suffix of a stretch from word `start` on, and `path` spells its first words. The
-# stretch occurs in documents from `first_doc` to `last_doc`. `before` is the hash of the word to
-# its left, or `NO_WORD`.
-LEAF = "path string, stretch bigint, start int, before bigint, first_doc bigint, last_doc bigint"
 REPEAT = "stretch bigint, start int, stop int, source_doc_id bigint"
 NO_WORD = 0
 
@@ -49,18 +49,18 @@ def subtrees(
 def maximal_repeats(
     leaves: pa.RecordBatch, branches: np.ndarray, min_words: int, depth: int
 ) -> dict[str, np.ndarray]:
-    """Where the deep nodes' repeats occur, if a later document than their first has them there.
+    """Where the deep nodes' repeats occur, if a document before the stretch's first has them too.
 
     Every internal node is a repeat that cannot be extended to the right. It is maximal if the
     words before its leaves differ too; otherwise a longer repeat contains it. Nodes at the full
     ``depth`` always count, so that a repeat longer than that is found as an overlapping chain.
     """
-    stretch, start, before, first_doc, last_doc = (
-        leaves[name].to_numpy() for name in ("stretch", "start", "before", "first_doc", "last_doc")
+    stretch, start, before, first_doc = (
+        leaves[name].to_numpy() for name in ("stretch", "start", "before", "first_doc")
     )
     found = []
     # Going up from a leaf, a node adds something only if it reaches an even earlier document.
-    earliest = last_doc.copy()
+    earliest = first_doc.copy()
     for length in range(depth, min_words - 1, -1):
         nodes, sizes = runs(np.cumsum(branches < length))
         counts = np.logical_or.reduceat(branches == length, nodes)

@@ -72,12 +72,12 @@ class Words:
         return [self._padded[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist())]
 
     def phrases(self, firsts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-        """So many words, at least one, from each first word on, joined by single blanks."""
+        """So many words, perhaps none, from each first word on, joined by single blanks."""
         wanted = ~self.blank
         wanted[self.ends] = True
         line = np.where(self.blank, np.uint8(32), self.data)[wanted].tobytes()
         at = offsets_of(self.ends - self.starts + 1)
-        bounds = zip(at[firsts].tolist(), (at[firsts + lengths] - 1).tolist())
+        bounds = zip(at[firsts].tolist(), np.maximum(at[firsts + lengths] - 1, 0).tolist())
         return pa.array([line[a:b] for a, b in bounds], pa.binary()).view(pa.string())
 
     def count_bytes(self, marked: np.ndarray) -> np.ndarray:

@@ -5,7 +5,8 @@ import pyarrow as pa
 import pytest
 
 from cardsieve.llm import queries, suffix_tree
-from cardsieve.llm.substring_dedup import SubstringDedup
+from cardsieve.llm.prefix_plan import plan_prefixes
+from cardsieve.llm.substring_dedup import SubstringDedup, _deep_nodes, _leaves
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, edited, prose, words_of
 
 
@@ -74,6 +75,35 @@ def test_deep_nodes_are_reported_only_where_they_are_maximal():
     assert repeats == [[{"stretch": 2, "start": 1, "stop": 4, "source_doc_id": 1}], []]
 
 
+def test_leaves_spell_only_the_words_after_their_stem_and_still_give_whole_repeats(spark):
+    passage = [f"word{n}" for n in range(17)]
+    texts = [passage, ["head", *passage[:15], "tail"], ["other", *passage[1:13]]]
+    stretches = spark.createDataFrame(
+        [(n, n, 9, " ".join(words)) for n, words in enumerate(texts)],
+        "stretch bigint, first_doc bigint, last_doc bigint, text string",
+    )
+    leaves = _leaves(stretches, plan_prefixes(stretches, 13, 1000), depth=16, wave=0, waves=1)
+    (spelled,) = [name for name, kind in leaves.dtypes if kind == "string"]
+    found = by_id(leaves.where("stretch = 0"), "start")
+    assert [len(found[start][spelled].split()) for start in range(5)] == [3, 3, 2, 1, 0]
+    assert _deep_nodes(leaves, 13, 16).collect() == [(1, 1, 16, 0)]
+
+
+def test_spans_name_their_sources_among_nulls_repeated_ids_and_empty_texts(spark):
+    passage = [f"word{n}" for n in range(40)]
+    whole, part = " ".join(passage), " ".join(passage[10:24])
+    rows = [(1, part), (2, whole), (2, whole), (3, f"head {whole}"), (3, None)]
+    rows += [(None, whole), (4, None), (5, ""), (6, " ".join(passage[-13:]))]
+    docs = corpus(spark, rows)
+    assert sorted(SubstringDedup().repeats(docs).collect()) == [
+        (2, 10, 24, 1),
+        (3, 1, 41, 2),
+        (3, 11, 25, 1),
+        (6, 0, 13, 2),
+    ]
+    assert SubstringDedup().remove(docs.limit(0)).collect() == []
+
+
 def test_cleaning_keeps_layout_and_columns_and_a_long_repeat_is_one_span(spark):
     shared = " ".join(prose(5, 40))
     rows = [(1, shared), (1, shared), (2, f"a\n\nb {shared}\tc  d"), (3, shared)]
