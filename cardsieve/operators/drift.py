Let files share a copy of the baseline in drift_value_counts

Symptom: drift_value_counts wrote and read 106 MB of shuffle for 0.03 GB of input.
Evidence: One stage wrote 99 MB in 7.1 million rows, because the baseline's value counts were copied for every file before being grouped.
Fix: Files are counted side by side in blocks of four, which share one copy of the baseline. Each file gets its own rows after the shuffle. The categorical drift tests use the same alignment.
Effect: at 1 GB of input CPU 432 -> 288 s, shuffle 1.14 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 587 -> 252 MB; at 6 GB of input CPU 2276 -> 1011 s, shuffle 3.80 -> 2.12 GB, spill 2.37 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 119 -> 20 s, peak JVM execution memory of a task 1145 -> 1074 MB; with hot keys, at 1 GB of input CPU 383 -> 321 s, shuffle 1.14 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 587 -> 252 MB.

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.p_values import p_value
-from cardsieve.functions.sql_text import named, quoted, text_array
+from cardsieve.functions.sql_text import listed, named, quoted, text_array
 from cardsieve.operators.class_balance import class_sizes
-from cardsieve.operators.columns import finite_values, labelled, text_values
+from cardsieve.operators.columns import finite_values, labelled, text_values, union_all
 from cardsieve.operators.distributions import SLICE_ROWS, SortedBaseline, slice_comparisons
-from cardsieve.operators.joins import broadcast_summary
+from cardsieve.operators.joins import broadcast_summary, join_groups
 from cardsieve.schema import LABEL
 from cardsieve.session import side_by_side
 from cardsieve.sources.scratch import materialize_summary
@@ -41,6 +41,9 @@ REPORT_TYPES = {
     "drifted": "boolean",
 }
 _SIZES = ("n_baseline", "n_current")
+# So many groups are counted side by side. Their counts take the room in a row that a group and a
+# column name would; more would cost memory for the values that only one group has.
+_BLOCK_GROUPS = 4
 
 
 def has_drifted(test: str, score: str, threshold: float | None = THRESHOLD) -> str:
@@ -84,13 +87,37 @@ def _value_counts(values: DataFrame) -> DataFrame:
     return values.groupBy(*values.columns).agg(*named(n="count(*)"))
 
 
+def _in_blocks(pairs: DataFrame) -> DataFrame:
+    """Deal each column's groups into blocks: add a unique ``_block`` and the ``_slot`` in it."""
+    place = f"row_number() OVER (PARTITION BY column_name ORDER BY {listed(pairs.columns)}) - 1"
+    block = f"min(_id) OVER (PARTITION BY column_name, _place div {_BLOCK_GROUPS})"
+    return (
+        pairs.selectExpr("*", f"{place} AS _place")
+        .withColumn("_id", F.monotonically_increasing_id())
+        .select("*", *named(_block=block, _slot=f"_place % {_BLOCK_GROUPS}"))
+        .drop("_place", "_id")
+    )
+
+
 def _align(baseline: DataFrame, current: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The value counts of both sides in one row, for each of some groups and columns."""
-    kept = [*map(quoted, pairs.columns), "value"]
-    old = baseline.join(pairs, "column_name").selectExpr(*kept, "n AS old", "0L AS new")
-    stacked = old.unionByName(current.selectExpr(*kept, "0L AS old", "n AS new"))
-    return stacked.groupBy(*pairs.columns, "value").agg(
-        *named(in_baseline="sum(old)", in_current="sum(new)")
+    """The value counts of both sides in one row, for each of some groups and columns.
+
+    The groups of a block share one copy of the baseline, and get their own rows after the shuffle.
+    """
+    slots = broadcast_summary(materialize_summary(_in_blocks(pairs)))
+    old = baseline.join(slots.where("_slot = 0"), "column_name").select("_block", "value", "n")
+    new = join_groups(current, slots, pairs.columns).select("_block", "value", "n", "_slot")
+    counts = {f"_n{slot}": f"sum(if(_slot = {slot}, n, 0))" for slot in range(_BLOCK_GROUPS)}
+    blocks = (
+        union_all([old, new])
+        .groupBy("_block", "value")
+        .agg(*named(in_baseline="sum(if(_slot IS NULL, n, 0))", **counts))
+    )
+    return (
+        blocks.join(slots, "_block")
+        .withColumn("in_current", F.array(*counts)[F.col("_slot")])
+        .where("in_baseline > 0 OR in_current > 0")
+        .select(*map(quoted, pairs.columns), "value", "in_baseline", "in_current")
     )
 
 
@@ -106,7 +133,7 @@ def aligned_counts(
     aligned = _align(
         _value_counts(finite_values(baseline, columns)),
         finite_values(current, columns, [group]).selectExpr("*", "1L AS n"),
-        broadcast_summary(materialize_summary(pairs)),
+        pairs,
     )
     return aligned.withColumnsRenamed({"in_baseline": "n_baseline", "in_current": "n_current"})
 
