@@ -169,7 +169,7 @@ class JaccardJoin:
                 "signatures": to_lists(pa.record_batch(fields).to_struct_array(), per_visit),
             }
 
-        tagged = texts.join(shared_tags(texts, signatures_of), "doc_id")
+        tagged = shared_tags(texts, signatures_of).join(texts, "doc_id")
         return map_chunks(tagged, visits_of, _VISIT)
 
     def _blocks(self, members: DataFrame) -> DataFrame:

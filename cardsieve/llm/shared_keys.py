@@ -41,11 +41,14 @@ Batches = Iterator[pa.RecordBatch]
 def shared_tags(
     texts: DataFrame, keys_of: KeysOf, bucket_keys: int = _BUCKET_KEYS, fan_out: int = _FAN_OUT
 ) -> DataFrame:
-    """A stored table of ``doc_id`` and ``tags``, for the documents that may share a key.
+    """A table of ``doc_id`` and ``tags``, for the documents that may share a key.
 
     ``keys_of`` gives the keys of some texts, about one per word, and the text of each key. A bucket
     holds about ``bucket_keys`` of them and has a task of its own. Beyond ``fan_out`` tasks, or as
     many as fill the cluster, each task sorts several buckets apart on disk and takes them in turn.
+
+    The tags are stored before they are grouped, so a join by ``doc_id`` shares that shuffle. As the
+    join's left side, the grouping has freed its memory before the other side is sorted.
     """
     spark = texts.sparkSession
     (text_bytes,) = texts.agg(F.sum(F.octet_length("text"))).first()
@@ -78,7 +81,7 @@ def shared_tags(
     answers = apart.sortWithinPartitions("bucket").mapInArrow(answer, _PARCEL)
     returned = answers.repartitionById(tasks, "bucket")
     found = returned.mapInArrow(deliver, "doc_id bigint, tags array<int>")
-    return store(found.groupBy("doc_id").agg(F.flatten(F.collect_list("tags")).alias("tags")))
+    return store(found).groupBy("doc_id").agg(F.flatten(F.collect_list("tags")).alias("tags"))
 
 
 def deal_keys(texts: DataFrame, keys_of: KeysOf, buckets: int, tasks: int) -> DataFrame:

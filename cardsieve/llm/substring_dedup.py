@@ -153,7 +153,7 @@ def _recurring_stretches(texts: DataFrame, min_words: int) -> DataFrame:
             "text": words.phrases(firsts, lengths),
         }
 
-    tagged = texts.join(shared_tags(texts, windows_of), "doc_id")
+    tagged = shared_tags(texts, windows_of).join(texts, "doc_id")
     ddl = "doc_id bigint, at bigint, n_words bigint, text string"
     return map_chunks(tagged, stretches_of, ddl).withColumn("digest", F.unhex(F.md5("text")))
 

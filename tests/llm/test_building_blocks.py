@@ -11,6 +11,8 @@ from cardsieve.llm.components import connected_components
 from cardsieve.llm.corpus import CHUNK_BYTES, chunks, one_row_per_id, texts_of
 from cardsieve.llm.shared_keys import shared_tags
 from cardsieve.llm.words import Words
+from cardsieve.session import changed_setting
+from tests.compare import physical_plan
 from tests.llm.corpora import corpus, words_of
 
 texts = st.lists(st.none() | st.text("ab \n\t\x00\x1c é😀", max_size=40), min_size=1)
@@ -74,6 +76,20 @@ def test_the_screen_passes_the_words_of_several_documents_however_small_its_buck
     }
 
 
+def test_one_shuffle_groups_the_tags_and_joins_them_to_their_texts(spark):
+    def keys_of(some):
+        words = Words(some)
+        return words.hashes, words.rows
+
+    texts = texts_of(corpus(spark, [(1, "a b"), (2, "b c"), (2, "b c"), (3, None), (4, "d")]))
+    with changed_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        tagged = shared_tags(texts, keys_of).join(texts, "doc_id")
+        plan = physical_plan(tagged)
+    assert "collect_list" in plan and plan.count("Exchange") == 2
+    found = sorted((row.doc_id, len(set(row.tags))) for row in tagged.collect())
+    assert found == [(1, 1), (2, 1), (2, 1)]
+
+
 def test_components_of_a_shuffled_chain_and_a_hub(spark):
     chain = random.Random(1).sample(range(-20, 20), 40)
     links = [*zip(chain, chain[1:]), *((999, n) for n in range(100, 200)), (500, 500)]
