@@ -2,6 +2,7 @@
 
 1. Only a suffix whose first words recur can lie under a deep node. A screen finds the stretches
    that such suffixes cover, and equal stretches enter the tree once, with their range of documents.
+   Screening those distinct stretches in turn leaves out the suffixes that only their copies share.
 2. The tree is divided by prefixes of variable length: a prefix with too many suffixes is
    extended by a word, until each group fits in memory.
 3. Each group's subtree is built where its suffixes are sent. Its deep internal nodes give the
@@ -121,24 +122,31 @@ class SubstringDedup:
         tasks = int(stretches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         group = min(self.group_suffixes, max(suffixes // (2 * tasks), _SMALLEST_GROUP))
         prefixes = plan_prefixes(stretches, self.min_words, group)
+        sharing = store(_sharing_stretches(stretches, self.min_words))
 
         # Subtrees are built in waves that fit the cluster, and each wave's shuffle is then freed.
         waves = min(math.ceil(suffixes / (tasks * self.group_suffixes)), depth)
-        leaves = (_leaves(stretches, prefixes, depth, wave, waves) for wave in range(waves))
+        leaves = (_leaves(sharing, prefixes, depth, wave, waves) for wave in range(waves))
         found = [store(_deep_nodes(wave, self.min_words, depth)) for wave in leaves]
         if prefixes.any_crowded:
             found.append(_crowded_nodes(stretches, prefixes))
         return reduce(DataFrame.unionByName, found)
 
 
-def _recurring_stretches(texts: DataFrame, min_words: int) -> DataFrame:
-    """The longest runs of words in which every window may occur in another document."""
+def _screened(texts: DataFrame, min_words: int) -> DataFrame:
+    """The rows that may share windows with another ``doc_id``, and those windows' ``tags``."""
 
     def windows_of(some: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words(some)
         windows = words.windows(min_words)
         return windows.hashes, words.rows[windows.firsts]
 
+    return shared_tags(texts.select("doc_id", "text"), windows_of).join(texts, "doc_id")
+
+
+def _recurring_stretches(texts: DataFrame, min_words: int) -> DataFrame:
+    """The longest runs of words in which every window may occur in another document."""
+
     def stretches_of(chunk: pa.RecordBatch) -> Columns:
         words = Words(chunk["text"])
         hashes, firsts, _ = words.windows(min_words)
@@ -153,11 +161,20 @@ def _recurring_stretches(texts: DataFrame, min_words: int) -> DataFrame:
             "text": words.phrases(firsts, lengths),
         }
 
-    tagged = shared_tags(texts, windows_of).join(texts, "doc_id")
+    tagged = _screened(texts, min_words)
     ddl = "doc_id bigint, at bigint, n_words bigint, text string"
     return map_chunks(tagged, stretches_of, ddl).withColumn("digest", F.unhex(F.md5("text")))
 
 
+def _sharing_stretches(stretches: DataFrame, min_words: int) -> DataFrame:
+    """The stretches that may share windows with a different one, and those windows' ``tags``.
+
+    A suffix that starts with any other window would be a lone leaf, under no deep node.
+    """
+    texts = stretches.selectExpr("stretch AS doc_id", "first_doc", "text")
+    return _screened(texts, min_words).withColumnRenamed("doc_id", "stretch")
+
+
 def _copies(stretches: DataFrame) -> DataFrame:
     """A stretch that several documents have is a repeat as a whole. No node shows this, because
     the stretch enters the tree only once."""
@@ -167,7 +184,7 @@ def _copies(stretches: DataFrame) -> DataFrame:
 
 
 def _leaves(stretches: DataFrame, plan: PrefixPlan, depth: int, wave: int, waves: int) -> DataFrame:
-    """The leaves of the subtrees that are built in one wave.
+    """The leaves of the subtrees that are built in one wave, for the stretches' tagged windows.
 
     A leaf's path is the ``stem``, a hash of its first ``min_words`` words, and the ``rest``.
     Spelled out, each word of a stretch would be shuffled ``depth`` times.
@@ -181,12 +198,14 @@ def _leaves(stretches: DataFrame, plan: PrefixPlan, depth: int, wave: int, waves
         # A crowded node is not expanded, so it cannot vouch for the repeats that follow it.
         opens = (starts == 0) | np.roll(crowded, 1)
         before = np.where(opens, suffix_tree.NO_WORD, words.hashes[firsts - 1].view(np.int64))
+        stems = words.windows(plan.min_words).hashes
         due = np.flatnonzero(~crowded & (prefixes % waves == wave))
+        due = due[has_tag(stems[due], rows[due], chunk["tags"])]
         firsts, rows, starts = firsts[due], rows[due], starts[due]
         lengths = np.minimum(words.counts[rows] - starts, depth)
         return {
             "prefix": prefixes[due],
-            "stem": words.windows(plan.min_words).hashes[due].view(np.int64),
+            "stem": stems[due].view(np.int64),
             "rest": words.phrases(firsts + plan.min_words, lengths - plan.min_words),
             "start": starts,
             "before": before[due],

@@ -4,9 +4,9 @@ import random
 import pyarrow as pa
 import pytest
 
-from cardsieve.llm import queries, suffix_tree
+from cardsieve.llm import queries, substring_dedup, suffix_tree
 from cardsieve.llm.prefix_plan import plan_prefixes
-from cardsieve.llm.substring_dedup import SubstringDedup, _deep_nodes, _leaves
+from cardsieve.llm.substring_dedup import SubstringDedup, _deep_nodes, _leaves, _sharing_stretches
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, edited, prose, words_of
 
 
@@ -77,16 +77,38 @@ def test_deep_nodes_are_reported_only_where_they_are_maximal():
 
 def test_leaves_spell_only_the_words_after_their_stem_and_still_give_whole_repeats(spark):
     passage = [f"word{n}" for n in range(17)]
-    texts = [passage, ["head", *passage[:15], "tail"], ["other", *passage[1:13]]]
+    texts = [passage, ["head", *passage[:15], "tail"], ["other", *passage[1:13]], passage[3:]]
     stretches = spark.createDataFrame(
         [(n, n, 9, " ".join(words)) for n, words in enumerate(texts)],
         "stretch bigint, first_doc bigint, last_doc bigint, text string",
     )
-    leaves = _leaves(stretches, plan_prefixes(stretches, 13, 1000), depth=16, wave=0, waves=1)
+    sharing, plan = _sharing_stretches(stretches, 13), plan_prefixes(stretches, 13, 1000)
+    leaves = _leaves(sharing, plan, depth=16, wave=0, waves=1)
     (spelled,) = [name for name, kind in leaves.dtypes if kind == "string"]
     found = by_id(leaves.where("stretch = 0"), "start")
     assert [len(found[start][spelled].split()) for start in range(5)] == [3, 3, 2, 1, 0]
-    assert _deep_nodes(leaves, 13, 16).collect() == [(1, 1, 16, 0)]
+    assert sorted(_deep_nodes(leaves, 13, 16).collect()) == [(1, 1, 16, 0), (3, 0, 14, 0)]
+
+
+def test_suffixes_that_only_whole_copies_share_are_not_sent_to_the_tree(spark, monkeypatch):
+    sent = []
+
+    def counting(leaves, *settings):
+        sent.append(leaves.count())
+        return _deep_nodes(leaves, *settings)
+
+    monkeypatch.setattr(substring_dedup, "_deep_nodes", counting)
+    page = [f"word{n}" for n in range(100)]
+    texts = {1: " ".join(page[40:54]), 2: " ".join(page), 3: " ".join(page), 4: None, 5: ""}
+    assert_matches_brute_force(spark, texts, SubstringDedup())
+    assert sent == [4]
+
+
+def test_a_control_character_that_ends_another_stem_hides_no_repeat(spark):
+    # Made-up damaged text: its control character sorts before the blank between words.
+    endings = ["x", "x y", "x y", "x\x01", "x\x01"]
+    texts = {n: " ".join([*prose(0, 12), ending]) for n, ending in enumerate(endings)}
+    assert_matches_brute_force(spark, texts, SubstringDedup())
 
 
 def test_spans_name_their_sources_among_nulls_repeated_ids_and_empty_texts(spark):
